@@ -10,7 +10,7 @@ from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from featurelab.functions.parsing import typed
 from featurelab.functions.sqltext import INFINITY, literal, literals, quoted
@@ -103,9 +103,14 @@ def _domain_rules(field: StructField) -> list[tuple[str, str]]:
     return rules
 
 
+def _can_fail(field: StructField) -> bool:
+    """Optional free text is never wrong, so checking must not even read it."""
+    return not (field.nullable and field.dataType == StringType() and not _domain_rules(field))
+
+
 def _all_hold(fields: Iterable[StructField], texts: Mapping[str, str]) -> str:
     conditions = ["true"]
-    for field in fields:
+    for field in filter(_can_fail, fields):
         value = quoted(field.name)
         unbroken = [f"NOT ({broken})" for _, broken in _domain_rules(field)]
         good = " AND ".join([f"{value} IS NOT NULL", *unbroken])
@@ -115,8 +120,8 @@ def _all_hold(fields: Iterable[StructField], texts: Mapping[str, str]) -> str:
 
 
 def _reasons(fields: Iterable[StructField], texts: Mapping[str, str]) -> str:
-    entries = []
-    for field in fields:
+    entries = ["string(NULL)"]
+    for field in filter(_can_fail, fields):
         value = quoted(field.name)
         rules = [
             (None if field.nullable else "missing", f"{texts.get(field.name, value)} IS NULL"),

@@ -4,3 +4,24 @@ A query that stores something also takes `output_dir`; without it, a new folder
 `spark.checkpoint.dir` is used. The `*_sql` modules state the same results as DuckDB SQL, which
 the tests compare with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from featurelab.queries import churn_training, exports, predictions, profiles, scores, shards, streams, text_training
+
+MODULES = (exports, profiles, shards, scores, predictions, churn_training, text_training, streams)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """Every query under its name: the public functions that the query modules define."""
+    return {
+        name: member
+        for module in MODULES
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
