@@ -3,51 +3,59 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab import customers, queries
-from featurelab.plans import exports, reports, retraining, text
+from featurelab import queries
+from featurelab.customers import CUSTOMERS
+from featurelab.plans import exports, reports, retraining, scoring, text
 from featurelab.queries.inputs import CHURN_MODEL, TEXT_MODEL
+from featurelab.recipe import Recipe
 from featurelab.sources.delimited import read_lines
-from featurelab.sources.models import load_network, load_text_model
+from featurelab.sources.models import load_network, load_recipe, load_text_model, recipe_path, scaling_path
 from featurelab.sources.shard_files import read_shard_lines
 from featurelab.sources.storage import join, materialize, write_table
 
 SHOWN_ROWS = 30
 
+Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
+
 
 def featurize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Turn raw customer exports into the standardized feature file."""
-    exports.featurize_export(read_lines(spark, options.input), options.output)
+    """Turn raw exports into the standardized feature file."""
+    exports.featurize_table(read_lines(spark, options.input), _recipe(spark, options), options.output)
     return _profile_overview(spark.read.parquet(join(options.output, "profile")))
 
 
 def profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Publish the profile and histograms of raw customer exports."""
-    clean = materialize(customers.clean_lines(read_lines(spark, options.input)).select(*customers.CLEAN_COLUMNS))
-    return _profile_overview(reports.profile_sink(clean, options.output, customers.CLEAN_TITLES))
+    """Publish the profile and histograms of raw exports."""
+    recipe = _recipe(spark, options)
+    clean = materialize(recipe.clean_lines(read_lines(spark, options.input)).select(*recipe.titles))
+    return _profile_overview(reports.profile_sink(clean, options.output, recipe.titles))
 
 
 def score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Score raw customer exports with a saved classifier and stored scaling."""
-    network = load_network(spark, options.model, options.model_name)
-    scaling = options.scaling or exports.scaling_path(options.model)
-    return exports.score_export(read_lines(spark, options.input), network, scaling, options.output)
+    """Score raw exports with a saved classifier and stored scaling."""
+    lines, recipe = read_lines(spark, options.input), _recipe(spark, options, options.model)
+    network, scaling = load_network(spark, options.model, options.model_name), options.scaling
+    return scoring.score_export(
+        lines, recipe, network, scaling or scaling_path(options.model), options.output, keep=recipe.drop
+    )
 
 
-def retrain_churn(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Featurize raw customer exports and continue training the churn classifier on them."""
-    network, lines = load_network(spark, options.model, options.model_name), read_lines(spark, options.input)
+def retrain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Featurize raw exports and continue training a saved tabular classifier on them."""
+    lines, recipe = read_lines(spark, options.input), _recipe(spark, options, options.model)
+    network = load_network(spark, options.model, options.model_name)
     retraining.retrain_on_export(
-        lines, network, options.features, options.output, epochs=options.epochs, batch_size=options.batch_size
+        lines, recipe, network, options.features, options.output, epochs=options.epochs, batch_size=options.batch_size
     )
     return spark.read.parquet(join(options.output, "metrics"))
 
 
 def retrain_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Continue training the text classifier on numbered data and label files."""
+    """Continue training a saved text classifier on numbered data and label files."""
     model, lines = load_text_model(spark, options.model, options.model_name), read_shard_lines(spark, options.input)
     return text.retrain_on_shards(
         lines, model, options.output, epochs=options.epochs, updates_per_epoch=options.updates_per_epoch
@@ -55,29 +63,42 @@ def retrain_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a ready-made query over a folder of the standard tables, and write its result."""
-    return write_table(queries.by_name()[options.name](spark, options.input), options.output)
+    """Run a ready-made query over a folder of the standard tables; its result goes to <output>/<name>."""
+    return write_table(queries.by_name()[options.name](spark, options.input), join(options.output, options.name))
 
 
 def parser() -> argparse.ArgumentParser:
     root = argparse.ArgumentParser(prog="featurelab", description="Prepare features and retrain classifiers on Spark.")
     commands = root.add_subparsers(required=True, metavar="job")
-    jobs = {}
-    for job in (featurize, profile, score, retrain_churn, retrain_text, query):
-        command = jobs[job] = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+
+    def add_job(job: Job, has_recipe: bool = False, model_name: str | None = None) -> argparse.ArgumentParser:
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="file or folder to read")
-        command.add_argument("--output", required=True, help="folder for the results; earlier ones are replaced")
-    for job, name in ((score, CHURN_MODEL), (retrain_churn, CHURN_MODEL), (retrain_text, TEXT_MODEL)):
-        jobs[job].add_argument("--model", required=True, help="folder of the saved model's tables")
-        jobs[job].add_argument("--model-name", default=name, help="the model within them (default: %(default)s)")
-    jobs[score].add_argument("--scaling", help="stored scaling (default: the one in the model folder)")
-    jobs[retrain_churn].add_argument("--features", required=True, help="folder for the feature file and its reports")
-    jobs[retrain_churn].add_argument("--epochs", type=int, default=retraining.EPOCHS)
-    jobs[retrain_churn].add_argument("--batch-size", type=int, default=retraining.BATCH_SIZE)
-    jobs[retrain_text].add_argument("--epochs", type=int, default=text.EPOCHS)
-    jobs[retrain_text].add_argument("--updates-per-epoch", type=int, help="default: grows with the examples")
-    jobs[query].add_argument("name", choices=queries.by_name(), metavar="name", help="one of %(choices)s")
+        command.add_argument("--output", required=True, help="folder for the result tables, which replace earlier ones")
+        if has_recipe:
+            command.add_argument("--recipe", help="JSON recipe (default: the model's, else the customer export)")
+        if model_name:
+            command.add_argument("--model", required=True, help="folder of the saved model's tables")
+            command.add_argument("--model-name", default=model_name, help="which model (default: %(default)s)")
+        return command
+
+    add_job(featurize, has_recipe=True)
+    add_job(profile, has_recipe=True)
+
+    command = add_job(score, has_recipe=True, model_name=CHURN_MODEL)
+    command.add_argument("--scaling", help="stored scaling (default: the one in the model folder)")
+
+    command = add_job(retrain, has_recipe=True, model_name=CHURN_MODEL)
+    command.add_argument("--features", required=True, help="folder for the feature file and its reports")
+    command.add_argument("--epochs", type=int, default=retraining.EPOCHS)
+    command.add_argument("--batch-size", type=int, default=retraining.BATCH_SIZE)
+
+    command = add_job(retrain_text, model_name=TEXT_MODEL)
+    command.add_argument("--epochs", type=int, default=text.EPOCHS)
+    command.add_argument("--updates-per-epoch", type=int, help="default: grows with the examples")
+
+    add_job(query).add_argument("name", choices=queries.by_name(), metavar="name", help="one of %(choices)s")
     return root
 
 
@@ -88,5 +109,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.job(spark, options).show(SHOWN_ROWS)
 
 
+def _recipe(spark: SparkSession, options: argparse.Namespace, model_dir: str | None = None) -> Recipe:
+    if options.recipe:
+        recipe = load_recipe(spark, options.recipe)
+        if recipe is None:
+            raise FileNotFoundError(f"There is no recipe at {options.recipe}")
+        return recipe
+    stored = load_recipe(spark, recipe_path(model_dir)) if model_dir else None
+    return stored or CUSTOMERS
+
+
 def _profile_overview(profiled: DataFrame) -> DataFrame:
     return profiled.orderBy("position").select("column_name", "n", "min", "max", "mean", "stddev")

@@ -1,17 +1,11 @@
-"""The customer export: its declared schema and the steps that make it numeric."""
+"""The customer export: its declared schema and the recipe that makes it numeric."""
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
-from featurelab.operators.cleaning import apply_steps, drop_columns
-from featurelab.operators.encoding import OnUnknown, one_hot, ordinal_encode
-from featurelab.operators.validation import accepted, check_lines, conforms
-from featurelab.schema import declare, title_of
+from featurelab.recipe import Recipe
+from featurelab.schema import declare
 
 # The states of the two categories, in the order that fixes their codes.
 COUNTRIES = ("France", "Germany", "Spain")
@@ -37,67 +31,16 @@ SCHEMA = StructType(
     ]
 )
 
-LABEL = "exited"
-IDENTITY_FIELDS = ("row_no", "customer_id", "surname")
-NUMERIC_FIELDS = [field.name for field in SCHEMA if field.dataType != StringType()]
-COUNTRY_COLUMNS = [f"geography_{country.lower()}" for country in COUNTRIES]
-
-
-def _clean_titles() -> dict[str, str]:
-    titles = {}
-    for field in SCHEMA:
-        if field.name == "geography":
-            titles.update(zip(COUNTRY_COLUMNS, (f"{title_of(field)}[{c}]" for c in COUNTRIES)))
-        elif field.name not in IDENTITY_FIELDS:
-            titles[field.name] = title_of(field)
-    return titles
-
+CUSTOMERS = Recipe(
+    SCHEMA,
+    label="exited",
+    drop=("row_no", "customer_id", "surname"),
+    one_hot=("geography",),
+    ordinal=("gender",),
+)
 
-# The 13 clean columns in order, each with its title in reports. All but the label are features.
-CLEAN_TITLES = _clean_titles()
+LABEL = CUSTOMERS.label
+FEATURES = CUSTOMERS.features
+CLEAN_TITLES = CUSTOMERS.titles
 CLEAN_COLUMNS = list(CLEAN_TITLES)
-FEATURES = [name for name in CLEAN_COLUMNS if name != LABEL]
-
-
-def is_valid() -> Column:
-    """Whether a typed record can be trained on: its features and its label are in their domains."""
-    return conforms(SCHEMA)
-
-
-def is_scorable() -> Column:
-    """Whether a typed record can be scored, whatever its label."""
-    return conforms(field for field in SCHEMA if field.name != LABEL)
-
-
-def known_label() -> Column:
-    """The label if it is 0 or 1, else null."""
-    return F.when(conforms([SCHEMA[LABEL]]), F.col(LABEL))
-
-
-def check_export(lines: DataFrame, need_label: bool = True) -> DataFrame:
-    """Type and check raw export lines. Lines that are only to be scored need no label."""
-    return check_lines(lines, SCHEMA, unchecked=() if need_label else (LABEL,))
-
-
-def encode(records: DataFrame, on_unknown: OnUnknown = "null") -> DataFrame:
-    """Replace the country by three 0/1 columns and the gender by its code; keep everything else."""
-    steps = [
-        partial(one_hot, column="geography", states=COUNTRIES, names=COUNTRY_COLUMNS, on_unknown=on_unknown),
-        partial(ordinal_encode, column="gender", states=GENDERS, on_unknown=on_unknown),
-    ]
-    return apply_steps(records, steps)
-
-
-def clean(records: DataFrame) -> DataFrame:
-    """Turn the 14 typed fields into the 13 clean columns; columns outside the schema are kept."""
-    return encode(drop_columns(records, *IDENTITY_FIELDS))
-
-
-def clean_records(records: DataFrame) -> DataFrame:
-    """The valid rows of a typed but unchecked table, cleaned."""
-    return clean(records.where(is_valid()))
-
-
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """The valid lines of a raw export, cleaned."""
-    return clean(accepted(check_export(lines)))
+NUMERIC_FIELDS = [field.name for field in SCHEMA if field.dataType != StringType()]

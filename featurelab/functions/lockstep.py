@@ -7,7 +7,8 @@ than once per step and chain.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,52 +16,67 @@ from featurelab.functions.network import backward, cross_entropy, forward, sigmo
 from featurelab.functions.optimizers import TrainingState
 
 
+class BatchLoss(NamedTuple):
+    """The mean loss of one chain's batch of `n` rows, before its update."""
+
+    chain: int
+    batch: int
+    n: int
+    loss: float
+
+
 def cut_batches(features: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """Rows as an array (batch, value, row). The values are features, labels and a weight.
+    """Examples, one per column, as a chain: an array (batch, value, example).
 
-    The weight is the row's share of its batch's mean loss, and 0 on rows that pad the last batch.
+    The values are the features, the labels and a share. That is the example's weight in its batch's
+    mean loss, and 0 for the blanks that fill up the last batch.
     """
-    rows = len(features)
-    weights = np.full((rows, 1), 1.0 / (size * labels.shape[1]))
-    short = rows % size
+    examples = features.shape[1]
+    shares = np.full((1, examples), 1.0 / (size * len(labels)))
+    short = examples % size
     if short:
-        weights[-short:] *= size / short
-    padded = np.pad(np.hstack([features, labels, weights]), ((0, -rows % size), (0, 0)))
-    return padded.reshape(-1, size, padded.shape[1]).swapaxes(1, 2)
+        shares[:, -short:] *= size / short
+    padded = np.pad(np.vstack([features, labels, shares]), ((0, 0), (0, -examples % size)))
+    return padded.reshape(len(padded), -1, size).swapaxes(0, 1)
 
 
 def run_chains(
     state: TrainingState,
-    vectors: np.ndarray,
+    starts: np.ndarray,
     chains: Sequence[np.ndarray],
     first_step: int,
-    watched: dict[int, list[int]],
-) -> list[tuple[int, int, int, float]]:
-    """Update `vectors[0, c]` (weights) and `vectors[1:, c]` (slots) on each batch of chain c.
+    watched: Mapping[int, Sequence[int]],
+) -> tuple[np.ndarray, list[BatchLoss]]:
+    """Update after every batch of every chain; return where the chains end, and the watched losses.
 
-    `state` supplies the layers and the optimizer. Chains must come longest first. `watched` maps
-    a batch number to the chains whose loss is wanted there, before the update; the result lists
-    (chain, batch, rows, loss) for those.
+    Row c of `starts`, and of the result, holds the weights and then the slots of chain c. `state`
+    supplies the layers and the optimizer. `watched` maps a batch number to the chains whose loss is
+    wanted there.
     """
     layers, n_in = state.network.layers, state.network.n_in
+    # With the longest chains first, those still running are always a leading slice.
+    order = np.argsort([-len(chain) for chain in chains], kind="stable")
+    place_of = np.argsort(order)
+    vectors = starts[order].reshape(len(chains), -1, state.network.weights.size).swapaxes(0, 1).copy()
     losses, done = [], 0
-    for active in range(len(chains), 0, -1):
-        end = len(chains[active - 1])
+    for running in range(len(chains), 0, -1):
+        end = len(chains[order[running - 1]])
         if end == done:
             continue
-        weights, *slots = vectors[:, :active]
+        weights, *slots = vectors[:, :running]
         gradient = np.empty_like(weights)
         parameters, gradient_views = unpack(layers, weights), unpack(layers, gradient)
-        stacked = np.stack([chain[done:end] for chain in chains[:active]], axis=1)
+        stacked = np.stack([chains[chain][done:end] for chain in order[:running]], axis=1)
         parts = zip(stacked[:, :, :n_in], stacked[:, :, n_in:-1], stacked[:, :, -1:])
         for batch, (x, y, shares) in enumerate(parts, done):
             inputs, logits = forward(layers, parameters, x)
             for chain in watched.get(batch, ()):
-                loss = (cross_entropy(logits[chain], y[chain]) * shares[chain]).sum()
-                losses.append((chain, batch, np.count_nonzero(shares[chain]), float(loss)))
+                own = place_of[chain]
+                loss = (cross_entropy(logits[own], y[own]) * shares[own]).sum()
+                losses.append(BatchLoss(chain, batch, np.count_nonzero(shares[own]), float(loss)))
             backward(layers, parameters, inputs, (sigmoid(logits) - y) * shares, gradient_views)
             weights[:], new_slots = state.optimizer.update(weights, gradient, slots, first_step + batch + 1)
             for slot, new_slot in zip(slots, new_slots):
                 slot[:] = new_slot
         done = end
-    return losses
+    return vectors.swapaxes(0, 1).reshape(len(chains), -1)[place_of], losses

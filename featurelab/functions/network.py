@@ -55,6 +55,11 @@ class Network(NamedTuple):
     def with_weights(self, weights: np.ndarray) -> Network:
         return Network(self.name, self.layers, weights)
 
+    def require_width(self, columns: int) -> None:
+        """Fail unless an example with this many columns has one for each input and each output."""
+        if columns != self.n_in + self.n_out:
+            raise ValueError(f"{self.name} needs {self.n_in} features and {self.n_out} labels, not {columns} columns")
+
 
 Parameters = list[tuple[np.ndarray, np.ndarray]]
 

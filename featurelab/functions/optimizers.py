@@ -65,6 +65,14 @@ class TrainingState(NamedTuple):
         slots = tuple(np.zeros_like(network.weights) for _ in optimizer.slot_names)
         return cls(network, optimizer, slots, 0)
 
+    def stacked(self) -> np.ndarray:
+        """The weights and each slot as the rows of one matrix."""
+        return np.stack([self.network.weights, *self.slots])
+
+    def unstacked(self, matrix: np.ndarray, step: int) -> TrainingState:
+        """A state with the weights and slots of a `stacked` matrix."""
+        return TrainingState(self.network.with_weights(matrix[0]), self.optimizer, tuple(matrix[1:]), step)
+
     def after(self, gradient: np.ndarray) -> TrainingState:
         """The state one update later."""
         step = self.step + 1

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.metrics import COUNTS, THRESHOLD, confusion_counts, log_loss, ratios
+from featurelab.functions.totals import Totals
 from featurelab.operators.lookups import lookup_join, pin
 from featurelab.operators.ordering import running_totals
 from featurelab.operators.quantiles import level_name, sketch_quantiles, sketches
-from featurelab.sources.storage import materialize
+from featurelab.sources.storage import local_table, materialize
 
 
 def judged_pairs(log: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -49,6 +50,13 @@ def mean_loss(label: str = "label") -> Column:
     return F.avg(log_loss("logit", label)).alias("loss")
 
 
+def metrics_table(spark: SparkSession, rows: Sequence[tuple[Sequence, Totals]], keys: str) -> DataFrame:
+    """Evaluations from training passes as a table: the columns declared in `keys`, the metrics and `loss`."""
+    schema = ", ".join([keys, *(f"{name} bigint" for name in COUNTS), "loss double"])
+    counted = local_table(spark, [(*key, *totals.counts, totals.loss) for key, totals in rows], schema)
+    return counted.select(*counted.columns[:-1], *ratios(), "loss")
+
+
 def threshold_sweep(pairs: DataFrame, by: Sequence[str], steps: int = 100) -> DataFrame:
     """The metrics at each threshold `step` / `steps`, from one count of the scores between them."""
     last_exceeded = _last_step("<", steps)

@@ -3,12 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from featurelab.functions.sqltext import quoted
 from featurelab.operators.cleaning import require_columns
 from featurelab.operators.ordering import number_rows
+from featurelab.operators.scaling import Scaling, fit_scaling, fitted_rows, standardize
+
+
+class TrainingSet(NamedTuple):
+    """Complete numeric rows, unscaled, with their label column and the scaling of their features."""
+
+    table: DataFrame
+    label: str
+    scaling: Scaling
+
+    @classmethod
+    def fit(cls, table: DataFrame, features: Sequence[str], label: str) -> TrainingSet:
+        """Rows that are standardized over themselves."""
+        return cls(table, label, fit_scaling(table, features))
+
+    @property
+    def features(self) -> list[str]:
+        return list(self.scaling)
+
+    @property
+    def fitted_rows(self) -> int:
+        return fitted_rows(self.scaling)
+
+    def examples(self, *keys: str) -> DataFrame:
+        """`keys`, the standardized `features` as one list, and `labels`."""
+        scaled = standardize(self.table.select(*keys, *self.features, self.label), self.scaling)
+        return label_split(scaled, self.label, keys)
 
 
 def label_split(df: DataFrame, label: str | int, keys: Sequence[str] = ()) -> DataFrame:

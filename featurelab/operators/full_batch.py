@@ -1,75 +1,39 @@
 """Training dense networks on the exact gradient over all rows, one Spark job per epoch.
 
 Several trials, such as learning rates, folds or countries, share each pass over the data. The
-pass that yields an epoch's gradient also evaluates that epoch's weights.
+pass that yields an epoch's gradient also evaluates that epoch's weights. Rows are cached unscaled,
+which keeps flags and counts at one byte each, and every trial standardizes them its own way.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from featurelab.functions.network import Network, backward, forward, sigmoid, unpack
+from featurelab.functions.arrays import stack_columns
+from featurelab.functions.network import backward, forward, sigmoid, unpack
 from featurelab.functions.optimizers import TrainingState
-from featurelab.operators.passes import (
-    TOTALS_SIZE,
-    Totals,
-    as_matrix,
-    cached,
-    payload,
-    runs,
-    sum_over_tasks,
-    tally,
-    task_count,
-)
-from featurelab.operators.scaling import Scaling
-
-# Adds one block's share to a sum: (group, features, labels, sum), with one example per column.
-BlockStep = Callable[[int, np.ndarray, np.ndarray, np.ndarray], None]
-
-
-class Blocks(NamedTuple):
-    """Packed examples; each block holds rows of a single group."""
-
-    df: DataFrame
-    tasks: int
-    n_in: int
-    n_out: int
-
-    def only(self, group: int) -> Blocks:
-        return self._replace(df=self.df.where(F.col("group") == group))
-
-    def sum(self, step: BlockStep, size: int) -> np.ndarray:
-        """One pass: every task applies `step` to its blocks, and the tasks' sums are added."""
-        n_in, height = self.n_in, self.n_in + self.n_out
-
-        def fold(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros(size)
-            for batch in batches:
-                for row, group in enumerate(batch["group"].to_pylist()):
-                    block = payload(batch, "block", row).reshape(height, -1)
-                    step(group, block[:n_in], block[n_in:], total)
-            return total
-
-        return sum_over_tasks(self.df, fold, size, self.tasks)
+from featurelab.functions.totals import TOTALS_SIZE, Totals, split_sums, tally
+from featurelab.operators.passes import Blocks, cached_blocks
+from featurelab.operators.scaling import Scaling, standardizer
 
 
 class Trial(NamedTuple):
     """A model in training, the groups it learns from, and those it is only evaluated on.
 
-    With `scaling`, which lists the features in order, the trial standardizes them its own way.
+    `scaling` lists the features in order; without one they are used as they are.
     """
 
     state: TrainingState
+    scaling: Scaling | None = None
     train_on: Collection[int] = (0,)
     hold_out: Collection[int] = ()
-    scaling: Scaling | None = None
 
 
 class Fit(NamedTuple):
@@ -80,29 +44,19 @@ class Fit(NamedTuple):
     held_out: Totals
 
 
-@contextmanager
 def packed(
-    examples: DataFrame, network: Network, rows: int | None = None, group: Column | None = None
-) -> Iterator[Blocks]:
-    """Pack and cache the `features` and `labels` lists; `group` numbers a few sets of rows.
-
-    Passing the number of `rows`, if it is known, saves counting them.
+    table: DataFrame,
+    features: Sequence[str],
+    labels: Sequence[str],
+    rows: int | None = None,
+    group: Column | None = None,
+) -> AbstractContextManager[Blocks]:
+    """Cache complete numeric rows for `descend`, with one label column per output of the network.
+
+    `group` numbers a few sets of rows. Passing the number of `rows`, if it is known, saves counting them.
     """
-    n_in, n_out = network.n_in, network.n_out
-    rows = examples.count() if rows is None else rows
-    tasks = task_count(examples.sparkSession, rows * (n_in + n_out))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = np.hstack([as_matrix(batch["features"], n_in), as_matrix(batch["labels"], n_out)])
-            for key, places in runs(batch["group"].to_numpy()):
-                yield pa.record_batch({"group": [key], "block": [matrix[places].T.tobytes()]})
-
-    group = F.lit(0) if group is None else group
-    spread = examples.select(group.cast("bigint").alias("group"), "features", "labels").repartition(tasks)
-    blocks = spread.sortWithinPartitions("group").mapInArrow(pack, "group bigint, block binary")
-    with cached(blocks):
-        yield Blocks(blocks, tasks, n_in, n_out)
+    columns = [*features, *labels]
+    return cached_blocks(table, columns, (table.count() if rows is None else rows) * len(columns), group)
 
 
 def descend(blocks: Blocks, trials: Sequence[Trial], epochs: int) -> Iterator[list[Fit]]:
@@ -110,6 +64,8 @@ def descend(blocks: Blocks, trials: Sequence[Trial], epochs: int) -> Iterator[li
 
     A trial without training rows keeps its state.
     """
+    for trial in trials:
+        trial.state.network.require_width(len(blocks.columns))
     for _ in range(epochs + 1):
         measured = _measure(blocks, trials)
         yield [fit for fit, _ in measured]
@@ -119,51 +75,52 @@ def descend(blocks: Blocks, trials: Sequence[Trial], epochs: int) -> Iterator[li
         ]
 
 
-def evaluate(blocks: Blocks, state: TrainingState) -> Totals:
-    """How a state's weights do on ungrouped blocks."""
-    return next(descend(blocks, [Trial(state)], 0))[0].train
+def first_and_last(blocks: Blocks, trials: Sequence[Trial], epochs: int) -> list[tuple[Fit, Fit]]:
+    """Each trial's fit before training and after the last epoch."""
+    if not trials:
+        return []
+    fits = descend(blocks, trials, epochs)
+    first = next(fits)
+    (last,) = deque(fits, maxlen=1) or [first]
+    return list(zip(first, last))
 
 
 def _measure(blocks: Blocks, trials: Sequence[Trial]) -> list[tuple[Fit, np.ndarray]]:
     """Each trial's fit, and its gradient summed over the training rows."""
-    tasks, size = [], 0
-    for trial in trials:
-        network = trial.state.network
-        place = slice(size, size := size + 2 * TOTALS_SIZE + network.weights.size)
-        tasks.append((network, set(trial.train_on), set(trial.hold_out), _shift_and_scale(trial), place))
-
-    def step(group: int, x: np.ndarray, y: np.ndarray, total: np.ndarray) -> None:
-        for network, train_on, hold_out, scale, place in tasks:
-            if group not in train_on and group not in hold_out:
-                continue
-            train, held_out, gradient_sum = _parts(total[place])
-            parameters = unpack(network.layers, network.weights)
-            inputs, logits = forward(network.layers, parameters, (x - scale[0]) / scale[1] if scale else x)
-            scores = sigmoid(logits)
-            if group in hold_out:
-                held_out += tally(logits, scores, y)
-            else:
-                train += tally(logits, scores, y)
-                gradient = np.empty_like(network.weights)
-                backward(network.layers, parameters, inputs, scores - y, unpack(network.layers, gradient))
-                gradient_sum += gradient
-
-    total = blocks.sum(step, size)
-    sums = [_parts(total[place]) for *_, place in tasks]
+    steps = [_trial_step(trial) for trial in trials]
+    ends = np.cumsum([2 * TOTALS_SIZE + trial.state.network.weights.size for trial in trials])
+
+    def step(group: int, rows: pa.RecordBatch, total: np.ndarray) -> None:
+        values = stack_columns(rows)
+        for trial_step, trial_sums in zip(steps, np.split(total, ends)):
+            trial_step(group, values, trial_sums)
+
+    sums = map(split_sums, np.split(blocks.sum(step, int(ends[-1])), ends))
     return [
         (Fit(trial.state, Totals.of(train), Totals.of(held_out)), gradient)
         for trial, (train, held_out, gradient) in zip(trials, sums)
     ]
 
 
-def _parts(sums: np.ndarray) -> list[np.ndarray]:
-    return np.split(sums, [TOTALS_SIZE, 2 * TOTALS_SIZE])
-
-
-def _shift_and_scale(trial: Trial) -> tuple[np.ndarray, np.ndarray] | None:
-    if trial.scaling is None:
-        return None
-    # Dividing by infinity turns a feature without spread into 0.
-    scales = [(scale.mean or 0.0, scale.stddev or np.inf) for scale in trial.scaling.values()]
-    means, deviations = np.array(scales).T
-    return means[:, None], deviations[:, None]
+def _trial_step(trial: Trial) -> Callable[[int, np.ndarray, np.ndarray], None]:
+    """The function that adds one block to one trial's sums."""
+    layers, weights = trial.state.network.layers, trial.state.network.weights
+    train_on, hold_out, scaled = set(trial.train_on), set(trial.hold_out), standardizer(trial.scaling)
+
+    def step(group: int, values: np.ndarray, sums: np.ndarray) -> None:
+        if group not in train_on and group not in hold_out:
+            return
+        train, held_out, gradient_sum = split_sums(sums)
+        features, labels = np.split(values, [layers[0].n_in])
+        parameters = unpack(layers, weights)
+        inputs, logits = forward(layers, parameters, scaled(features))
+        scores = sigmoid(logits)
+        if group in hold_out:
+            held_out += tally(logits, scores, labels)
+            return
+        train += tally(logits, scores, labels)
+        gradient = np.empty_like(weights)
+        backward(layers, parameters, inputs, scores - labels, unpack(layers, gradient))
+        gradient_sum += gradient
+
+    return step

@@ -9,16 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from featurelab.functions.arrays import stack_columns
 from featurelab.functions.network import Layer, Network, cross_entropy, sigmoid
-from featurelab.operators.examples import as_vector
-from featurelab.operators.full_batch import Blocks
-from featurelab.operators.passes import as_matrix, sum_over_tasks
-from featurelab.operators.scaling import fit_scaling, standardize
+from featurelab.operators.passes import Blocks, sum_over_tasks
+from featurelab.operators.scaling import Scaling, fit_scaling, standardizer
 
 MAX_TERMS = 2_000
 
-# Directions of the correlation matrix weaker than this are exact dependencies plus rounding.
-RANK_TOLERANCE = 1e-12
+# Relative differences below this are rounding, not progress and not an independent direction.
+ROUNDING = 1e-12
 
 
 class NotConverged(RuntimeError):
@@ -34,7 +33,12 @@ class Optimum(NamedTuple):
 
 
 def fit_logistic(
-    blocks: Blocks, network: Network, penalty: float, tolerance: float = 1e-6, max_passes: int = 60
+    blocks: Blocks,
+    network: Network,
+    scaling: Scaling | None,
+    penalty: float,
+    tolerance: float = 1e-6,
+    max_passes: int = 60,
 ) -> Optimum:
     """Minimize the mean loss plus `penalty` times the sum of all squared weights, by Newton's method.
 
@@ -43,17 +47,19 @@ def fit_logistic(
     """
     if len(network.layers) != 1 or network.n_out != 1 or penalty <= 0:
         raise ValueError("Logistic regression needs a single unit and a positive penalty")
+    network.require_width(len(blocks.columns))
     _check_terms(network.weights.size)
-    weights, best, step = network.weights, None, None
+    weights = best_weights = network.weights
+    best_objective, step = np.inf, 0.0
     for _ in range(max_passes):
-        n, objective, gradient, hessian = _logistic_pass(blocks, weights, penalty)
+        n, objective, gradient, hessian = _logistic_pass(blocks, weights, scaling, penalty)
         if n == 0 or np.linalg.norm(gradient) <= 2 * penalty * tolerance:
             return Optimum(network.with_weights(weights), objective, n)
-        if best is None or objective <= best[1] * (1 + 1e-12):
-            best, step = (weights, objective), np.linalg.solve(hessian, gradient)
+        if objective <= best_objective * (1 + ROUNDING):
+            best_weights, best_objective, step = weights, objective, np.linalg.solve(hessian, gradient)
         else:
             step = step / 2
-        weights = best[0] - step
+        weights = best_weights - step
     raise NotConverged(f"{network.name} did not converge in {max_passes} passes")
 
 
@@ -67,17 +73,17 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], targets: Sequence[st
     width = len(columns)
     _check_terms(width)
     scaling = fit_scaling(df, columns)
-    vectors = standardize(df.select(*columns), scaling).selectExpr(f"{as_vector(columns)} AS vector")
+    scaled = standardizer(scaling)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         products = np.zeros((width, width))
         for batch in batches:
-            matrix = as_matrix(batch["vector"], width)
-            products += matrix.T @ matrix
+            matrix = scaled(stack_columns(batch))
+            products += matrix @ matrix.T
         return products.ravel()
 
-    products = sum_over_tasks(vectors, fold, width * width).reshape(width, width)
-    inverse = np.linalg.pinv(products[:split, :split], RANK_TOLERANCE, hermitian=True)
+    products = sum_over_tasks(df.select(*columns), fold, width * width).reshape(width, width)
+    inverse = np.linalg.pinv(products[:split, :split], ROUNDING, hermitian=True)
     means = np.array([scale.mean or 0.0 for scale in scaling.values()])
     deviations = np.array([scale.stddev or 1.0 for scale in scaling.values()])
     kernel = inverse @ products[:split, split:] * deviations[split:] / deviations[:split, None]
@@ -86,25 +92,29 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], targets: Sequence[st
     return Network(name, (layer,), np.concatenate([kernel.ravel(), bias]))
 
 
-def _logistic_pass(blocks: Blocks, weights: np.ndarray, penalty: float) -> tuple[int, float, np.ndarray, np.ndarray]:
+def _logistic_pass(
+    blocks: Blocks, weights: np.ndarray, scaling: Scaling | None, penalty: float
+) -> tuple[int, float, np.ndarray, np.ndarray]:
     """The row count, and the objective with its gradient and Hessian."""
-    terms = weights.size
+    terms, scaled = weights.size, standardizer(scaling)
+    cuts = [1, 2, 2 + terms]
 
-    def step(_: int, x: np.ndarray, y: np.ndarray, total: np.ndarray) -> None:
-        design = np.vstack([x, np.ones_like(y)])
+    def step(_: int, rows: pa.RecordBatch, total: np.ndarray) -> None:
+        n, loss, gradient, hessian = np.split(total, cuts)
+        values = stack_columns(rows)
+        design, labels = np.vstack([scaled(values[:-1]), np.ones(len(rows))]), values[-1]
         logits = weights @ design
         scores = sigmoid(logits)
-        total[:2] += logits.size, cross_entropy(logits, y[0]).sum()
-        total[2 : 2 + terms] += design @ (scores - y[0])
-        total[2 + terms :] += ((design * (scores * (1 - scores))) @ design.T).ravel()
+        n += len(rows)
+        loss += cross_entropy(logits, labels).sum()
+        gradient += design @ (scores - labels)
+        hessian += ((design * (scores * (1 - scores))) @ design.T).ravel()
 
-    total = blocks.sum(step, 2 + terms + terms * terms)
+    total = blocks.sum(step, cuts[-1] + terms * terms)
     n = int(total[0])
-    mean = total / max(n, 1)
-    objective = float(mean[1] + penalty * weights @ weights)
-    gradient = mean[2 : 2 + terms] + 2 * penalty * weights
-    hessian = mean[2 + terms :].reshape(terms, terms) + 2 * penalty * np.eye(terms)
-    return n, objective, gradient, hessian
+    _, (loss,), gradient, hessian = np.split(total / max(n, 1), cuts)
+    objective = float(loss + penalty * weights @ weights)
+    return n, objective, gradient + 2 * penalty * weights, hessian.reshape(terms, terms) + 2 * penalty * np.eye(terms)
 
 
 def _check_terms(terms: int) -> None:

@@ -8,11 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.session import shuffle_partitions
 from featurelab.sources.storage import materialize
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
 
+# The smallest share of the rows that `freqItems` can look for.
+MIN_HOT_SHARE = 1e-4
+
 
 class Lookup(NamedTuple):
     """A computed table, and whether it was found small enough to broadcast."""
@@ -33,18 +37,25 @@ def lookup_join(rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "
     """An inner, left, semi or anti join that broadcasts a small table and salts a large one.
 
     Only keys with more than a fraction of one shuffle partition's share are salted. There can be
-    just a few per partition, so their lookup rows are the only ones copied.
+    just a few per partition, so their lookup rows are the only ones copied. As in `groupBy`, null
+    is a key like any other.
     """
     if lookup.small:
-        return rows.join(F.broadcast(lookup.table), list(on), how)
+        return _join(rows, F.broadcast(lookup.table), on, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     key = F.xxhash64(*on)
-    frequent = rows.select(key.alias("key")).freqItems(["key"], max(0.5 / partitions, 1e-4))
+    frequent = rows.select(key.alias("key")).freqItems(["key"], max(0.5 / partitions, MIN_HOT_SHARE))
     hot = key.isin(frequent.collect()[0][0])
     # A retried task reads the same input partition, so its rows get the same salt again.
     salt = F.when(hot, F.spark_partition_id() % partitions).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(hot, partitions - 1).otherwise(0))
     copies = lookup.table.withColumn("_salt", F.explode(salts))
-    joined = rows.withColumn("_salt", salt).join(copies.hint("merge"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    return _join(rows.withColumn("_salt", salt), copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    others = {name: f"_lookup_{name}" for name in on}
+    # Plain equality is faster, and means the same for a key that cannot be null.
+    same = [f"{name} {'<=>' if rows.schema[name].nullable else '='} {other}" for name, other in others.items()]
+    return rows.join(table.withColumnsRenamed(others), F.expr(" AND ".join(same)), how).drop(*others.values())

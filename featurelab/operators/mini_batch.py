@@ -15,38 +15,34 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from functools import partial
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.functions.arrays import as_lists, as_matrix, stack_columns
 from featurelab.functions.lockstep import cut_batches, run_chains
-from featurelab.functions.network import Network
 from featurelab.functions.optimizers import TrainingState
+from featurelab.operators.examples import TrainingSet
 from featurelab.operators.ordering import number_rows
-from featurelab.operators.passes import add_up, as_lists, as_matrix, cached, payload, task_count
-from featurelab.sources.storage import local_table, materialize
+from featurelab.operators.passes import add_up, cached, task_count
+from featurelab.operators.scaling import standardizer
+from featurelab.sources.storage import arrow_schema, materialize
 
 GROUP_ROWS = 1_000
 LEG_VALUES = 2_000_000
 
 BLOCK_SCHEMA = "group bigint, leg bigint, group_rows bigint, block binary"
 LOSS_SCHEMA = "group bigint, iteration bigint, epoch int, n int, loss double"
+
 # A leg's output mixes three kinds of row: a task's `total`, a state `carried` on, and a loss.
 LEG_SCHEMA = f"total array<double>, carried array<double>, {LOSS_SCHEMA}"
-LEG_FIELDS = pa.schema(
-    {
-        "total": pa.list_(pa.float64()),
-        "carried": pa.list_(pa.float64()),
-        "group": pa.int64(),
-        "iteration": pa.int64(),
-        "epoch": pa.int32(),
-        "n": pa.int32(),
-        "loss": pa.float64(),
-    }
-)
+
+# A total starts with three counters, which the groups' row-weighted states follow.
+LOGGED, ROWS, STEPS, STATES = 0, 1, 2, 3
 
 
 def even_groups(key: str, rows: int, group_rows: int = GROUP_ROWS) -> Column:
@@ -54,150 +50,147 @@ def even_groups(key: str, rows: int, group_rows: int = GROUP_ROWS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(max(math.ceil(rows / group_rows), 1)))
 
 
+class Epoch(NamedTuple):
+    """The shared state after an epoch, and the losses logged in it, as zero or more tables."""
+
+    state: TrainingState
+    losses: list[DataFrame]
+
+
+@dataclass(frozen=True)
 class MiniBatches:
     """Examples cut into each group's batches and cached; made by `mini_batches`."""
 
-    def __init__(
-        self, blocks: DataFrame, tasks: int, legs: int, leg_batches: int, batch_size: int, caches: ExitStack
-    ) -> None:
-        self._blocks = blocks
-        self._tasks = tasks
-        self._legs = legs
-        self._leg_batches = leg_batches
-        self._batch_size = batch_size
-        self._caches = caches
-
-    def train_epoch(
-        self, state: TrainingState, epoch: int, log_every: int | None = None
-    ) -> tuple[TrainingState, DataFrame | None]:
-        """The state after epoch number `epoch`, counted from 0, and the losses logged in it, if any.
+    blocks: DataFrame
+    tasks: int
+    legs: int
+    leg_batches: int
+    batch_size: int
+    width: int
+    caches: ExitStack
+
+    def train_epoch(self, state: TrainingState, epoch: int, log_every: int | None = None) -> Epoch:
+        """Run epoch number `epoch`, counted from 0.
 
         Each group numbers its batches from 0, running on through the epochs. A batch's loss before
         its update is logged when that `iteration` is divisible by `log_every`. The losses are
         cached until the `mini_batches` block ends.
         """
-        vectors = np.stack([state.network.weights, *state.slots])
-        total = np.zeros(vectors.size + 3)
-        carried, losses = None, None
-        for leg in range(self._legs):
-            blocks = self._blocks if self._legs == 1 else self._blocks.where(F.col("leg") == leg)
+        state.network.require_width(self.width)
+        shared, fields = state.stacked(), arrow_schema(LEG_SCHEMA)
+        total, carried, losses = np.zeros(STATES + shared.size), None, []
+        for number in range(self.legs):
+            blocks = self.blocks if self.legs == 1 else self.blocks.where(F.col("leg") == number)
             if carried is not None:
                 blocks = blocks.join(carried, "group")
-            run = partial(_run_leg, state, epoch, leg * self._leg_batches, self._batch_size, log_every)
-            output = blocks.mapInArrow(lambda batches, run=run: run(batches), LEG_SCHEMA)
-            if leg + 1 < self._legs:
+            leg = _Leg(state, epoch, number * self.leg_batches, self.batch_size, log_every, fields)
+            output = blocks.mapInArrow(leg.run, LEG_SCHEMA)
+            if number + 1 < self.legs:
                 output = materialize(output)
                 carried = output.where("carried IS NOT NULL").select("group", "carried")
             elif log_every:
-                self._caches.enter_context(cached(output))
+                self.caches.enter_context(cached(output))
             totals = output.where("total IS NOT NULL").select("total")
-            sums = add_up(totals, total.size, self._tasks if leg == 0 else None)
+            sums = add_up(totals, total.size, self.tasks if number == 0 else None)
             total += sums
-            if sums[-1]:
-                logged = output.where("iteration IS NOT NULL").drop("total", "carried")
-                losses = logged if losses is None else losses.unionByName(logged)
+            if sums[LOGGED]:
+                losses.append(output.where("iteration IS NOT NULL").drop("total", "carried"))
 
-        steps, rows, _ = total[-3:]
-        if not rows:
-            return state, losses
-        weights, *slots = total[:-3].reshape(vectors.shape) / rows
-        network = state.network.with_weights(weights)
-        return TrainingState(network, state.optimizer, tuple(slots), state.step + int(steps / rows + 0.5)), losses
-
-    def no_losses(self) -> DataFrame:
-        """An empty table with the columns of the logged losses."""
-        return local_table(self._blocks.sparkSession, [], LOSS_SCHEMA)
+        if total[ROWS]:
+            mean = total / total[ROWS]
+            state = state.unstacked(mean[STATES:].reshape(shared.shape), state.step + int(mean[STEPS] + 0.5))
+        return Epoch(state, losses)
 
 
 @contextmanager
-def mini_batches(
-    examples: DataFrame, network: Network, group: Column, order_by: str, batch_size: int
-) -> Iterator[MiniBatches]:
-    """Pack and cache `features` and `labels` for `MiniBatches.train_epoch`.
+def mini_batches(data: TrainingSet, group: Column, order_by: str, batch_size: int) -> Iterator[MiniBatches]:
+    """Standardize, pack and cache a training set for `MiniBatches.train_epoch`.
 
     `group` is a non-null whole number and `order_by` a number that is unique within a group. A
     group's short last batch is kept.
     """
     if batch_size < 1:
         raise ValueError(f"The batch size must be at least 1, not {batch_size}")
-    n_in, n_out = network.n_in, network.n_out
-    leg_batches = max(LEG_VALUES // ((n_in + n_out + 1) * batch_size), 1)
+    columns, scaled = [*data.features, data.label], standardizer(data.scaling)
+    row_values = len(columns) + 1
+    leg_batches = max(LEG_VALUES // (row_values * batch_size), 1)
     leg_rows = leg_batches * batch_size
 
-    rows = examples.select(
-        group.cast("bigint").alias("group"), F.col(order_by).alias("place"), "features", "labels"
-    )
-    sizes = rows.groupBy("group").count().selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)")
+    rows = data.table.select(group.cast("bigint").alias("_group"), F.col(order_by).alias("_place"), *columns)
+    sizes = rows.groupBy("_group").count().selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)")
     n_rows, longest = sizes.collect()[0]
     if longest > leg_rows:
-        numbered = number_rows(materialize(rows), ["group"], ["place"])
-        rows = numbered.withColumn("leg", F.expr(f"position div {leg_rows}")).drop("position")
+        numbered = number_rows(materialize(rows), ["_group"], ["_place"])
+        rows = numbered.withColumn("_leg", F.expr(f"position div {leg_rows}")).drop("position")
     else:
-        rows = rows.selectExpr("*", "bigint(NULL) AS group_rows", "0L AS leg")
+        rows = rows.selectExpr("*", "bigint(NULL) AS group_rows", "0L AS _leg")
 
     def pack(leg: pa.Table) -> pa.Table:
-        ordered = leg.sort_by("place")
-        features = as_matrix(ordered["features"].combine_chunks(), n_in)
-        labels = as_matrix(ordered["labels"].combine_chunks(), n_out)
-        return pa.table(
-            {
-                "group": leg["group"][:1],
-                "leg": leg["leg"][:1],
-                "group_rows": leg["group_rows"][:1].fill_null(len(leg)),
-                "block": [cut_batches(features, labels, batch_size).tobytes()],
-            }
-        )
-
-    tasks = task_count(examples.sparkSession, n_rows * (n_in + n_out + 1))
-    legs = rows.repartition(tasks, "group", "leg").groupBy("group", "leg")
+        values = stack_columns(leg.select(columns))[:, np.argsort(leg["_place"].to_numpy())]
+        block = cut_batches(scaled(values[:-1]), values[-1:], batch_size).tobytes()
+        keys = {"group": leg["_group"][:1], "leg": leg["_leg"][:1]}
+        return pa.table({**keys, "group_rows": leg["group_rows"][:1].fill_null(len(leg)), "block": [block]})
+
+    tasks = task_count(rows.sparkSession, n_rows * row_values)
+    legs = rows.repartition(tasks, "_group", "_leg").groupBy("_group", "_leg")
     with ExitStack() as caches:
         blocks = caches.enter_context(cached(legs.applyInArrow(pack, BLOCK_SCHEMA)))
-        yield MiniBatches(blocks, tasks, math.ceil(longest / leg_rows), leg_batches, batch_size, caches)
-
-
-def _run_leg(
-    state: TrainingState,
-    epoch: int,
-    first_batch: int,
-    batch_size: int,
-    log_every: int | None,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """Train on one task's legs. Its total ends with the weighted steps, the rows and the losses logged."""
-    shared = np.stack([state.network.weights, *state.slots])
-    shape = (-1, state.network.n_in + state.network.n_out + 1, batch_size)
-    total = np.zeros(shared.size + 3)
-    for batch in batches:
-        chains = [payload(batch, "block", row).reshape(shape) for row in range(len(batch))]
-        order = np.argsort([-len(chain) for chain in chains], kind="stable")
-        chains = [chains[row] for row in order]
-        groups, rows = batch["group"].to_numpy()[order], batch["group_rows"].to_numpy()[order]
-        starts = as_matrix(batch["carried"], shared.size)[order] if first_batch else shared[None]
-        vectors = np.empty((len(shared), len(chains), shared.shape[1]))
-        vectors[:] = starts.reshape(-1, *shared.shape).swapaxes(0, 1)
-
-        epoch_batches = -(-rows // batch_size)
-        first_iterations = epoch * epoch_batches + first_batch
-        watched = defaultdict(list)
-        for chain, first in enumerate(first_iterations.tolist() if log_every else ()):
-            for place in range(-first % log_every, len(chains[chain]), log_every):
-                watched[place].append(chain)
-        losses = run_chains(state, vectors, chains, state.step + first_batch, watched)
-
-        ends = vectors.swapaxes(0, 1).reshape(len(chains), -1)
-        finished = first_batch + np.array([len(chain) for chain in chains]) == epoch_batches
-        total[:-3] += rows[finished] @ ends[finished]
-        total[-3:] += (rows * epoch_batches.astype(float))[finished].sum(), rows[finished].sum(), len(losses)
+        yield MiniBatches(blocks, tasks, math.ceil(longest / leg_rows), leg_batches, batch_size, len(columns), caches)
+
+
+class _Leg(NamedTuple):
+    """One leg of one epoch, as its tasks run it."""
+
+    state: TrainingState
+    epoch: int
+    first_batch: int
+    batch_size: int
+    log_every: int | None
+    fields: pa.Schema
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(STATES + self.state.stacked().size)
+        for blocks in batches:
+            yield from self._train(blocks, total)
+        yield self._rows(total=as_lists(total[None]))
+
+    def _train(self, blocks: pa.RecordBatch, total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Train some groups side by side. Add those that finish to `total`; yield the others, and the losses."""
+        shape = (-1, self.state.network.n_in + self.state.network.n_out + 1, self.batch_size)
+        chains = [np.frombuffer(block.as_buffer()).reshape(shape) for block in blocks["block"]]
+        lengths = np.array([len(chain) for chain in chains])
+        groups, rows = blocks["group"].to_numpy(), blocks["group_rows"].to_numpy()
+        epoch_batches = -(-rows // self.batch_size)
+        first_iterations = self.epoch * epoch_batches + self.first_batch
+
+        shared = self.state.stacked().ravel()
+        starts = as_matrix(blocks["carried"], shared.size) if self.first_batch else np.tile(shared, (len(chains), 1))
+        watched = self._watched(first_iterations, lengths)
+        ends, losses = run_chains(self.state, starts, chains, self.state.step + self.first_batch, watched)
+
+        finished = self.first_batch + lengths == epoch_batches
+        weights = np.where(finished, rows, 0.0)
+        total[LOGGED] += len(losses)
+        total[ROWS] += weights.sum()
+        total[STEPS] += weights @ epoch_batches
+        total[STATES:] += weights @ ends
         if not finished.all():
-            yield _leg_rows(group=groups[~finished], carried=as_lists(ends[~finished]))
+            yield self._rows(group=groups[~finished], carried=as_lists(ends[~finished]))
         if losses:
-            chain, place, n, loss = map(np.array, zip(*losses))
-            iteration = first_iterations[chain] + place
-            yield _leg_rows(group=groups[chain], iteration=iteration, epoch=[epoch] * len(n), n=n, loss=loss)
-    yield _leg_rows(total=as_lists(total[None]))
+            chain, batch, n, loss = map(np.array, zip(*losses))
+            iteration = first_iterations[chain] + batch
+            yield self._rows(group=groups[chain], iteration=iteration, epoch=[self.epoch] * len(n), n=n, loss=loss)
 
-
-def _leg_rows(**columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
-    """Rows of one kind, with the other kinds' columns null."""
-    rows = len(next(iter(columns.values())))
-    return pa.record_batch([columns.get(name, [None] * rows) for name in LEG_FIELDS.names], LEG_FIELDS)
+    def _watched(self, first_iterations: np.ndarray, lengths: np.ndarray) -> dict[int, list[int]]:
+        """For each batch of the leg, the chains whose loss is logged there."""
+        watched = defaultdict(list)
+        if self.log_every:
+            for chain, (first, length) in enumerate(zip(first_iterations.tolist(), lengths.tolist())):
+                for batch in range(-first % self.log_every, length, self.log_every):
+                    watched[batch].append(chain)
+        return watched
+
+    def _rows(self, **columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
+        """Rows of one kind, with the other kinds' columns null."""
+        blank = [None] * len(next(iter(columns.values())))
+        return pa.record_batch([columns.get(name, blank) for name in self.fields.names], self.fields)

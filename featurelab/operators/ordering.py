@@ -7,12 +7,15 @@ one row per slice, and each slice then continues from the total of the slices be
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.sqltext import literals, quoted
+from featurelab.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
 
@@ -36,8 +39,7 @@ def running_totals(
     key = (F.col(order_by[0]) if slice_by is None else slice_by).cast("double")
     inputs = {f"_{name}": column for name, (_, column) in measures.items()}
     aggregates = {name: aggregate for name, (aggregate, _) in measures.items()}
-    rows = df.withColumns({"_key": key, **inputs})
-    rows = rows.withColumn("_slice", _slice_number(rows)).drop("_key")
+    rows = _with_slice(df.withColumns({"_key": key, **inputs})).drop("_key")
 
     group = Window.partitionBy(*group_by or [F.lit(0)]).orderBy("_slice")
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -78,15 +80,11 @@ def number_rows(
     )
 
 
-def _slice_number(rows: DataFrame) -> Column:
-    """The number of boundaries at or below `_key`. Any boundaries give the same final result."""
-    slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _with_slice(rows: DataFrame) -> DataFrame:
+    """Add `_slice`, from estimated quantiles of `_key`. Any boundaries give the same final result."""
+    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     levels = literals(i / slices for i in range(1, slices))
     estimate = rows.selectExpr(f"percentile_approx(_key, array({levels}), {4 * slices})")
-    boundaries = sorted(set(estimate.collect()[0][0] or [0.0]))
-    strides = [2**bit for bit in reversed(range(len(boundaries).bit_length()))]
-    binary_search = f"""
-        aggregate(array({literals(strides)}), 0, (passed, stride) ->
-            IF(get(array({literals(boundaries)}), passed + stride - 1) <= _key,
-               passed + stride, passed))"""
-    return F.expr(binary_search)
+    boundaries = sorted({-math.inf, 0.0, *(estimate.collect()[0][0] or ()), math.inf})
+    sliced = Bucketizer(splits=boundaries, inputCol="_key", outputCol="_slice").transform(rows)
+    return sliced.withColumn("_slice", F.col("_slice").cast("int"))

@@ -1,6 +1,6 @@
 """What all trainers share: cached blocks of examples, and passes that add up one vector.
 
-Examples are packed once into binary blocks and cached, so that a pass hands NumPy whole matrices
+Examples are packed once into binary blocks and cached, so that a pass hands NumPy whole columns
 instead of converting rows again. Weights travel with each pass as plain arrays, so no plan grows
 with the number of epochs, and Spark rebuilds the blocks of a lost executor from the input.
 """
@@ -14,60 +14,77 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.metrics import COUNTS, THRESHOLD, ratios
-from featurelab.functions.network import cross_entropy
-from featurelab.sources.storage import local_table
+from featurelab.functions.arrays import as_lists, as_matrix, from_block, runs, to_block
+from featurelab.functions.sqltext import quoted
+from featurelab.session import default_settings
 
 MIN_TASK_VALUES = 400_000
 MAX_TASK_VALUES = 16_000_000
 MAX_COLLECTED_VALUES = 4_000_000
 
-Fold = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
-
+# With Spark's 64 MB batches, Python idles while the JVM assembles each one.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}
 
-class Totals(NamedTuple):
-    """Confusion counts and summed loss over some predictions."""
+Fold = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
 
-    n: int
-    tp: int
-    fp: int
-    tn: int
-    fn: int
-    loss_sum: float
+# Adds one block's share to a sum, in place: (group, rows, sum).
+BlockStep = Callable[[int, pa.RecordBatch, np.ndarray], None]
 
-    @classmethod
-    def of(cls, sums: Sequence[float]) -> Totals:
-        return cls(*(int(count) for count in sums[:-1]), float(sums[-1]))
 
-    @property
-    def loss(self) -> float | None:
-        return self.loss_sum / self.n if self.n else None
+class Blocks(NamedTuple):
+    """Packed rows; each block holds rows of a single group. `tasks` is None if their number is open."""
 
-    @property
-    def accuracy(self) -> float | None:
-        return (self.tp + self.tn) / self.n if self.n else None
+    df: DataFrame
+    columns: Sequence[str]
+    tasks: int | None
 
+    def only(self, group: int) -> Blocks:
+        return self._replace(df=self.df.where(F.col("group") == group))
 
-TOTALS_SIZE = len(Totals._fields)
+    def sum(self, step: BlockStep, size: int) -> np.ndarray:
+        """One pass: every task applies `step` to its blocks, and the tasks' sums are added."""
 
+        def fold(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            total = np.zeros(size)
+            for batch in batches:
+                for group, block in zip(batch["group"].to_pylist(), batch["block"]):
+                    step(group, from_block(block), total)
+            return total
 
-def tally(logits: np.ndarray, scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The fields of `Totals` for one block of predictions."""
-    flagged, positive = scores > THRESHOLD, labels == 1
-    tp = np.count_nonzero(flagged & positive)
-    fp, fn = np.count_nonzero(flagged) - tp, np.count_nonzero(positive) - tp
-    loss = cross_entropy(logits, labels).sum()
-    return np.array([labels.size, tp, fp, labels.size - tp - fp - fn, fn, loss])
+        return sum_over_tasks(self.df, fold, size, self.tasks)
 
 
-def metrics_table(spark: SparkSession, rows: Sequence[tuple[Sequence, Totals]], keys: str) -> DataFrame:
-    """Evaluations as a table: the key columns declared in `keys`, the metrics, and `loss`."""
-    schema = ", ".join([keys, *(f"{name} bigint" for name in COUNTS), "loss double"])
-    counted = local_table(spark, [(*key, *totals[:-1], totals.loss) for key, totals in rows], schema)
-    return counted.select(*counted.columns[:-1], *ratios(), "loss")
+@contextmanager
+def cached_blocks(
+    table: DataFrame, columns: Sequence[str], values: int, group: Column | None = None
+) -> Iterator[Blocks]:
+    """Pack and cache some columns, which hold about `values` numbers; `group` numbers a few sets of rows.
+
+    A large table is packed where it is read, without a shuffle. One that is too small for its files
+    to occupy all cores is first dealt out evenly.
+    """
+    spark = table.sparkSession
+    number = F.lit(0) if group is None else group
+    rows = table.select(number.cast("bigint").alias("_group"), *map(quoted, columns))
+    tasks = task_count(spark, values)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        rows = rows.repartition(tasks)
+    else:
+        tasks = None
+    if group is not None:
+        rows = rows.sortWithinPartitions("_group")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, places in runs(batch["_group"].to_numpy()):
+                yield pa.record_batch({"group": [key], "block": [to_block(batch[places].drop_columns("_group"))]})
+
+    with default_settings(spark, SMALL_ARROW_BATCHES):
+        with cached(rows.mapInArrow(pack, "group bigint, block binary")) as blocks:
+            yield Blocks(blocks, columns, tasks)
 
 
 def task_count(spark: SparkSession, values: int) -> int:
@@ -104,30 +121,3 @@ def add_up(partials: DataFrame, size: int, tasks: int | None = None) -> np.ndarr
     total = np.zeros(size)
     total[sums["place"].to_numpy()] = sums["value"].to_numpy()
     return total
-
-
-def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
-    """Lists of `width` numbers as the rows of a matrix."""
-    values = lists.flatten()
-    if values.null_count or lists.null_count or np.any(np.diff(lists.offsets) != width):
-        raise ValueError(f"Expected lists of exactly {width} non-null values")
-    return values.to_numpy().reshape(-1, width)
-
-
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as Arrow lists."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def payload(batch: pa.RecordBatch, column: str, row: int, dtype: type = np.float64) -> np.ndarray:
-    """One binary cell as a flat array, without copying it."""
-    return np.frombuffer(batch[column][row].as_buffer(), dtype)
-
-
-def runs(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each run of equal neighbouring keys, as the key and its places."""
-    edges = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)]
-    for start, end in zip(edges, edges[1:]):
-        if end > start:
-            yield int(keys[start]), slice(start, end)

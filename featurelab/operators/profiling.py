@@ -57,7 +57,7 @@ def exact_profile(
     edges = F.expr(f"cast(IF(min < max, array({interior}), array()) AS array<double>)")
     summary = pin(_summary(values, keys).withColumn("edges", edges))
     counts = _place(values, summary, keys, buckets).select(*keys, *EXTREME_COUNTS, "histogram")
-    return name_columns(summary.table.join(counts, keys), df, columns, by)
+    return name_columns(_with_summary(counts, summary, keys), df, columns, by)
 
 
 def profile(
@@ -202,6 +202,11 @@ def _finish(summary: DataFrame) -> DataFrame:
     return summary.withColumns({name: F.expr(sql) for name, sql in exact.items()})
 
 
+def _with_summary(counts: DataFrame, summary: Lookup, keys: Sequence[str]) -> DataFrame:
+    counted = [name for name in counts.columns if name not in keys]
+    return lookup_join(counts, summary, keys).select(*summary.table.columns, *counted)
+
+
 def _place(values: DataFrame, ranges: Lookup, keys: Sequence[str], buckets: int) -> DataFrame:
     """Count values against each key's `min`, `max` and `edges`."""
     from_bucket = [

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.sqltext import literal, literals
 from featurelab.operators.columns import Columns, long_values, name_columns
+from featurelab.operators.lookups import lookup_join, pin
 from featurelab.operators.ordering import running_totals
 from featurelab.sources.storage import materialize
 
@@ -18,6 +19,10 @@ RANK_ERROR = 0.0005
 MAX_SKETCH_SIZE = 65_535
 MERGE_LANES = 256
 
+# A band holds values within 0.4% of each other. Its number never falls as the value rises, since
+# the logarithm of every positive double is above -746, and all doubles fill under 750,000 bands.
+BAND = "IF(value = 0, 0, int(signum(value) * 256 * (ln(abs(value)) + 746)))"
+
 
 def level_name(level: float) -> str:
     """The result column of a level, in thousandths: `q500` for the median."""
@@ -46,24 +51,39 @@ def quantiles(
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
-    """Interpolated quantiles of the column `value` per key, without sorting a key in one task.
+    """Interpolated quantiles of the column `value` per key, in two scans and without sorting it.
 
-    Equal values are counted before the shuffle, so ties cost nothing, and ranks come from a
-    distributed running total over the distinct values.
+    The first scan counts the values per band, which shows the few bands that hold a wanted rank.
+    The second shuffles only those bands' distinct values, and ranks them by a distributed running
+    total, so neither ties nor a crowded band end up in one task.
     """
-    present = values.where("value IS NOT NULL")
-    frequencies = materialize(present.groupBy(*keys, "value").count())
-    ranked = running_totals(frequencies, keys, ["value"], {"rows": (F.sum, F.col("count"))})
-    neighbours, results = [], []
-    for level in levels:
-        name, rank = level_name(level), f"{literal(float(level))} * (rows_total - 1)"
-        for side in ("floor", "ceil"):
-            reached = f"coalesce(rows_before, 0) <= {side}({rank})"
-            neighbours.append(F.expr(f"max(IF({reached}, value, NULL)) AS {name}_{side}"))
-        low, high = f"{name}_floor", f"{name}_ceil"
-        results.append(f"{low} + ({rank} - floor({rank})) * ({high} - {low}) AS {name}")
-    found = ranked.groupBy(*keys, "rows_total").agg(*neighbours)
-    return found.selectExpr(*keys, "rows_total AS n", *results)
+    ranks = {level_name(level): f"({literal(float(level))} * (n - 1))" for level in levels}
+    banded = values.where("value IS NOT NULL").withColumn("band", F.expr(BAND))
+    band = [*keys, "band"]
+
+    of_key = Window.partitionBy(*keys)
+    bands = banded.groupBy(*band).count().withColumns(
+        {
+            "rows_below": F.sum("count").over(of_key.orderBy("band")) - F.col("count"),
+            "n": F.sum("count").over(of_key),
+        }
+    )
+    holds_rank = " OR ".join(f"rows_below <= ceil({r}) AND floor({r}) < rows_below + count" for r in ranks.values())
+    wanted = pin(bands.where(holds_rank).drop("count"))
+
+    frequencies = lookup_join(banded, wanted, band).groupBy(*band, "rows_below", "n", "value").count()
+    ranked = running_totals(materialize(frequencies), band, ["value"], {"rows": (F.sum, F.col("count"))})
+    first_rank = "rows_below + coalesce(rows_before, 0)"
+    neighbours = [
+        F.expr(f"max(IF({first_rank} <= {side}({rank}), value, NULL)) AS {name}_{side}")
+        for name, rank in ranks.items()
+        for side in ("floor", "ceil")
+    ]
+    interpolated = [
+        f"{name}_floor + ({rank} - floor({rank})) * ({name}_ceil - {name}_floor) AS {name}"
+        for name, rank in ranks.items()
+    ]
+    return ranked.groupBy(*keys, "n").agg(*neighbours).selectExpr(*keys, "n", *interpolated)
 
 
 def sketch_size(rank_error: float) -> int:

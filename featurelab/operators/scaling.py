@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Hashable, Sequence
+from collections.abc import Callable, Collection, Hashable, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
@@ -26,6 +27,7 @@ class ColumnScale(NamedTuple):
 
 
 Scaling = dict[str, ColumnScale]
+UNFITTED = ColumnScale(0, None, None)
 
 
 def numeric_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -52,9 +54,7 @@ def fitted_rows(scaling: Scaling) -> int:
     return max(scale.n for scale in scaling.values())
 
 
-def standardize(
-    df: DataFrame, scaling: Scaling | None = None, exclude: Collection[str] = ()
-) -> DataFrame:
+def standardize(df: DataFrame, scaling: Scaling | None = None, exclude: Collection[str] = ()) -> DataFrame:
     """Replace columns by their z-scores; without a scaling, fit all numeric ones not excluded.
 
     A column whose deviation is 0 or undefined becomes 0. Null, NaN and infinite values become
@@ -62,19 +62,23 @@ def standardize(
     """
     if scaling is None:
         scaling = fit_scaling(df, numeric_columns(df, exclude))
-    require_columns(df, scaling)
-    selected = []
-    for name in df.columns:
-        if name not in scaling or name in exclude:
-            selected.append(quoted(name))
-            continue
-        value, scale = _value(df, name), scaling[name]
-        if scale.stddev:
-            z_score = f"({value} - {literal(scale.mean)}) / {literal(scale.stddev)}"
-        else:
-            z_score = f"IF({value} IS NULL, NULL, 0D)"
-        selected.append(f"{z_score} AS {quoted(name)}")
-    return df.selectExpr(*selected)
+    z_scores = {name: z_score for name, z_score in _z_scores(df, scaling).items() if name not in exclude}
+    return df.selectExpr(*(f"{z_scores.get(name, quoted(name))} AS {quoted(name)}" for name in df.columns))
+
+
+def with_features(df: DataFrame, scaling: Scaling, name: str = "features") -> DataFrame:
+    """Add the z-scores of a scaling's columns, in its order, as one list; the columns stay as they are."""
+    return df.withColumn(name, F.expr(f"array({', '.join(_z_scores(df, scaling).values())})"))
+
+
+def standardizer(scaling: Scaling | None) -> Callable[[np.ndarray], np.ndarray]:
+    """`standardize` for use inside tasks, on a matrix with one row per feature. None scales nothing."""
+    if scaling is None:
+        return lambda values: values
+    means = np.array([[scale.mean or 0.0] for scale in scaling.values()])
+    # Dividing by infinity turns a feature without spread into 0.
+    deviations = np.array([[scale.stddev or np.inf] for scale in scaling.values()])
+    return lambda values: (values - means) / deviations
 
 
 def save_scaling(spark: SparkSession, scaling: Scaling, path: str) -> None:
@@ -95,6 +99,18 @@ def reapply_stats(df: DataFrame, stats_path: str, exclude: Collection[str] = ())
     return standardize(df, load_scaling(df.sparkSession, stats_path), exclude)
 
 
+def _z_scores(df: DataFrame, scaling: Scaling) -> dict[str, str]:
+    require_columns(df, scaling)
+    z_scores = {}
+    for name, scale in scaling.items():
+        value = _value(df, name)
+        if scale.stddev:
+            z_scores[name] = f"({value} - {literal(scale.mean)}) / {literal(scale.stddev)}"
+        else:
+            z_scores[name] = f"IF({value} IS NULL, NULL, 0D)"
+    return z_scores
+
+
 def _value(df: DataFrame, name: str) -> str:
     whole = isinstance(df.schema[name].dataType, IntegralType)
     return f"double({quoted(name)})" if whole else finite(quoted(name))

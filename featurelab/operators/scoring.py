@@ -1,8 +1,8 @@
 """Scoring rows with a saved dense network. Scoring never shuffles and also works on streams.
 
-A small network becomes generated code, one projection per layer. A large one would outgrow what
-the JVM compiles, so it runs on Arrow batches instead. Either way each row is summed in one fixed
-order, so equal features give exactly equal scores.
+A single small layer is an ordinary expression. Anything larger runs on Arrow batches: as generated
+code it would pass the size up to which the JVM compiles a method, and be four times slower. Either
+way each row is summed in one fixed order, so equal features give exactly equal scores.
 """
 
 from __future__ import annotations
@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from featurelab.functions.metrics import predicted
 from featurelab.functions.network import ACTIVATIONS, Network, unpack
 from featurelab.functions.sqltext import literal, quoted
-from featurelab.operators.cleaning import with_column_once
 from featurelab.operators.examples import as_vector
 
-MAX_GENERATED_LAYER = 160
-MAX_GENERATED_WEIGHTS = 512
+MAX_INLINE_WEIGHTS = 32
 
 ACTIVATION_SQL = {
     "linear": "{}",
@@ -34,27 +32,21 @@ ACTIVATION_SQL = {
 Features = str | Sequence[str]
 
 
-def score_dense(
-    df: DataFrame, network: Network, features: Features = "features", suffix: str = ""
-) -> DataFrame:
+def score_dense(df: DataFrame, network: Network, features: Features = "features", suffix: str = "") -> DataFrame:
     """Add `logit`, `score` and `predicted`, each with `suffix`, for a network with one output.
 
     All three are null for a row whose features are not all present.
     """
     if network.n_out != 1:
         raise ValueError(f"{network.name} has {network.n_out} outputs; use score_outputs")
-    with_logit = with_logits(df, network, features).selectExpr(
-        *map(quoted, df.columns), f"logits[0] AS logit{suffix}"
-    )
+    with_logit = df.withColumn(f"logit{suffix}", logits(network, features)[0])
     return with_score(with_logit, network.layers[-1].activation, suffix)
 
 
 def score_outputs(df: DataFrame, network: Network, features: Features = "features") -> DataFrame:
-    """One row per input row and `output` of the network, with `logit`, `score` and `predicted`."""
-    outputs = with_logits(df, network, features).selectExpr(
-        *map(quoted, df.columns), "posexplode(logits) AS (output, logit)"
-    )
-    return with_score(outputs, network.layers[-1].activation)
+    """One row per complete input row and `output` of the network, with `logit`, `score` and `predicted`."""
+    outputs = df.select("*", F.posexplode(logits(network, features)).alias("output", "logit"))
+    return with_score(outputs.where("logit IS NOT NULL"), network.layers[-1].activation)
 
 
 def with_score(df: DataFrame, activation: str = "sigmoid", suffix: str = "") -> DataFrame:
@@ -64,53 +56,51 @@ def with_score(df: DataFrame, activation: str = "sigmoid", suffix: str = "") ->
     return df.withColumn(score, F.expr(activated)).withColumn(f"predicted{suffix}", predicted(score))
 
 
-def with_logits(df: DataFrame, network: Network, features: Features = "features") -> DataFrame:
-    """Add `logits`, the list of the last layer's values before its activation."""
+def logits(network: Network, features: Features = "features") -> Column:
+    """The list of the last layer's values before its activation; it or they are null if a feature is missing."""
     if isinstance(features, str):
         vector = f"cast({quoted(features)} AS array<double>)"
-        inputs = [f"double(get({quoted(features)}, {i}))" for i in range(network.n_in)]
-        complete = f"size({vector}) = {network.n_in} AND NOT exists({vector}, x -> x IS NULL)"
     elif len(features) == network.n_in:
         vector = as_vector(features)
-        inputs = [f"double({quoted(name)})" for name in features]
-        complete = " AND ".join(f"{value} IS NOT NULL" for value in inputs)
     else:
         raise ValueError(f"{network.name} takes {network.n_in} features, not {len(features)}")
+    if len(network.layers) == 1 and network.weights.size <= MAX_INLINE_WEIGHTS:
+        return _inline_layer(network, features)
+    return _arrow_layers(network, F.expr(vector))
 
-    widest = max(layer.n_in * layer.n_out for layer in network.layers)
-    if widest <= MAX_GENERATED_LAYER and network.weights.size <= MAX_GENERATED_WEIGHTS:
-        return _generated_logits(df, network, inputs, complete)
-    return df.withColumn("logits", _arrow_logits(network, F.expr(f"IF({complete}, {vector}, NULL)")))
-
-
-def _generated_logits(df: DataFrame, network: Network, inputs: list[str], complete: str) -> DataFrame:
-    kept = [*map(quoted, df.columns), "_complete"]
-    # Inputs that cannot be null need no check per product, which keeps the generated methods short.
-    units = [f"coalesce({value}, 0D)" for value in inputs]
-    df = df.selectExpr("*", f"{complete} AS _complete")
-    for layer, (kernel, bias) in zip(network.layers, unpack(network.layers, network.weights)):
-        names = [f"_layer{layer.layer}_input{i}" for i in range(layer.n_in)]
-        df = df.selectExpr(*kept, *(f"{unit} AS {name}" for unit, name in zip(units, names)))
-        sums = [
-            " + ".join([*(f"{x} * {literal(w)}" for x, w in zip(names, column)), literal(offset)])
-            for column, offset in zip(kernel.T.tolist(), bias[:, 0].tolist())
-        ]
-        units = [ACTIVATION_SQL[layer.activation].format(total) for total in sums]
-    # A later filter on the score would otherwise get a copy of every layer for every unit.
-    scored = with_column_once(df, "logits", f"IF(_complete, array({', '.join(sums)}), NULL)")
-    return scored.selectExpr(*kept[:-1], "logits")
-
-
-def _arrow_logits(network: Network, vector: Column) -> Column:
+
+def _inline_layer(network: Network, features: Features) -> Column:
+    if isinstance(features, str):
+        inputs = [f"get({quoted(features)}, {i})" for i in range(network.n_in)]
+        fits = f"size({quoted(features)}) = {network.n_in}"
+    else:
+        inputs, fits = list(map(quoted, features)), "true"
+    ((kernel, bias),) = unpack(network.layers, network.weights)
+    sums = [
+        " + ".join([*(f"{x} * {literal(w)}" for x, w in zip(inputs, column)), literal(offset)])
+        for column, offset in zip(kernel.T.tolist(), bias[:, 0].tolist())
+    ]
+    return F.expr(f"IF({fits}, array({', '.join(sums)}), NULL)")
+
+
+def _arrow_layers(network: Network, vector: Column) -> Column:
     @F.arrow_udf("array<double>")
-    def logits(vectors: pa.Array) -> pa.Array:
-        values = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, network.n_in)
+    def dense_logits(vectors: pa.Array) -> pa.Array:
+        complete = _is_complete(vectors, network.n_in)
+        values = vectors.filter(complete).flatten().to_numpy().reshape(-1, network.n_in)
         for layer, (kernel, bias) in zip(network.layers, unpack(network.layers, network.weights)):
             # One product per row: a single large product rounds differently at its edges.
             sums = (values[:, None, :] @ kernel)[:, 0, :] + bias[:, 0]
             values = ACTIVATIONS[layer.activation][0](sums)
-        present = vectors.is_valid().to_numpy(zero_copy_only=False)
-        offsets = np.concatenate([[0], np.cumsum(present) * network.n_out]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, sums.ravel(), mask=vectors.is_null())
+        offsets = np.concatenate([[0], np.cumsum(complete) * network.n_out]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, sums.ravel(), mask=pa.array(~complete))
+
+    return dense_logits(vector)
+
 
-    return logits(vector)
+def _is_complete(vectors: pa.Array, width: int) -> np.ndarray:
+    complete = vectors.value_lengths().fill_null(0).to_numpy() == width
+    values = vectors.flatten()
+    if values.null_count:
+        complete[vectors.value_parent_indices().filter(values.is_null())] = False
+    return complete

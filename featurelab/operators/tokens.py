@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.functions.arrays import mean_per_list
 from featurelab.functions.sqltext import literal, literals, quoted
 from featurelab.operators.lookups import Lookup, lookup_join
 from featurelab.operators.scoring import with_score
@@ -103,11 +104,6 @@ def score_tokens(examples: DataFrame, model: TextModel, keys: Sequence[str], suf
     return with_score(pooled.selectExpr(*map(quoted, examples.columns), logit), suffix=suffix)
 
 
-def mean_per_list(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The means of consecutive non-empty runs of `values` with the given lengths."""
-    return np.add.reduceat(values, np.cumsum(lengths) - lengths) / lengths
-
-
 def _mean_weight(model: TextModel, tokens: Column) -> Column:
     table = token_weights(model).toArrow()
     by_token = np.empty(model.vocabulary)

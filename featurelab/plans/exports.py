@@ -1,4 +1,4 @@
-"""Jobs on raw customer exports: quarantine, featurize, score, and merge into current customers.
+"""Jobs on raw exports: audit, quarantine, featurize, and merge into each key's current values.
 
 `lines` always has the columns `line_id`, `file_name`, `exported_at` and `line`. Every job writes
 its tables in place of earlier ones, so running it again, also after a stop, leaves one whole result.
@@ -6,22 +6,18 @@ its tables in place of earlier ones, so running it again, also after a stop, lea
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab import customers
-from featurelab.customers import CLEAN_COLUMNS, CLEAN_TITLES, FEATURES, LABEL
-from featurelab.functions.network import Network
-from featurelab.operators.latest import newest_per_key
-from featurelab.operators.passes import cached
-from featurelab.operators.scaling import ColumnScale, Scaling, load_scaling, save_scaling, standardize
-from featurelab.operators.scoring import score_dense
-from featurelab.operators.validation import VALID, accepted, rejected, status_counts
+from featurelab.operators.examples import TrainingSet
+from featurelab.operators.scaling import UNFITTED, ColumnScale, save_scaling, standardize
+from featurelab.operators.validation import HEADER, VALID, accepted, rejected, status_counts
 from featurelab.plans.reports import profile_sink
+from featurelab.recipe import Recipe
 from featurelab.sources.delimited import csv_sink
+from featurelab.sources.models import save_recipe, scaling_path
 from featurelab.sources.storage import join, write_table
 from featurelab.sources.upserts import UpsertTable
 
@@ -35,105 +31,79 @@ class SplitExport(NamedTuple):
     quarantined: DataFrame
 
 
-class Featurized(NamedTuple):
-    """The clean columns under `line_id`, before and after scaling, and the scaling between them."""
-
-    clean: DataFrame
-    features: DataFrame
-    scaling: Scaling
-
-
-def audit_files(lines: DataFrame) -> DataFrame:
-    """Per file: how many lines are of each kind, whether it starts with a header, and its exit rate."""
-    return customers.check_export(lines).groupBy("file_name").agg(
+def audit_files(lines: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per file: how many lines are of each kind, whether it starts with a header, and its mean label."""
+    return recipe.check(lines).groupBy("file_name").agg(
         *status_counts(),
-        F.expr("min_by(status = 'header', line_id) AS starts_with_header"),
-        F.expr(f"avg(IF(status = '{VALID}', {LABEL}, NULL)) AS exit_rate"),
+        F.min_by(F.col("status") == HEADER, "line_id").alias("starts_with_header"),
+        F.avg(F.when(F.col("status") == VALID, F.col(recipe.label))).alias("label_mean"),
     )
 
 
-def split_export(lines: DataFrame, output_dir: str) -> SplitExport:
-    """Write the valid lines as the typed table `accepted`, and the bad ones as `quarantine`."""
-    return _route(customers.check_export(lines), lambda rows: rows, output_dir, "accepted")
-
+def split_export(lines: DataFrame, recipe: Recipe, output_dir: str, need_label: bool = True) -> SplitExport:
+    """Store the accepted lines as the typed table `lines/status=valid`, and the bad ones as `quarantine`.
 
-def featurize_export(lines: DataFrame, output_dir: str, features_path: str | None = None) -> Featurized:
-    """Turn an export into the headerless feature file: 12 standardized features, then the label.
-
-    Also writes `accepted`, `quarantine`, `profile`, `histograms` and `scaling.parquet`. The text
-    is parsed once, and the scaling is taken from the profile rather than fitted in another scan.
+    The text is read and parsed once: a single write sorts all lines into one partition per status,
+    and the few rejected ones, which alone keep their text, are then copied out.
     """
-    clean = customers.clean(split_export(lines, output_dir).accepted).select("line_id", *CLEAN_COLUMNS)
-    profiled = {row.column_name: row for row in profile_sink(clean, output_dir, CLEAN_TITLES).collect()}
-    scaling = {}
-    for name in FEATURES:
-        row = profiled.get(CLEAN_TITLES[name])
-        scaling[name] = ColumnScale(row.n, row.mean, row.stddev) if row else ColumnScale(0, None, None)
-    save_scaling(lines.sparkSession, scaling, scaling_path(output_dir))
-    features = standardize(clean, scaling)
-    csv_sink(features.drop("line_id"), features_path or join(output_dir, "features"))
-    return Featurized(clean, features, scaling)
-
-
-def scaling_path(folder: str) -> str:
-    """Where a job's output folder, or a model folder, keeps its scaling."""
-    return join(folder, "scaling.parquet")
+    checked = recipe.check(lines, need_label).where(F.col("status") != HEADER)
+    slim = checked.withColumn("line", F.when(F.col("status") != VALID, F.col("line")))
+    stored = write_table(slim, join(output_dir, "lines"), partition_by=["status"])
+    quarantined = write_table(rejected(stored).select(*QUARANTINE_COLUMNS), join(output_dir, "quarantine"))
+    return SplitExport(accepted(stored), quarantined)
 
 
-def score_records(records: DataFrame, network: Network, scaling: Scaling) -> DataFrame:
-    """Add `logit`, `score` and `predicted` to typed records; the features come back standardized."""
-    return score_dense(standardize(customers.encode(records), scaling), network, FEATURES)
+def featurize_table(lines: DataFrame, recipe: Recipe, output_dir: str) -> TrainingSet:
+    """Turn an export into `features`, a headerless delimited file of z-scores with the label last.
 
-
-def score_export(lines: DataFrame, network: Network, stats_path: str, output_dir: str) -> DataFrame:
-    """Write `scores` for the scorable lines, labelled or not, and `quarantine` for the others."""
-    scaling = load_scaling(lines.sparkSession, stats_path)
-
-    def scores(rows: DataFrame) -> DataFrame:
-        scored = score_records(rows, network, scaling)
-        return scored.select("line_id", "file_name", "customer_id", "score", "predicted")
-
-    return _route(customers.check_export(lines, need_label=False), scores, output_dir, "scores").accepted
+    Also writes what `split_export` and `profile_sink` do, the scaling and the recipe. The scaling
+    is taken from the profile rather than fitted in another scan. Returns the clean columns under
+    `line_id`, with that scaling.
+    """
+    spark, titles = lines.sparkSession, recipe.titles
+    clean = recipe.clean(split_export(lines, recipe, output_dir).accepted)
+    clean = clean.select("line_id", *recipe.features, recipe.label)
+    profile = profile_sink(clean, output_dir, titles).select("column_name", *ColumnScale._fields)
+    scales = {title: ColumnScale(*scale) for title, *scale in profile.collect()}
+    scaling = {name: scales.get(titles[name], UNFITTED) for name in recipe.features}
+    save_scaling(spark, scaling, scaling_path(output_dir))
+    save_recipe(spark, recipe, output_dir)
+    csv_sink(standardize(clean, scaling).drop("line_id"), join(output_dir, "features"))
+    return TrainingSet(clean, recipe.label, scaling)
 
 
-class CurrentCustomers:
-    """The stored table of each customer's newest valid values, from records and export lines.
+class CurrentValues:
+    """The stored table of each `key`'s newest valid values, from typed records and export lines.
 
     Newest means the greatest time, null being oldest; then a line beats a record; then the greater
-    id. That is a total order, so merges can come in any order and any number of times.
+    id. That is a total order, so merges can come in any order and any number of times. Rows
+    without a key are left out.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._order = ["as_of", "is_line", "source_id"]
-        self._table = UpsertTable(spark, path, ["customer_id"], self._order, max_changes=0)
+    def __init__(self, spark: SparkSession, path: str, recipe: Recipe, key: str) -> None:
+        self._recipe = recipe
+        self._key = key
+        self._table = UpsertTable(spark, path, [key], ["as_of", "is_line", "source_id"], max_changes=0)
 
     def merge_records(self, records: DataFrame) -> None:
-        self._merge(records.where(customers.is_valid()), "updated_at", "record_id", is_line=False)
+        """Merge the valid ones among typed rows, which carry a `record_id` and an `updated_at`."""
+        self._merge(records.where(self._recipe.is_valid()), "updated_at", "record_id", is_line=False)
 
     def merge_lines(self, lines: DataFrame) -> None:
-        self._merge(accepted(customers.check_export(lines)), "exported_at", "line_id", is_line=True)
+        """Merge the valid lines of an export."""
+        self._merge(accepted(self._recipe.check(lines)), "exported_at", "line_id", is_line=True)
 
     def read(self) -> DataFrame:
-        """`customer_id`, the `source` and `source_id` of its values, and the clean columns."""
-        source = "IF(is_line, 'line', 'record') AS source"
-        return self._table.read().selectExpr("customer_id", source, "source_id", *CLEAN_COLUMNS)
+        """The key, the `source` and `source_id` of its values, and the clean columns."""
+        source = F.when(F.col("is_line"), "line").otherwise("record").alias("source")
+        return self._table.read().select(self._key, source, "source_id", *self._recipe.titles)
 
     def _merge(self, rows: DataFrame, time: str, row_id: str, is_line: bool) -> None:
-        changes = customers.encode(rows.where("customer_id != ''")).select(
-            "customer_id",
+        changes = self._recipe.encode(rows.where(F.length(self._key) > 0)).select(
+            self._key,
             F.col(time).alias("as_of"),
             F.lit(is_line).alias("is_line"),
             F.col(row_id).alias("source_id"),
-            *CLEAN_COLUMNS,
+            *self._recipe.titles,
         )
-        self._table.upsert(newest_per_key(changes, ["customer_id"], self._order))
-
-
-def _route(
-    checked: DataFrame, finish: Callable[[DataFrame], DataFrame], output_dir: str, table: str
-) -> SplitExport:
-    """Write both outcomes from one reading of the lines; only rejected lines keep their text."""
-    with cached(checked.withColumn("line", F.expr(f"IF(status = '{VALID}', NULL, line)"))) as lines:
-        good = write_table(finish(accepted(lines)), join(output_dir, table))
-        bad = write_table(rejected(lines).select(*QUARANTINE_COLUMNS), join(output_dir, "quarantine"))
-    return SplitExport(good, bad)
+        self._table.upsert(changes)

@@ -6,7 +6,7 @@ once, and all copies that train at the same time share each pass.
 
 from __future__ import annotations
 
-from collections import deque
+import math
 from collections.abc import Sequence
 from urllib.parse import quote
 
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from featurelab.functions.dates import month_number, month_start
 from featurelab.functions.network import Network
 from featurelab.functions.optimizers import Optimizer, Sgd, TrainingState
-from featurelab.operators.examples import label_split
-from featurelab.operators.full_batch import Blocks, Fit, Trial, descend, packed
-from featurelab.operators.passes import Totals, metrics_table
-from featurelab.operators.scaling import ColumnScale, fit_scalings, fitted_rows
-from featurelab.plans.retraining import EPOCHS, TrainingSet, resume, save_model
+from featurelab.functions.totals import Totals
+from featurelab.operators.evaluation import metrics_table
+from featurelab.operators.examples import TrainingSet
+from featurelab.operators.full_batch import Fit, Trial, first_and_last, packed
+from featurelab.operators.scaling import UNFITTED, fit_scalings, fitted_rows
+from featurelab.plans.retraining import EPOCHS, PHASES, resume, save_model
 from featurelab.sources.snapshots import Snapshots
 from featurelab.sources.storage import join, local_table
 
@@ -29,16 +30,6 @@ SWEEP_SCHEMA = """
     is_best boolean"""
 
 
-def first_and_last(blocks: Blocks, trials: Sequence[Trial], epochs: int) -> list[tuple[Fit, Fit]]:
-    """Each trial's fit before training and after the last epoch."""
-    if not trials:
-        return []
-    fits = descend(blocks, trials, epochs)
-    first = next(fits)
-    (last,) = deque(fits, maxlen=1) or [first]
-    return list(zip(first, last))
-
-
 def sweep_learning_rates(
     table: DataFrame,
     features: Sequence[str],
@@ -58,16 +49,11 @@ def sweep_learning_rates(
     scalings = fit_scalings(table, features, held_out)
     if not (False in scalings and True in scalings):
         return local_table(spark, [], SWEEP_SCHEMA)
-    examples = label_split(table.select(held_out, *features, label), label, [held_out])
-    trials = [Trial(TrainingState.start(network, Sgd(rate)), [0], [1], scalings[False]) for rate in rates]
-    with packed(examples, network, sum(map(fitted_rows, scalings.values())), F.col(held_out)) as blocks:
+    trials = [Trial(TrainingState.start(network, Sgd(rate)), scalings[False], [0], [1]) for rate in rates]
+    with packed(table, features, [label], sum(map(fitted_rows, scalings.values())), F.col(held_out)) as blocks:
         fits = [last for _, last in first_and_last(blocks, trials, epochs)]
 
-    def rank(fit: Fit) -> tuple[bool, float, float]:
-        diverged = fit.held_out.loss != fit.held_out.loss
-        return diverged, fit.held_out.loss, fit.state.optimizer.rate
-
-    best = min(fits, key=rank)
+    best = min(fits, key=lambda fit: (math.isnan(fit.held_out.loss), fit.held_out.loss, fit.state.optimizer.rate))
     save_model(spark, best.state, scalings[False], model_dir)
     rows = [
         (trial, rate, fit.train.loss, fit.held_out.loss, fit.held_out.accuracy, fit is best)
@@ -90,21 +76,20 @@ def cross_validate(
 
     A row's fold is its `key` modulo `folds`. A fold's rows affect neither its scaling nor its weights.
     """
-    rows = table.select(F.pmod(key, F.lit(folds)).cast("int").alias("fold"), *features, label)
-    trained_for = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
-    scalings = fit_scalings(rows.withColumn("trial", trained_for), features, "trial")
-    unfitted = dict.fromkeys(features, ColumnScale(0, None, None))
-    start = TrainingState.start(network, optimizer)
-    trials = [
-        Trial(start, set(range(folds)) - {fold}, [fold], scalings.get(fold, unfitted)) for fold in range(folds)
-    ]
-    n_rows = sum(map(fitted_rows, scalings.values())) // max(folds - 1, 1)
-    with packed(label_split(rows, label, ["fold"]), network, n_rows, F.col("fold")) as blocks:
+    if folds < 2:
+        raise ValueError(f"Cross-validation needs at least two folds, not {folds}")
+    own_fold = F.pmod(key, F.lit(folds)).cast("int")
+    trained_for = F.explode(F.array_remove(F.lit(list(range(folds))), own_fold))
+    scalings = fit_scalings(table.select(trained_for.alias("_trial"), *features), features, "_trial")
+    start, unfitted = TrainingState.start(network, optimizer), dict.fromkeys(features, UNFITTED)
+    trials = [Trial(start, scalings.get(fold, unfitted), set(range(folds)) - {fold}, [fold]) for fold in range(folds)]
+    n_rows = sum(map(fitted_rows, scalings.values())) // (folds - 1)
+    with packed(table, features, [label], n_rows, own_fold) as blocks:
         fits = first_and_last(blocks, trials, epochs)
     evaluations = [
         ((fold, phase), fit.held_out)
         for fold, pair in enumerate(fits)
-        for phase, fit in zip(("before", "after"), pair)
+        for phase, fit in zip(PHASES, pair)
         if fit.held_out.n
     ]
     return metrics_table(table.sparkSession, evaluations, "fold int, phase string")
@@ -123,11 +108,12 @@ def train_per_segment(
     The scaling is shared. A segment's rows are spread over all tasks, however large it is.
     """
     group = F.coalesce(F.array_position(F.lit(list(names)), F.col(segment)), F.lit(0))
-    trials = [Trial(state, [number]) for number, _ in enumerate(names, 1)]
-    with packed(data.examples, state.network, data.rows, group) as blocks:
-        fits = {name: pair for name, pair in zip(names, first_and_last(blocks, trials, epochs)) if pair[0].train.n}
+    trials = [Trial(state, data.scaling, [number]) for number, _ in enumerate(names, 1)]
+    with packed(data.table, data.features, [data.label], data.fitted_rows, group) as blocks:
+        pairs = first_and_last(blocks, trials, epochs)
+    fits = {name: (first, last) for name, (first, last) in zip(names, pairs) if first.train.n}
     for name, (_, last) in fits.items():
-        save_model(data.examples.sparkSession, last.state, data.scaling, join(models_dir, quote(name, safe="")))
+        save_model(data.table.sparkSession, last.state, data.scaling, join(models_dir, quote(name, safe="")))
     return fits
 
 
@@ -150,18 +136,17 @@ def walk_forward(
     spark = table.sparkSession
     versions = Snapshots(spark, versions_dir)
     state, finished = resume(versions, network, optimizer)
-    rows = table.select(month_number(time).alias("month"), *features, label).where(F.col("month") > finished)
-    scalings = fit_scalings(rows, features, "month")
-    n_rows = sum(map(fitted_rows, scalings.values()))
-    with packed(label_split(rows, label, ["month"]), network, n_rows, F.col("month")) as blocks:
+    rows = table.withColumn("_month", month_number(time)).where(F.col("_month") > finished)
+    scalings = fit_scalings(rows, features, "_month")
+    with packed(rows, features, [label], sum(map(fitted_rows, scalings.values())), F.col("_month")) as blocks:
         for month, scaling in sorted(scalings.items()):
-            ((before, after),) = first_and_last(blocks.only(month), [Trial(state, [month], (), scaling)], epochs)
+            ((before, after),) = first_and_last(blocks.only(month), [Trial(state, scaling, [month])], epochs)
             state = after.state
             with versions.publish(month, before=before.train, after=after.train) as folder:
                 save_model(spark, state, scaling, folder)
     evaluations = [
         ((version.number, phase), Totals.of(version.notes[phase]))
         for version in reversed(list(versions.newest_first()))
-        for phase in ("before", "after")
+        for phase in PHASES
     ]
     return metrics_table(spark, evaluations, "month int, phase string").withColumn("month", month_start("month"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from featurelab.operators.lookups import pin
 from featurelab.operators.profiling import BUCKETS, exact_profile, histogram_rows, merge_profiles, profile
 from featurelab.operators.quantiles import LEVELS, merge_sketches, sketch_quantiles, sketches
 from featurelab.sources.snapshots import Snapshot, Snapshots
-from featurelab.sources.storage import join, local_table, write_small_table, write_table
+from featurelab.sources.storage import join, local_table, union_all, write_small_table, write_table
 
 ROLLUP_RANK_ERROR = 0.02
 
@@ -26,7 +25,8 @@ RUNNING_PROFILE_SCHEMA = """
 
 def profile_sink(df: DataFrame, output_dir: str, columns: Columns = None, buckets: int = BUCKETS) -> DataFrame:
     """Write the tables `profile` and `histograms` in place of any earlier report; return the first."""
-    stored = write_table(profile(df, columns, buckets), join(output_dir, "profile"))
+    # The report has one row per column, so it is a single file.
+    stored = write_table(profile(df, columns, buckets).coalesce(1), join(output_dir, "profile"))
     write_table(histogram_rows(stored), join(output_dir, "histograms"))
     return stored
 
@@ -66,7 +66,7 @@ class RunningProfile:
     def history(self) -> DataFrame:
         """The profile as it stood after each `load`."""
         steps = [self._read(step).withColumn("load", F.lit(step.number)) for step in self._snapshots.newest_first()]
-        return reduce(lambda left, right: left.unionByName(right), steps, self._read(None).withColumn("load", F.lit(0)))
+        return union_all(self._spark, steps, f"{RUNNING_PROFILE_SCHEMA}, load int")
 
     def _is_new(self, load: int) -> bool:
         latest = self._snapshots.latest()

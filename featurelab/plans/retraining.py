@@ -2,58 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
 from itertools import islice
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.customers import FEATURES, LABEL
 from featurelab.functions.network import Network
 from featurelab.functions.optimizers import Adam, Optimizer, TrainingState
-from featurelab.operators.evaluation import binary_eval, mean_loss
-from featurelab.operators.examples import label_split
+from featurelab.operators.evaluation import binary_eval, mean_loss, metrics_table
+from featurelab.operators.examples import TrainingSet
 from featurelab.operators.full_batch import Trial, descend, packed
-from featurelab.operators.mini_batch import even_groups, mini_batches
-from featurelab.operators.passes import metrics_table
-from featurelab.operators.scaling import Scaling, fit_scaling, fitted_rows, save_scaling, standardize
-from featurelab.operators.scoring import score_dense
-from featurelab.plans.exports import featurize_export, scaling_path
-from featurelab.sources.models import load_network, load_state, save_state
+from featurelab.operators.mini_batch import LOSS_SCHEMA, even_groups, mini_batches
+from featurelab.operators.scaling import Scaling, save_scaling
+from featurelab.plans.exports import featurize_table
+from featurelab.plans.scoring import score_rows
+from featurelab.recipe import Recipe
+from featurelab.sources.models import load_network, load_state, save_recipe, save_state, scaling_path
 from featurelab.sources.runs import fingerprint, run_folder
 from featurelab.sources.snapshots import Snapshots
-from featurelab.sources.storage import join, write_table
+from featurelab.sources.storage import join, union_all, write_table
 
 EPOCHS = 25
 BATCH_SIZE = 10
 LOG_EVERY = 1_000
 MINI_BATCH_OPTIMIZER = Adam(0.001)
-
-
-class TrainingSet(NamedTuple):
-    """Standardized examples (`features`, `labels` and any keys) and the scaling that made them."""
-
-    examples: DataFrame
-    scaling: Scaling
-
-    @property
-    def rows(self) -> int:
-        return fitted_rows(self.scaling)
-
-
-def training_set(
-    table: DataFrame,
-    features: Sequence[str],
-    label: str,
-    keys: Sequence[str] = (),
-    scaling: Scaling | None = None,
-) -> TrainingSet:
-    """Standardize complete numeric rows, over themselves unless a scaling is given, as examples."""
-    scaling = scaling or fit_scaling(table, features)
-    scaled = standardize(table.select(*keys, *features, label), scaling)
-    return TrainingSet(label_split(scaled, label, keys), scaling)
+PHASES = ("before", "after")
 
 
 def save_model(spark: SparkSession, state: TrainingState, scaling: Scaling, folder: str) -> None:
@@ -62,16 +35,25 @@ def save_model(spark: SparkSession, state: TrainingState, scaling: Scaling, fold
     save_scaling(spark, scaling, scaling_path(folder))
 
 
+def resume(checkpoints: Snapshots, network: Network, optimizer: Optimizer) -> tuple[TrainingState, int]:
+    """The state in the last complete checkpoint and its number, or the starting state and 0."""
+    latest = checkpoints.latest()
+    if latest is None:
+        return TrainingState.start(network, optimizer), 0
+    stored = load_network(checkpoints.spark, latest.path, network.name)
+    return load_state(checkpoints.spark, latest.path, stored, optimizer), latest.number
+
+
 def learning_curve(data: TrainingSet, state: TrainingState, model_dir: str, epochs: int = EPOCHS) -> DataFrame:
     """Train on the full gradient and save the result; return the fit on the same rows per `epochs_done`."""
-    spark = data.examples.sparkSession
-    with packed(data.examples, state.network, data.rows) as blocks:
-        fits = [fit for (fit,) in descend(blocks, [Trial(state)], epochs)]
+    spark = data.table.sparkSession
+    with packed(data.table, data.features, [data.label], data.fitted_rows) as blocks:
+        fits = [fit for (fit,) in descend(blocks, [Trial(state, data.scaling)], epochs)]
     save_model(spark, fits[-1].state, data.scaling, model_dir)
     return metrics_table(spark, [((epoch,), fit.train) for epoch, fit in enumerate(fits)], "epochs_done int")
 
 
-def train_in_groups(
+def train_dense(
     data: TrainingSet,
     state: TrainingState,
     group: Column,
@@ -85,23 +67,20 @@ def train_in_groups(
 
     With `log_every`, the table `loss_history` is written beside the model and returned too.
     """
-    history = None
-    with mini_batches(data.examples, state.network, group, order_by, batch_size) as batches:
-        logged = [batches.no_losses()]
+    spark, history, logged = data.table.sparkSession, None, []
+    with mini_batches(data, group, order_by, batch_size) as batches:
         for epoch in range(epochs):
             state, losses = batches.train_epoch(state, epoch, log_every)
-            logged += [] if losses is None else [losses]
+            logged += losses
         if log_every:
-            combined = reduce(lambda left, right: left.unionByName(right), logged)
-            history = write_table(combined.hint("rebalance"), join(model_dir, "loss_history"))
-    save_model(data.examples.sparkSession, state, data.scaling, model_dir)
+            combined = union_all(spark, logged, LOSS_SCHEMA).hint("rebalance")
+            history = write_table(combined, join(model_dir, "loss_history"))
+    save_model(spark, state, data.scaling, model_dir)
     return state.network, history
 
 
 def checkpoint_resume(
-    table: DataFrame,
-    features: Sequence[str],
-    label: str,
+    data: TrainingSet,
     network: Network,
     optimizer: Optimizer,
     model_dir: str,
@@ -113,18 +92,15 @@ def checkpoint_resume(
     `stop_after` ends this run early, as a time budget would; a later call finishes the work. The
     model is saved in `model_dir` once all epochs are done.
     """
-    spark = table.sparkSession
-    rows = table.select(*features, label)
-    run = run_folder(model_dir, network, optimizer, epochs, fingerprint(rows))
-    checkpoints = Snapshots(spark, join(run, "checkpoints"))
+    spark = data.table.sparkSession
+    checkpoints = _checkpoints(data, network, model_dir, optimizer, epochs)
     state, done = resume(checkpoints, network, optimizer)
-    data = training_set(rows, features, label)
     last = epochs if stop_after is None else min(stop_after, epochs)
     if done < last:
-        with packed(data.examples, network, data.rows) as blocks:
-            later = islice(descend(blocks, [Trial(state)], last - done), 1, None)
-            for done, (fit,) in enumerate(later, done + 1):
-                state = fit.state
+        with packed(data.table, data.features, [data.label], data.fitted_rows) as blocks:
+            trained = islice(descend(blocks, [Trial(state, data.scaling)], last - done), 1, None)
+            for (fit,) in trained:
+                state, done = fit.state, done + 1
                 with checkpoints.publish(done) as folder:
                     save_state(spark, state, folder)
     if done == epochs:
@@ -132,66 +108,71 @@ def checkpoint_resume(
     return state
 
 
-def resume(checkpoints: Snapshots, network: Network, optimizer: Optimizer) -> tuple[TrainingState, int]:
-    """The state in the last complete checkpoint and its number, or the starting state and 0."""
-    latest = checkpoints.latest()
-    if latest is None:
-        return TrainingState.start(network, optimizer), 0
-    stored = load_network(checkpoints.spark, latest.path, network.name)
-    return load_state(checkpoints.spark, latest.path, stored, optimizer), latest.number
-
-
-def retrain_on_export(
-    lines: DataFrame,
+def retrain_before_after(
+    data: TrainingSet,
+    key: str,
     network: Network,
-    features_dir: str,
     model_dir: str,
     optimizer: Optimizer = MINI_BATCH_OPTIMIZER,
     epochs: int = EPOCHS,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """The churn program: featurize an export, evaluate, train on it, evaluate again, and save.
+    """Evaluate a saved classifier, train it further in mini-batches, evaluate it again, and save it.
 
-    `features_dir` receives everything that `featurize_export` writes. `model_dir` receives the
-    model with its optimizer state and scaling, `metrics` for the phases `before` and `after`, and
-    `loss_history`. Both evaluations use the training rows, so they show fit, not generalization.
-    After a stop, training goes on from the last finished epoch. Returns each line's two scores.
+    `model_dir` receives the model with its optimizer state and scaling, `metrics` for the phases
+    `before` and `after`, and `loss_history`. Both evaluations use the training rows, so they show
+    fit, not generalization. After a stop, training goes on from the last finished epoch. Returns
+    each row's unique number `key`, its label and its two scores.
     """
-    spark = lines.sparkSession
-    featurized = featurize_export(lines, features_dir)
-    data = training_set(featurized.clean, FEATURES, LABEL, ["line_id"], featurized.scaling)
-    run = run_folder(model_dir, network, optimizer, epochs, batch_size, fingerprint(featurized.clean))
-    checkpoints = Snapshots(spark, join(run, "checkpoints"))
+    spark = data.table.sparkSession
+    checkpoints = _checkpoints(data, network, model_dir, optimizer, epochs, batch_size)
     state, done = resume(checkpoints, network, optimizer)
-
-    group = even_groups("line_id", data.rows)
-    with mini_batches(data.examples, network, group, "line_id", batch_size) as batches:
+    with mini_batches(data, even_groups(key, data.fitted_rows), key, batch_size) as batches:
         for epoch in range(done, epochs):
             state, losses = batches.train_epoch(state, epoch, LOG_EVERY)
-            with checkpoints.publish(epoch + 1, logged=losses is not None) as folder:
+            with checkpoints.publish(epoch + 1, logged=bool(losses)) as folder:
                 save_state(spark, state, folder)
-                if losses is not None:
-                    losses.write.parquet(join(folder, "losses"))
-        history = batches.no_losses()
-    logs = [join(step.path, "losses") for step in checkpoints.newest_first() if step.notes["logged"]]
-    write_table(spark.read.schema(history.schema).parquet(*logs) if logs else history, join(model_dir, "loss_history"))
+                if losses:
+                    union_all(spark, losses, LOSS_SCHEMA).write.parquet(join(folder, "losses"))
+
+    paths = [join(step.path, "losses") for step in checkpoints.newest_first() if step.notes["logged"]]
+    history = union_all(spark, [spark.read.schema(LOSS_SCHEMA).parquet(path) for path in paths], LOSS_SCHEMA)
+    write_table(history, join(model_dir, "loss_history"))
     save_model(spark, state, data.scaling, model_dir)
 
-    scored = score_before_after(featurized.features, network, state.network, FEATURES)
-    write_table(evaluate_before_after(scored, LABEL), join(model_dir, "metrics"))
-    return scored.select("line_id", LABEL, "score_before", "score_after")
+    scored = data.table
+    for phase, weights in zip(PHASES, (network, state.network)):
+        scored = score_rows(scored, weights, data.scaling, f"_{phase}")
+    write_table(_evaluate_phases(scored, data.label), join(model_dir, "metrics"))
+    return scored.select(key, data.label, "score_before", "score_after")
 
 
-def score_before_after(rows: DataFrame, before: Network, after: Network, features: Sequence[str]) -> DataFrame:
-    """Score standardized rows with two networks; the columns end in `_before` and `_after`."""
-    return score_dense(score_dense(rows, before, features, "_before"), after, features, "_after")
+def retrain_on_export(
+    lines: DataFrame,
+    recipe: Recipe,
+    network: Network,
+    features_dir: str,
+    model_dir: str,
+    optimizer: Optimizer = MINI_BATCH_OPTIMIZER,
+    epochs: int = EPOCHS,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """The tabular program: `featurize_table` into `features_dir`, then `retrain_before_after`.
+
+    The recipe is stored with the new model, so that its folder is all that scoring needs.
+    """
+    data = featurize_table(lines, recipe, features_dir)
+    save_recipe(lines.sparkSession, recipe, model_dir)
+    return retrain_before_after(data, "line_id", network, model_dir, optimizer, epochs, batch_size)
 
 
-def evaluate_before_after(scored: DataFrame, label: str) -> DataFrame:
+def _evaluate_phases(scored: DataFrame, label: str) -> DataFrame:
     """The metrics and loss of each `phase`, counted separately in one scan."""
-    phases = [
-        f"struct('{phase}' AS phase, logit_{phase} AS logit, score_{phase} AS score)"
-        for phase in ("before", "after")
-    ]
+    phases = [f"struct('{phase}' AS phase, logit_{phase} AS logit, score_{phase} AS score)" for phase in PHASES]
     stacked = scored.select(label, F.expr(f"inline(array({', '.join(phases)}))"))
     return binary_eval(stacked, ["phase"], label, extra=[mean_loss(label)])
+
+
+def _checkpoints(data: TrainingSet, network: Network, model_dir: str, *settings: object) -> Snapshots:
+    rows = fingerprint(data.table.select(*data.features, data.label))
+    return Snapshots(data.table.sparkSession, join(run_folder(model_dir, network, rows, *settings), "checkpoints"))

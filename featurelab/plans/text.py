@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.optimizers import Adam, Optimizer
-from featurelab.operators.passes import Totals, cached, metrics_table
-from featurelab.operators.shards import LINE, lay_out_shards, pair_labels, valid_pairs
+from featurelab.functions.totals import Totals
+from featurelab.operators.evaluation import metrics_table
+from featurelab.operators.shards import LINE, lay_out_shards, pair_labels
 from featurelab.operators.text_training import TextEpoch, text_trainer
 from featurelab.operators.tokens import valid_examples
 from featurelab.sources.models import TextModel
@@ -20,6 +22,7 @@ from featurelab.sources.runs import fingerprint, run_folder
 from featurelab.sources.shard_files import write_shard_files
 from featurelab.sources.snapshots import Snapshots
 from featurelab.sources.storage import arrow_table, join, local_table, materialize, write_small_table, write_table
+from featurelab.sources.tables import table_path
 
 EPOCHS = 15
 LOG_EVERY = 100
@@ -31,8 +34,8 @@ EXAMPLES_PER_UPDATE = 250_000
 MAX_UPDATES_PER_EPOCH = 100
 
 CURVE_SCHEMA = """
-    epochs_done int, n bigint, tp bigint, fp bigint, tn bigint, fn bigint, test_loss double,
-    train_loss double"""
+    epochs_done int, n bigint, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double,
+    test_loss double, train_loss double"""
 LOSS_SCHEMA = "epoch int, iteration bigint, n bigint, loss double"
 STOPPING_SCHEMA = "epochs_done int, train_loss double, test_loss double, test_accuracy double, is_best boolean"
 
@@ -44,17 +47,48 @@ class StoredShards(NamedTuple):
     quarantined: DataFrame
 
 
+@dataclass
+class LearningLog:
+    """What a run has measured so far. It is stored with every checkpoint, so a restart loses none of it."""
+
+    test_totals: list[Sequence[float]] = field(default_factory=list)
+    train_losses: list[float | None] = field(default_factory=list)
+    update_losses: list[Sequence[float]] = field(default_factory=list)
+
+    def record(self, epoch: TextEpoch) -> None:
+        self.test_totals.append(epoch.test)
+        self.train_losses.append(epoch.train.loss)
+        logged = [update for update in epoch.updates if update.iteration % LOG_EVERY == 0]
+        self.update_losses += [(epoch.epochs_done - 1, *update) for update in logged]
+
+    def epochs(self) -> list[tuple[int, Totals, float | None]]:
+        """For each number of epochs done: that number, the held-out totals and the training loss."""
+        return list(zip(range(len(self.test_totals)), map(Totals.of, self.test_totals), self.train_losses))
+
+    def write(self, spark: SparkSession, output_dir: str) -> None:
+        """Bring the tables `metrics` and `loss_history` up to date."""
+        curve = [(done, *test.counts, test.accuracy, test.loss, loss) for done, test, loss in self.epochs()]
+        write_small_table(spark, arrow_table(curve, CURVE_SCHEMA), table_path(output_dir, "metrics"))
+        write_small_table(spark, arrow_table(self.update_losses, LOSS_SCHEMA), table_path(output_dir, "loss_history"))
+
+    def curve(self, spark: SparkSession) -> DataFrame:
+        """One row per `epochs_done`: the held-out metrics, `test_loss` and `train_loss`."""
+        rows = [((done, train_loss), test) for done, test, train_loss in self.epochs()]
+        return metrics_table(spark, rows, "epochs_done int, train_loss double").withColumnRenamed("loss", "test_loss")
+
+
 def store_examples(lines: DataFrame, vocabulary: int, output_dir: str) -> StoredShards:
-    """Pair shard files into the table `examples`, partitioned by split, and a `quarantine` table.
+    """Pair shard files into the table `pairs/valid=true`, partitioned by split, and a `quarantine` table.
 
-    The quarantine holds every row of a broken shard and every invalid pair, with its reason.
+    The quarantine holds every row of a broken shard and every invalid pair, with its reason. The
+    files are paired and parsed once, by a single write; the rejected rows are then copied out.
     """
-    pairs = pair_labels(lines, vocabulary)
-    texts = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("data_line", "label_line")}
-    with cached(pairs.withColumns(texts)) as checked:
-        examples = write_table(valid_pairs(checked), join(output_dir, "examples"), partition_by=["split"])
-        rejects = checked.where("reason IS NOT NULL").select(*LINE, "reason", *texts)
-        return StoredShards(examples, write_table(rejects, join(output_dir, "quarantine")))
+    valid = F.col("reason").isNull()
+    texts = {name: F.when(~valid, F.col(name)) for name in ("data_line", "label_line")}
+    pairs = pair_labels(lines, vocabulary).withColumns({"valid": valid, **texts})
+    stored = write_table(pairs, join(output_dir, "pairs"), partition_by=["valid", "split"])
+    quarantined = write_table(stored.where("NOT valid").select(*LINE, "reason", *texts), join(output_dir, "quarantine"))
+    return StoredShards(stored.where("valid").select(*LINE, "tokens", "label"), quarantined)
 
 
 def export_shards(
@@ -129,8 +163,8 @@ def holdout_curve(
 ) -> DataFrame:
     """Train on valid examples of split `train`, evaluating on `test` before and after each epoch.
 
-    After every epoch the model and optimizer state are checkpointed, and `metrics.parquet` and
-    `loss_history.parquet` are brought up to date. A run that finds a checkpoint goes on from it;
+    After every epoch the model and optimizer state are checkpointed, and the tables `metrics` and
+    `loss_history` are brought up to date. A run that finds a checkpoint goes on from it;
     `stop_after` ends this one early. The finished model is saved as `model`.
     """
     spark = examples.sparkSession
@@ -139,27 +173,26 @@ def holdout_curve(
     settings = (optimizer, epochs, updates_per_epoch, data, fingerprint(model.embeddings))
     checkpoints = Snapshots(spark, join(run_folder(output_dir, model.head, *settings), "checkpoints"), keep=2)
     latest = checkpoints.latest()
-    progress = latest.notes if latest else {"curve": [], "losses": []}
     last = epochs if stop_after is None else min(stop_after, epochs)
 
     with text_trainer(examples, model, optimizer, keys, updates_per_epoch) as trainer:
-        state, done = (trainer.load(latest.path), latest.number) if latest else (trainer.start(), 0)
-        for epoch in islice(trainer.epochs(state, done), max(last - done, 0) + 1):
-            state, done = epoch.state, epoch.epochs_done
-            if done == len(progress["curve"]):
-                _record(progress, epoch)
-                if done:
-                    with checkpoints.publish(done, **progress) as folder:
-                        trainer.save(state, folder)
-            curve = [(i, *test[:-1], Totals.of(test).loss, loss) for i, (test, loss) in enumerate(progress["curve"])]
-            write_small_table(spark, arrow_table(curve, CURVE_SCHEMA), join(output_dir, "metrics.parquet"))
-            write_small_table(
-                spark, arrow_table(progress["losses"], LOSS_SCHEMA), join(output_dir, "loss_history.parquet")
-            )
-        if done == epochs:
-            trainer.save(state, join(output_dir, "model"))
-    rows = [((i, train_loss), Totals.of(test)) for i, (test, train_loss) in enumerate(progress["curve"])]
-    return metrics_table(spark, rows, "epochs_done int, train_loss double").withColumnRenamed("loss", "test_loss")
+        if latest:
+            progress, log = trainer.epochs(trainer.load(latest.path), latest.number), LearningLog(**latest.notes)
+            epoch = next(progress)
+        else:
+            progress, log = trainer.epochs(trainer.start()), LearningLog()
+            epoch = next(progress)
+            log.record(epoch)
+        log.write(spark, output_dir)
+        while epoch.epochs_done < last:
+            epoch = next(progress)
+            log.record(epoch)
+            with checkpoints.publish(epoch.epochs_done, **asdict(log)) as folder:
+                trainer.save(epoch.state, folder)
+            log.write(spark, output_dir)
+        if epoch.epochs_done == epochs:
+            trainer.save(epoch.state, join(output_dir, "model"))
+    return log.curve(spark)
 
 
 def retrain_on_shards(
@@ -174,9 +207,3 @@ def retrain_on_shards(
     """The text program: `store_examples` from the lines of shard files, then `holdout_curve`."""
     examples = store_examples(lines, model.vocabulary, output_dir).examples
     return holdout_curve(examples, LINE, model, output_dir, optimizer, epochs, updates_per_epoch, stop_after)
-
-
-def _record(progress: dict[str, list], epoch: TextEpoch) -> None:
-    progress["curve"].append((epoch.test, epoch.train.loss))
-    logged = (update for update in epoch.updates if update[0] % LOG_EVERY == 0)
-    progress["losses"].extend((epoch.epochs_done - 1, *update) for update in logged)

@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab import customers
-from featurelab.customers import CLEAN_COLUMNS, CLEAN_TITLES, COUNTRIES, FEATURES, LABEL
+from featurelab.customers import CLEAN_COLUMNS, CLEAN_TITLES, COUNTRIES, CUSTOMERS, FEATURES, LABEL
 from featurelab.functions.optimizers import Adam, Optimizer, Sgd, TrainingState
+from featurelab.operators.examples import TrainingSet
 from featurelab.operators.full_batch import packed
 from featurelab.operators.linear_models import fit_least_squares, fit_logistic
 from featurelab.operators.mini_batch import even_groups
-from featurelab.operators.scaling import save_scaling, standardize
-from featurelab.operators.scoring import score_dense, with_logits
-from featurelab.operators.validation import accepted
+from featurelab.operators.scaling import save_scaling
+from featurelab.operators.scoring import logits
 from featurelab.plans import model_selection, retraining
-from featurelab.plans.exports import scaling_path
-from featurelab.plans.retraining import TrainingSet, training_set
+from featurelab.plans.scoring import score_rows
 from featurelab.queries.exports import FIRST_TARGET, LAST_TARGET
-from featurelab.queries.inputs import CHURN_MODEL, LINEAR_CHURN_MODEL, clean_records, export_lines, output_folder, records
-from featurelab.sources.models import load_network, save_network, weight_cells
+from featurelab.queries.inputs import (
+    CHURN_MODEL,
+    LINEAR_CHURN_MODEL,
+    clean_records,
+    export_lines,
+    output_folder,
+    records,
+    training_records,
+)
+from featurelab.sources.models import load_network, save_network, scaling_path, weight_cells
 from featurelab.sources.storage import join, local_table
 
 FULL_BATCH = Sgd(0.5)
@@ -38,38 +44,49 @@ TERMS = [*(CLEAN_TITLES[name] for name in FEATURES), "bias"]
 
 def churn_retrain_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Featurize the exports, train the classifier on them and save it; return both scores per line."""
+    lines, network = export_lines(spark, data_dir), load_network(spark, data_dir, CHURN_MODEL)
     folder = output_folder(spark, output_dir, "retrain")
-    network = load_network(spark, data_dir, CHURN_MODEL)
-    return retraining.retrain_on_export(export_lines(spark, data_dir), network, join(folder, "data"), join(folder, "model"))
+    return retraining.retrain_on_export(lines, CUSTOMERS, network, join(folder, "data"), join(folder, "model"))
+
+
+def retrain_before_after(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The classifier's metrics on the valid records before and after 25 epochs in batches of ten."""
+    network, folder = load_network(spark, data_dir, CHURN_MODEL), output_folder(spark, output_dir, "before-after")
+    retraining.retrain_before_after(training_records(spark, data_dir), "record_id", network, folder)
+    return spark.read.parquet(join(folder, "metrics"))
 
 
 def churn_retrain_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stop an Adam run after epoch 10 and finish it from its checkpoint; return the final weights."""
     folder = output_folder(spark, output_dir, "restart")
-    run = (clean_records(spark, data_dir), FEATURES, LABEL, load_network(spark, data_dir, CHURN_MODEL), RESTARTABLE, folder)
-    retraining.checkpoint_resume(*run, stop_after=INTERRUPTED_AFTER)
-    return weight_cells(spark, retraining.checkpoint_resume(*run).network)
+
+    def run(stop_after: int | None) -> TrainingState:
+        data, network = training_records(spark, data_dir), load_network(spark, data_dir, CHURN_MODEL)
+        return retraining.checkpoint_resume(data, network, RESTARTABLE, folder, stop_after=stop_after)
+
+    run(stop_after=INTERRUPTED_AFTER)
+    return weight_cells(spark, run(stop_after=None).network)
 
 
 def train_dense_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The classifier's fit on the valid records before training and after each of 25 full-batch epochs."""
-    state = _start(spark, data_dir, CHURN_MODEL, FULL_BATCH)
-    return retraining.learning_curve(_examples(spark, data_dir), state, output_folder(spark, output_dir, "curve"))
+    data, state = training_records(spark, data_dir), _start(spark, data_dir, CHURN_MODEL, FULL_BATCH)
+    return retraining.learning_curve(data, state, output_folder(spark, output_dir, "curve"))
 
 
 def train_dense_minibatch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The weights after training in batches of ten within each extract, averaged after every epoch."""
-    data, state = _examples(spark, data_dir, "extract_id", "record_id"), _start(spark, data_dir, CHURN_MODEL, MINI_BATCH)
+    data, state = training_records(spark, data_dir), _start(spark, data_dir, CHURN_MODEL, MINI_BATCH)
     folder = output_folder(spark, output_dir, "minibatch")
-    network, _ = retraining.train_in_groups(data, state, F.col("extract_id"), "record_id", folder)
+    network, _ = retraining.train_dense(data, state, F.col("extract_id"), "record_id", folder)
     return weight_cells(spark, network)
 
 
 def loss_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The linear classifier's batch loss at every 1,000th iteration of each extract in such a run."""
-    data = _examples(spark, data_dir, "extract_id", "record_id")
-    state, folder = _start(spark, data_dir, LINEAR_CHURN_MODEL, MINI_BATCH), output_folder(spark, output_dir, "losses")
-    _, history = retraining.train_in_groups(
+    data, state = training_records(spark, data_dir), _start(spark, data_dir, LINEAR_CHURN_MODEL, MINI_BATCH)
+    folder = output_folder(spark, output_dir, "losses")
+    _, history = retraining.train_dense(
         data, state, F.col("extract_id"), "record_id", folder, log_every=retraining.LOG_EVERY
     )
     return history.withColumnRenamed("group", "extract_id")
@@ -77,14 +94,10 @@ def loss_history(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def train_per_geography(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A copy of the linear classifier trained on each country: its weights, and its loss before and after."""
-    table = customers.clean_records(records(spark, data_dir).withColumn("country", F.col("geography")))
-    fits = model_selection.train_per_segment(
-        training_set(table, FEATURES, LABEL, ["country"]),
-        "country",
-        COUNTRIES,
-        _start(spark, data_dir, LINEAR_CHURN_MODEL, FULL_BATCH),
-        output_folder(spark, output_dir, "countries"),
-    )
+    table = CUSTOMERS.clean_records(records(spark, data_dir).withColumn("country", F.col("geography")))
+    data, state = TrainingSet.fit(table, FEATURES, LABEL), _start(spark, data_dir, LINEAR_CHURN_MODEL, FULL_BATCH)
+    folder = output_folder(spark, output_dir, "countries")
+    fits = model_selection.train_per_segment(data, "country", COUNTRIES, state, folder)
     rows = [
         (country, term, weight, last.train.n, first.train.loss, last.train.loss)
         for country, (first, last) in fits.items()
@@ -96,9 +109,9 @@ def train_per_geography(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def train_linear_to_convergence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The linear classifier's best weights under a small penalty on their squares."""
-    data, network = _examples(spark, data_dir), load_network(spark, data_dir, LINEAR_CHURN_MODEL)
-    with packed(data.examples, network, data.rows) as blocks:
-        best = fit_logistic(blocks, network, PENALTY)
+    data, network = training_records(spark, data_dir), load_network(spark, data_dir, LINEAR_CHURN_MODEL)
+    with packed(data.table, FEATURES, [LABEL], data.fitted_rows) as blocks:
+        best = fit_logistic(blocks, network, data.scaling, PENALTY)
     folder = output_folder(spark, output_dir, "logistic")
     save_network(spark, best.network, folder)
     save_scaling(spark, data.scaling, scaling_path(folder))
@@ -108,9 +121,9 @@ def train_linear_to_convergence(spark: SparkSession, data_dir: str, output_dir:
 
 def walk_forward_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The classifier's metrics on each month's records before and after it trains on that month."""
-    network, folder = load_network(spark, data_dir, CHURN_MODEL), output_folder(spark, output_dir, "months")
-    table = clean_records(spark, data_dir)
-    return model_selection.walk_forward(table, FEATURES, LABEL, "updated_at", network, FULL_BATCH, join(folder, "versions"))
+    table, network = clean_records(spark, data_dir), load_network(spark, data_dir, CHURN_MODEL)
+    versions = join(output_folder(spark, output_dir, "months"), "versions")
+    return model_selection.walk_forward(table, FEATURES, LABEL, "updated_at", network, FULL_BATCH, versions)
 
 
 def learning_rate_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,18 +135,17 @@ def learning_rate_sweep(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def cross_validate_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validation of continued training: each fold's metrics before and after."""
-    network = load_network(spark, data_dir, CHURN_MODEL)
-    return model_selection.cross_validate(clean_records(spark, data_dir), FEATURES, LABEL, "record_id", network, FULL_BATCH, FOLDS)
+    table, network = clean_records(spark, data_dir), load_network(spark, data_dir, CHURN_MODEL)
+    return model_selection.cross_validate(table, FEATURES, LABEL, "record_id", network, FULL_BATCH, FOLDS)
 
 
 def churn_finetune_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Adapt the classifier to the stored records, then score the exports with it and with the old one."""
-    data, state = _examples(spark, data_dir, "record_id"), _start(spark, data_dir, CHURN_MODEL, FINETUNE)
-    groups, folder = even_groups("record_id", data.rows), output_folder(spark, output_dir, "finetune")
-    trained, _ = retraining.train_in_groups(data, state, groups, "record_id", folder, FINETUNE_EPOCHS)
-    scorable = accepted(customers.check_export(export_lines(spark, data_dir), need_label=False))
-    lines = standardize(customers.clean(scorable), data.scaling)
-    scored = score_dense(score_dense(lines, state.network, FEATURES, "_before"), trained, FEATURES)
+    data, state = training_records(spark, data_dir), _start(spark, data_dir, CHURN_MODEL, FINETUNE)
+    groups, folder = even_groups("record_id", data.fitted_rows), output_folder(spark, output_dir, "finetune")
+    trained, _ = retraining.train_dense(data, state, groups, "record_id", folder, FINETUNE_EPOCHS)
+    lines = CUSTOMERS.clean_lines(export_lines(spark, data_dir), need_label=False)
+    scored = score_rows(score_rows(lines, state.network, data.scaling, "_before"), trained, data.scaling)
     return scored.select("line_id", "score_before", "score", "predicted")
 
 
@@ -144,12 +156,8 @@ def regress_target_range(spark: SparkSession, data_dir: str, output_dir: str | N
     inputs = [name for name in CLEAN_COLUMNS if name not in targets]
     network = fit_least_squares(table, inputs, targets, "target_regression")
     save_network(spark, network, output_folder(spark, output_dir, "regression"))
-    fitted = [f"logits[{place}] AS fitted_{name}" for place, name in enumerate(targets)]
-    return with_logits(table, network, inputs).selectExpr("record_id", *fitted)
-
-
-def _examples(spark: SparkSession, data_dir: str, *keys: str) -> TrainingSet:
-    return training_set(clean_records(spark, data_dir), FEATURES, LABEL, keys)
+    fitted = [F.col("fitted")[place].alias(f"fitted_{name}") for place, name in enumerate(targets)]
+    return table.withColumn("fitted", logits(network, inputs)).select("record_id", *fitted)
 
 
 def _start(spark: SparkSession, data_dir: str, model: str, optimizer: Optimizer) -> TrainingState:

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab import customers
-from featurelab.customers import CLEAN_COLUMNS, COUNTRY_COLUMNS, FEATURES, LABEL, NUMERIC_FIELDS, SCHEMA
+from featurelab.customers import CLEAN_COLUMNS, CUSTOMERS, FEATURES, LABEL, NUMERIC_FIELDS, SCHEMA
 from featurelab.operators import cleaning, examples, scaling, validation
 from featurelab.plans import exports
-from featurelab.plans.retraining import BATCH_SIZE, training_set
-from featurelab.queries.inputs import clean_records, export_lines, output_folder, records, stored_scaling
+from featurelab.plans.retraining import BATCH_SIZE
+from featurelab.queries.inputs import (
+    clean_export,
+    clean_records,
+    export_lines,
+    output_folder,
+    records,
+    stored_scaling,
+    training_records,
+)
 from featurelab.schema import title_of
 from featurelab.sources.delimited import csv_sink, read_csv
+from featurelab.sources.models import scaling_path
 from featurelab.sources.storage import join, materialize
 
 # The regression targets among the clean columns, both ends included.
@@ -38,23 +46,29 @@ def bind_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field of the exports breaks each rule, and the first line that does."""
-    return validation.violation_counts(customers.check_export(export_lines(spark, data_dir)), "line_id")
+    return validation.violation_counts(CUSTOMERS.check(export_lines(spark, data_dir)), "line_id")
+
+
+def record_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored records that lie outside the declared schema, each with all its reasons."""
+    outside = cleaning.drop_rows(records(spark, data_dir), CUSTOMERS.is_valid())
+    return validation.domain_check(outside, SCHEMA).select("record_id", "reasons")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the exports as accepted and quarantined lines; return the latter with their reasons."""
     folder = output_folder(spark, output_dir, "quarantine")
-    return exports.split_export(export_lines(spark, data_dir), folder).quarantined
+    return exports.split_export(export_lines(spark, data_dir), CUSTOMERS, folder).quarantined
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each export file, how many lines are usable and what share of its customers left."""
-    return exports.audit_files(export_lines(spark, data_dir))
+    return exports.audit_files(export_lines(spark, data_dir), CUSTOMERS).withColumnRenamed("label_mean", "exit_rate")
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid export lines as 13 numeric columns, unscaled."""
-    return customers.clean_lines(export_lines(spark, data_dir)).select("line_id", *CLEAN_COLUMNS)
+    return clean_export(spark, data_dir).select("line_id", *CLEAN_COLUMNS)
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +76,10 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     present = records(spark, data_dir).withColumn(
         "n_present", F.expr("int(geography IS NOT NULL) + int(gender IS NOT NULL)")
     )
-    n_unknown = f"n_present - int({COUNTRY_COLUMNS[0]} IS NOT NULL) - int(gender IS NOT NULL)"
-    return customers.encode(present).selectExpr(
-        "record_id", *COUNTRY_COLUMNS, "gender AS gender_index", f"{n_unknown} AS n_unknown"
+    countries = CUSTOMERS.flag_columns("geography")
+    n_unknown = f"n_present - int({countries[0]} IS NOT NULL) - int(gender IS NOT NULL)"
+    return CUSTOMERS.encode(present).selectExpr(
+        "record_id", *countries, "gender AS gender_index", f"{n_unknown} AS n_unknown"
     )
 
 
@@ -76,11 +91,10 @@ def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reapply_stored_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the scaling of the old records, then scale the scorable export lines from it alone."""
-    path = exports.scaling_path(output_folder(spark, output_dir, "scaling"))
+    path = scaling_path(output_folder(spark, output_dir, "scaling"))
     scaling.save_scaling(spark, stored_scaling(spark, data_dir), path)
-    scorable = validation.accepted(customers.check_export(export_lines(spark, data_dir), need_label=False))
-    scaled = scaling.reapply_stats(customers.clean(scorable), path)
-    return scaled.select("line_id", *FEATURES, customers.known_label().alias(LABEL))
+    scaled = scaling.reapply_stats(CUSTOMERS.clean_lines(export_lines(spark, data_dir), need_label=False), path)
+    return scaled.select("line_id", *FEATURES, CUSTOMERS.known_label().alias(LABEL))
 
 
 def csv_sink_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,7 +107,8 @@ def csv_sink_round_trip(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def customer_feature_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's newest valid record, merge the exports in, and return the table."""
-    current = exports.CurrentCustomers(spark, join(output_folder(spark, output_dir, "customers"), "customers"))
+    path = join(output_folder(spark, output_dir, "customers"), "customers")
+    current = exports.CurrentValues(spark, path, CUSTOMERS, "customer_id")
     current.merge_records(records(spark, data_dir))
     current.merge_lines(export_lines(spark, data_dir))
     return current.read()
@@ -101,7 +116,7 @@ def customer_feature_upsert(spark: SparkSession, data_dir: str, output_dir: str
 
 def label_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records as training examples: 12 standardized features and one label."""
-    return training_set(clean_records(spark, data_dir), FEATURES, LABEL, ["record_id"]).examples
+    return training_records(spark, data_dir).examples("record_id")
 
 
 def target_range_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,11 +127,12 @@ def target_range_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minibatch_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's valid lines cut into consecutive batches of ten."""
-    valid = validation.accepted(customers.check_export(export_lines(spark, data_dir)))
-    return examples.minibatch(materialize(valid.select("line_id", "file_name")), BATCH_SIZE, "line_id", "file_name")
+    valid = materialize(clean_export(spark, data_dir).select("line_id", "file_name"))
+    return examples.minibatch(valid, BATCH_SIZE, "line_id", "file_name")
 
 
 def churn_featurize_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the standardized feature file for the exports, with its quarantine, profile and scaling."""
     folder = output_folder(spark, output_dir, "featurize")
-    return exports.featurize_export(export_lines(spark, data_dir), folder).features
+    data = exports.featurize_table(export_lines(spark, data_dir), CUSTOMERS, folder)
+    return scaling.standardize(data.table, data.scaling)

@@ -1,5 +1,7 @@
 """The results of the export queries, as DuckDB SQL."""
 
+from collections.abc import Callable
+
 from featurelab.queries.inputs_sql import (
     CLEAN_COLUMNS,
     FEATURE_NAMES,
@@ -13,14 +15,28 @@ from featurelab.queries.inputs_sql import (
 SCALED_COLUMNS = ", ".join(f"x[{i}] AS {name}" for i, name in enumerate(FEATURE_NAMES, 1))
 
 
-def _rule(place: int, name: str, *domain: str) -> str:
-    cases = " ".join([f"WHEN fields[{place}] IS NULL THEN 'missing'", f"WHEN {name} IS NULL THEN 'type'", *domain])
-    return f"{{'column_name': '{name}', 'rule': CASE {cases} END}}"
-
-
-def _money(place: int, name: str) -> str:
-    domain = f"WHEN isnan({name}) THEN 'nan' WHEN isinf({name}) THEN 'infinite' WHEN {name} < 0 THEN 'below_min'"
-    return _rule(place, name, domain)
+def _broken_rules(missing: Callable[[int, str], str]) -> str:
+    """The list of a row's broken rules; `missing` states when the field at a place, with a name, is absent."""
+    money = "WHEN isnan({0}) THEN 'nan' WHEN isinf({0}) THEN 'infinite' WHEN {0} < 0 THEN 'below_min'"
+    domains = {
+        "credit_score": "",
+        "geography": "WHEN geography NOT IN ('France', 'Germany', 'Spain') THEN 'state'",
+        "gender": "WHEN gender NOT IN ('Female', 'Male') THEN 'state'",
+        "age": "",
+        "tenure": "",
+        "balance": money.format("balance"),
+        "num_of_products": "",
+        "has_cr_card": "",
+        "is_active_member": "",
+        "estimated_salary": money.format("estimated_salary"),
+        "exited": "WHEN exited NOT IN (0, 1) THEN 'state'",
+    }
+    rules = [
+        f"""{{'column_name': '{name}', 'rule':
+            CASE WHEN {missing(place, name)} THEN 'missing' WHEN {name} IS NULL THEN 'type' {domain} END}}"""
+        for place, (name, domain) in enumerate(domains.items(), 4)
+    ]
+    return f"list_filter([{', '.join(rules)}], lambda r: r.rule IS NOT NULL)"
 
 
 def _z_score(name: str) -> str:
@@ -29,13 +45,8 @@ def _z_score(name: str) -> str:
     return f"CASE WHEN isfinite({name}::DOUBLE) THEN coalesce({z_score}, 0) END AS {name}"
 
 
-BROKEN_RULES = f"""list_filter([
-    {_rule(4, "credit_score")},
-    {_rule(5, "geography", "WHEN geography NOT IN ('France', 'Germany', 'Spain') THEN 'state'")},
-    {_rule(6, "gender", "WHEN gender NOT IN ('Female', 'Male') THEN 'state'")},
-    {_rule(7, "age")}, {_rule(8, "tenure")}, {_money(9, "balance")}, {_rule(10, "num_of_products")},
-    {_rule(11, "has_cr_card")}, {_rule(12, "is_active_member")}, {_money(13, "estimated_salary")},
-    {_rule(14, "exited", "WHEN exited NOT IN (0, 1) THEN 'state'")}], lambda r: r.rule IS NOT NULL)"""
+BROKEN_RULES = _broken_rules(lambda place, _: f"fields[{place}] IS NULL")
+BROKEN_RECORD_RULES = _broken_rules(lambda _, name: f"{name} IS NULL")
 
 CSV_SCAN_FIELDS = f"""
     WITH {LINES}
@@ -51,6 +62,11 @@ DOMAIN_VIOLATION_COUNTS = f"""
     FROM (SELECT line_id, unnest({BROKEN_RULES}) AS broken FROM data_lines)
     GROUP BY ALL"""
 
+RECORD_DOMAIN_CHECK = f"""
+    SELECT record_id,
+        list_transform({BROKEN_RECORD_RULES}, lambda r: r.column_name || ':' || r.rule) AS reasons
+    FROM customer_records WHERE len(reasons) > 0"""
+
 QUARANTINE_BAD_LINES = f"""
     WITH {LINES}
     SELECT line_id, file_name, line,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelab import customers
-from featurelab.operators.scaling import Scaling, fit_scaling
+from featurelab.customers import CUSTOMERS, FEATURES, LABEL
+from featurelab.operators.examples import TrainingSet
+from featurelab.operators.scaling import Scaling
 from featurelab.sources.storage import new_folder
 from featurelab.sources.tables import read_table
 
@@ -27,12 +28,22 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid stored records as clean columns, beside their ids and time."""
-    return customers.clean_records(records(spark, data_dir))
+    return CUSTOMERS.clean_records(records(spark, data_dir))
+
+
+def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid export lines as clean columns, beside their ids, file and time."""
+    return CUSTOMERS.clean_lines(export_lines(spark, data_dir))
+
+
+def training_records(spark: SparkSession, data_dir: str) -> TrainingSet:
+    """The valid stored records, standardized over themselves."""
+    return TrainingSet.fit(clean_records(spark, data_dir), FEATURES, LABEL)
 
 
 def stored_scaling(spark: SparkSession, data_dir: str) -> Scaling:
     """The features' means and deviations over the valid stored records."""
-    return fit_scaling(clean_records(spark, data_dir), customers.FEATURES)
+    return training_records(spark, data_dir).scaling
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:

@@ -18,7 +18,6 @@ FEATURE_NAMES = [
     "is_active_member",
     "estimated_salary",
 ]
-FEATURE_COLUMNS = ", ".join(FEATURE_NAMES)
 TITLE_LIST = """[
     'CreditScore', 'Geography[France]', 'Geography[Germany]', 'Geography[Spain]', 'Gender', 'Age',
     'Tenure', 'Balance', 'NumOfProducts', 'HasCrCard', 'IsActiveMember', 'EstimatedSalary', 'Exited']"""

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab import customers
 from featurelab.customers import CLEAN_COLUMNS, CLEAN_TITLES, FEATURES, LABEL, NUMERIC_FIELDS
 from featurelab.operators import profiling
 from featurelab.operators.profiling import EXTREME_COUNTS, SIGN_COUNTS
 from featurelab.operators.quantiles import LEVELS, level_name, quantiles
 from featurelab.plans import reports
-from featurelab.queries.inputs import clean_records, export_lines, output_folder, records
+from featurelab.queries.inputs import clean_export, clean_records, output_folder, records
 from featurelab.sources.storage import join, materialize, write_table
 from featurelab.sources.tables import read_table
 
@@ -65,7 +64,7 @@ def wide_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_profile_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the full report on the clean columns of the exports, and return it in one row each."""
-    clean = materialize(customers.clean_lines(export_lines(spark, data_dir)).select(*CLEAN_COLUMNS))
+    clean = materialize(clean_export(spark, data_dir).select(*CLEAN_COLUMNS))
     profile = reports.profile_sink(clean, output_folder(spark, output_dir, "profile"), CLEAN_TITLES)
     return profile.where("n > 0").select(
         *profiling.NAMES,
@@ -94,11 +93,11 @@ def monthly_quantile_rollup(spark: SparkSession, data_dir: str, output_dir: str
 def new_data_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each clean column of the exports has moved from the stored records."""
     old = profiling.summarize(clean_records(spark, data_dir), CLEAN_TITLES)
-    return profiling.compare_summaries(old, customers.clean_lines(export_lines(spark, data_dir)), CLEAN_TITLES)
+    return profiling.compare_summaries(old, clean_export(spark, data_dir), CLEAN_TITLES)
 
 
 def histogram_on_stored_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the histograms of the old records, then count the exports in those same buckets."""
     path = join(output_folder(spark, output_dir, "histograms"), "histograms")
     stored = write_table(profiling.histogram(clean_records(spark, data_dir), CLEAN_TITLES), path)
-    return profiling.compare_histograms(stored, customers.clean_lines(export_lines(spark, data_dir)), CLEAN_TITLES)
+    return profiling.compare_histograms(stored, clean_export(spark, data_dir), CLEAN_TITLES)

@@ -2,34 +2,31 @@
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab import customers
-from featurelab.customers import CLEAN_COLUMNS, FEATURES, LABEL
-from featurelab.functions.metrics import COUNTS
+from featurelab.customers import CLEAN_COLUMNS, CUSTOMERS, FEATURES, LABEL
 from featurelab.functions.sqltext import INFINITY
-from featurelab.operators import scoring, tokens
+from featurelab.operators import tokens
 from featurelab.operators.evaluation import binary_eval, mean_loss
-from featurelab.operators.latest import newest_per_key, top_per_group
-from featurelab.operators.scaling import fit_scaling, save_scaling, standardize
+from featurelab.operators.scaling import fit_scaling, save_scaling
+from featurelab.operators.scoring import score_outputs
 from featurelab.operators.shards import LINE, SHARD, pair_labels, valid_pairs
-from featurelab.plans.exports import scaling_path, score_export, score_records
+from featurelab.plans import scoring
 from featurelab.queries.inputs import (
     CHURN_MODEL,
     LINEAR_CHURN_MODEL,
     TEXT_MODEL,
     WIDE_MODEL,
-    clean_records,
+    clean_export,
     export_lines,
     output_folder,
     records,
     stored_scaling,
+    training_records,
 )
-from featurelab.sources.models import load_network, load_text_model
-from featurelab.sources.storage import local_table, materialize
+from featurelab.sources.models import load_network, load_text_model, scaling_path
+from featurelab.sources.storage import materialize
 from featurelab.sources.tables import read_table
 
 TOP_CUSTOMERS = 100
@@ -37,9 +34,9 @@ TOP_CUSTOMERS = 100
 
 def score_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's churn score and prediction; both are null if the record cannot be scored."""
-    flagged = records(spark, data_dir).withColumn("scorable", customers.is_scorable())
-    results = [f"IF(scorable, {name}, NULL) AS {name}" for name in ("score", "predicted")]
-    return _scored(spark, data_dir, flagged).selectExpr("record_id", *results)
+    scored = _scored(spark, data_dir, records(spark, data_dir), scorable=CUSTOMERS.is_scorable())
+    results = [F.when(F.col("scorable"), F.col(name)).alias(name) for name in ("score", "predicted")]
+    return scored.select("record_id", *results)
 
 
 def score_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +45,7 @@ def score_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     # Spark sorts NaN above infinity, and rows with a null value get no scores.
     finite = f"array_min(embedding) > -{INFINITY} AND array_max(embedding) < {INFINITY}"
     vectors = read_table(spark, data_dir, "embeddings").where(finite)
-    return scoring.score_outputs(vectors, network, "embedding").select("vec_id", "output", "score", "predicted")
+    return score_outputs(vectors, network, "embedding").select("vec_id", "output", "score", "predicted")
 
 
 def score_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,64 +59,37 @@ def score_new_exports_job(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the old records' scaling, score the exports with it, and write scores and quarantine."""
     folder = output_folder(spark, output_dir, "scores")
     save_scaling(spark, stored_scaling(spark, data_dir), scaling_path(folder))
-    network = load_network(spark, data_dir, CHURN_MODEL)
-    return score_export(export_lines(spark, data_dir), network, scaling_path(folder), folder)
+    lines, network = export_lines(spark, data_dir), load_network(spark, data_dir, CHURN_MODEL)
+    return scoring.score_export(lines, CUSTOMERS, network, scaling_path(folder), folder, keep=["customer_id"])
 
 
 def eval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn classifier's metrics, loss and mean score for each country and gender."""
-    valid = records(spark, data_dir).where(customers.is_valid())
-    scored = _scored(spark, data_dir, valid.selectExpr("*", "geography AS country", "gender AS gender_name"))
-    metrics = binary_eval(
-        scored, ["country", "gender_name"], LABEL, extra=[mean_loss(LABEL), F.avg("score").alias("mean_score")]
-    )
-    return metrics.withColumnsRenamed({"country": "geography", "gender_name": "gender"})
+    valid = records(spark, data_dir).where(CUSTOMERS.is_valid())
+    scored = _scored(spark, data_dir, valid, geography=F.col("geography"), gender=F.col("gender"))
+    extra = [mean_loss(LABEL), F.avg("score").alias("mean_score")]
+    return binary_eval(scored, ["geography", "gender"], LABEL, extra=extra)
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each outcome and pair of predictions by the two churn models: the rows and their score gap."""
-    table = clean_records(spark, data_dir)
-    scored = standardize(table, fit_scaling(table, FEATURES))
-    for name, suffix in ((CHURN_MODEL, "_mlp"), (LINEAR_CHURN_MODEL, "_linear")):
-        scored = scoring.score_dense(scored, load_network(spark, data_dir, name), FEATURES, suffix)
-    keys = [LABEL, "predicted_mlp", "predicted_linear"]
-    found = scored.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr("avg(abs(score_mlp - score_linear)) AS mean_abs_gap"))
-    combinations = local_table(spark, product((0, 1), repeat=3), ", ".join(f"{key} int" for key in keys))
-    # Three flags make at most eight groups.
-    return combinations.join(F.broadcast(found), keys, "left").fillna(0, ["n"])
+    names = {"mlp": CHURN_MODEL, "linear": LINEAR_CHURN_MODEL}
+    networks = {short: load_network(spark, data_dir, name) for short, name in names.items()}
+    return scoring.compare_models(training_records(spark, data_dir), networks)
 
 
 def refit_vs_stored_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn classifier's metrics on the exports, scaled over themselves and as the old records."""
-    lines = materialize(customers.clean_lines(export_lines(spark, data_dir)).select(*CLEAN_COLUMNS))
-    network = load_network(spark, data_dir, CHURN_MODEL)
+    lines = materialize(clean_export(spark, data_dir).select(*CLEAN_COLUMNS))
     scalings = {"refit": fit_scaling(lines, FEATURES), "stored": stored_scaling(spark, data_dir)}
-    for name, scaling in scalings.items():
-        copies = {f"{feature}_{name}": feature for feature in FEATURES}
-        copied = lines.selectExpr("*", *(f"{feature} AS {copy}" for copy, feature in copies.items()))
-        scaled = standardize(copied, {copy: scaling[feature] for copy, feature in copies.items()})
-        lines = scoring.score_dense(scaled, network, list(copies), f"_{name}").drop(*copies)
-    views = [
-        f"struct('{name}' AS scaling, logit_{name} AS logit, score_{name} AS score,"
-        f" predicted_{name} > predicted_{other} AS only_here)"
-        for name, other in (("refit", "stored"), ("stored", "refit"))
-    ]
-    stacked = lines.selectExpr(LABEL, f"inline(array({', '.join(views)}))")
-    only_here = F.count_if("only_here").alias("n_only_here")
-    metrics = binary_eval(stacked, ["scaling"], LABEL, extra=[mean_loss(LABEL), only_here])
-    both = local_table(spark, [(name,) for name in scalings], "scaling string")
-    # There are at most two groups; the join keeps both rows when there are no valid lines.
-    return both.join(F.broadcast(metrics), "scaling", "left").fillna(0, [*COUNTS, "n_only_here"])
+    return scoring.compare_scalings(lines, LABEL, load_network(spark, data_dir, CHURN_MODEL), scalings)
 
 
 def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred remaining customers of each country whose newest scorable record scores highest."""
-    scorable = records(spark, data_dir).where(customers.is_scorable()).where("customer_id != ''")
-    scored = _scored(spark, data_dir, scorable.withColumn("country", F.col("geography")))
-    candidates = scored.selectExpr("customer_id", "updated_at", "record_id", "country AS geography", LABEL, "score")
-    remaining = newest_per_key(candidates, ["customer_id"], ["updated_at", "record_id"]).where(f"NOT {LABEL} <=> 1")
-    ranked = top_per_group(remaining, ["geography"], [F.desc("score"), F.asc("record_id")], TOP_CUSTOMERS, "risk_rank")
-    return ranked.select("geography", "risk_rank", "customer_id", "record_id", "score")
+    scorable = records(spark, data_dir).where(CUSTOMERS.is_scorable())
+    scored = _scored(spark, data_dir, scorable, geography=F.col("geography"))
+    return scoring.top_risks(scored, "customer_id", LABEL, "geography", TOP_CUSTOMERS)
 
 
 def text_eval_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,5 +99,8 @@ def text_eval_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_eval(tokens.score_tokens(examples, model, LINE), SHARD, extra=[mean_loss()])
 
 
-def _scored(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    return score_records(rows, load_network(spark, data_dir, CHURN_MODEL), stored_scaling(spark, data_dir))
+def _scored(spark: SparkSession, data_dir: str, rows: DataFrame, **unencoded: Column) -> DataFrame:
+    """Typed records with their churn score, and with columns that are taken before the encoding."""
+    encoded = CUSTOMERS.encode(rows.withColumn("_kept", F.struct(*(c.alias(n) for n, c in unencoded.items()))))
+    scored = scoring.score_rows(encoded, load_network(spark, data_dir, CHURN_MODEL), stored_scaling(spark, data_dir))
+    return scored.drop(*unencoded).select("*", "_kept.*")

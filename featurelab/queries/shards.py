@@ -41,8 +41,8 @@ def pair_shard_labels(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def write_paired_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the valid token examples as data and label files of 256 lines; return each one's place."""
-    root = join(output_folder(spark, output_dir, "shards"), "shards")
-    return export_shards(read_table(spark, data_dir, "token_examples"), "example_id", _vocabulary(spark, data_dir), root)
+    examples, folder = read_table(spark, data_dir, "token_examples"), output_folder(spark, output_dir, "shards")
+    return export_shards(examples, "example_id", _vocabulary(spark, data_dir), join(folder, "shards"))
 
 
 def token_example_check(spark: SparkSession, data_dir: str) -> DataFrame:

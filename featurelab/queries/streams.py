@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featurelab.customers import CUSTOMERS
 from featurelab.operators.profiling import EXTREME_COUNTS
 from featurelab.queries.inputs import CHURN_MODEL, TEXT_MODEL, output_folder, stored_scaling
 from featurelab.sources.models import load_network, load_text_model
@@ -17,26 +18,26 @@ from featurelab.streaming import exports, predictions, shards
 def stream_featurize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feature table grown from arriving export lines, scaled as the stored records."""
     lines, folder = stream_table(spark, data_dir, "churn_lines"), output_folder(spark, output_dir, "features")
-    return exports.featurize_lines(lines, stored_scaling(spark, data_dir), folder).finish()
+    return exports.featurize_lines(lines, CUSTOMERS, stored_scaling(spark, data_dir), folder).finish()
 
 
 def stream_latest_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer's current churn score, kept up as export lines arrive."""
     lines, folder = stream_table(spark, data_dir, "churn_lines"), output_folder(spark, output_dir, "latest-scores")
-    network = load_network(spark, data_dir, CHURN_MODEL)
-    return exports.track_latest_scores(lines, network, stored_scaling(spark, data_dir), folder).finish()
+    network, scaling = load_network(spark, data_dir, CHURN_MODEL), stored_scaling(spark, data_dir)
+    return exports.track_latest_scores(lines, CUSTOMERS, "customer_id", network, scaling, folder).finish()
 
 
 def stream_daily_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many of each day's arriving export lines fail the declared schema."""
     lines, folder = stream_table(spark, data_dir, "churn_lines"), output_folder(spark, output_dir, "rejects")
-    return exports.track_daily_rejects(lines, folder).finish()
+    return exports.track_daily_rejects(lines, CUSTOMERS, folder).finish()
 
 
 def stream_running_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The profile of the clean columns of all valid records that have arrived."""
     rows, folder = stream_table(spark, data_dir, "customer_records"), output_folder(spark, output_dir, "profile")
-    profile = exports.track_profile(rows, folder).finish()
+    profile = exports.track_profile(rows, CUSTOMERS, folder).finish()
     return profile.select("column_name", "n", "min", "max", "mean", "stddev", "n_zero", "n_negative", *EXTREME_COUNTS)
 
 
@@ -44,7 +45,7 @@ def stream_continue_training(spark: SparkSession, data_dir: str, output_dir: str
     """The churn classifier's weights after it has trained on export lines as they arrived."""
     lines, folder = stream_table(spark, data_dir, "churn_lines"), output_folder(spark, output_dir, "online-model")
     network = load_network(spark, data_dir, CHURN_MODEL)
-    return exports.train_on_lines(lines, network, stored_scaling(spark, data_dir), folder).finish()
+    return exports.train_on_lines(lines, CUSTOMERS, network, stored_scaling(spark, data_dir), folder).finish()
 
 
 def stream_daily_eval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Saved models as tables.
 
 A model folder holds `model_layers`, `model_weights` and, for a text model, `token_embeddings`.
-What training saves has the same layout as what it loads, plus `optimizer_state`, so any result
-can be scored with or trained further.
+What training saves has the same layout as what it loads, plus `optimizer_state` and, for a tabular
+model, its `scaling` and recipe, so any result can be scored with or trained further.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.network import ACTIVATIONS, Layer, Network, unpack, weight_count
 from featurelab.functions.optimizers import Optimizer, TrainingState
-from featurelab.sources.storage import arrow_table, local_table, write_small_table
+from featurelab.recipe import Recipe
+from featurelab.sources.storage import arrow_table, join, local_table, read_text, write_small_table, write_text
 from featurelab.sources.tables import SCHEMAS, read_table, table_path
 
 OPTIMIZER_SCHEMA = """
@@ -112,6 +113,26 @@ def load_state(spark: SparkSession, folder: str, network: Network, optimizer: Op
     return TrainingState(network, optimizer, slots, rows[0].step if rows else 0)
 
 
+def scaling_path(folder: str) -> str:
+    """Where a model folder, or a job's output folder, keeps its scaling."""
+    return table_path(folder, "scaling")
+
+
+def recipe_path(folder: str) -> str:
+    """Where a model folder, or a job's output folder, keeps its recipe."""
+    return join(folder, "recipe.json")
+
+
+def save_recipe(spark: SparkSession, recipe: Recipe, folder: str) -> None:
+    write_text(spark, recipe_path(folder), recipe.to_json())
+
+
+def load_recipe(spark: SparkSession, path: str) -> Recipe | None:
+    """The recipe in a JSON file, or None if there is no such file."""
+    text = read_text(spark, path)
+    return None if text is None else Recipe.from_json(text)
+
+
 def weight_rows(spark: SparkSession, network: Network) -> DataFrame:
     """A network's kernel and bias rows, laid out as in `model_weights`."""
     schema = "layer int, param string, row_index int, weights array<double>"

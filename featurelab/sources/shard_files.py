@@ -12,20 +12,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.operators.shards import KINDS, SHARD, matrix_rows
+from featurelab.operators.tokens import SPLITS
 from featurelab.sources.snapshots import Snapshots
-from featurelab.sources.storage import join, qualified
+from featurelab.sources.storage import join, make_folder, qualified
 
 # Hadoop's names for object stores, and PyArrow's.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def read_shard_lines(spark: SparkSession, root: str, split: str = "*", kind: str = "*") -> DataFrame:
+def read_shard_lines(spark: SparkSession, root: str, split: str | None = None, kind: str | None = None) -> DataFrame:
     """The lines of the files under `root`: `path`, `line_no`, `written_at` and `line`.
 
     Naming a split or kind keeps the other files from being listed or opened. A large file is read
     in blocks by several tasks, and each block is numbered on from the blocks before it.
     """
-    lines = spark.read.text(join(root, split, f"{kind}_*")).select(
+    folders = join(root, split or f"{{{','.join(SPLITS)}}}")
+    lines = spark.read.text(folders, pathGlobFilter=f"{kind or '*'}_*").select(
         F.substring_index("_metadata.file_path", "/", -2).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
@@ -39,7 +41,7 @@ def read_shard_lines(spark: SparkSession, root: str, split: str = "*", kind: str
     return numbered.selectExpr("path", "serial + offset AS line_no", "written_at", "line")
 
 
-def matrix_shard_scan(spark: SparkSession, root: str, split: str = "*", kind: str = "*") -> DataFrame:
+def matrix_shard_scan(spark: SparkSession, root: str, split: str | None = None, kind: str | None = None) -> DataFrame:
     """The rows of numbers in the files under `root`, each with its split, kind, shard and line."""
     return matrix_rows(read_shard_lines(spark, root, split, kind))
 
@@ -57,6 +59,8 @@ def write_shard_files(laid_out: DataFrame, root: str) -> str:
     ordered = ordered.repartition(*SHARD).sortWithinPartitions(*SHARD, "line_no")
     with snapshots.publish(latest.number + 1 if latest else 0) as folder:
         uri = qualified(spark, folder)
+        for split in SPLITS:
+            make_folder(spark, join(folder, split))
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"shards": [_write_shards(batches, uri)]})
@@ -82,7 +86,6 @@ def _write_shards(batches: Iterator[pa.RecordBatch], uri: str) -> int:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     written = 0
     for (split, shard), shard_rows in groupby(rows, key=lambda row: row[:2]):
-        file_system.create_dir(f"{folder}/{split}")
         for kind, texts in zip(KINDS, list(zip(*shard_rows))[3:]):
             # A retried task writes the same bytes, and the move keeps a lost one from leaving half.
             pending = f"{folder}/{split}/.{uuid.uuid4().hex}"

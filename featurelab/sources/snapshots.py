@@ -16,7 +16,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from featurelab.sources.storage import OwnFolder, join, list_names, read_marker, write_marker
+from featurelab.sources.storage import OwnFolder, join, list_names, read_text, write_marker
 
 MARKER = "_COMPLETE"
 FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
@@ -48,7 +48,7 @@ class Snapshots:
         names = filter(None, map(FOLDER_NAME.fullmatch, list_names(self.spark, self.root)))
         for name in sorted(names, key=lambda name: int(name[1]), reverse=True):
             path = join(self.root, name[0])
-            notes = read_marker(self.spark, join(path, MARKER))
+            notes = read_text(self.spark, join(path, MARKER))
             if notes is not None:
                 yield Snapshot(int(name[1]), path, json.loads(notes))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,9 +55,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """A Spark DDL schema in Arrow's terms."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     """A few rows of fitted state as an Arrow table with a Spark DDL schema."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
 
@@ -64,6 +71,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def union_all(spark: SparkSession, tables: Sequence[DataFrame], schema: str) -> DataFrame:
+    """The rows of any number of tables, also of none, that have the columns of `schema`."""
+    return reduce(lambda left, right: left.unionByName(right), tables, local_table(spark, [], schema))
+
+
 def write_small_table(spark: SparkSession, table: pa.Table, path: str) -> None:
     """Write state that is already in memory as one Parquet file, without starting a job."""
     content = pa.BufferOutputStream()
@@ -71,16 +83,21 @@ def write_small_table(spark: SparkSession, table: pa.Table, path: str) -> None:
     _write_bytes(spark, path, content.getvalue().to_pybytes())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place of any earlier one."""
+    _write_bytes(spark, path, text.encode())
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
-    _write_bytes(spark, path + ".pending", text.encode())
+    write_text(spark, path + ".pending", text)
     file_system, location = _resolve(spark, path)
     if not file_system.rename(location.suffix(".pending"), location):
         raise OSError(f"Could not create {path}")
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """The text of a marker file, or None if there is none."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return None
@@ -99,6 +116,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and authority, so that it means the same on every machine."""
     file_system, location = _resolve(spark, path)
@@ -123,6 +145,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
+    if file_system.getScheme() == "file":
+        # A mounted folder needs no detour through the JVM, which takes bytes as base64 text.
+        target = Path(file_system.makeQualified(location).toUri().getPath())
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+        return
     stream = file_system.create(location, True)
     try:
         stream.write(content)

@@ -48,14 +48,18 @@ class UpsertTable:
                 pass
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Merge rows, at most one per key, as the next version or as the given later one."""
+        """Merge rows as the next version, or as the given later one.
+
+        They may repeat a key only if the table has an `order_by` to choose between them.
+        """
         current = self._current()
         if version is None:
             version = current[0].number + 1 if current else 0
         stored = [snapshot for snapshot in current if not snapshot.notes.get("empty")]
         full = not stored or len(stored) > self._max_changes
-        if full:
-            rows = self._resolve([*map(self._part, stored), (version, rows)])
+        parts = [*map(self._part, stored if full else ()), (version, rows)]
+        if len(parts) > 1 or self._order_by:
+            rows = self._newest(parts)
         with self._snapshots.publish(version, full=full, schema=rows.schema.jsonValue()) as folder:
             rows.write.parquet(folder)
 
@@ -64,7 +68,8 @@ class UpsertTable:
         current = self._current()
         if not current:
             raise FileNotFoundError(f"There is no table at {self._snapshots.root}")
-        return self._resolve([self._part(snapshot) for snapshot in current])
+        parts = [self._part(snapshot) for snapshot in current]
+        return self._newest(parts) if len(parts) > 1 else parts[0][1]
 
     def _current(self) -> list[Snapshot]:
         current = []
@@ -78,9 +83,7 @@ class UpsertTable:
         schema = StructType.fromJson(snapshot.notes["schema"])
         return snapshot.number, self._spark.read.schema(schema).parquet(snapshot.path)
 
-    def _resolve(self, parts: list[tuple[int, DataFrame]]) -> DataFrame:
-        if len(parts) == 1:
-            return parts[0][1]
+    def _newest(self, parts: list[tuple[int, DataFrame]]) -> DataFrame:
         versions = [rows.withColumn("_version", F.lit(number)) for number, rows in parts]
         combined = reduce(lambda left, right: left.unionByName(right), versions)
         return newest_per_key(combined, self._keys, [*self._order_by, "_version"]).drop("_version")

@@ -1,28 +1,28 @@
-"""Streams of customer export lines and records: features, scores, rejects, profile and training."""
+"""Streams of export lines and typed records: features, scores, rejects, profile and training."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab import customers
-from featurelab.customers import CLEAN_TITLES, FEATURES, LABEL
 from featurelab.functions.dates import utc_day
 from featurelab.functions.network import Network
 from featurelab.functions.optimizers import Adam, Optimizer
 from featurelab.operators.evaluation import binary_eval, mean_loss
-from featurelab.operators.examples import as_vector
+from featurelab.operators.examples import TrainingSet
 from featurelab.operators.mini_batch import even_groups, mini_batches
 from featurelab.operators.passes import cached
-from featurelab.operators.scaling import Scaling, standardize
-from featurelab.operators.scoring import score_dense
+from featurelab.operators.scaling import Scaling, with_features
 from featurelab.operators.validation import accepted, rejected, status_counts
-from featurelab.plans.exports import QUARANTINE_COLUMNS, score_records
+from featurelab.plans.exports import QUARANTINE_COLUMNS
 from featurelab.plans.reports import RunningProfile
-from featurelab.plans.retraining import BATCH_SIZE, resume, save_model, training_set
+from featurelab.plans.retraining import BATCH_SIZE, resume, save_model
+from featurelab.plans.scoring import score_rows
+from featurelab.recipe import Recipe
 from featurelab.sources.models import load_network, weight_cells
 from featurelab.sources.snapshots import Snapshots
 from featurelab.sources.storage import join, write_small_table
+from featurelab.sources.tables import table_path
 from featurelab.streaming.running import StreamJob, Trigger, append_to_table, for_each_batch, upsert_into_table
 
 PASSES_PER_BATCH = 5
@@ -30,54 +30,62 @@ ONLINE_OPTIMIZER = Adam(0.003)
 PROFILES_KEPT = 10
 
 
-def featurize_lines(lines: DataFrame, scaling: Scaling, output_dir: str, trigger: Trigger = None) -> StreamJob:
+def featurize_lines(
+    lines: DataFrame, recipe: Recipe, scaling: Scaling, output_dir: str, trigger: Trigger = None
+) -> StreamJob:
     """Append valid lines, scaled with fixed statistics, to `features`, and bad ones to `quarantine`."""
-    checked = customers.check_export(lines)
-    scaled = standardize(customers.clean(accepted(checked)), scaling)
-    features = scaled.selectExpr("line_id", "file_name", f"{as_vector(FEATURES)} AS features", LABEL)
+    scaled = with_features(recipe.clean_lines(lines), scaling)
+    features = scaled.select("line_id", "file_name", "features", recipe.label)
     good = append_to_table(features, output_dir, "features", trigger)
-    bad = append_to_table(rejected(checked).select(*QUARANTINE_COLUMNS), output_dir, "quarantine", trigger)
+    bad = append_to_table(rejected(recipe.check(lines)).select(*QUARANTINE_COLUMNS), output_dir, "quarantine", trigger)
     return StreamJob([*good.queries, *bad.queries], good.result)
 
 
 def track_latest_scores(
-    lines: DataFrame, network: Network, scaling: Scaling, output_dir: str, trigger: Trigger = None
+    lines: DataFrame,
+    recipe: Recipe,
+    key: str,
+    network: Network,
+    scaling: Scaling,
+    output_dir: str,
+    trigger: Trigger = None,
 ) -> StreamJob:
-    """Keep `scores`: each customer's score from their newest scorable line, and their `n_lines`.
+    """Keep `scores`: each `key`'s score from its newest scorable line, and its `n_lines`.
 
-    A late, older line is counted but does not replace the score. Lines are combined per customer
-    before the shuffle, so a placeholder id costs no more than any other.
+    A late, older line is counted but does not replace the score. Lines are combined per key before
+    the shuffle, so a placeholder id costs no more than any other.
     """
-    scorable = accepted(customers.check_export(lines, need_label=False)).where("customer_id IS NOT NULL")
-    per_customer = (
-        score_records(scorable, network, scaling)
-        .groupBy("customer_id")
+    scorable = accepted(recipe.check(lines, need_label=False)).where(F.col(key).isNotNull())
+    per_key = (
+        score_rows(recipe.encode(scorable), network, scaling)
+        .groupBy(key)
         .agg(F.expr("max(struct(exported_at, line_id, score)) AS newest"), F.expr("count(*) AS n_lines"))
     )
-    scores = per_customer.select("customer_id", "newest.line_id", "newest.score", "n_lines")
-    return upsert_into_table(scores, ["customer_id"], output_dir, "scores", trigger, large_state=True)
+    scores = per_key.select(key, "newest.line_id", "newest.score", "n_lines")
+    return upsert_into_table(scores, [key], output_dir, "scores", trigger, large_state=True)
 
 
-def track_daily_rejects(lines: DataFrame, output_dir: str, trigger: Trigger = None) -> StreamJob:
+def track_daily_rejects(lines: DataFrame, recipe: Recipe, output_dir: str, trigger: Trigger = None) -> StreamJob:
     """Keep `daily_counts`: per UTC day the lines of each kind, and the share of non-headers rejected."""
-    counts = customers.check_export(lines).groupBy(utc_day("exported_at").alias("day")).agg(*status_counts())
+    counts = recipe.check(lines).groupBy(utc_day("exported_at").alias("day")).agg(*status_counts())
     daily = counts.withColumn("reject_rate", F.expr("try_divide(n_malformed + n_invalid, n_lines - n_headers)"))
     return upsert_into_table(daily, ["day"], output_dir, "daily_counts", trigger)
 
 
-def track_profile(records: DataFrame, output_dir: str, trigger: Trigger = None) -> StreamJob:
+def track_profile(records: DataFrame, recipe: Recipe, output_dir: str, trigger: Trigger = None) -> StreamJob:
     """Keep `profile`, the profile of the clean columns of all valid records so far."""
     running = RunningProfile(records.sparkSession, join(output_dir, "profile"), keep=PROFILES_KEPT)
 
     def merge(rows: DataFrame, batch: int) -> None:
-        running.add(batch, rows, CLEAN_TITLES)
+        running.add(batch, rows, recipe.titles)
 
-    query = for_each_batch(customers.clean_records(records).select(*CLEAN_TITLES), merge, output_dir, trigger)
+    query = for_each_batch(recipe.clean_records(records).select(*recipe.titles), merge, output_dir, trigger)
     return StreamJob([query], lambda: running.current().where("n > 0"))
 
 
 def train_on_lines(
     lines: DataFrame,
+    recipe: Recipe,
     network: Network,
     scaling: Scaling,
     output_dir: str,
@@ -87,8 +95,8 @@ def train_on_lines(
 ) -> StreamJob:
     """Evaluate on each batch's valid lines, then train on them, and publish the next model version.
 
-    Batch n becomes version n + 1 under `versions`: a model folder with the optimizer state, and
-    `metrics.parquet` of the previous version on lines that it had not seen. The result is the last
+    Batch n becomes version n + 1 under `versions`: a model folder with the optimizer state, and the
+    `metrics` of the previous version on lines that it had not seen. The result is the last
     version's weights, each with `n_trained`, the number of lines taken in.
     """
     spark = lines.sparkSession
@@ -99,19 +107,19 @@ def train_on_lines(
         if latest and latest.number > batch:
             return
         state, _ = resume(versions, network, optimizer)
-        with cached(training_set(rows, FEATURES, LABEL, ["line_id"], scaling).examples) as examples:
-            scored = score_dense(examples, state.network).withColumn("label", F.col("labels")[0])
-            metrics = binary_eval(scored, extra=[mean_loss()]).toArrow()
+        with cached(rows):
+            scored = score_rows(rows, state.network, scaling)
+            metrics = binary_eval(scored, label=recipe.label, extra=[mean_loss(recipe.label)]).toArrow()
             n = metrics["n"][0].as_py()
-            with mini_batches(examples, network, even_groups("line_id", n), "line_id", BATCH_SIZE) as batches:
+            data = TrainingSet(rows, recipe.label, scaling)
+            with mini_batches(data, even_groups("line_id", n), "line_id", BATCH_SIZE) as batches:
                 for epoch in range(passes):
-                    state, _ = batches.train_epoch(state, epoch)
+                    state = batches.train_epoch(state, epoch).state
         with versions.publish(batch + 1, n_trained=n + (latest.notes["n_trained"] if latest else 0)) as folder:
             save_model(spark, state, scaling, folder)
-            write_small_table(spark, metrics, join(folder, "metrics.parquet"))
+            write_small_table(spark, metrics, table_path(folder, "metrics"))
 
-    clean = customers.clean_lines(lines).select("line_id", *CLEAN_TITLES)
-    query = for_each_batch(clean, train, output_dir, trigger)
+    query = for_each_batch(recipe.clean_lines(lines).select("line_id", *recipe.titles), train, output_dir, trigger)
     return StreamJob([query], lambda: _latest_weights(spark, versions, network))
 
 

@@ -7,13 +7,13 @@ No job sets a watermark: late rows are never dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from featurelab.session import default_settings
 from featurelab.sources.storage import join
 from featurelab.sources.upserts import UpsertTable
 
@@ -60,7 +60,8 @@ def for_each_batch(
     """Start a query that hands each batch's new or changed rows, and its number, to `handle`."""
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     writer = writer.option("checkpointLocation", join(output_dir, "checkpoint"))
-    with _defaults(stream.sparkSession, LARGE_STATE if large_state else {}):
+    # A query copies the session's settings as it starts.
+    with default_settings(stream.sparkSession, LARGE_STATE if large_state else {}):
         return writer.trigger(**trigger or {"availableNow": True}).start()
 
 
@@ -92,16 +93,3 @@ def upsert_into_table(
             changes.write.format("noop").mode("append").save()
 
     return StreamJob([for_each_batch(aggregate, upsert, output_dir, trigger, large_state)], target.read)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a query starts and copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -90,8 +90,8 @@ def churn_lines():
     texts.append(line_with(f4="x", f5="", f9="NaN", f13="-1", f14="7"))
     for i in range(150):
         age = int(random.integers(18, 95))
-        changes = {"f2": "00000000" if i % 3 == 0 else f"c{i % 90}", "f4": str(random.integers(300, 900)), "f7": str(age)}
-        changes |= {"f5": ["France", "Germany", "Spain"][i % 3], "f6": ["Female", "Male"][i % 2]}
+        changes = {"f2": "00000000" if i % 3 == 0 else f"c{i % 90}", "f4": str(random.integers(300, 900))}
+        changes |= {"f5": ["France", "Germany", "Spain"][i % 3], "f6": ["Female", "Male"][i % 2], "f7": str(age)}
         texts.append(line_with(**changes, f9=f"{random.random() * 2e5:.2f}", f14=str(int(random.random() < age / 110))))
     files = ["backfill.csv", "backfill.csv", "a.csv", "A.csv"]
     rows = [[2**62 + 3 * i, files[i % 4], TIMES[i % 5 % 3], text] for i, text in enumerate(texts)]

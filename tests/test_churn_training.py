@@ -1,21 +1,21 @@
 """Training the dense classifiers, compared with plain single-process training."""
 
 from datetime import date
-from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featurelab.customers import FEATURES, LABEL
+from featurelab.customers import CUSTOMERS, FEATURES, LABEL
 from featurelab.functions.optimizers import Adam, Sgd, TrainingState
 from featurelab.operators import mini_batch, passes
-from featurelab.operators.full_batch import packed
+from featurelab.operators.examples import TrainingSet
+from featurelab.operators.full_batch import Trial, descend, packed
 from featurelab.operators.linear_models import NotConverged, fit_logistic
 from featurelab.operators.scaling import load_scaling
 from featurelab.plans import model_selection, retraining
 from featurelab.queries import churn_training as queries
-from featurelab.queries.inputs import clean_records, export_lines
+from featurelab.queries.inputs import clean_records, export_lines, training_records
 from featurelab.sources.models import load_network, load_state, weight_cells
 from featurelab.sources.snapshots import MARKER, Snapshots
 from tests import brute_force as plain
@@ -63,12 +63,32 @@ def test_full_batch_curve_and_saved_weights(spark, data_dir, tmp_path):
 
 
 def test_many_tasks_and_shuffled_sums_change_nothing(spark, small_data, mlp, tmp_path, monkeypatch):
-    data = retraining.training_set(clean_records(spark, small_data), FEATURES, LABEL)
+    data = training_records(spark, small_data)
     state = TrainingState.start(mlp, Adam(0.01))
     expected = retraining.learning_curve(data, state, tmp_path / "one", epochs=3)
-    monkeypatch.setattr(passes, "MAX_TASK_VALUES", 1_500)
+    monkeypatch.setattr(passes, "MAX_TASK_VALUES", 100)
     monkeypatch.setattr(passes, "MAX_COLLECTED_VALUES", 0)
-    assert_same(retraining.learning_curve(data, state, tmp_path / "many", epochs=3), expected)
+    scattered = data._replace(table=data.table.repartition(11))
+    assert_same(retraining.learning_curve(scattered, state, tmp_path / "many", epochs=3), expected)
+
+
+def test_training_survives_the_loss_of_its_cached_rows(spark, small_data, mlp):
+    x, y, rows = scaled_records(small_data)
+    saved, data = plain.saved_weights(small_data, "churn_mlp"), training_records(spark, small_data)
+    state = TrainingState.start(mlp, Sgd(0.01))
+
+    with packed(data.table, FEATURES, [LABEL]) as blocks:
+        for (fit,) in descend(blocks, [Trial(state, data.scaling)], 3):
+            spark.catalog.clearCache()
+    expected = plain.full_batch(saved, x, y, plain.sgd(0.01), epochs=3)[-1]
+    assert_same(weight_cells(spark, fit.state.network), plain.weight_cells(expected))
+
+    with mini_batch.mini_batches(data, F.col("extract_id"), "record_id", 10) as batches:
+        for epoch in range(2):
+            state = batches.train_epoch(state, epoch).state
+            spark.catalog.clearCache()
+    expected, _ = plain.averaged_mini_batches(saved, x, y, rows["extract_id"], epochs=2)
+    assert_same(weight_cells(spark, state.network), plain.weight_cells(expected))
 
 
 def test_restarted_run_equals_an_unbroken_one(spark, data_dir, tmp_path):
@@ -79,7 +99,7 @@ def test_restarted_run_equals_an_unbroken_one(spark, data_dir, tmp_path):
 
 
 def test_half_written_checkpoint_is_ignored(spark, small_data, mlp, tmp_path, monkeypatch):
-    run = (clean_records(spark, small_data), FEATURES, LABEL, mlp, Adam(0.01))
+    run = (training_records(spark, small_data), mlp, Adam(0.01))
     unbroken = retraining.checkpoint_resume(*run, tmp_path / "unbroken", epochs=5)
     stop_while_saving(monkeypatch, retraining, "save_state", call=3)
     with pytest.raises(Stop):
@@ -94,9 +114,10 @@ def test_half_written_checkpoint_is_ignored(spark, small_data, mlp, tmp_path, mo
 
 def test_other_data_does_not_resume_an_old_run(spark, small_data, mlp, tmp_path):
     table = clean_records(spark, small_data)
-    settings = (FEATURES, LABEL, mlp, Adam(0.01), tmp_path, 2)
-    first = retraining.checkpoint_resume(table, *settings)
-    second = retraining.checkpoint_resume(table.where("age > 40"), *settings)
+    first, second = (
+        retraining.checkpoint_resume(TrainingSet.fit(rows, FEATURES, LABEL), mlp, Adam(0.01), tmp_path, epochs=2)
+        for rows in (table, table.where("age > 40"))
+    )
     assert len(list(tmp_path.glob("runs/*"))) == 2
     assert not np.allclose(first.network.weights, second.network.weights)
 
@@ -122,9 +143,9 @@ def test_long_groups_run_leg_by_leg(spark, awkward_data, mlp, tmp_path, monkeypa
     start = plain.saved_weights(awkward_data, "churn_mlp")
     final, log = plain.averaged_mini_batches(start, x, y, rows["extract_id"], epochs=2, every=3)
 
-    data = retraining.training_set(clean_records(spark, awkward_data), FEATURES, LABEL, ["extract_id", "record_id"])
+    data = training_records(spark, awkward_data)
     state = TrainingState.start(mlp, Sgd(0.01))
-    network, history = retraining.train_in_groups(data, state, F.col("extract_id"), "record_id", tmp_path, 2, log_every=3)
+    network, history = retraining.train_dense(data, state, F.col("extract_id"), "record_id", tmp_path, 2, log_every=3)
     assert_same(weight_cells(spark, network), plain.weight_cells(final))
     assert_same(history, log)
 
@@ -135,8 +156,8 @@ def test_one_group_with_adam_is_plain_sequential_training(spark, awkward_data, m
     for start in 2 * list(range(0, len(y), 10)):
         weights = update(weights, plain.gradients(weights, x[start : start + 10], y[start : start + 10]))
 
-    data = retraining.training_set(clean_records(spark, awkward_data), FEATURES, LABEL, ["record_id"])
-    network, _ = retraining.train_in_groups(data, TrainingState.start(mlp, Adam(0.002)), F.lit(0), "record_id", tmp_path, 2)
+    data = training_records(spark, awkward_data)
+    network, _ = retraining.train_dense(data, TrainingState.start(mlp, Adam(0.002)), F.lit(0), "record_id", tmp_path, 2)
     assert_same(weight_cells(spark, network), plain.weight_cells(weights), 1e-7)
 
 
@@ -147,7 +168,8 @@ def test_one_model_per_country(spark, data_dir, tmp_path):
         own_x, own_y = x[rows["geography"] == country], y[rows["geography"] == country]
         first, *_, last = plain.full_batch(plain.saved_weights(data_dir, "churn_linear"), own_x, own_y, plain.sgd(0.5))
         losses = [plain.loss(plain.logits(weights, own_x), own_y) for weights in (first, last)]
-        expected += [(country, term, cell[-1], len(own_y), *losses) for term, cell in zip(queries.TERMS, plain.weight_cells(last))]
+        terms = zip(queries.TERMS, plain.weight_cells(last))
+        expected += [(country, term, cell[-1], len(own_y), *losses) for term, cell in terms]
     assert_same(queries.train_per_geography(spark, data_dir, tmp_path), expected)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["France", "Germany", "Spain"]
 
@@ -160,14 +182,14 @@ def test_logistic_optimum(spark, data_dir):
 
 
 def test_logistic_fit_recovers_from_a_bad_start_or_says_that_it_failed(spark, small_data):
-    data = retraining.training_set(clean_records(spark, small_data), FEATURES, LABEL)
+    data = training_records(spark, small_data)
     saved = load_network(spark, small_data, "churn_linear")
     far_off = saved.with_weights(np.full(13, 30.0))
-    with packed(data.examples, saved) as blocks:
-        best = fit_logistic(blocks, saved, 0.005)
-        np.testing.assert_allclose(fit_logistic(blocks, far_off, 0.005).network.weights, best.network.weights, atol=2e-6)
+    with packed(data.table, FEATURES, [LABEL]) as blocks:
+        best, recovered = (fit_logistic(blocks, start, data.scaling, 0.005).network for start in (saved, far_off))
+        np.testing.assert_allclose(recovered.weights, best.weights, atol=2e-6)
         with pytest.raises(NotConverged):
-            fit_logistic(blocks, far_off, 0.005, max_passes=2)
+            fit_logistic(blocks, far_off, data.scaling, 0.005, max_passes=2)
 
 
 def test_walk_forward(spark, awkward_data):
@@ -197,9 +219,9 @@ def test_learning_rate_sweep(spark, data_dir, tmp_path):
     rows = plain.valid_records(data_dir)
     held, y = rows["record_id"] % 5 == 0, rows["y"]
     x = plain.standardized(rows["x"], rows["x"][~held])
-    trials, finals = [], []
+    saved, trials, finals = plain.saved_weights(data_dir, "churn_mlp"), [], []
     for trial, rate in enumerate((0.01, 0.03, 0.1, 0.3, 1.0)):
-        finals.append(plain.full_batch(plain.saved_weights(data_dir, "churn_mlp"), x[~held], y[~held], plain.sgd(rate))[-1])
+        finals.append(plain.full_batch(saved, x[~held], y[~held], plain.sgd(rate))[-1])
         train, test = (plain.metrics(plain.logits(finals[-1], x[part]), y[part]) for part in (~held, held))
         trials.append((trial, rate, train[-1], test[-1], test[5]))
     best = min(trials, key=lambda row: row[3])[0]
@@ -208,11 +230,11 @@ def test_learning_rate_sweep(spark, data_dir, tmp_path):
 
 
 def test_cross_validation(spark, data_dir):
-    rows, expected = plain.valid_records(data_dir), []
+    rows, saved, expected = plain.valid_records(data_dir), plain.saved_weights(data_dir, "churn_mlp"), []
     for fold in range(5):
         own, y = rows["record_id"] % 5 == fold, rows["y"]
         x = plain.standardized(rows["x"], rows["x"][~own])
-        before, *_, after = plain.full_batch(plain.saved_weights(data_dir, "churn_mlp"), x[~own], y[~own], plain.sgd(0.5))
+        before, *_, after = plain.full_batch(saved, x[~own], y[~own], plain.sgd(0.5))
         for phase, weights in (("before", before), ("after", after)):
             expected.append((fold, phase, *plain.metrics(plain.logits(weights, x[own]), y[own])))
     assert_same(queries.cross_validate_retraining(spark, data_dir), expected)
@@ -220,7 +242,8 @@ def test_cross_validation(spark, data_dir):
 
 def test_a_lone_fold_has_nothing_to_learn_from(spark, awkward_data, mlp):
     table = clean_records(spark, awkward_data).where("pmod(record_id, 5) = 2")
-    after, before = rows_of(model_selection.cross_validate(table, FEATURES, LABEL, "record_id", mlp, Sgd(0.5), epochs=2))
+    phases = model_selection.cross_validate(table, FEATURES, LABEL, "record_id", mlp, Sgd(0.5), epochs=2)
+    after, before = rows_of(phases)
     assert before[:2] == (2, "before") and before[2:] == after[2:]
 
 
@@ -251,13 +274,24 @@ def test_retrain_job_learns_and_stores_everything(spark, medium_data, tmp_path):
     assert {row.iteration for row in spark.read.parquet(str(model / "loss_history")).collect()} == {0, 1000, 2000}
     assert load_state(spark, model, load_network(spark, model, "churn_mlp"), Adam(0.001)).step > 2000
     assert list(load_scaling(spark, str(model / "scaling.parquet"))) == FEATURES
-    assert {"features", "histograms", "profile", "quarantine"} <= {path.name for path in Path(tmp_path / "data").iterdir()}
+    written = {path.name for path in (tmp_path / "data").iterdir()}
+    assert {"features", "histograms", "profile", "quarantine"} <= written
+
+
+def test_metrics_before_and_after_are_those_of_the_two_stored_models(spark, data_dir, tmp_path):
+    x, y, _ = scaled_records(data_dir)
+    found = queries.retrain_before_after(spark, data_dir, tmp_path)
+    before, after = (
+        plain.metrics(plain.logits(plain.saved_weights(folder, "churn_mlp"), x), y) for folder in (data_dir, tmp_path)
+    )
+    assert_same(found, [("before", *before), ("after", *after)])
+    assert after[-1] < before[-1]
 
 
 def test_retrain_job_goes_on_after_a_stop(spark, awkward_data, mlp, tmp_path, monkeypatch):
     def run(name):
-        folder = tmp_path / name
-        scores = retraining.retrain_on_export(export_lines(spark, awkward_data), mlp, folder / "data", folder, epochs=4)
+        lines, folder = export_lines(spark, awkward_data), tmp_path / name
+        scores = retraining.retrain_on_export(lines, CUSTOMERS, mlp, folder / "data", folder, epochs=4)
         return scores.toArrow(), spark.read.parquet(str(folder / "loss_history")).toArrow()
 
     unbroken = run("unbroken")

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
-from featurelab import customers
+from featurelab.customers import CUSTOMERS
 from featurelab.operators.cleaning import bind_schema, drop_columns, drop_rows, split_lines
 from featurelab.operators.encoding import one_hot, ordinal_encode
 from featurelab.operators.examples import label_split, minibatch, target_range_split
@@ -85,7 +85,7 @@ def test_other_separators(spark, sep):
     ],
 )
 def test_reasons_of_an_export_line(spark, changes, reasons):
-    assert customers.check_export(lines(spark, [line_with(**changes)])).first().reasons == reasons
+    assert CUSTOMERS.check(lines(spark, [line_with(**changes)])).first().reasons == reasons
 
 
 def test_any_declared_schema_can_be_checked(spark):
@@ -110,7 +110,8 @@ def test_typed_rows_are_checked_by_the_same_rules(spark):
 
 
 def test_bound_columns_carry_their_states_to_the_encoders(spark):
-    texts = local_table(spark, [(7, "3", "", "1e3", " 4", "a'b")], "key int, a string, b string, c string, d string, e string")
+    columns = "key int, a string, b string, c string, d string, e string"
+    texts = local_table(spark, [(7, "3", "", "1e3", " 4", "a'b")], columns)
     bound = bind_schema(texts, MEASUREMENTS, keys=["key"])
     assert rows_of(bound) == [(7, 3, None, 1000.0, None, "a'b")]
     assert one_hot(bound, "it's a.kind").columns[-2:] == ["it's a.kind[z]", "it's a.kind[a'b]"]
@@ -166,7 +167,8 @@ def test_stored_scaling_or_profile_scales_new_rows(spark, tmp_path):
 
 def test_labels_and_targets_by_name_or_position(spark):
     table = local_table(spark, [(1, 99, 2.5, 3, 4)], "a int, key int, b double, c int, d int")
-    assert rows_of(label_split(table, 2, ["key"])) == rows_of(label_split(table, "c", ["key"])) == [(99, [1.0, 2.5, 4.0], [3.0])]
+    for label in (2, "c"):
+        assert rows_of(label_split(table, label, ["key"])) == [(99, [1.0, 2.5, 4.0], [3.0])]
     assert rows_of(target_range_split(table, "b", 2, ["key"])) == [(99, [1.0, 4.0], [2.5, 3.0])]
     for first, last in ((2, 1), (0, 4), ("key", "c")):
         with pytest.raises(ValueError, match="not a range"):

@@ -36,7 +36,8 @@ def test_featurize_writes_one_whole_feature_file_however_often_it_runs(spark, ex
     for _ in range(2):
         run("featurize", "--input", export, "--output", tmp_path / "out")
     lines = [line for part in (tmp_path / "out" / "features").glob("part-*") for line in part.read_text().splitlines()]
-    np.testing.assert_allclose(sorted([float(cell) for cell in line.split(",")] for line in lines), FEATURE_ROWS, atol=1e-12)
+    rows = sorted([float(cell) for cell in line.split(",")] for line in lines)
+    np.testing.assert_allclose(rows, FEATURE_ROWS, atol=1e-12)
     assert sorted(line[-2:] for line in lines) == [",0", ",0", ",1"]
     reasons = spark.read.parquet(str(tmp_path / "out" / "quarantine")).orderBy("line_id").select("reasons").collect()
     assert [row.reasons for row in reasons] == [["geography:state"], ["exited:missing"]]
@@ -49,7 +50,8 @@ def test_profile(export, tmp_path, capsys):
 
 def test_a_retrained_model_scores_new_exports(spark, export, small_data, tmp_path, capsys):
     model = tmp_path / "model"
-    run("retrain-churn", "--input", export, "--features", tmp_path / "data", "--model", small_data, "--output", model, "--epochs", 2)
+    locations = ["--input", export, "--features", tmp_path / "data", "--model", small_data, "--output", model]
+    run("retrain", *locations, "--epochs", 2)
     assert "before" in capsys.readouterr().out
     run("score", "--input", export, "--model", model, "--output", tmp_path / "scored")
     scores = {row.customer_id: row.score for row in spark.read.parquet(str(tmp_path / "scored" / "scores")).collect()}
@@ -61,17 +63,18 @@ def test_retrain_text_on_shard_files(spark, small_data, tmp_path):
         (tmp_path / "shards" / split).mkdir(parents=True)
         (tmp_path / "shards" / split / "data_0.csv").write_text("0,0,1,1\n0,2,2,3\n")
         (tmp_path / "shards" / split / "label_0.csv").write_text("1\n0\n")
-    run("retrain-text", "--input", tmp_path / "shards", "--model", small_data, "--output", tmp_path / "out", "--epochs", 2)
+    locations = ["--input", tmp_path / "shards", "--model", small_data, "--output", tmp_path / "out"]
+    run("retrain-text", *locations, "--epochs", 2)
     curve = spark.read.parquet(str(tmp_path / "out" / "metrics.parquet")).orderBy("epochs_done").collect()
     assert [row.n for row in curve] == [2, 2, 2] and curve[2].test_loss < curve[0].test_loss
 
 
 def test_query_by_name(spark, small_data, tmp_path):
     run("query", "column_moments", "--input", small_data, "--output", tmp_path / "out")
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 9
+    assert spark.read.parquet(str(tmp_path / "out" / "column_moments")).count() == 9
 
 
 def test_locations_are_required(capsys):
     with pytest.raises(SystemExit):
-        run("retrain-churn", "--input", "somewhere")
+        run("retrain", "--input", "somewhere")
     assert "--output, --model, --features" in capsys.readouterr().err

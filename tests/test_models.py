@@ -44,28 +44,39 @@ def test_gradient_matches_finite_differences(deep):
     inputs, logits = forward(DEEP, parameters, x)
     backward(DEEP, parameters, inputs, sigmoid(logits) - y, unpack(DEEP, gradient))
     nudges = 1e-6 * np.eye(len(gradient))
-    np.testing.assert_allclose(gradient, [(loss(deep.weights + h) - loss(deep.weights - h)) / 2e-6 for h in nudges], atol=1e-6)
+    slopes = [(loss(deep.weights + nudge) - loss(deep.weights - nudge)) / 2e-6 for nudge in nudges]
+    np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
 
 def test_one_gradient_step(spark):
-    rows = [([1.0, 0.0], [1.0]), ([1.0, 1.0], [1.0]), ([0.0, 1.0], [0.0]), ([0.0, 0.0], [0.0])]
-    examples = local_table(spark, rows, "features array<double>, labels array<double>")
+    examples = local_table(spark, [(1, 0.0, 1), (1, 1.0, 1), (0, 1.0, 0), (0, 0.0, 0)], "a int, b double, y int")
     state = TrainingState.start(unit(0, 0, 0), Sgd(1.0))
-    with packed(examples, state.network) as blocks:
+    with packed(examples, ["a", "b"], ["y"]) as blocks:
         (before,), (after,) = descend(blocks, [Trial(state)], 1)
     assert (before.train[:5], before.train.loss) == ((4, 0, 0, 2, 2), pytest.approx(math.log(2)))
     assert (after.train[:5], after.train.loss) == ((4, 2, 0, 2, 0), pytest.approx(0.634543, abs=1e-6))
     assert after.state.network.weights.tolist() == [0.25, 0.0, 0.0]
 
 
-def test_generated_code_and_arrow_batches_agree(spark, deep, monkeypatch):
-    vectors = [*np.random.default_rng(2).normal(size=(30, 3)).tolist(), None, [1.0], [1.0, None, 2.0], [0.0] * 4]
-    table = local_table(spark, enumerate(vectors), "id int, features array<double>")
-    expected = sigmoid(forward(DEEP, unpack(DEEP, deep.weights), np.array(vectors[:30]).T)[1])
-    expected = [(row, output, float(score)) for (output, row), score in np.ndenumerate(expected)]
-    assert_same(scoring.score_outputs(table, deep).select("id", "output", "score"), expected, 1e-12)
-    monkeypatch.setattr(scoring, "MAX_GENERATED_WEIGHTS", 0)
-    assert_same(scoring.score_outputs(table, deep).select("id", "output", "score"), expected, 1e-12)
+def test_training_refuses_incomplete_rows_and_other_widths(spark):
+    examples = local_table(spark, [(1, None, 1)], "a int, b double, y int")
+    trials = [Trial(TrainingState.start(unit(0, 0, 0), Sgd(1.0)))]
+    with packed(examples, ["a", "b"], ["y"]) as blocks, pytest.raises(Exception, match="Column b has nulls"):
+        next(descend(blocks, trials, 1))
+    with packed(examples, ["a"], ["y"]) as blocks, pytest.raises(ValueError, match="needs 2 features and 1 labels"):
+        next(descend(blocks, trials, 1))
+
+
+@pytest.mark.parametrize("layers", [DEEP, (Layer(0, "dense", 3, 2, "sigmoid"),)], ids=["on_arrow", "inline"])
+def test_scores_of_complete_vectors_only(spark, layers):
+    random = np.random.default_rng(2)
+    network = Network("any", layers, random.normal(size=weight_count(layers)))
+    complete = random.normal(size=(30, 3))
+    vectors = [None, [1.0], [1.0, None, 2.0], [0.0] * 4, *complete.tolist(), [], [None] * 3]
+    table = local_table(spark, enumerate(vectors, -4), "id int, features array<double>")
+    scores = sigmoid(forward(layers, unpack(layers, network.weights), complete.T)[1])
+    expected = [(row, output, float(score)) for (output, row), score in np.ndenumerate(scores)]
+    assert_same(scoring.score_outputs(table, network).select("id", "output", "score"), expected, 1e-12)
 
 
 def test_equal_vectors_get_exactly_equal_scores(spark, small_data):

@@ -37,12 +37,13 @@ def data_dir(request):
 
 
 def test_known_profile(spark):
-    table = pa.table({name: np.repeat(list(counts), list(counts.values())) for name, (counts, _, _) in KNOWN_PROFILE.items()})
-    report = {row.column_name: row for row in profiling.profile(spark.createDataFrame(table).repartition(3)).collect()}
+    columns = {name: np.repeat(list(counts), list(counts.values())) for name, (counts, _, _) in KNOWN_PROFILE.items()}
+    table = spark.createDataFrame(pa.table(columns)).repartition(3)
+    report = {row.column_name: row for row in profiling.profile(table).collect()}
     for name, (counts, mean, variance) in KNOWN_PROFILE.items():
         row = report[name]
         assert (row.n, row.n_nonnegative, row.n_negative, row.n_zero) == (4000, 4000, 0, counts.get(0, 0))
-        assert (row.min, row.n_at_min, row.max, row.n_at_max) == (min(counts), counts[min(counts)], max(counts), counts[max(counts)])
+        assert ((row.min, row.n_at_min), (row.max, row.n_at_max)) == (min(counts.items()), max(counts.items()))
         assert (row.mean, row.variance, row.stddev**2) == pytest.approx((mean, variance, variance), abs=1e-9)
     assert report["Exited"].histogram == [3199, 0, 0, 0, 0, 0, 0, 0, 0, 801]
     assert report["NumOfProducts"].histogram == [2028, 0, 0, 1830, 0, 0, 114, 0, 0, 28]
@@ -52,9 +53,11 @@ def test_known_profile(spark):
 @pytest.mark.parametrize(("low", "high"), [(383.0, 850.0), (0.0, 216109.88), (96.27, 199992.48), (1.0, 1 + 2**-51)])
 def test_values_on_and_beside_the_edges(spark, low, high):
     edges = [low + i * ((high - low) / 10) for i in range(10)]
-    values = [v for edge in [*edges, high] for v in (np.nextafter(edge, -np.inf), edge, np.nextafter(edge, np.inf)) if low <= v <= high]
+    nearby = [np.nextafter(edge, side) for edge in [*edges, high] for side in (-np.inf, edge, np.inf)]
+    values = [value for value in nearby if low <= value <= high]
     counts = np.bincount([sum(edge <= value for edge in edges[1:]) for value in values], minlength=10).tolist()
-    found = profiling.histogram(local_table(spark, [(v,) for v in values], "x double")).select("bucket", "lower", "upper", "n")
+    table = local_table(spark, [(value,) for value in values], "x double")
+    found = profiling.histogram(table).select("bucket", "lower", "upper", "n")
     assert rows_of(found) == list(zip(range(10), edges, [*edges[1:], high], counts))
 
 
@@ -79,6 +82,22 @@ def test_exact_quantiles_by_group_with_a_dominant_value(spark):
     assert_same(found.select("g", "n", *map(level_name, levels)), expected)
 
 
+def test_exact_quantiles_when_one_band_holds_nearly_everything(spark):
+    extremes = [-1e308, -5e-324, -0.0, 0.0, 5e-324, 1e308]
+    values = np.concatenate([1e9 + np.random.default_rng(1).random(20_000), extremes])
+    levels = [0.0, 0.0001, 0.00015, 0.25, 0.999, 1.0]
+    found = quantiles(spark.createDataFrame(pa.table({"x": values})), ["x"], levels, exact=True)
+    assert_same(found.select(*map(level_name, levels)), [tuple(np.quantile(values, levels).tolist())], 1e-14)
+
+
+def test_null_is_a_group_like_any_other(spark):
+    table = local_table(spark, [(None, 1.0), (None, 3.0), (None, 3.0), ("a", 7.0)], "g string, x double")
+    profiled = profiling.exact_profile(table, ["x"], by=["g"], buckets=2)
+    assert rows_of(profiled.select("g", "n", "n_at_max", "histogram")) == [(None, 3, 2, [1, 2]), ("a", 1, 1, [1])]
+    medians = quantiles(table, ["x"], [0.5], by=["g"], exact=True)
+    assert rows_of(medians.select("g", "q500")) == [(None, 3.0), ("a", 7.0)]
+
+
 def test_estimates_keep_their_rank_error_when_sketches_compact(spark):
     table = spark.range(0, 1_000_000, numPartitions=6).selectExpr("double(id) AS rising", "double(hash(id)) AS mixed")
     values = table.toArrow()
@@ -134,7 +153,8 @@ def test_monthly_quantiles_from_daily_sketches(spark, data_dir, tmp_path):
 
 def test_top_decile_cutoff_is_counted_exactly(spark, data_dir):
     pairs = defaultdict(list)
-    for release, output, score, label in rows_of(run_sql(data_dir, f"WITH {JUDGED_PAIRS} SELECT release_name, output, score, label FROM judged")):
+    judged = run_sql(data_dir, f"WITH {JUDGED_PAIRS} SELECT release_name, output, score, label FROM judged")
+    for release, output, score, label in rows_of(judged):
         pairs[release, output].append((score, label))
     rows = predictions.top_decile_cutoff(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(pairs)
@@ -143,11 +163,13 @@ def test_top_decile_cutoff_is_counted_exactly(spark, data_dir):
         assert_within_rank_error([row.cutoff], scores, 0.001, levels=[0.9])
         flagged, tp = (scores > row.cutoff).sum(), labels[scores > row.cutoff].sum()
         assert (row.n, row.n_positive, row.n_flagged, row.tp) == (len(scores), labels.sum(), flagged, tp)
-        assert (row.precision, row.recall) == (tp / flagged if flagged else None, tp / labels.sum() if labels.any() else None)
+        assert row.precision == (tp / flagged if flagged else None)
+        assert row.recall == (tp / labels.sum() if labels.any() else None)
 
 
 def test_running_profile_merges_each_load_once(spark, tmp_path):
-    loads = [local_table(spark, [(1e9 + x,) for x in xs], "x double") for xs in ([1.0], [], [1.0, 4.0, 4.0], [2.0, 4.0])]
+    offsets = ([1.0], [], [1.0, 4.0, 4.0], [2.0, 4.0])
+    loads = [local_table(spark, [(1e9 + x,) for x in load], "x double") for load in offsets]
     for number in (0, 1, 2, 2, 0, 5):
         RunningProfile(spark, tmp_path).add(number, loads[min(number, 3)])
     running = RunningProfile(spark, tmp_path)
@@ -160,5 +182,6 @@ def test_running_profile_merges_each_load_once(spark, tmp_path):
 def test_only_new_months_are_merged_on_a_rerun(spark, awkward_data, tmp_path):
     table = clean_records(spark, awkward_data)
     at_once = merge_monthly_loads(table, "updated_at", ["age"], tmp_path / "at_once")
-    merge_monthly_loads(table.where("updated_at < timestamp'2024-03-01 00:00:00Z'"), "updated_at", ["age"], tmp_path / "steps")
+    early = table.where("updated_at < timestamp'2024-03-01 00:00:00Z'")
+    merge_monthly_loads(early, "updated_at", ["age"], tmp_path / "steps")
     assert_same(merge_monthly_loads(table, "updated_at", ["age"], tmp_path / "steps"), at_once)

@@ -22,6 +22,7 @@ STATED = {
     exports.csv_scan_fields: exports_sql.CSV_SCAN_FIELDS,
     exports.bind_schema: exports_sql.BIND_SCHEMA,
     exports.domain_violation_counts: exports_sql.DOMAIN_VIOLATION_COUNTS,
+    exports.record_domain_check: exports_sql.RECORD_DOMAIN_CHECK,
     exports.quarantine_bad_lines: exports_sql.QUARANTINE_BAD_LINES,
     exports.export_file_audit: exports_sql.EXPORT_FILE_AUDIT,
     exports.clean_table: exports_sql.CLEAN_TABLE,

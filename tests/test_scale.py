@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from featurelab.operators import lookups
+from featurelab.operators import lookups, passes
 from featurelab.operators.latest import top_per_group
 from featurelab.operators.lookups import lookup_join, pin
 from featurelab.operators.ordering import number_rows, running_totals
@@ -22,7 +22,7 @@ ROW_BY_ROW = [
     "label_split",
     "target_range_split",
     "token_example_check",
-    "score_dense",
+    "record_domain_check",
 ]
 
 
@@ -57,7 +57,8 @@ def test_running_totals_equal_a_plain_window(skewed):
         F.max("key").over(earlier).alias("last_before"),
         F.max("key").over(group).alias("last_total"),
     )
-    assert_same(running_totals(skewed, ["g"], ["key"], {"x": (F.sum, F.col("x")), "last": (F.max, F.col("key"))}), expected)
+    measures = {"x": (F.sum, F.col("x")), "last": (F.max, F.col("key"))}
+    assert_same(running_totals(skewed, ["g"], ["key"], measures), expected)
 
 
 def test_numbering_spreads_a_hot_group_over_the_tasks(skewed, no_coalescing):
@@ -80,6 +81,17 @@ def test_shards_pair_the_same_when_broken_ones_are_too_many_to_broadcast(spark,
     assert_same(shards.pair_shard_labels(spark, awkward_data), run_sql(awkward_data, shards_sql.PAIR_SHARD_LABELS))
 
 
+def test_large_training_sets_are_packed_tightly_without_a_shuffle(spark):
+    def count(group, rows, total):
+        total += len(rows)
+
+    table = spark.range(0, 50_000, numPartitions=3).selectExpr("id % 2 AS flag", "id AS large")
+    with passes.cached_blocks(table, ["flag", "large"], values=10**12) as blocks:
+        assert "Exchange" not in plan_of(blocks.df)
+        assert blocks.df.selectExpr("sum(length(block))").first()[0] < 50_000 * 5.2
+        assert blocks.sum(count, 1).tolist() == [50_000]
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, ["g"], [F.desc("key")], 100))
     assert "row_number(), 100, Partial" in plan
@@ -93,6 +105,13 @@ def test_row_by_row_queries_stay_in_the_jvm_without_a_shuffle(spark, small_data,
     assert not any(word in plan for word in ("Exchange", "Python", "Arrow", "Join"))
 
 
+@pytest.mark.parametrize("name", ["score_dense", "score_wide_vectors", "score_tokens"])
+def test_scoring_is_one_arrow_step_without_a_shuffle(spark, small_data, name):
+    plan = plan_of(by_name()[name](spark, small_data))
+    assert plan.count("ArrowEvalPython") == 1
+    assert not any(word in plan for word in ("Exchange", "BatchEvalPython", "Join"))
+
+
 def test_a_filter_on_checked_lines_does_not_split_them_again(spark, small_data):
     spark.conf.set("spark.sql.debug.maxToStringFields", 1_000)
     try:

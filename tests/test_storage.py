@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from featurelab.plans.exports import CurrentCustomers
+from featurelab.customers import CUSTOMERS
+from featurelab.plans.exports import CurrentValues
 from featurelab.plans.text import export_shards, store_examples
 from featurelab.queries import exports_sql, shards
 from featurelab.queries.inputs import export_lines, records
@@ -52,7 +53,8 @@ def test_shard_files_are_numbered_by_line_across_blocks(spark, tmp_path, small_f
         (tmp_path / split / "data_3.csv.tmp").write_text("1\n")
     data = [("test", "data", 10, i, [float(i), 0.0]) for i in range(600) if i != 7]
     assert_same(matrix_shard_scan(spark, tmp_path, "test"), [*data, ("test", "label", 2, 0, [1.0])])
-    assert_same(matrix_shard_scan(spark, tmp_path, kind="label"), [(s, "label", 2, 0, [1.0]) for s in ("train", "test")])
+    labels = [(split, "label", 2, 0, [1.0]) for split in ("train", "test")]
+    assert_same(matrix_shard_scan(spark, tmp_path, kind="label"), labels)
 
 
 def test_written_shards_hold_exactly_the_examples_and_read_back(spark, awkward_data, tmp_path):
@@ -79,12 +81,14 @@ def test_broken_shards_and_bad_pairs_are_quarantined(spark, awkward_data, tmp_pa
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     counts = dict(rows_of(quarantine.groupBy("reason").count()))
     assert counts == {"mismatch": 6, "no_data": 1, "no_labels": 3, "unknown_token": 10, "label": 3}
-    assert sorted(path.name for path in (tmp_path / "examples").glob("split=*")) == ["split=test", "split=train"]
+    splits = (tmp_path / "pairs" / "valid=true").glob("split=*")
+    assert sorted(path.name for path in splits) == ["split=test", "split=train"]
 
 
 def test_missing_evaluation_shards_are_reported(spark, awkward_data, tmp_path):
     shards.split_select(spark, awkward_data, tmp_path)
-    assert rows_of(spark.read.parquet(str(tmp_path / "missing_shards"))) == [(n,) for n in range(782) if n not in (5, 9, 10, 781)]
+    absent = [(shard,) for shard in range(782) if shard not in (5, 9, 10, 781)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "missing_shards"))) == absent
 
 
 def test_scratch_tables_live_in_the_shared_folder(spark):
@@ -123,7 +127,7 @@ def test_a_failed_upsert_leaves_the_old_table(spark, tmp_path):
 
 
 def test_order_and_replay_of_merges_do_not_matter(spark, awkward_data, tmp_path):
-    current, lines = CurrentCustomers(spark, tmp_path), export_lines(spark, awkward_data)
+    current, lines = CurrentValues(spark, tmp_path, CUSTOMERS, "customer_id"), export_lines(spark, awkward_data)
     current.merge_lines(lines.where("file_name != 'a.csv'"))
     current.merge_records(records(spark, awkward_data))
     current.merge_lines(lines.where("file_name != 'A.csv'"))

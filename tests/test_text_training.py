@@ -13,7 +13,7 @@ from featurelab.sources.models import load_text_model
 from featurelab.sources.snapshots import MARKER
 from featurelab.sources.tables import read_table
 from tests import brute_force as plain
-from tests.helpers import assert_same, run_sql
+from tests.helpers import assert_same, rows_of, run_sql
 
 VALID_EXAMPLES = """
     SELECT * FROM token_examples
@@ -66,6 +66,23 @@ def test_restarted_curve_equals_an_unbroken_one(spark, data_dir):
     assert_same(queries.text_retrain_restart(spark, data_dir), expected, 1e-7)
 
 
+def test_several_updates_per_epoch(spark, awkward_data, tmp_path):
+    examples = run_sql(awkward_data, VALID_EXAMPLES)
+    hashed = spark.createDataFrame(examples).selectExpr("example_id", "pmod(xxhash64(example_id), 4) AS part")
+    part_of = dict(rows_of(hashed))
+    numbers = np.array([part_of[key] for key in examples["example_id"].to_pylist()])
+    parts = [plain.text_examples(examples.filter(numbers == part), "train") for part in range(4)]
+    train, (texts, labels) = splits(awkward_data, VALID_EXAMPLES)
+
+    weights, update, expected = plain.saved_text_weights(awkward_data), plain.adam(0.01), []
+    for epoch in range(16):
+        train_loss = plain.loss(plain.text_logits(weights, train[0]), train[1])
+        expected.append((epoch, *plain.metrics(plain.text_logits(weights, texts), labels), train_loss))
+        for part in parts:
+            weights = plain.text_full_batch(weights, *part, update, epochs=1)[-1]
+    assert_same(queries.holdout_curve(spark, awkward_data, tmp_path), expected, 1e-6)
+
+
 def test_retrain_job_learns_and_stores_everything(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.1")
     train, (texts, labels) = splits(data_dir, PAIR_SHARD_LABELS)
@@ -91,7 +108,8 @@ def test_finetuning_lowers_the_held_out_loss(spark, data_root):
     result = queries.text_finetune_predict(spark, data_dir).toArrow()
     labelled = plain.columns(result.join(test, "example_id", join_type="inner"))
     assert 2000 <= len(labelled["label"]) == len(test) < len(result)
-    before, after = (plain.loss(plain.logit_of(labelled[name]), labelled["label"]) for name in ("score_before", "score"))
+    logits = (plain.logit_of(labelled[name]) for name in ("score_before", "score"))
+    before, after = (plain.loss(logit, labelled["label"]) for logit in logits)
     assert after <= 0.97 * before
 
 
