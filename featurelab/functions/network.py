@@ -44,6 +44,18 @@ class Network(NamedTuple):
     layers: tuple[Layer, ...]
     weights: np.ndarray
 
+    @classmethod
+    def from_arrays(cls, name: str, layers: Sequence[tuple[np.ndarray, np.ndarray, str]]) -> Network:
+        """A network trained elsewhere, from each layer's kernel (inputs by outputs), bias and activation."""
+        shapes, parts = [], []
+        for number, (kernel, bias, activation) in enumerate(layers):
+            n_in, n_out = np.shape(kernel)
+            if np.shape(bias) != (n_out,) or activation not in ACTIVATIONS or (shapes and shapes[-1].n_out != n_in):
+                raise ValueError(f"Layer {number} of {name} has a wrong shape or an unknown activation")
+            shapes.append(Layer(number, "dense", n_in, n_out, activation))
+            parts += [np.ravel(kernel), bias]
+        return cls(name, tuple(shapes), np.concatenate(parts, dtype=np.float64))
+
     @property
     def n_in(self) -> int:
         return self.layers[0].n_in

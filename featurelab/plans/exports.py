@@ -77,13 +77,13 @@ class CurrentValues:
 
     Newest means the greatest time, null being oldest; then a line beats a record; then the greater
     id. That is a total order, so merges can come in any order and any number of times. Rows
-    without a key are left out.
+    without a key are left out. A merge writes only its own rows, not the whole table.
     """
 
     def __init__(self, spark: SparkSession, path: str, recipe: Recipe, key: str) -> None:
         self._recipe = recipe
         self._key = key
-        self._table = UpsertTable(spark, path, [key], ["as_of", "is_line", "source_id"], max_changes=0)
+        self._table = UpsertTable(spark, path, [key], ["as_of", "is_line", "source_id"])
 
     def merge_records(self, records: DataFrame) -> None:
         """Merge the valid ones among typed rows, which carry a `record_id` and an `updated_at`."""

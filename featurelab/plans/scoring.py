@@ -54,9 +54,9 @@ def compare_models(data: TrainingSet, networks: Mapping[str, Network]) -> DataFr
 
     One row for each label and pair of `predicted_<name>`, with `n` and the mean gap of the scores.
     """
-    (first, second), scored = networks, data.table
+    (first, second), scored = networks, with_features(data.table, data.scaling, "_features")
     for name, network in networks.items():
-        scored = score_rows(scored, network, data.scaling, f"_{name}")
+        scored = score_dense(scored, network, "_features", f"_{name}")
     flags = [data.label, f"predicted_{first}", f"predicted_{second}"]
     gap = F.abs(F.col(f"score_{first}") - F.col(f"score_{second}"))
     found = scored.groupBy(*flags).agg(F.count("*").alias("n"), F.avg(gap).alias("mean_abs_gap"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from featurelab.operators.cleaning import split_lines
+from featurelab.sources.storage import require_replaceable
 
 # Spark's defaults trim values and escape quotes with a backslash; these options lose nothing.
 LOSSLESS = {
@@ -43,6 +44,7 @@ def csv_scan(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",
 
 def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write the rows as a folder of headerless delimited files, in place of any earlier export."""
+    require_replaceable(df.sparkSession, path)
     df.write.options(**LOSSLESS, sep=sep, emptyValue="").csv(str(path), mode="overwrite")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What Spark's writers leave in a folder: part files, partition folders, markers and checksums.
+SPARK_OUTPUT = re.compile(r"part-.*|[^=]+=.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*")
+
 
 def join(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -38,8 +42,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return join(shared_folder(spark), "featurelab", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless `path` is free or holds only a table that Spark wrote, so a wrong path costs no files."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) and not file_system.exists(location.suffix("/_SUCCESS")):
+        foreign = [name for name in list_names(spark, path) if not SPARK_OUTPUT.fullmatch(name)]
+        if foreign:
+            raise FileExistsError(f"{path} is not an earlier result and will not be replaced: it holds {foreign[0]}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as stored."""
+    require_replaceable(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
@@ -139,7 +153,7 @@ class OwnFolder:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 

@@ -117,6 +117,14 @@ def test_saved_network_loads_back_exactly(spark, deep, tmp_path):
     assert loaded.layers == DEEP and loaded.weights.tolist() == deep.weights.tolist()
 
 
+def test_a_network_trained_elsewhere_scores_as_its_arrays_say(spark):
+    hidden, output = (np.array([[1.0, -1.0], [2.0, 0.5]]), [0.0, 1.0], "relu"), ([[1.0], [3.0]], [-4.0], "sigmoid")
+    table = local_table(spark, [(3.0, 1.0)], "a double, b double")
+    assert scoring.score_dense(table, Network.from_arrays("own", [hidden, output]), ["a", "b"]).first().logit == 1.0
+    with pytest.raises(ValueError, match="Layer 1 of own"):
+        Network.from_arrays("own", [output, hidden])
+
+
 def test_wrong_models_are_refused(spark, small_data, deep, tmp_path):
     with pytest.raises(ValueError, match="No model named"):
         load_network(spark, small_data, "absent")

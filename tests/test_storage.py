@@ -15,7 +15,7 @@ from featurelab.queries.shards_sql import WRITE_PAIRED_SHARDS
 from featurelab.sources.delimited import csv_scan, csv_sink, read_csv
 from featurelab.sources.shard_files import latest_shard_folder, matrix_shard_scan, read_shard_lines
 from featurelab.sources.snapshots import Snapshots
-from featurelab.sources.storage import local_table, materialize
+from featurelab.sources.storage import local_table, materialize, write_table
 from featurelab.sources.tables import read_table
 from featurelab.sources.upserts import UpsertTable
 from tests.helpers import assert_same, rows_of, run_sql
@@ -45,6 +45,20 @@ def test_csv_sink_has_no_header_and_replaces_an_earlier_export(spark, tmp_path):
     assert_same(read_csv(spark, tmp_path / "out", table.schema, sep=";"), table)
 
 
+@pytest.mark.parametrize("write", [csv_sink, lambda df, path: write_table(df, str(path))], ids=["csv", "parquet"])
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path, write):
+    (tmp_path / "stopped" / "_temporary").mkdir(parents=True)
+    (tmp_path / "stopped" / "part-half").write_text("half")
+    write(spark.range(3), tmp_path / "stopped")
+    assert not (tmp_path / "stopped" / "part-half").exists()
+
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="not an earlier result"):
+            write(spark.range(3), path)
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_shard_files_are_numbered_by_line_across_blocks(spark, tmp_path, small_file_blocks):
     for split in ("train", "test"):
         (tmp_path / split).mkdir()
