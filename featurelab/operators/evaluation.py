@@ -16,7 +16,7 @@ from featurelab.functions.metrics import COUNTS, THRESHOLD, confusion_counts, lo
 from featurelab.functions.totals import Totals
 from featurelab.operators.lookups import lookup_join, pin
 from featurelab.operators.ordering import running_totals
-from featurelab.operators.quantiles import level_name, sketch_quantiles, sketches
+from featurelab.operators.sketches import level_name, sketch_quantiles, sketches
 from featurelab.sources.storage import local_table, materialize
 
 

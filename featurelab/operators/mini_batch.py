@@ -33,7 +33,9 @@ from featurelab.operators.scaling import standardizer
 from featurelab.sources.storage import arrow_schema, materialize
 
 GROUP_ROWS = 1_000
-LEG_VALUES = 2_000_000
+
+# A leg of this many numbers is a block of 64 MB, and trains for longer than handing it on takes.
+LEG_VALUES = 8_000_000
 
 BLOCK_SCHEMA = "group bigint, leg bigint, group_rows bigint, block binary"
 LOSS_SCHEMA = "group bigint, iteration bigint, epoch int, n int, loss double"

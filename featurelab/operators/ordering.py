@@ -14,7 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelab.functions.sqltext import literals, quoted
+from featurelab.functions.sqltext import quoted
+from featurelab.operators.sketches import even_cuts
 from featurelab.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 4
@@ -82,9 +83,8 @@ def number_rows(
 
 def _with_slice(rows: DataFrame) -> DataFrame:
     """Add `_slice`, from estimated quantiles of `_key`. Any boundaries give the same final result."""
-    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    levels = literals(i / slices for i in range(1, slices))
-    estimate = rows.selectExpr(f"percentile_approx(_key, array({levels}), {4 * slices})")
-    boundaries = sorted({-math.inf, 0.0, *(estimate.collect()[0][0] or ()), math.inf})
+    cuts = even_cuts(rows, F.col("_key"), SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    # A Bucketizer needs at least two buckets, also when there are no rows.
+    boundaries = [-math.inf, *(cuts or [0.0]), math.inf]
     sliced = Bucketizer(splits=boundaries, inputCol="_key", outputCol="_slice").transform(rows)
     return sliced.withColumn("_slice", F.col("_slice").cast("int"))

@@ -24,6 +24,7 @@ from featurelab.session import default_settings
 MIN_TASK_VALUES = 400_000
 MAX_TASK_VALUES = 16_000_000
 MAX_COLLECTED_VALUES = 4_000_000
+TASKS_PER_CORE = 2
 
 # With Spark's 64 MB batches, Python idles while the JVM assembles each one.
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}
@@ -35,11 +36,11 @@ BlockStep = Callable[[int, pa.RecordBatch, np.ndarray], None]
 
 
 class Blocks(NamedTuple):
-    """Packed rows; each block holds rows of a single group. `tasks` is None if their number is open."""
+    """Packed rows; each block holds rows of a single group. A pass takes at most `tasks` tasks."""
 
     df: DataFrame
     columns: Sequence[str]
-    tasks: int | None
+    tasks: int
 
     def only(self, group: int) -> Blocks:
         return self._replace(df=self.df.where(F.col("group") == group))
@@ -54,7 +55,7 @@ class Blocks(NamedTuple):
                     step(group, from_block(block), total)
             return total
 
-        return sum_over_tasks(self.df, fold, size, self.tasks)
+        return sum_over_tasks(self.df.coalesce(self.tasks), fold, size, self.tasks)
 
 
 @contextmanager
@@ -63,17 +64,17 @@ def cached_blocks(
 ) -> Iterator[Blocks]:
     """Pack and cache some columns, which hold about `values` numbers; `group` numbers a few sets of rows.
 
-    A large table is packed where it is read, without a shuffle. One that is too small for its files
-    to occupy all cores is first dealt out evenly.
+    A large table is packed where it is read, without a shuffle, and each task of a pass sums many
+    of its partitions. One that is too small for its files to occupy all cores is first dealt out.
     """
     spark = table.sparkSession
     number = F.lit(0) if group is None else group
     rows = table.select(number.cast("bigint").alias("_group"), *map(quoted, columns))
-    tasks = task_count(spark, values)
-    if tasks <= spark.sparkContext.defaultParallelism:
+    tasks, cores = task_count(spark, values), spark.sparkContext.defaultParallelism
+    if tasks <= cores:
         rows = rows.repartition(tasks)
     else:
-        tasks = None
+        tasks = TASKS_PER_CORE * cores
     if group is not None:
         rows = rows.sortWithinPartitions("_group")
 

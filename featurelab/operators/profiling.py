@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from featurelab.operators.columns import Columns, list_values, long_values, name_columns
 from featurelab.operators.lookups import Lookup, lookup_join, pin
-from featurelab.operators.quantiles import LEVELS, RANK_ERROR, sketch_quantiles, sketches
+from featurelab.operators.quantiles import RANK_ERROR
+from featurelab.operators.sketches import LEVELS, sketch_quantiles, sketches
 
 BUCKETS = 10
 NAMES = ("column_name", "position", "column_type")

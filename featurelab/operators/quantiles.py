@@ -1,34 +1,26 @@
-"""Quantiles of numeric columns: exact ones, and estimates from mergeable KLL sketches."""
+"""Quantiles of numeric columns: exact ones, and estimates with a stated rank error."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelab.functions.sqltext import literal, literals
+from featurelab.functions.sqltext import literal
 from featurelab.operators.columns import Columns, long_values, name_columns
 from featurelab.operators.lookups import lookup_join, pin
 from featurelab.operators.ordering import running_totals
+from featurelab.operators.sketches import LEVELS, level_name, sketch_quantiles, sketches
 from featurelab.sources.storage import materialize
 
-LEVELS = (0.001, 0.01, 0.1, 0.5, 0.9, 0.99, 0.999)
 RANK_ERROR = 0.0005
-MAX_SKETCH_SIZE = 65_535
-MERGE_LANES = 256
 
 # A band holds values within 0.4% of each other. Its number never falls as the value rises, since
 # the logarithm of every positive double is above -746, and all doubles fill under 750,000 bands.
 BAND = "IF(value = 0, 0, int(signum(value) * 256 * (ln(abs(value)) + 746)))"
 
 
-def level_name(level: float) -> str:
-    """The result column of a level, in thousandths: `q500` for the median."""
-    return f"q{level * 1000:03.6g}".replace(".", "_")
-
-
 def quantiles(
     df: DataFrame,
     columns: Columns = None,
@@ -84,41 +76,3 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], levels: Sequence[flo
         for name, rank in ranks.items()
     ]
     return ranked.groupBy(*keys, "n").agg(*neighbours).selectExpr(*keys, "n", *interpolated)
-
-
-def sketch_size(rank_error: float) -> int:
-    """The KLL size at which `rank_error` is about seven standard deviations of the sketch's error."""
-    size = max(math.ceil(8 / rank_error), 8)
-    if size > MAX_SKETCH_SIZE:
-        raise ValueError(f"A rank error of {rank_error} needs exact quantiles")
-    return size
-
-
-def sketch(rank_error: float) -> Column:
-    """The aggregate `sketch` of the column `value`; its size depends on the error, not the rows."""
-    return F.kll_sketch_agg_double("value", sketch_size(rank_error)).alias("sketch")
-
-
-def sketches(values: DataFrame, keys: Sequence[str], rank_error: float) -> DataFrame:
-    """One sketch of `value` per key, merged in two steps so that no task gets every task's sketch."""
-    present = values.where("value IS NOT NULL")
-    lanes = present.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
-    return merge_sketches(lanes.groupBy(*keys, "_lane").agg(sketch(rank_error)), keys, rank_error)
-
-
-def merge_sketches(parts: DataFrame, keys: Sequence[str], rank_error: float) -> DataFrame:
-    """Combine stored sketches into one per key, such as a month's days."""
-    merged = F.kll_merge_agg_double("sketch", sketch_size(rank_error))
-    return parts.groupBy(*keys).agg(merged.alias("sketch"))
-
-
-def sketch_quantiles(sketched: DataFrame, levels: Sequence[float] = LEVELS) -> DataFrame:
-    """Replace the column `sketch` by its exact count `n` and one estimate per level."""
-    keys = [name for name in sketched.columns if name != "sketch"]
-    estimates = sketched.selectExpr(
-        *keys,
-        "kll_sketch_get_n_double(sketch) AS n",
-        f"kll_sketch_get_quantile_double(sketch, array({literals(map(float, levels))})) AS estimates",
-    )
-    named = [f"estimates[{i}] AS {level_name(level)}" for i, level in enumerate(levels)]
-    return estimates.selectExpr(*keys, "n", *named)

@@ -11,7 +11,7 @@ from featurelab.functions.dates import month_number, month_start, utc_day
 from featurelab.operators.columns import Columns, long_values, name_columns
 from featurelab.operators.lookups import pin
 from featurelab.operators.profiling import BUCKETS, exact_profile, histogram_rows, merge_profiles, profile
-from featurelab.operators.quantiles import LEVELS, merge_sketches, sketch_quantiles, sketches
+from featurelab.operators.sketches import LEVELS, merge_sketches, sketch_quantiles, sketches
 from featurelab.sources.snapshots import Snapshot, Snapshots
 from featurelab.sources.storage import join, local_table, union_all, write_small_table, write_table
 

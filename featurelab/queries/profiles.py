@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from featurelab.customers import CLEAN_COLUMNS, CLEAN_TITLES, FEATURES, LABEL, NUMERIC_FIELDS
 from featurelab.operators import profiling
 from featurelab.operators.profiling import EXTREME_COUNTS, SIGN_COUNTS
-from featurelab.operators.quantiles import LEVELS, level_name, quantiles
+from featurelab.operators.quantiles import quantiles
+from featurelab.operators.sketches import LEVELS, level_name
 from featurelab.plans import reports
 from featurelab.queries.inputs import clean_export, clean_records, output_folder, records
 from featurelab.sources.storage import join, materialize, write_table

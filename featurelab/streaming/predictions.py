@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from featurelab.functions.dates import utc_day
 from featurelab.operators.evaluation import binary_eval, judged_pairs
-from featurelab.operators.quantiles import sketch, sketch_quantiles
+from featurelab.operators.sketches import sketch, sketch_quantiles
 from featurelab.streaming.running import StreamJob, Trigger, upsert_into_table
 
 SCORE_RANK_ERROR = 0.02

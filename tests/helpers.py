@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from featurelab.operators.quantiles import LEVELS
+from featurelab.operators.sketches import LEVELS
 
 
 def run_sql(data_dir, sql):

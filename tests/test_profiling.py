@@ -8,7 +8,8 @@ import pytest
 
 from featurelab.customers import CLEAN_TITLES
 from featurelab.operators import profiling
-from featurelab.operators.quantiles import level_name, quantiles
+from featurelab.operators.quantiles import quantiles
+from featurelab.operators.sketches import level_name
 from featurelab.plans.reports import RunningProfile, merge_monthly_loads
 from featurelab.queries import predictions, profiles
 from featurelab.queries.inputs import clean_records

@@ -85,13 +85,24 @@ def test_large_training_sets_are_packed_tightly_without_a_shuffle(spark):
     def count(group, rows, total):
         total += len(rows)
 
-    table = spark.range(0, 50_000, numPartitions=3).selectExpr("id % 2 AS flag", "id AS large")
+    table = spark.range(0, 50_000, numPartitions=5).selectExpr("id % 2 AS flag", "id AS large")
     with passes.cached_blocks(table, ["flag", "large"], values=10**12) as blocks:
         assert "Exchange" not in plan_of(blocks.df)
         assert blocks.df.selectExpr("sum(length(block))").first()[0] < 50_000 * 5.2
         assert blocks.sum(count, 1).tolist() == [50_000]
 
 
+def test_a_pass_takes_few_tasks_however_many_partitions_are_cached(spark):
+    def mark_task(group, rows, total):
+        total[0] = 1
+        total[1] += len(rows)
+
+    cores = spark.sparkContext.defaultParallelism
+    table = spark.range(0, 1_200, numPartitions=5 * cores)
+    with passes.cached_blocks(table, ["id"], values=10**12, group=F.col("id") % 3) as blocks:
+        assert blocks.only(1).sum(mark_task, 2).tolist() == [passes.TASKS_PER_CORE * cores, 400]
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = plan_of(top_per_group(skewed, ["g"], [F.desc("key")], 100))
     assert "row_number(), 100, Partial" in plan
