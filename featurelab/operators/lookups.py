@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from featurelab.session import shuffle_partitions
 from featurelab.sources.storage import materialize
@@ -29,7 +30,8 @@ def pin(df: DataFrame) -> Lookup:
     """Compute a table once: into memory if it proves small, else into a scratch table."""
     head = df.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-        return Lookup(df.sparkSession.createDataFrame(head, df.schema), small=True)
+        fields = [StructField(f.name, f.dataType, head[f.name].null_count > 0) for f in df.schema]
+        return Lookup(df.sparkSession.createDataFrame(head, StructType(fields)), small=True)
     return Lookup(materialize(df), small=False)
 
 
@@ -56,6 +58,7 @@ def lookup_join(rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     others = {name: f"_lookup_{name}" for name in on}
-    # Plain equality is faster, and means the same for a key that cannot be null.
-    same = [f"{name} {'<=>' if rows.schema[name].nullable else '='} {other}" for name, other in others.items()]
+    # Plain equality is faster, and means the same unless a key can be null on both sides.
+    signs = {name: "<=>" if rows.schema[name].nullable and table.schema[name].nullable else "=" for name in on}
+    same = [f"{name} {signs[name]} {other}" for name, other in others.items()]
     return rows.join(table.withColumnsRenamed(others), F.expr(" AND ".join(same)), how).drop(*others.values())

@@ -16,9 +16,9 @@ from featurelab.sources.storage import materialize
 
 RANK_ERROR = 0.0005
 
-# A band holds values within 0.4% of each other. Its number never falls as the value rises, since
-# the logarithm of every positive double is above -746, and all doubles fill under 750,000 bands.
-BAND = "IF(value = 0, 0, int(signum(value) * 256 * (ln(abs(value)) + 746)))"
+# A band holds values within 0.4% of each other, and band 0 only zero. Its number never falls as the
+# value rises, since the logarithm of a positive double is above -746. There are under 750,000 bands.
+BAND = "coalesce(int(signum(value) * 256 * (ln(abs(value)) + 746)), 0)"
 
 
 def quantiles(

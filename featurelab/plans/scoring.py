@@ -13,6 +13,7 @@ from featurelab.functions.network import Network
 from featurelab.operators.evaluation import binary_eval, mean_loss
 from featurelab.operators.examples import TrainingSet
 from featurelab.operators.latest import newest_per_key, top_per_group
+from featurelab.operators.lookups import lookup_join, pin
 from featurelab.operators.scaling import Scaling, load_scaling, with_features
 from featurelab.operators.scoring import score_dense
 from featurelab.plans.exports import split_export
@@ -61,8 +62,8 @@ def compare_models(data: TrainingSet, networks: Mapping[str, Network]) -> DataFr
     gap = F.abs(F.col(f"score_{first}") - F.col(f"score_{second}"))
     found = scored.groupBy(*flags).agg(F.count("*").alias("n"), F.avg(gap).alias("mean_abs_gap"))
     cases = local_table(scored.sparkSession, product((0, 1), repeat=3), ", ".join(f"{flag} int" for flag in flags))
-    # Three flags make at most eight groups.
-    return cases.join(F.broadcast(found), flags, "left").fillna(0, ["n"])
+    # Joined unpinned, the counts would get a null filter on their keys that scores every row again.
+    return lookup_join(cases, pin(found), flags, "left").fillna(0, ["n"])
 
 
 def compare_scalings(rows: DataFrame, label: str, network: Network, scalings: Mapping[str, Scaling]) -> DataFrame:
@@ -85,5 +86,5 @@ def compare_scalings(rows: DataFrame, label: str, network: Network, scalings: Ma
     extra = [mean_loss(label), F.count_if("only_here").alias("n_only_here")]
     metrics = binary_eval(rows.select(label, F.inline(F.array(*views))), ["scaling"], label, extra=extra)
     both = local_table(rows.sparkSession, [(first,), (second,)], "scaling string")
-    # There are at most two groups; the join keeps both rows when there is nothing to score.
-    return both.join(F.broadcast(metrics), "scaling", "left").fillna(0, [*COUNTS, "n_only_here"])
+    # The join keeps both rows when there is nothing to score.
+    return lookup_join(both, pin(metrics), ["scaling"], "left").fillna(0, [*COUNTS, "n_only_here"])

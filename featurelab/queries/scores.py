@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.customers import CLEAN_COLUMNS, CUSTOMERS, FEATURES, LABEL
@@ -34,7 +34,7 @@ TOP_CUSTOMERS = 100
 
 def score_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's churn score and prediction; both are null if the record cannot be scored."""
-    scored = _scored(spark, data_dir, records(spark, data_dir), scorable=CUSTOMERS.is_scorable())
+    scored = _scored(spark, data_dir, records(spark, data_dir).withColumn("scorable", CUSTOMERS.is_scorable()))
     results = [F.when(F.col("scorable"), F.col(name)).alias(name) for name in ("score", "predicted")]
     return scored.select("record_id", *results)
 
@@ -66,9 +66,10 @@ def score_new_exports_job(spark: SparkSession, data_dir: str, output_dir: str |
 def eval_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn classifier's metrics, loss and mean score for each country and gender."""
     valid = records(spark, data_dir).where(CUSTOMERS.is_valid())
-    scored = _scored(spark, data_dir, valid, geography=F.col("geography"), gender=F.col("gender"))
+    scored = _scored(spark, data_dir, valid.selectExpr("*", "geography AS country", "gender AS gender_name"))
     extra = [mean_loss(LABEL), F.avg("score").alias("mean_score")]
-    return binary_eval(scored, ["geography", "gender"], LABEL, extra=extra)
+    metrics = binary_eval(scored, ["country", "gender_name"], LABEL, extra=extra)
+    return metrics.withColumnsRenamed({"country": "geography", "gender_name": "gender"})
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +89,9 @@ def refit_vs_stored_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred remaining customers of each country whose newest scorable record scores highest."""
     scorable = records(spark, data_dir).where(CUSTOMERS.is_scorable())
-    scored = _scored(spark, data_dir, scorable, geography=F.col("geography"))
-    return scoring.top_risks(scored, "customer_id", LABEL, "geography", TOP_CUSTOMERS)
+    scored = _scored(spark, data_dir, scorable.withColumn("country", F.col("geography")))
+    ranked = scoring.top_risks(scored, "customer_id", LABEL, "country", TOP_CUSTOMERS)
+    return ranked.withColumnRenamed("country", "geography")
 
 
 def text_eval_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +101,7 @@ def text_eval_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_eval(tokens.score_tokens(examples, model, LINE), SHARD, extra=[mean_loss()])
 
 
-def _scored(spark: SparkSession, data_dir: str, rows: DataFrame, **unencoded: Column) -> DataFrame:
-    """Typed records with their churn score, and with columns that are taken before the encoding."""
-    encoded = CUSTOMERS.encode(rows.withColumn("_kept", F.struct(*(c.alias(n) for n, c in unencoded.items()))))
-    scored = scoring.score_rows(encoded, load_network(spark, data_dir, CHURN_MODEL), stored_scaling(spark, data_dir))
-    return scored.drop(*unencoded).select("*", "_kept.*")
+def _scored(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    """Typed records, encoded, with their churn score under the stored records' scaling."""
+    network = load_network(spark, data_dir, CHURN_MODEL)
+    return scoring.score_rows(CUSTOMERS.encode(rows), network, stored_scaling(spark, data_dir))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.network import ACTIVATIONS, Layer, Network, unpack, weight_count
 from featurelab.functions.optimizers import Optimizer, TrainingState
 from featurelab.recipe import Recipe
-from featurelab.sources.storage import arrow_table, join, local_table, read_text, write_small_table, write_text
+from featurelab.sources.storage import arrow_table, exists, join, local_table, read_text, write_small_table, write_text
 from featurelab.sources.tables import SCHEMAS, read_table, table_path
 
 OPTIMIZER_SCHEMA = """
@@ -80,7 +80,14 @@ def vocabulary_size(embeddings: DataFrame) -> int:
 def save_network(
     spark: SparkSession, network: Network, folder: str, layers: Sequence[Layer] | None = None
 ) -> None:
-    """Store a network's layers and weights; `layers` lists all layers of a model it is part of."""
+    """Store a network's layers and weights; `layers` lists all layers of a model it is part of.
+
+    This replaces an earlier version of the same model, but refuses a folder that holds any other.
+    """
+    if exists(spark, table_path(folder, "model_layers")):
+        other = read_table(spark, folder, "model_layers").where(F.col("model_name") != network.name).first()
+        if other:
+            raise FileExistsError(f"Saving {network.name} in {folder} would replace {other.model_name}")
     tables = {
         "model_layers": layers or network.layers,
         "model_weights": _weight_rows(network.layers, network.weights),

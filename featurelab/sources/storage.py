@@ -44,8 +44,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless `path` is free or holds only a table that Spark wrote, so a wrong path costs no files."""
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location) and not file_system.exists(location.suffix("/_SUCCESS")):
+    if exists(spark, path) and not exists(spark, join(path, "_SUCCESS")):
         foreign = [name for name in list_names(spark, path) if not SPARK_OUTPUT.fullmatch(name)]
         if foreign:
             raise FileExistsError(f"{path} is not an earlier result and will not be replaced: it holds {foreign[0]}")
@@ -122,6 +121,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist yet."""
     file_system, location = _resolve(spark, folder)

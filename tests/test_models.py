@@ -117,6 +117,14 @@ def test_saved_network_loads_back_exactly(spark, deep, tmp_path):
     assert loaded.layers == DEEP and loaded.weights.tolist() == deep.weights.tolist()
 
 
+def test_saving_replaces_only_the_same_model(spark, deep, tmp_path):
+    for weights in (deep.weights, -deep.weights):
+        save_network(spark, deep.with_weights(weights), tmp_path)
+    with pytest.raises(FileExistsError, match="would replace deep"):
+        save_network(spark, unit(1, 0), tmp_path)
+    assert load_network(spark, tmp_path, "deep").weights.tolist() == (-deep.weights).tolist()
+
+
 def test_a_network_trained_elsewhere_scores_as_its_arrays_say(spark):
     hidden, output = (np.array([[1.0, -1.0], [2.0, 0.5]]), [0.0, 1.0], "relu"), ([[1.0], [3.0]], [-4.0], "sigmoid")
     table = local_table(spark, [(3.0, 1.0)], "a double, b double")
