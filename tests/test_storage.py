@@ -7,12 +7,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from featurelab.customers import CUSTOMERS
+from featurelab.functions.optimizers import Adam
 from featurelab.plans.exports import CurrentValues
+from featurelab.plans.retraining import checkpoint_resume
 from featurelab.plans.text import export_shards, store_examples
 from featurelab.queries import exports_sql, shards
-from featurelab.queries.inputs import export_lines, records
+from featurelab.queries.inputs import export_lines, records, training_records
 from featurelab.queries.shards_sql import WRITE_PAIRED_SHARDS
 from featurelab.sources.delimited import csv_scan, csv_sink, read_csv
+from featurelab.sources.models import load_network
 from featurelab.sources.shard_files import latest_shard_folder, matrix_shard_scan, read_shard_lines
 from featurelab.sources.snapshots import Snapshots
 from featurelab.sources.storage import local_table, materialize, write_table
@@ -30,6 +33,23 @@ def small_file_blocks(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.fixture
+def remote_folder(spark, tmp_path):
+    """A URI that only Hadoop can open, as on a cluster; behind it is a temporary folder."""
+    link = "fs.viewfs.mounttable.cluster.link./shared"
+    spark.conf.set(link, tmp_path.as_uri())
+    yield "viewfs://cluster/shared"
+    spark.conf.unset(link)
+
+
+def test_training_stops_and_resumes_on_any_hadoop_file_system(spark, small_data, remote_folder, tmp_path):
+    run = (training_records(spark, small_data), load_network(spark, small_data, "churn_mlp"), Adam(0.01))
+    checkpoint_resume(*run, f"{remote_folder}/model", epochs=2, stop_after=1)
+    trained = checkpoint_resume(*run, f"{remote_folder}/model", epochs=2).network
+    assert load_network(spark, f"{remote_folder}/model", "churn_mlp").weights.tolist() == trained.weights.tolist()
+    assert len(list(tmp_path.glob("model/runs/*/checkpoints/*/_COMPLETE"))) == 2
+
+
 def test_csv_scan_keeps_the_order_of_lines_across_blocks(spark, tmp_path, small_file_blocks):
     (tmp_path / "a.csv").write_text("".join(f'{i},"x, {i}"\r\n' for i in range(500)) + 'open,"quote\n1,2\n')
     scanned = csv_scan(spark, tmp_path, ["number", "text"]).orderBy("line_id").select("well_formed", "number", "text")
