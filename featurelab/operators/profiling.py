@@ -71,8 +71,7 @@ def profile(
     """The full report on each column: `exact_profile` and an estimate of each quantile."""
     sketched = sketches(long_values(df, columns), ["position"], rank_error)
     estimates = sketch_quantiles(sketched, levels).drop("n")
-    # The estimates have one row per column.
-    return exact_profile(df, columns, buckets=buckets).join(F.broadcast(estimates), "position", "left")
+    return _beside(exact_profile(df, columns, buckets=buckets), estimates)
 
 
 def histogram(df: DataFrame, columns: Columns = None, buckets: int = BUCKETS) -> DataFrame:
@@ -108,9 +107,7 @@ def compare_histograms(
     )
     old = pin(ranges)
     new = _place(long_values(df, columns), old, ["position"], buckets)
-    grid = old.table.join(new, "position", "left").withColumn(
-        "bucket", F.expr(f"explode(sequence(-1, {buckets}))")
-    )
+    grid = _beside(old.table, new).withColumn("bucket", F.expr(f"explode(sequence(-1, {buckets}))"))
     n_new = f"CASE bucket WHEN -1 THEN n_below WHEN {buckets} THEN n_above ELSE get(histogram, bucket) END"
     return grid.selectExpr(
         "column_name",
@@ -133,7 +130,7 @@ def compare_summaries(old_summary: DataFrame, df: DataFrame, columns: Columns =
         F.expr("count_if(value > max_old) AS n_above"),
     ]
     new = _summary(lookup_join(long_values(df, columns), old, ["position"]), ["position"], outside)
-    return old.table.join(new, "position", "left").selectExpr(
+    return _beside(old.table, new).selectExpr(
         "column_name",
         "n_old",
         "coalesce(n, 0) AS n_new",
@@ -203,6 +200,11 @@ def _finish(summary: DataFrame) -> DataFrame:
     return summary.withColumns({name: F.expr(sql) for name, sql in exact.items()})
 
 
+def _beside(statistics: DataFrame, more: DataFrame) -> DataFrame:
+    """Join two tables that have at most one row per column, and so are always small."""
+    return statistics.join(F.broadcast(more), "position", "left")
+
+
 def _with_summary(counts: DataFrame, summary: Lookup, keys: Sequence[str]) -> DataFrame:
     counted = [name for name in counts.columns if name not in keys]
     return lookup_join(counts, summary, keys).select(*summary.table.columns, *counted)

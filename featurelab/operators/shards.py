@@ -50,9 +50,9 @@ def matrix_rows(lines: DataFrame) -> DataFrame:
 def select_split(lines: DataFrame, split: str, kind: str, last_shard: int) -> DataFrame:
     """The matrix rows of one split's files 0 to `last_shard`, numbered in `read_order` from 0."""
     chosen = matrix_lines(_files_of(lines, split, kind)).where(F.col("shard") <= last_shard)
-    once = materialize(chosen.select("shard", "line_no", "text").distinct())
+    once = materialize(chosen.select(*LINE, "text").distinct())
     shard_then_line = F.expr("shard * 1e12D + least(line_no, 1e12D)")
-    numbered = number_rows(once, [], ["shard", "line_no"], slice_by=shard_then_line)
+    numbered = number_rows(once, ["split"], ["shard", "line_no"], slice_by=shard_then_line)
     return numbered.selectExpr("shard", "line_no", f"{numeric_cells('text')} AS cells", "position AS read_order")
 
 

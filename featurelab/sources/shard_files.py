@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from featurelab.operators.shards import KINDS, SHARD, matrix_rows
 from featurelab.operators.tokens import SPLITS
 from featurelab.sources.snapshots import Snapshots
-from featurelab.sources.storage import join, make_folder, qualified
+from featurelab.sources.storage import join, make_folder, materialize, qualified
 
 # Hadoop's names for object stores, and PyArrow's.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -27,13 +27,15 @@ def read_shard_lines(spark: SparkSession, root: str, split: str | None = None, k
     in blocks by several tasks, and each block is numbered on from the blocks before it.
     """
     folders = join(root, split or f"{{{','.join(SPLITS)}}}")
-    lines = spark.read.text(folders, pathGlobFilter=f"{kind or '*'}_*").select(
+    scanned = spark.read.text(folders, pathGlobFilter=f"{kind or '*'}_*").select(
         F.substring_index("_metadata.file_path", "/", -2).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("line"),
     )
+    # Blocks and serial numbers depend on the cluster's size, so a second scan might give others.
+    lines = materialize(scanned)
     blocks = lines.groupBy("path", "block").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
     lines_before = F.sum("n").over(Window.partitionBy("path").orderBy("block")) - F.col("n")
     offsets = blocks.select("path", "block", (lines_before - F.col("first")).alias("offset"))

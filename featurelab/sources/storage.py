@@ -146,7 +146,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 class OwnFolder:
-    """A uniquely named folder created by this run: the only kind that the library ever removes."""
+    """A uniquely named folder created by this run, which may therefore remove it again."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.path = join(parent, f"{prefix}-{uuid.uuid4().hex[:12]}")

@@ -17,7 +17,7 @@ class UpsertTable:
     """A table stored as its last full snapshot and the changes published since.
 
     For each key the row with the greatest `order_by` wins, and among equals the later upsert.
-    An upsert writes only its own rows, until `max_changes` of them have piled up; the next one
+    An upsert writes only its own rows, until `max_changes` upserts have piled up; the next one
     then folds them all into a new full snapshot. With `max_changes=0` every snapshot is full.
     """
 

@@ -14,6 +14,7 @@ from featurelab.plans.text import export_shards, store_examples
 from featurelab.queries import exports_sql, shards
 from featurelab.queries.inputs import export_lines, records, training_records
 from featurelab.queries.shards_sql import WRITE_PAIRED_SHARDS
+from featurelab.session import default_settings
 from featurelab.sources.delimited import csv_scan, csv_sink, read_csv
 from featurelab.sources.models import load_network
 from featurelab.sources.shard_files import latest_shard_folder, matrix_shard_scan, read_shard_lines
@@ -91,6 +92,15 @@ def test_shard_files_are_numbered_by_line_across_blocks(spark, tmp_path, small_f
     assert_same(matrix_shard_scan(spark, tmp_path, kind="label"), labels)
 
 
+def test_line_numbers_do_not_move_when_files_would_be_split_differently(spark, tmp_path):
+    (tmp_path / "train").mkdir()
+    (tmp_path / "train" / "data_0.csv").write_text("".join(f"{i}\n" for i in range(600)))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        lines = read_shard_lines(spark, tmp_path)
+    assert not any(name.endswith(".csv") for name in lines.inputFiles())
+    assert rows_of(lines.select("line_no", "line")) == [(i, str(i)) for i in range(600)]
+
+
 def test_written_shards_hold_exactly_the_examples_and_read_back(spark, awkward_data, tmp_path):
     examples = read_table(spark, awkward_data, "token_examples")
     export_shards(examples, "example_id", VOCABULARY, tmp_path / "shards", shard_rows=16)
