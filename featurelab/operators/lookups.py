@@ -35,6 +35,14 @@ def pin(df: DataFrame) -> Lookup:
     return Lookup(materialize(df), small=False)
 
 
+def pin_stored(df: DataFrame) -> Lookup:
+    """Compute a table of flat columns that may well be large into a scratch table, and measure it there."""
+    table = materialize(df)
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    rows, size = table.agg(F.count("*"), F.sum(sum(texts, F.lit(8 * len(table.columns))))).first()
+    return Lookup(table, small=rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES)
+
+
 def lookup_join(rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that broadcasts a small table and salts a large one.
 

@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from featurelab.session import default_settings
+
 # What Spark's writers leave in a folder: part files, partition folders, markers and checksums.
 SPARK_OUTPUT = re.compile(r"part-.*|[^=]+=.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*")
 
+# Once a table is stored, the shuffle files that led to it are of no more use.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def join(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -59,13 +64,24 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return stored.to(df.schema.toNullable()) if partition_by else stored
 
 
+class Scratch:
+    """A DataFrame computed once into a new table, which outlives any executor but not the application."""
+
+    def __init__(self, df: DataFrame) -> None:
+        path = new_folder(df.sparkSession, "scratch")
+        with default_settings(df.sparkSession, RELEASE_SHUFFLES):
+            self.table = write_table(df, path)
+        self._file_system, self._location = _resolve(df.sparkSession, path)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Free the table early, once nothing will read it again."""
+        self._file_system.delete(self._location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a scratch table, which outlives any executor but not the application."""
-    path = new_folder(df.sparkSession, "scratch")
-    stored = write_table(df, path)
-    file_system, location = _resolve(df.sparkSession, path)
-    file_system.deleteOnExit(location)
-    return stored
+    """Compute `df` once into a scratch table that stays until the application ends."""
+    return Scratch(df).table
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -104,9 +120,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
     write_text(spark, path + ".pending", text)
-    file_system, location = _resolve(spark, path)
-    if not file_system.rename(location.suffix(".pending"), location):
-        raise OSError(f"Could not create {path}")
+    rename(spark, path + ".pending", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -139,6 +153,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to an unused path on the same file system."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not create {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and authority, so that it means the same on every machine."""
     file_system, location = _resolve(spark, path)
