@@ -37,10 +37,10 @@ def running_totals(
     unique within a group. `slice_by` is a number that never falls along that order, by default
     the first sort column. `df` is read three times, so materialize it first if it is costly.
     """
-    key = (F.col(order_by[0]) if slice_by is None else slice_by).cast("double")
+    key = F.col(order_by[0]) if slice_by is None else slice_by
     inputs = {f"_{name}": column for name, (_, column) in measures.items()}
     aggregates = {name: aggregate for name, (aggregate, _) in measures.items()}
-    rows = _with_slice(df.withColumns({"_key": key, **inputs})).drop("_key")
+    rows = with_slice(df.withColumns(inputs), key)
 
     group = Window.partitionBy(*group_by or [F.lit(0)]).orderBy("_slice")
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -81,10 +81,11 @@ def number_rows(
     )
 
 
-def _with_slice(rows: DataFrame) -> DataFrame:
-    """Add `_slice`, from estimated quantiles of `_key`. Any boundaries give the same final result."""
+def with_slice(df: DataFrame, key: Column) -> DataFrame:
+    """Add `_slice`, which never falls along a numeric key and cuts the rows into about equal parts."""
+    rows = df.withColumn("_key", key.cast("double"))
     cuts = even_cuts(rows, F.col("_key"), SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     # A Bucketizer needs at least two buckets, also when there are no rows.
     boundaries = [-math.inf, *(cuts or [0.0]), math.inf]
     sliced = Bucketizer(splits=boundaries, inputCol="_key", outputCol="_slice").transform(rows)
-    return sliced.withColumn("_slice", F.col("_slice").cast("int"))
+    return sliced.withColumn("_slice", F.col("_slice").cast("int")).drop("_key")
