@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from featurelab.functions.sqltext import quoted
 
@@ -41,13 +40,13 @@ def decoded(texts: pa.Array) -> list[str]:
 def per_text(text: Column, make_kernel: Callable[[], Kernel], return_type: str) -> Column:
     """Apply a kernel, made once per task, to the UTF-8 bytes of a column, one chunk at a time."""
 
-    def apply(batches):
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for texts in batches:
             for part in chunks(offsets_of(texts)):
                 yield kernel(texts[part])
 
-    return F.arrow_udf(apply, return_type, ArrowUDFType.SCALAR_ITER)(utf8(text))
+    return F.arrow_udf(apply, return_type)(utf8(text))
 
 
 def chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:

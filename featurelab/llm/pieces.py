@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from featurelab.llm.batches import (
     Memo,
@@ -63,7 +62,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text
                 yield decode(ids[part])
 
     ids = F.coalesce(column(ids_col).cast("array<bigint>"), F.array())
-    return rows.withColumn(text_col, F.arrow_udf(apply, "string", ArrowUDFType.SCALAR_ITER)(ids))
+    return rows.withColumn(text_col, F.arrow_udf(apply, "string")(ids))
 
 
 def _joinable_bytes(model: PieceModel) -> np.ndarray:
