@@ -27,6 +27,9 @@ SCHEMAS = {
 
 FILES_PER_BATCH = 1_000
 
+# By default Spark skips files that are a week older than the newest one seen, such as a backfill.
+ANY_FILE_AGE = "365000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return join(data_dir, f"{name}.parquet")
@@ -41,8 +44,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A standard table as a stream that delivers each of its files once, as it appears."""
+    """A standard table as a stream that delivers each of its files once, as it appears, however old it is."""
     # The file source refuses a path that names a single file, but accepts a pattern matching one.
     pattern = join(data_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
