@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has worked off the files of its table.
 
-Given the same `output_dir` again, a query takes in only the files that have appeared since.
+Given the same `output_dir` again, a query takes in only the files that have appeared since, and
+goes on with the scaling and model that it stored there on its first start.
 """
 
 from __future__ import annotations
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.customers import CUSTOMERS
 from featurelab.operators.profiling import EXTREME_COUNTS
+from featurelab.operators.scaling import Scaling
 from featurelab.queries.inputs import CHURN_MODEL, TEXT_MODEL, output_folder, stored_scaling
-from featurelab.sources.models import load_network, load_text_model
+from featurelab.sources.models import load_text_model
 from featurelab.sources.tables import stream_table
 from featurelab.streaming import exports, predictions, shards
 
@@ -18,13 +20,13 @@ from featurelab.streaming import exports, predictions, shards
 def stream_featurize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feature table grown from arriving export lines, scaled as the stored records."""
     lines, folder = stream_table(spark, data_dir, "churn_lines"), output_folder(spark, output_dir, "features")
-    return exports.featurize_lines(lines, CUSTOMERS, stored_scaling(spark, data_dir), folder).finish()
+    return exports.featurize_lines(lines, CUSTOMERS, _scaling(spark, data_dir, folder), folder).finish()
 
 
 def stream_latest_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer's current churn score, kept up as export lines arrive."""
     lines, folder = stream_table(spark, data_dir, "churn_lines"), output_folder(spark, output_dir, "latest-scores")
-    network, scaling = load_network(spark, data_dir, CHURN_MODEL), stored_scaling(spark, data_dir)
+    network, scaling = exports.fixed_network(spark, folder, data_dir, CHURN_MODEL), _scaling(spark, data_dir, folder)
     return exports.track_latest_scores(lines, CUSTOMERS, "customer_id", network, scaling, folder).finish()
 
 
@@ -44,8 +46,8 @@ def stream_running_profile(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_continue_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The churn classifier's weights after it has trained on export lines as they arrived."""
     lines, folder = stream_table(spark, data_dir, "churn_lines"), output_folder(spark, output_dir, "online-model")
-    network = load_network(spark, data_dir, CHURN_MODEL)
-    return exports.train_on_lines(lines, CUSTOMERS, network, stored_scaling(spark, data_dir), folder).finish()
+    network = exports.fixed_network(spark, folder, data_dir, CHURN_MODEL)
+    return exports.train_on_lines(lines, CUSTOMERS, network, _scaling(spark, data_dir, folder), folder).finish()
 
 
 def stream_daily_eval(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,3 +66,7 @@ def stream_pair_and_score(spark: SparkSession, data_dir: str, output_dir: str |
     """The label and text score of each data line, once its label line has arrived too."""
     lines, folder = stream_table(spark, data_dir, "shard_lines"), output_folder(spark, output_dir, "pairs")
     return shards.pair_and_score(lines, load_text_model(spark, data_dir, TEXT_MODEL), folder).finish()
+
+
+def _scaling(spark: SparkSession, data_dir: str, folder: str) -> Scaling:
+    return exports.fixed_scaling(spark, folder, lambda: stored_scaling(spark, data_dir))

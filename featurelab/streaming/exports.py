@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,14 @@ from featurelab.operators.evaluation import binary_eval, mean_loss
 from featurelab.operators.examples import TrainingSet
 from featurelab.operators.mini_batch import even_groups, mini_batches
 from featurelab.operators.passes import cached
-from featurelab.operators.scaling import Scaling, with_features
+from featurelab.operators.scaling import Scaling, load_scaling, save_scaling, with_features
 from featurelab.operators.validation import accepted, rejected, status_counts
 from featurelab.plans.exports import QUARANTINE_COLUMNS
 from featurelab.plans.reports import RunningProfile
 from featurelab.plans.retraining import BATCH_SIZE, resume, save_model
 from featurelab.plans.scoring import score_rows
 from featurelab.recipe import Recipe
-from featurelab.sources.models import load_network, weight_cells
+from featurelab.sources.models import load_network, save_network, scaling_path, weight_cells
 from featurelab.sources.snapshots import Snapshots
 from featurelab.sources.storage import join, write_small_table
 from featurelab.sources.tables import table_path
@@ -28,6 +30,22 @@ from featurelab.streaming.running import StreamJob, Trigger, append_to_table, fo
 PASSES_PER_BATCH = 5
 ONLINE_OPTIMIZER = Adam(0.003)
 PROFILES_KEPT = 10
+VERSIONS_KEPT = 100
+
+
+def fixed_scaling(spark: SparkSession, output_dir: str, fit: Callable[[], Scaling]) -> Scaling:
+    """A stream's scaling: fitted and stored on its first start, and only loaded on later ones."""
+    folder = _fixed(spark, join(output_dir, "scaling"), lambda new: save_scaling(spark, fit(), scaling_path(new)))
+    return load_scaling(spark, scaling_path(folder))
+
+
+def fixed_network(spark: SparkSession, output_dir: str, model_dir: str, name: str) -> Network:
+    """A stream's model: copied on its first start, so that a restart scores as before."""
+
+    def copy(new: str) -> None:
+        save_network(spark, load_network(spark, model_dir, name), new)
+
+    return load_network(spark, _fixed(spark, join(output_dir, "model"), copy), name)
 
 
 def featurize_lines(
@@ -96,11 +114,12 @@ def train_on_lines(
     """Evaluate on each batch's valid lines, then train on them, and publish the next model version.
 
     Batch n becomes version n + 1 under `versions`: a model folder with the optimizer state, and the
-    `metrics` of the previous version on lines that it had not seen. The result is the last
-    version's weights, each with `n_trained`, the number of lines taken in.
+    `metrics` of the previous version on lines that it had not seen. A run keeps its last
+    `VERSIONS_KEPT` models, and every batch's metrics in `metrics`. The result is the last version's
+    weights, each with `n_trained`, the number of lines taken in.
     """
     spark = lines.sparkSession
-    versions = Snapshots(spark, join(output_dir, "versions"))
+    versions = Snapshots(spark, join(output_dir, "versions"), keep=VERSIONS_KEPT)
 
     def train(rows: DataFrame, batch: int) -> None:
         latest = versions.latest()
@@ -115,6 +134,7 @@ def train_on_lines(
             with mini_batches(data, even_groups("line_id", n), "line_id", BATCH_SIZE) as batches:
                 for epoch in range(passes):
                     state = batches.train_epoch(state, epoch).state
+        write_small_table(spark, metrics, join(output_dir, "metrics", f"batch={batch}", "part-0.parquet"))
         with versions.publish(batch + 1, n_trained=n + (latest.notes["n_trained"] if latest else 0)) as folder:
             save_model(spark, state, scaling, folder)
             write_small_table(spark, metrics, table_path(folder, "metrics"))
@@ -123,6 +143,15 @@ def train_on_lines(
     return StreamJob([query], lambda: _latest_weights(spark, versions, network))
 
 
+def _fixed(spark: SparkSession, root: str, fill: Callable[[str], None]) -> str:
+    """The folder of the one snapshot under `root`, which the first call fills."""
+    snapshots = Snapshots(spark, root)
+    if snapshots.latest() is None:
+        with snapshots.publish(0) as folder:
+            fill(folder)
+    return snapshots.latest().path
+
+
 def _latest_weights(spark: SparkSession, versions: Snapshots, start: Network) -> DataFrame:
     latest = versions.latest()
     network = load_network(spark, latest.path, start.name) if latest else start

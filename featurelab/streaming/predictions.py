@@ -2,41 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from featurelab.functions.dates import utc_day
 from featurelab.operators.evaluation import binary_eval, judged_pairs
 from featurelab.operators.sketches import sketch, sketch_quantiles
-from featurelab.streaming.running import StreamJob, Trigger, upsert_into_table
+from featurelab.streaming.running import StreamJob, Trigger, first_arrivals, upsert_into_table
 
 SCORE_RANK_ERROR = 0.02
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each whole-number key's first row, however much later its copies come.
-
-    Streaming deduplication has no step before its shuffle, so a row that is resent very often
-    would flood one task. Copies within an Arrow batch are therefore dropped first.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first)
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
-
-
 def track_daily_metrics(log: DataFrame, output_dir: str, trigger: Trigger = None) -> StreamJob:
     """Keep `daily_metrics` per UTC day, release and output. Late rows correct their own day."""
     dated = log.where("scored_at IS NOT NULL").select(
         "prediction_id", utc_day("scored_at").alias("day"), "release_name", "scores", "labels"
     )
-    pairs = judged_pairs(first_arrivals(dated, "prediction_id"), ["day", "release_name"])
+    pairs = judged_pairs(first_arrivals(dated, ["prediction_id"]), ["day", "release_name"])
     keys = ["day", "release_name", "output"]
     return upsert_into_table(binary_eval(pairs, keys), keys, output_dir, "daily_metrics", trigger, large_state=True)
 
@@ -45,7 +26,7 @@ def track_score_quantiles(
     log: DataFrame, output_dir: str, rank_error: float = SCORE_RANK_ERROR, trigger: Trigger = None
 ) -> StreamJob:
     """Keep `score_quantiles` per release and output, from one small sketch each; needs no labels."""
-    once = first_arrivals(log.select("prediction_id", "release_name", "scores"), "prediction_id")
+    once = first_arrivals(log.select("prediction_id", "release_name", "scores"), ["prediction_id"])
     scores = once.selectExpr("release_name", "posexplode(scores) AS (output, value)").where("value BETWEEN 0 AND 1")
     keys = ["release_name", "output"]
     estimates = sketch_quantiles(scores.groupBy(*keys).agg(sketch(rank_error)))

@@ -9,7 +9,7 @@ from featurelab.operators.shards import LINE, matrix_lines, with_label, with_tok
 from featurelab.operators.tokens import has_known_tokens, has_label, is_broadcastable, score_tokens
 from featurelab.sources.models import TextModel
 from featurelab.sources.storage import join, list_names, local_table, write_table
-from featurelab.streaming.running import StreamJob, Trigger, for_each_batch
+from featurelab.streaming.running import StreamJob, Trigger, first_arrivals, for_each_batch
 
 PAIR_SCHEMA = "split string, shard bigint, line_no bigint, label int, score double"
 
@@ -17,26 +17,23 @@ PAIR_SCHEMA = "split string, shard bigint, line_no bigint, label int, score doub
 def pair_and_score(lines: DataFrame, model: TextModel, output_dir: str, trigger: Trigger = None) -> StreamJob:
     """Append each valid pair to the table `pairs`, with its label and score, once both halves have come.
 
-    A stream cannot know that a file is complete, so shards need not be sound. The halves meet in
-    one aggregate per line, which unlike a stream join combines copies before the shuffle. Data
-    rows are scored on arrival, so the state holds a number instead of the tokens, unless the model
-    is so large that scoring takes a join.
+    A stream cannot know that a file is complete, so shards need not be sound. Copies are dropped, and
+    the halves meet in one aggregate per line. That changes once per half, so it comes out complete
+    exactly once. Data rows are scored on arrival, so the state holds a number instead of the
+    tokens, unless the model is so large that scoring takes a join.
     """
     spark, path = lines.sparkSession, join(output_dir, "pairs")
     texts = [f"IF(kind = '{kind}', text, NULL) AS {kind}_line" for kind in ("data", "label")]
-    halves = with_label(with_tokens(matrix_lines(lines).selectExpr(*LINE, *texts), "data_line"), "label_line")
+    halves = matrix_lines(lines).selectExpr(*LINE, "kind", *texts)
+    halves = with_label(with_tokens(halves, "data_line"), "label_line")
     halves = halves.where(has_known_tokens(model.vocabulary) | has_label())
     kept = "score" if is_broadcastable(model) else "tokens"
     if kept == "score":
         halves = score_tokens(halves, model, LINE)
 
-    # In a stream the current time is that of the batch, and stays the same if the batch is replayed.
-    halves = halves.withColumn("now", F.current_timestamp())
-    arrivals = [f"min(IF({half} IS NULL, NULL, now)) AS {half}_came" for half in ("label", kept)]
-    met = halves.groupBy(*LINE).agg(F.max("label").alias("label"), F.max(kept).alias(kept), *map(F.expr, arrivals))
-    completed = met.where(f"label IS NOT NULL AND {kept} IS NOT NULL").where(
-        f"current_timestamp() IN (label_came, {kept}_came)"
-    )
+    once = first_arrivals(halves.select(*LINE, "kind", "label", kept), [*LINE, "kind"])
+    met = once.groupBy(*LINE).agg(F.max("label").alias("label"), F.max(kept).alias(kept))
+    completed = met.where(f"label IS NOT NULL AND {kept} IS NOT NULL")
 
     def append(pairs: DataFrame, batch: int) -> None:
         scored = pairs if kept == "score" else score_tokens(pairs, model, LINE)
