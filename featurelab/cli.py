@@ -96,7 +96,7 @@ def parser() -> argparse.ArgumentParser:
 
     command = add_job(retrain_text, model_name=TEXT_MODEL)
     command.add_argument("--epochs", type=int, default=text.EPOCHS)
-    command.add_argument("--updates-per-epoch", type=int, help="default: grows with the examples")
+    command.add_argument("--updates-per-epoch", type=int, default=text.UPDATES_PER_EPOCH)
 
     add_job(query).add_argument("name", choices=queries.by_name(), metavar="name", help="one of %(choices)s")
     return root

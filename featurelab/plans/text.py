@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import islice
@@ -29,9 +28,8 @@ LOG_EVERY = 100
 SHARD_ROWS = 256
 OPTIMIZER = Adam(0.01)
 
-# Each update is a Spark job, so updates get more frequent with the data only up to a point.
-EXAMPLES_PER_UPDATE = 250_000
-MAX_UPDATES_PER_EPOCH = 100
+# Each update is one Spark job over its part of the training split; no row count changes their number.
+UPDATES_PER_EPOCH = 1
 
 CURVE_SCHEMA = """
     epochs_done int, n bigint, tp bigint, fp bigint, tn bigint, fn bigint, accuracy double,
@@ -100,11 +98,6 @@ def export_shards(
     return laid_out
 
 
-def updates_for(rows: int) -> int:
-    """A number of updates per epoch that suits this many examples."""
-    return min(max(math.ceil(rows / EXAMPLES_PER_UPDATE), 1), MAX_UPDATES_PER_EPOCH)
-
-
 def train_tokens(
     examples: DataFrame,
     keys: Sequence[str],
@@ -112,7 +105,7 @@ def train_tokens(
     optimizer: Optimizer,
     model_dir: str,
     epochs: int = EPOCHS,
-    updates_per_epoch: int = 1,
+    updates_per_epoch: int = UPDATES_PER_EPOCH,
 ) -> TextModel:
     """Train embeddings and head on the valid examples of split `train`; save and return the model."""
     train = valid_examples(examples, model.vocabulary, ["train"])
@@ -143,10 +136,9 @@ def train_with_early_stopping(
             curve.append((epoch.epochs_done, epoch.train.loss, epoch.test.loss, epoch.test.accuracy))
             if best is None or epoch.test.loss < best.test.loss:
                 best = epoch
+                trainer.save(best.state, model_dir)
             if epoch.epochs_done - best.epochs_done >= patience:
                 break
-        if best is not None:
-            trainer.save(best.state, model_dir)
     rows = [(*row, row[0] == best.epochs_done) for row in curve]
     return local_table(examples.sparkSession, rows, STOPPING_SCHEMA)
 
@@ -158,7 +150,7 @@ def holdout_curve(
     output_dir: str,
     optimizer: Optimizer = OPTIMIZER,
     epochs: int = EPOCHS,
-    updates_per_epoch: int | None = None,
+    updates_per_epoch: int = UPDATES_PER_EPOCH,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Train on valid examples of split `train`, evaluating on `test` before and after each epoch.
@@ -169,7 +161,6 @@ def holdout_curve(
     """
     spark = examples.sparkSession
     data = fingerprint(examples.select(*dict.fromkeys([*keys, "split", "tokens", "label"])))
-    updates_per_epoch = updates_per_epoch or updates_for(data.rows)
     settings = (optimizer, epochs, updates_per_epoch, data, fingerprint(model.embeddings))
     checkpoints = Snapshots(spark, join(run_folder(output_dir, model.head, *settings), "checkpoints"), keep=2)
     latest = checkpoints.latest()
@@ -201,7 +192,7 @@ def retrain_on_shards(
     output_dir: str,
     optimizer: Optimizer = OPTIMIZER,
     epochs: int = EPOCHS,
-    updates_per_epoch: int | None = None,
+    updates_per_epoch: int = UPDATES_PER_EPOCH,
     stop_after: int | None = None,
 ) -> DataFrame:
     """The text program: `store_examples` from the lines of shard files, then `holdout_curve`."""

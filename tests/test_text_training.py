@@ -1,5 +1,7 @@
 """Training the text classifier, compared with plain single-process training."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -122,6 +124,24 @@ def test_held_out_examples_never_reach_the_weights(spark, awkward_data, model, t
         np.testing.assert_allclose(found, wanted, atol=1e-10)
 
 
+def test_the_number_of_held_out_examples_changes_no_weight(spark, awkward_data, model, tmp_path):
+    examples = valid_examples(read_table(spark, awkward_data, "token_examples"), model.vocabulary)
+    more = spark.range(10**9, 10**9 + 300_000).selectExpr("id", "'test'", "array(1, 2)", "1")
+    for name, rows in (("none", examples.where("split = 'train'")), ("many", examples.union(more))):
+        text.holdout_curve(rows, ["example_id"], model, tmp_path / name, epochs=2)
+    for found, wanted in zip(*(plain.saved_text_weights(tmp_path / name / "model") for name in ("none", "many"))):
+        np.testing.assert_allclose(found, wanted, atol=1e-10)
+
+
+def test_training_as_a_table_keeps_few_scratch_tables(spark, awkward_data, model, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_training, "MAX_LOCAL_EMBEDDING_VALUES", 0)
+    monkeypatch.setattr(text_training, "SCRATCH_TABLES_KEPT", 1)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/scratch-*"))
+    text.train_tokens(read_table(spark, awkward_data, "token_examples"), ["example_id"], model, Adam(0.01), tmp_path, 3)
+    assert len(set(shared.glob("*/scratch-*")) - before) == 3
+
+
 def test_embeddings_too_large_for_memory_train_as_a_table(spark, awkward_data, model, tmp_path, monkeypatch):
     examples = valid_examples(read_table(spark, awkward_data, "token_examples"), model.vocabulary)
     settings = {"optimizer": Adam(0.01), "epochs": 2, "updates_per_epoch": 2}
