@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +64,13 @@ def retrain_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a ready-made query over a folder of the standard tables; its result goes to <output>/<name>."""
-    return write_table(queries.by_name()[options.name](spark, options.input), join(options.output, options.name))
+    """Run a ready-made query over a folder of the standard tables.
+
+    Its result goes to <output>/<name>, and whatever else it stores, or resumes from, to <output>/<name>-stored.
+    """
+    run, result = queries.by_name()[options.name], join(options.output, options.name)
+    stores = "output_dir" in inspect.signature(run).parameters
+    return write_table(run(spark, options.input, **({"output_dir": f"{result}-stored"} if stores else {})), result)
 
 
 def parser() -> argparse.ArgumentParser:

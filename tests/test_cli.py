@@ -74,6 +74,15 @@ def test_query_by_name(spark, small_data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "column_moments")).count() == 9
 
 
+def test_a_query_stores_under_the_output_and_resumes_from_there(spark, small_data, tmp_path):
+    run("query", "train_dense_curve", "--input", small_data, "--output", tmp_path)
+    assert (tmp_path / "train_dense_curve-stored" / "model_weights.parquet").exists()
+    for _ in range(2):
+        run("query", "stream_daily_rejects", "--input", small_data, "--output", tmp_path)
+    batches = (tmp_path / "stream_daily_rejects-stored" / "checkpoint" / "commits").glob("[0-9]*")
+    assert [path.name for path in batches] == ["0"]
+
+
 def test_locations_are_required(capsys):
     with pytest.raises(SystemExit):
         run("retrain", "--input", "somewhere")
