@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def month_number(timestamp: str) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def since_month(timestamp: str, number: int) -> Column:
+    """Whether a timestamp column lies in or after this month, as a test that Parquet can prune by."""
+    start = datetime(*divmod(number, 100), 1, tzinfo=UTC)
+    return F.col(timestamp) >= F.timestamp_seconds(F.lit(int(start.timestamp())))
+
+
 def month_start(number: str) -> Column:
     """The first day of the month in a column of `month_number` values."""
     return F.expr(f"make_date(int({number} div 100), int({number} % 100), 1)")

@@ -150,13 +150,13 @@ def matrix_profile(df: DataFrame, column: str) -> DataFrame:
     return summary.withColumn("n_missing", df.groupBy().count().scalar() - F.col("n"))
 
 
-def merge_profiles(parts: DataFrame) -> DataFrame:
-    """Combine the profiles of disjoint sets of rows into the profile of all of them.
+def merge_profiles(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Combine the profiles of disjoint sets of rows into the profile of all of them, or of each group.
 
     Variances combine by the formula of Chan, Golub and LeVeque (1979), which stays accurate when
     the mean is large. Histograms and quantiles do not merge and are left out.
     """
-    column = Window.partitionBy(*NAMES)
+    column = Window.partitionBy(*by, *NAMES)
     overall = parts.withColumns(
         {
             "least": F.min("min").over(column),
@@ -165,7 +165,7 @@ def merge_profiles(parts: DataFrame) -> DataFrame:
         }
     )
     squares = "sum((n - 1) * coalesce(variance, 0) + n * pow(mean - centre, 2))"
-    merged = overall.groupBy(*NAMES).agg(
+    merged = overall.groupBy(*by, *NAMES).agg(
         *(F.sum(name).alias(name) for name in ("n", "n_missing", *SIGN_COUNTS)),
         F.min("min").alias("min"),
         F.max("max").alias("max"),
@@ -174,7 +174,7 @@ def merge_profiles(parts: DataFrame) -> DataFrame:
         F.expr("sum(IF(min = least, n_at_min, 0)) AS n_at_min"),
         F.expr("sum(IF(max = greatest, n_at_max, 0)) AS n_at_max"),
     )
-    return _finish(merged).select(*NAMES, *MOMENTS, *SIGN_COUNTS, *EXTREME_COUNTS)
+    return _finish(merged).select(*by, *NAMES, *MOMENTS, *SIGN_COUNTS, *EXTREME_COUNTS)
 
 
 def _summary(values: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import takewhile
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from featurelab.functions.dates import month_number, month_start
+from featurelab.functions.dates import month_number, month_start, since_month
 from featurelab.functions.network import Network
 from featurelab.functions.optimizers import Optimizer, Sgd, TrainingState
 from featurelab.functions.totals import Totals
@@ -21,7 +22,10 @@ from featurelab.operators.evaluation import metrics_table
 from featurelab.operators.examples import TrainingSet
 from featurelab.operators.full_batch import Fit, Trial, first_and_last, packed
 from featurelab.operators.scaling import UNFITTED, fit_scalings, fitted_rows
-from featurelab.plans.retraining import EPOCHS, PHASES, resume, save_model
+from featurelab.plans.retraining import EPOCHS, PHASES, save_model
+from featurelab.sources.growing import GrowingTable, update_summary
+from featurelab.sources.models import load_network, load_state
+from featurelab.sources.runs import checksum, run_digest
 from featurelab.sources.snapshots import Snapshots
 from featurelab.sources.storage import join, local_table
 
@@ -118,7 +122,7 @@ def train_per_segment(
 
 
 def walk_forward(
-    table: DataFrame,
+    table: GrowingTable,
     features: Sequence[str],
     label: str,
     time: str,
@@ -130,23 +134,44 @@ def walk_forward(
     """Carry a model through the UTC months: metrics `before` and `after` training on each `month`.
 
     Each month is standardized over itself and starts from the previous month's result. Every month
-    is published as a version under `versions_dir`, with its metrics; months up to the last
-    published one are not trained on again, so the job can be rerun after a stop or a new month.
+    is published as a version under `versions_dir`, with its metrics and a digest of the starting
+    model, the settings and all rows up to that month. A rerun reads only new files to update the
+    digests, and trains from the first month that has no version with its digest: the one after a
+    stop, a new one, or an earlier one for which late rows have come.
     """
-    spark = table.sparkSession
-    versions = Snapshots(spark, versions_dir)
-    state, finished = resume(versions, network, optimizer)
-    rows = table.withColumn("_month", month_number(time)).where(F.col("_month") > finished)
-    scalings = fit_scalings(rows, features, "_month")
-    with packed(rows, features, [label], sum(map(fitted_rows, scalings.values())), F.col("_month")) as blocks:
-        for month, scaling in sorted(scalings.items()):
-            ((before, after),) = first_and_last(blocks.only(month), [Trial(state, scaling, [month])], epochs)
-            state = after.state
-            with versions.publish(month, before=before.train, after=after.train) as folder:
-                save_model(spark, state, scaling, folder)
-    evaluations = [
-        ((version.number, phase), Totals.of(version.notes[phase]))
-        for version in reversed(list(versions.newest_first()))
-        for phase in PHASES
-    ]
+    spark, versions = table.spark, Snapshots(table.spark, versions_dir)
+    digests, digest = {}, run_digest(network, optimizer, epochs, list(features), label)
+    for month in _monthly_checksums(table, [*features, label], time, join(versions_dir, "inputs")):
+        digest = digests[month.month] = run_digest(network, digest, *map(int, month))
+    stored = {version.notes["digest"]: version for version in versions.newest_first()}
+    done = list(takewhile(bool, map(stored.get, digests.values())))
+    results = {version.number: [Totals.of(version.notes[phase]) for phase in PHASES] for version in done}
+
+    if len(done) < len(digests):
+        state = TrainingState.start(network, optimizer)
+        if done:
+            state = load_state(spark, done[-1].path, load_network(spark, done[-1].path, network.name), optimizer)
+        rows = table.rows().where(since_month(time, list(digests)[len(done)])).withColumn("_month", month_number(time))
+        scalings = fit_scalings(rows, features, "_month")
+        with packed(rows, features, [label], sum(map(fitted_rows, scalings.values())), F.col("_month")) as blocks:
+            for month in list(digests)[len(done) :]:
+                trial = Trial(state, scalings[month], [month])
+                ((before, after),) = first_and_last(blocks.only(month), [trial], epochs)
+                state, results[month] = after.state, [before.train, after.train]
+                with versions.publish(month, digest=digests[month], before=before.train, after=after.train) as folder:
+                    save_model(spark, state, scalings[month], folder)
+    evaluations = [((month, phase), totals) for month, both in results.items() for phase, totals in zip(PHASES, both)]
     return metrics_table(spark, evaluations, "month int, phase string").withColumn("month", month_start("month"))
+
+
+def _monthly_checksums(table: GrowingTable, columns: Sequence[str], time: str, path: str) -> list[Row]:
+    """Each `month` with its row count and checksum, oldest first."""
+
+    def by_month(rows: DataFrame) -> DataFrame:
+        months = rows.where(F.col(time).isNotNull()).groupBy(month_number(time).alias("month"))
+        return months.agg(F.count("*").alias("n"), checksum(columns))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("month").agg(F.sum("n").alias("n"), F.sum("checksum").alias("checksum"))
+
+    return sorted(update_summary(table, path, (time, list(columns)), by_month, merge).collect())

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.dates import month_number, month_start, utc_day
 from featurelab.operators.columns import Columns, long_values, name_columns
-from featurelab.operators.lookups import pin
 from featurelab.operators.profiling import BUCKETS, exact_profile, histogram_rows, merge_profiles, profile
 from featurelab.operators.sketches import LEVELS, merge_sketches, sketch_quantiles, sketches
+from featurelab.sources.growing import GrowingTable, update_summary
 from featurelab.sources.snapshots import Snapshot, Snapshots
-from featurelab.sources.storage import join, local_table, union_all, write_small_table, write_table
+from featurelab.sources.storage import join, local_table, write_small_table, write_table
 
 ROLLUP_RANK_ERROR = 0.02
 
@@ -48,14 +48,10 @@ class RunningProfile:
 
     def add(self, load: int, rows: DataFrame, columns: Columns = None) -> None:
         """Profile one load's rows and merge them."""
-        if self._is_new(load):
-            self.add_profile(load, exact_profile(rows, columns, buckets=1))
-
-    def add_profile(self, load: int, load_profile: DataFrame) -> None:
-        """Merge the `exact_profile` of one load."""
         if self._is_new(load):
             current = self.current()
-            merged = merge_profiles(current.unionByName(load_profile.select(*current.columns)))
+            added = exact_profile(rows, columns, buckets=1).select(*current.columns)
+            merged = merge_profiles(current.unionByName(added))
             with self._snapshots.publish(load) as folder:
                 write_small_table(self._spark, merged.toArrow(), join(folder, "profile.parquet"))
 
@@ -63,11 +59,6 @@ class RunningProfile:
         """The profile of all merged loads; empty before the first."""
         return self._read(self._snapshots.latest())
 
-    def history(self) -> DataFrame:
-        """The profile as it stood after each `load`."""
-        steps = [self._read(step).withColumn("load", F.lit(step.number)) for step in self._snapshots.newest_first()]
-        return union_all(self._spark, steps, f"{RUNNING_PROFILE_SCHEMA}, load int")
-
     def _is_new(self, load: int) -> bool:
         latest = self._snapshots.latest()
         if latest is None or load > latest.number:
@@ -82,19 +73,27 @@ class RunningProfile:
         return self._spark.read.schema(RUNNING_PROFILE_SCHEMA).parquet(snapshot.path)
 
 
-def merge_monthly_loads(df: DataFrame, time: str, columns: Columns, path: str) -> DataFrame:
-    """Merge each UTC month of rows into a `RunningProfile`, oldest first; return it after each `month`.
+def merge_monthly_loads(table: GrowingTable, time: str, columns: Columns, output_dir: str) -> DataFrame:
+    """Keep the table `profile`: for each UTC `month`, the profile of all rows up to its end.
 
-    Months that are already merged are filtered out, and all new ones are profiled together, so the
-    rows are scanned twice however many months they span. Rows without a time are left out.
+    Each month's own profile is stored, and only files that are new since the last run are read.
+    Their rows join the months that they belong to, however late they come, and so every later
+    month's running profile. Rows without a time are left out.
     """
-    running = RunningProfile(df.sparkSession, path)
-    loads = df.withColumn("load", month_number(time))
-    new = loads.where(F.col(time).isNotNull() & ~F.col("load").isin(running.loads()))
-    profiles = pin(exact_profile(new, columns, by=["load"], buckets=1)).table
-    for month in sorted(row.load for row in profiles.select("load").distinct().collect()):
-        running.add_profile(month, profiles.where(F.col("load") == month))
-    return running.history().withColumn("month", month_start("load")).drop("load")
+    names = local_table(table.spark, [], RUNNING_PROFILE_SCHEMA).columns
+
+    def by_month(rows: DataFrame) -> DataFrame:
+        loads = rows.where(F.col(time).isNotNull()).withColumn("load", month_number(time))
+        return exact_profile(loads, columns, by=["load"], buckets=1).select("load", *names)
+
+    monthly = update_summary(
+        table, join(output_dir, "months"), (time, columns), by_month, lambda parts: merge_profiles(parts, ["load"])
+    )
+    # There is one row per month and column, and each counts towards its own and all later months.
+    onwards = Window.partitionBy(F.lit(0)).orderBy(F.desc("load"))
+    spread = monthly.withColumn("loads", F.collect_set("load").over(onwards))
+    running = merge_profiles(spread.withColumn("load", F.explode("loads")), ["load"])
+    return write_table(running.withColumn("month", month_start("load")).drop("load"), join(output_dir, "profile"))
 
 
 def store_daily_sketches(

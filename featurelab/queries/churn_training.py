@@ -21,6 +21,7 @@ from featurelab.queries.inputs import (
     LINEAR_CHURN_MODEL,
     clean_records,
     export_lines,
+    growing_records,
     output_folder,
     records,
     training_records,
@@ -121,7 +122,7 @@ def train_linear_to_convergence(spark: SparkSession, data_dir: str, output_dir:
 
 def walk_forward_retrain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The classifier's metrics on each month's records before and after it trains on that month."""
-    table, network = clean_records(spark, data_dir), load_network(spark, data_dir, CHURN_MODEL)
+    table, network = growing_records(spark, data_dir), load_network(spark, data_dir, CHURN_MODEL)
     versions = join(output_folder(spark, output_dir, "months"), "versions")
     return model_selection.walk_forward(table, FEATURES, LABEL, "updated_at", network, FULL_BATCH, versions)
 

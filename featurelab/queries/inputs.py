@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from featurelab.customers import CUSTOMERS, FEATURES, LABEL
 from featurelab.operators.examples import TrainingSet
 from featurelab.operators.scaling import Scaling
+from featurelab.sources.growing import GrowingTable
 from featurelab.sources.storage import new_folder
-from featurelab.sources.tables import read_table
+from featurelab.sources.tables import SCHEMAS, read_table, table_path
 
 CHURN_MODEL = "churn_mlp"
 LINEAR_CHURN_MODEL = "churn_linear"
@@ -31,6 +32,12 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return CUSTOMERS.clean_records(records(spark, data_dir))
 
 
+def growing_records(spark: SparkSession, data_dir: str) -> GrowingTable:
+    """The same rows as `clean_records`, for jobs that take them in file by file."""
+    name = "customer_records"
+    return GrowingTable(spark, table_path(data_dir, name), SCHEMAS[name], CUSTOMERS.clean_records)
+
+
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid export lines as clean columns, beside their ids, file and time."""
     return CUSTOMERS.clean_lines(export_lines(spark, data_dir))

@@ -11,7 +11,7 @@ from featurelab.operators.profiling import EXTREME_COUNTS, SIGN_COUNTS
 from featurelab.operators.quantiles import quantiles
 from featurelab.operators.sketches import LEVELS, level_name
 from featurelab.plans import reports
-from featurelab.queries.inputs import clean_export, clean_records, output_folder, records
+from featurelab.queries.inputs import clean_export, clean_records, growing_records, output_folder, records
 from featurelab.sources.storage import join, materialize, write_table
 from featurelab.sources.tables import read_table
 
@@ -78,8 +78,8 @@ def churn_profile_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def profile_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the valid records into a stored profile month by month; return it after each month."""
-    path = join(output_folder(spark, output_dir, "running-profile"), "profile")
-    history = reports.merge_monthly_loads(clean_records(spark, data_dir), "updated_at", CLEAN_TITLES, path)
+    folder = output_folder(spark, output_dir, "running-profile")
+    history = reports.merge_monthly_loads(growing_records(spark, data_dir), "updated_at", CLEAN_TITLES, folder)
     return history.select("month", "column_name", "n", "min", "max", "mean", "variance", "n_zero", *EXTREME_COUNTS)
 
 

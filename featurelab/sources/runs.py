@@ -7,9 +7,11 @@ again finds its own checkpoints; a run on anything else starts afresh beside the
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from featurelab.functions.network import Network
 from featurelab.functions.sqltext import quoted
@@ -23,13 +25,21 @@ class Fingerprint(NamedTuple):
     checksum: int
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that ignores the order of rows; the checksums of disjoint rows add up."""
+    return F.sum(F.xxhash64(*map(quoted, columns)).cast("decimal(28, 0)")).alias("checksum")
+
+
 def fingerprint(df: DataFrame) -> Fingerprint:
-    row_hash = f"xxhash64({', '.join(map(quoted, df.columns))})"
-    rows, checksum = df.selectExpr("count(*)", f"sum(cast({row_hash} AS decimal(20, 0)))").collect()[0]
-    return Fingerprint(rows, int(checksum or 0))
+    rows, total = df.agg(F.count("*"), checksum(df.columns)).collect()[0]
+    return Fingerprint(rows, int(total or 0))
+
+
+def run_digest(network: Network, *settings: object) -> str:
+    """A name for the run that starts from `network`; `settings` count by their repr."""
+    return hashlib.sha256(repr((network.layers, settings)).encode() + network.weights.tobytes()).hexdigest()[:16]
 
 
 def run_folder(root: str, network: Network, *settings: object) -> str:
-    """The folder under `root` for a run that starts from `network`; `settings` count by their repr."""
-    digest = hashlib.sha256(repr((network.layers, settings)).encode() + network.weights.tobytes())
-    return join(root, "runs", digest.hexdigest()[:16])
+    """The folder under `root` for such a run."""
+    return join(root, "runs", run_digest(network, *settings))

@@ -15,9 +15,10 @@ from featurelab.operators.linear_models import NotConverged, fit_logistic
 from featurelab.operators.scaling import load_scaling
 from featurelab.plans import model_selection, retraining
 from featurelab.queries import churn_training as queries
-from featurelab.queries.inputs import clean_records, export_lines, training_records
+from featurelab.queries.inputs import clean_records, growing_records, export_lines, training_records
 from featurelab.sources.models import load_network, load_state, weight_cells
 from featurelab.sources.snapshots import MARKER, Snapshots
+from tests import awkward
 from tests import brute_force as plain
 from tests.helpers import assert_same, rows_of
 
@@ -205,7 +206,7 @@ def test_walk_forward(spark, awkward_data):
 
 
 def test_walk_forward_goes_on_from_the_last_finished_month(spark, awkward_data, mlp, tmp_path, monkeypatch):
-    run = (clean_records(spark, awkward_data), FEATURES, LABEL, "updated_at", mlp, Adam(0.01))
+    run = (growing_records(spark, awkward_data), FEATURES, LABEL, "updated_at", mlp, Adam(0.01))
     unbroken = model_selection.walk_forward(*run, tmp_path / "unbroken", epochs=2)
     stop_while_saving(monkeypatch, model_selection, "save_model", call=2)
     with pytest.raises(Stop):
@@ -215,6 +216,24 @@ def test_walk_forward_goes_on_from_the_last_finished_month(spark, awkward_data,
     assert len(list((tmp_path / "broken").glob(f"*/{MARKER}"))) == 3
 
 
+def test_walk_forward_trains_again_from_the_first_changed_month(spark, mlp, tmp_path):
+    rows = awkward.customer_records()
+    february = [row for row in rows if row[2] and row[2].month == 2][::2]
+
+    def run(name, epochs=2):
+        table = growing_records(spark, tmp_path)
+        result = model_selection.walk_forward(table, FEATURES, LABEL, "updated_at", mlp, Adam(0.01), tmp_path / name, epochs)
+        return result, [version.number for version in Snapshots(spark, tmp_path / name).newest_first()]
+
+    awkward.write_rows(tmp_path, "customer_records", [row for row in rows if row not in february], part=0)
+    _, first_run = run("steps")
+    awkward.write_rows(tmp_path, "customer_records", february, part=1)
+    result, both_runs = run("steps")
+    assert_same(result, run("at_once")[0])
+    assert sorted(both_runs) == sorted([*first_run, *(month for month in first_run if month >= 202402)])
+    assert_same(run("steps", epochs=1)[0], run("shorter", epochs=1)[0])
+
+
 def test_learning_rate_sweep(spark, data_dir, tmp_path):
     rows = plain.valid_records(data_dir)
     held, y = rows["record_id"] % 5 == 0, rows["y"]

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,10 +14,11 @@ from featurelab.operators.quantiles import quantiles
 from featurelab.operators.sketches import level_name
 from featurelab.plans.reports import RunningProfile, merge_monthly_loads
 from featurelab.queries import predictions, profiles
-from featurelab.queries.inputs import clean_records
+from featurelab.queries.inputs import clean_records, growing_records
 from featurelab.queries.inputs_sql import JUDGED_PAIRS, utc_date
 from featurelab.sources.storage import local_table
 from tests import brute_force as plain
+from tests import awkward
 from tests.helpers import assert_same, assert_within_rank_error, rows_of, run_sql
 
 # A known profile of 4,000 customers: each column's value frequencies, mean and sample variance.
@@ -180,9 +183,24 @@ def test_running_profile_merges_each_load_once(spark, tmp_path):
         running.add(4, loads[0])
 
 
-def test_only_new_months_are_merged_on_a_rerun(spark, awkward_data, tmp_path):
-    table = clean_records(spark, awkward_data)
-    at_once = merge_monthly_loads(table, "updated_at", ["age"], tmp_path / "at_once")
-    early = table.where("updated_at < timestamp'2024-03-01 00:00:00Z'")
-    merge_monthly_loads(early, "updated_at", ["age"], tmp_path / "steps")
-    assert_same(merge_monthly_loads(table, "updated_at", ["age"], tmp_path / "steps"), at_once)
+def test_late_rows_join_their_months_and_only_new_files_are_read(spark, tmp_path):
+    rows, files = awkward.customer_records(), tmp_path / "customer_records.parquet"
+
+    def run(name):
+        return merge_monthly_loads(growing_records(spark, tmp_path), "updated_at", ["age"], tmp_path / name).toArrow()
+
+    awkward.write_rows(tmp_path, "customer_records", rows[::2], part=0)
+    early = run("steps")
+    awkward.write_rows(tmp_path, "customer_records", rows[1::2], part=1)
+    at_once = run("at_once")
+    assert max(at_once["n"].to_pylist()) > max(early["n"].to_pylist())
+
+    # The merged file is made unreadable on purpose, with its size and time kept.
+    merged = (files / "part-0.parquet").stat()
+    (files / "part-0.parquet").write_bytes(bytes(merged.st_size))
+    os.utime(files / "part-0.parquet", ns=(merged.st_atime_ns, merged.st_mtime_ns))
+    for _ in range(2):
+        assert_same(run("steps"), at_once)
+
+    awkward.write_rows(tmp_path, "customer_records", [], part=0)
+    assert_same(run("steps"), run("afresh"))
