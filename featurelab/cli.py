@@ -14,7 +14,14 @@ from featurelab.plans import exports, reports, retraining, scoring, text
 from featurelab.queries.inputs import CHURN_MODEL, TEXT_MODEL
 from featurelab.recipe import Recipe
 from featurelab.sources.delimited import read_lines
-from featurelab.sources.models import load_network, load_recipe, load_text_model, recipe_path, scaling_path
+from featurelab.sources.models import (
+    load_network,
+    load_recipe,
+    load_text_model,
+    load_training,
+    recipe_path,
+    scaling_path,
+)
 from featurelab.sources.shard_files import read_shard_lines
 from featurelab.sources.storage import join, materialize, write_table
 
@@ -48,19 +55,25 @@ def score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def retrain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Featurize raw exports and continue training a saved tabular classifier on them."""
     lines, recipe = read_lines(spark, options.input), _recipe(spark, options, options.model)
-    network = load_network(spark, options.model, options.model_name)
-    retraining.retrain_on_export(
-        lines, recipe, network, options.features, options.output, epochs=options.epochs, batch_size=options.batch_size
-    )
+    start = load_training(spark, options.model, options.model_name, retraining.MINI_BATCH_OPTIMIZER)
+    schedule = (options.epochs, options.batch_size)
+    retraining.retrain_on_export(lines, recipe, start, options.features, options.output, *schedule)
+    return spark.read.parquet(join(options.output, "metrics"))
+
+
+def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Continue training a saved tabular classifier on an existing headerless feature file."""
+    start = load_training(spark, options.model, options.model_name, retraining.MINI_BATCH_OPTIMIZER)
+    schedule = (options.epochs, options.batch_size)
+    retraining.retrain_on_feature_file(spark, options.input, options.label_index, start, options.output, *schedule)
     return spark.read.parquet(join(options.output, "metrics"))
 
 
 def retrain_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Continue training a saved text classifier on numbered data and label files."""
     model, lines = load_text_model(spark, options.model, options.model_name), read_shard_lines(spark, options.input)
-    return text.retrain_on_shards(
-        lines, model, options.output, epochs=options.epochs, updates_per_epoch=options.updates_per_epoch
-    )
+    schedule = {"epochs": options.epochs, "updates_per_epoch": options.updates_per_epoch}
+    return text.retrain_on_shards(lines, model, options.output, **schedule, state_dir=options.model)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -95,10 +108,13 @@ def parser() -> argparse.ArgumentParser:
     command = add_job(score, has_recipe=True, model_name=CHURN_MODEL)
     command.add_argument("--scaling", help="stored scaling (default: the one in the model folder)")
 
-    command = add_job(retrain, has_recipe=True, model_name=CHURN_MODEL)
-    command.add_argument("--features", required=True, help="folder for the feature file and its reports")
-    command.add_argument("--epochs", type=int, default=retraining.EPOCHS)
-    command.add_argument("--batch-size", type=int, default=retraining.BATCH_SIZE)
+    from_exports = add_job(retrain, has_recipe=True, model_name=CHURN_MODEL)
+    from_exports.add_argument("--features", required=True, help="folder for the feature file and its reports")
+    from_features = add_job(train, model_name=CHURN_MODEL)
+    from_features.add_argument("--label-index", type=int, required=True, help="the label's column, from 0")
+    for command in (from_exports, from_features):
+        command.add_argument("--epochs", type=int, default=retraining.EPOCHS)
+        command.add_argument("--batch-size", type=int, default=retraining.BATCH_SIZE)
 
     command = add_job(retrain_text, model_name=TEXT_MODEL)
     command.add_argument("--epochs", type=int, default=text.EPOCHS)

@@ -47,6 +47,7 @@ class Adam(NamedTuple):
 
 
 Optimizer = Sgd | Adam
+OPTIMIZERS = {"sgd": Sgd, "adam": Adam}
 
 
 class TrainingState(NamedTuple):

@@ -24,7 +24,7 @@ from featurelab.operators.full_batch import Fit, Trial, first_and_last, packed
 from featurelab.operators.scaling import UNFITTED, fit_scalings, fitted_rows
 from featurelab.plans.retraining import EPOCHS, PHASES, save_model
 from featurelab.sources.growing import GrowingTable, update_summary
-from featurelab.sources.models import load_network, load_state
+from featurelab.sources.models import load_training
 from featurelab.sources.runs import checksum, run_digest
 from featurelab.sources.snapshots import Snapshots
 from featurelab.sources.storage import join, local_table
@@ -148,9 +148,7 @@ def walk_forward(
     results = {version.number: [Totals.of(version.notes[phase]) for phase in PHASES] for version in done}
 
     if len(done) < len(digests):
-        state = TrainingState.start(network, optimizer)
-        if done:
-            state = load_state(spark, done[-1].path, load_network(spark, done[-1].path, network.name), optimizer)
+        state = load_training(spark, done[-1].path, network.name) if done else TrainingState.start(network, optimizer)
         rows = table.rows().where(since_month(time, list(digests)[len(done)])).withColumn("_month", month_number(time))
         scalings = fit_scalings(rows, features, "_month")
         with packed(rows, features, [label], sum(map(fitted_rows, scalings.values())), F.col("_month")) as blocks:

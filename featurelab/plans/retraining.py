@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.network import Network
 from featurelab.functions.optimizers import Adam, Optimizer, TrainingState
+from featurelab.functions.sqltext import finite
 from featurelab.operators.evaluation import binary_eval, mean_loss, metrics_table
 from featurelab.operators.examples import TrainingSet
 from featurelab.operators.full_batch import Trial, descend, packed
 from featurelab.operators.mini_batch import LOSS_SCHEMA, even_groups, mini_batches
-from featurelab.operators.scaling import Scaling, save_scaling
+from featurelab.operators.scaling import ColumnScale, Scaling, save_scaling
 from featurelab.plans.exports import featurize_table
 from featurelab.plans.scoring import score_rows
 from featurelab.recipe import Recipe
-from featurelab.sources.models import load_network, load_state, save_recipe, save_state, scaling_path
+from featurelab.sources.delimited import read_numbers
+from featurelab.sources.models import load_training, save_network, save_recipe, saving, scaling_path
 from featurelab.sources.runs import fingerprint, run_folder
 from featurelab.sources.snapshots import Snapshots
-from featurelab.sources.storage import join, union_all, write_table
+from featurelab.sources.storage import join, materialize, union_all, write_table
 
 EPOCHS = 25
 BATCH_SIZE = 10
@@ -29,19 +31,22 @@ MINI_BATCH_OPTIMIZER = Adam(0.001)
 PHASES = ("before", "after")
 
 
-def save_model(spark: SparkSession, state: TrainingState, scaling: Scaling, folder: str) -> None:
-    """Store weights and optimizer state together with the scaling that they expect."""
-    save_state(spark, state, folder)
-    save_scaling(spark, scaling, scaling_path(folder))
+def save_model(
+    spark: SparkSession, model: Network | TrainingState, scaling: Scaling, folder: str, recipe: Recipe | None = None
+) -> None:
+    """Store weights and optimizer state together with the scaling, and any recipe, that they expect."""
+    with saving(spark, model, folder):
+        save_scaling(spark, scaling, scaling_path(folder))
+        if recipe:
+            save_recipe(spark, recipe, folder)
 
 
-def resume(checkpoints: Snapshots, network: Network, optimizer: Optimizer) -> tuple[TrainingState, int]:
+def resume(checkpoints: Snapshots, start: TrainingState) -> tuple[TrainingState, int]:
     """The state in the last complete checkpoint and its number, or the starting state and 0."""
     latest = checkpoints.latest()
     if latest is None:
-        return TrainingState.start(network, optimizer), 0
-    stored = load_network(checkpoints.spark, latest.path, network.name)
-    return load_state(checkpoints.spark, latest.path, stored, optimizer), latest.number
+        return start, 0
+    return load_training(checkpoints.spark, latest.path, start.network.name), latest.number
 
 
 def learning_curve(data: TrainingSet, state: TrainingState, model_dir: str, epochs: int = EPOCHS) -> DataFrame:
@@ -53,6 +58,13 @@ def learning_curve(data: TrainingSet, state: TrainingState, model_dir: str, epoc
     return metrics_table(spark, [((epoch,), fit.train) for epoch, fit in enumerate(fits)], "epochs_done int")
 
 
+def continue_saved_model(
+    data: TrainingSet, source_dir: str, name: str, model_dir: str, epochs: int = EPOCHS
+) -> DataFrame:
+    """`learning_curve` from where a finished model's training ended, with the optimizer stored in it."""
+    return learning_curve(data, load_training(data.table.sparkSession, source_dir, name), model_dir, epochs)
+
+
 def train_dense(
     data: TrainingSet,
     state: TrainingState,
@@ -93,8 +105,9 @@ def checkpoint_resume(
     model is saved in `model_dir` once all epochs are done.
     """
     spark = data.table.sparkSession
-    checkpoints = _checkpoints(data, network, model_dir, optimizer, epochs)
-    state, done = resume(checkpoints, network, optimizer)
+    start = TrainingState.start(network, optimizer)
+    checkpoints = _checkpoints(data, start, model_dir, epochs)
+    state, done = resume(checkpoints, start)
     last = epochs if stop_after is None else min(stop_after, epochs)
     if done < last:
         with packed(data.table, data.features, [data.label], data.fitted_rows) as blocks:
@@ -102,7 +115,7 @@ def checkpoint_resume(
             for (fit,) in trained:
                 state, done = fit.state, done + 1
                 with checkpoints.publish(done) as folder:
-                    save_state(spark, state, folder)
+                    save_network(spark, state, folder)
     if done == epochs:
         save_model(spark, state, data.scaling, model_dir)
     return state
@@ -111,49 +124,53 @@ def checkpoint_resume(
 def retrain_before_after(
     data: TrainingSet,
     key: str,
-    network: Network,
+    start: Network | TrainingState,
     model_dir: str,
-    optimizer: Optimizer = MINI_BATCH_OPTIMIZER,
     epochs: int = EPOCHS,
     batch_size: int = BATCH_SIZE,
+    recipe: Recipe | None = None,
 ) -> DataFrame:
     """Evaluate a saved classifier, train it further in mini-batches, evaluate it again, and save it.
 
-    `model_dir` receives the model with its optimizer state and scaling, `metrics` for the phases
-    `before` and `after`, and `loss_history`. Both evaluations use the training rows, so they show
-    fit, not generalization. After a stop, training goes on from the last finished epoch. Returns
-    each row's unique number `key`, its label and its two scores.
+    A training state goes on with its own optimizer; a bare network starts `MINI_BATCH_OPTIMIZER`.
+    `model_dir` receives the model with its optimizer state, scaling and any `recipe`, `metrics` for
+    the phases `before` and `after`, and `loss_history`. Both evaluations use the training rows, so
+    they show fit, not generalization. After a stop, training goes on from the last finished epoch.
+    Returns each row's unique number `key`, its label and its two scores.
     """
     spark = data.table.sparkSession
-    checkpoints = _checkpoints(data, network, model_dir, optimizer, epochs, batch_size)
-    state, done = resume(checkpoints, network, optimizer)
+    if isinstance(start, Network):
+        start = TrainingState.start(start, MINI_BATCH_OPTIMIZER)
+    checkpoints = _checkpoints(data, start, model_dir, epochs, batch_size)
+    state, done = resume(checkpoints, start)
     with mini_batches(data, even_groups(key, data.fitted_rows), key, batch_size) as batches:
         for epoch in range(done, epochs):
             state, losses = batches.train_epoch(state, epoch, LOG_EVERY)
             with checkpoints.publish(epoch + 1, logged=bool(losses)) as folder:
-                save_state(spark, state, folder)
+                save_network(spark, state, folder)
                 if losses:
                     union_all(spark, losses, LOSS_SCHEMA).write.parquet(join(folder, "losses"))
 
     paths = [join(step.path, "losses") for step in checkpoints.newest_first() if step.notes["logged"]]
     history = union_all(spark, [spark.read.schema(LOSS_SCHEMA).parquet(path) for path in paths], LOSS_SCHEMA)
     write_table(history, join(model_dir, "loss_history"))
-    save_model(spark, state, data.scaling, model_dir)
+    save_model(spark, state, data.scaling, model_dir, recipe)
 
     scored = data.table
-    for phase, weights in zip(PHASES, (network, state.network)):
+    for phase, weights in zip(PHASES, (start.network, state.network)):
         scored = score_rows(scored, weights, data.scaling, f"_{phase}")
-    write_table(_evaluate_phases(scored, data.label), join(model_dir, "metrics"))
-    return scored.select(key, data.label, "score_before", "score_after")
+    outputs = [f"{name}_{phase}" for name in ("logit", "score") for phase in PHASES]
+    scores = materialize(scored.select(key, data.label, *outputs))
+    write_table(_evaluate_phases(scores, data.label), join(model_dir, "metrics"))
+    return scores.select(key, data.label, "score_before", "score_after")
 
 
 def retrain_on_export(
     lines: DataFrame,
     recipe: Recipe,
-    network: Network,
+    start: Network | TrainingState,
     features_dir: str,
     model_dir: str,
-    optimizer: Optimizer = MINI_BATCH_OPTIMIZER,
     epochs: int = EPOCHS,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
@@ -162,8 +179,34 @@ def retrain_on_export(
     The recipe is stored with the new model, so that its folder is all that scoring needs.
     """
     data = featurize_table(lines, recipe, features_dir)
-    save_recipe(lines.sparkSession, recipe, model_dir)
-    return retrain_before_after(data, "line_id", network, model_dir, optimizer, epochs, batch_size)
+    return retrain_before_after(data, "line_id", start, model_dir, epochs, batch_size, recipe)
+
+
+def retrain_on_feature_file(
+    spark: SparkSession,
+    path: str,
+    label_index: int,
+    start: Network | TrainingState,
+    model_dir: str,
+    epochs: int = EPOCHS,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """`retrain_before_after` on a headerless file of numbers, whose label is found by its column index from 0.
+
+    The other columns are the features, in order, and are not scaled again. A row of another width,
+    a value that is not a finite number, or a label other than 0 and 1 fails the job.
+    """
+    width = (start if isinstance(start, Network) else start.network).n_in + 1
+    if not 0 <= label_index < width:
+        raise ValueError(f"The model takes rows of {width} columns, which have no index {label_index}")
+    names = [f"column_{index}" for index in range(width)]
+    label, features = names[label_index], [*names[:label_index], *names[label_index + 1 :]]
+    numbers = read_numbers(spark, path, names)
+    faulty = F.expr(" OR ".join([f"{label} NOT IN (0, 1)", *(f"{finite(name)} IS NULL" for name in names)]))
+    checked = F.when(faulty, F.raise_error(f"{path} has a row that cannot be trained on")).otherwise(F.col(label))
+    table = materialize(numbers.withColumns({label: checked.cast("int"), "row_id": F.monotonically_increasing_id()}))
+    as_they_are = dict.fromkeys(features, ColumnScale(table.count(), mean=0.0, stddev=1.0))
+    return retrain_before_after(TrainingSet(table, label, as_they_are), "row_id", start, model_dir, epochs, batch_size)
 
 
 def _evaluate_phases(scored: DataFrame, label: str) -> DataFrame:
@@ -173,6 +216,7 @@ def _evaluate_phases(scored: DataFrame, label: str) -> DataFrame:
     return binary_eval(stacked, ["phase"], label, extra=[mean_loss(label)])
 
 
-def _checkpoints(data: TrainingSet, network: Network, model_dir: str, *settings: object) -> Snapshots:
+def _checkpoints(data: TrainingSet, start: TrainingState, model_dir: str, *settings: object) -> Snapshots:
     rows = fingerprint(data.table.select(*data.features, data.label))
-    return Snapshots(data.table.sparkSession, join(run_folder(model_dir, network, rows, *settings), "checkpoints"))
+    folder = run_folder(model_dir, start.network, rows, start.optimizer, start.step, *settings)
+    return Snapshots(data.table.sparkSession, join(folder, "checkpoints"))

@@ -16,7 +16,7 @@ from featurelab.operators.evaluation import metrics_table
 from featurelab.operators.shards import LINE, lay_out_shards, pair_labels
 from featurelab.operators.text_training import TextEpoch, text_trainer
 from featurelab.operators.tokens import valid_examples
-from featurelab.sources.models import TextModel
+from featurelab.sources.models import TextModel, load_text_model, stored_optimizer
 from featurelab.sources.runs import fingerprint, run_folder
 from featurelab.sources.shard_files import write_shard_files
 from featurelab.sources.snapshots import Snapshots
@@ -114,6 +114,26 @@ def train_tokens(
         return trainer.save(last.state, model_dir)
 
 
+def continue_saved_model(
+    examples: DataFrame,
+    keys: Sequence[str],
+    source_dir: str,
+    name: str,
+    model_dir: str,
+    epochs: int = EPOCHS,
+    updates_per_epoch: int = UPDATES_PER_EPOCH,
+) -> TextModel:
+    """`train_tokens` from where a finished model's training ended, with the optimizer stored in it."""
+    spark = examples.sparkSession
+    model, optimizer = load_text_model(spark, source_dir, name), stored_optimizer(spark, source_dir)
+    if optimizer is None:
+        raise ValueError(f"The model in {source_dir} was saved without an optimizer")
+    train = valid_examples(examples, model.vocabulary, ["train"])
+    with text_trainer(train, model, optimizer, keys, updates_per_epoch) as trainer:
+        last = next(islice(trainer.epochs(trainer.load(source_dir)), epochs, None))
+        return trainer.save(last.state, model_dir)
+
+
 def train_with_early_stopping(
     examples: DataFrame,
     keys: Sequence[str],
@@ -152,16 +172,20 @@ def holdout_curve(
     epochs: int = EPOCHS,
     updates_per_epoch: int = UPDATES_PER_EPOCH,
     stop_after: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Train on valid examples of split `train`, evaluating on `test` before and after each epoch.
 
     After every epoch the model and optimizer state are checkpointed, and the tables `metrics` and
     `loss_history` are brought up to date. A run that finds a checkpoint goes on from it;
-    `stop_after` ends this one early. The finished model is saved as `model`.
+    `stop_after` ends this one early. The finished model is saved as `model`. With `state_dir`, the
+    folder that `model` was loaded from, training goes on with any optimizer that is stored there.
     """
     spark = examples.sparkSession
     data = fingerprint(examples.select(*dict.fromkeys([*keys, "split", "tokens", "label"])))
-    settings = (optimizer, epochs, updates_per_epoch, data, fingerprint(model.embeddings))
+    stored = stored_optimizer(spark, state_dir) if state_dir else None
+    optimizer = stored or optimizer
+    settings = (optimizer, bool(stored), epochs, updates_per_epoch, data, fingerprint(model.embeddings))
     checkpoints = Snapshots(spark, join(run_folder(output_dir, model.head, *settings), "checkpoints"), keep=2)
     latest = checkpoints.latest()
     last = epochs if stop_after is None else min(stop_after, epochs)
@@ -171,7 +195,7 @@ def holdout_curve(
             progress, log = trainer.epochs(trainer.load(latest.path), latest.number), LearningLog(**latest.notes)
             epoch = next(progress)
         else:
-            progress, log = trainer.epochs(trainer.start()), LearningLog()
+            progress, log = trainer.epochs(trainer.load(state_dir) if stored else trainer.start()), LearningLog()
             epoch = next(progress)
             log.record(epoch)
         log.write(spark, output_dir)
@@ -194,7 +218,8 @@ def retrain_on_shards(
     epochs: int = EPOCHS,
     updates_per_epoch: int = UPDATES_PER_EPOCH,
     stop_after: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """The text program: `store_examples` from the lines of shard files, then `holdout_curve`."""
     examples = store_examples(lines, model.vocabulary, output_dir).examples
-    return holdout_curve(examples, LINE, model, output_dir, optimizer, epochs, updates_per_epoch, stop_after)
+    return holdout_curve(examples, LINE, model, output_dir, optimizer, epochs, updates_per_epoch, stop_after, state_dir)

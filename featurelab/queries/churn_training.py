@@ -11,14 +11,15 @@ from featurelab.operators.examples import TrainingSet
 from featurelab.operators.full_batch import packed
 from featurelab.operators.linear_models import fit_least_squares, fit_logistic
 from featurelab.operators.mini_batch import even_groups
-from featurelab.operators.scaling import save_scaling
 from featurelab.operators.scoring import logits
 from featurelab.plans import model_selection, retraining
+from featurelab.plans.exports import featurize_table
 from featurelab.plans.scoring import score_rows
 from featurelab.queries.exports import FIRST_TARGET, LAST_TARGET
 from featurelab.queries.inputs import (
     CHURN_MODEL,
     LINEAR_CHURN_MODEL,
+    clean_export,
     clean_records,
     export_lines,
     growing_records,
@@ -26,13 +27,14 @@ from featurelab.queries.inputs import (
     records,
     training_records,
 )
-from featurelab.sources.models import load_network, save_network, scaling_path, weight_cells
-from featurelab.sources.storage import join, local_table
+from featurelab.sources.models import load_network, load_training, save_network, state_cells, weight_cells
+from featurelab.sources.storage import join, local_table, materialize
 
 FULL_BATCH = Sgd(0.5)
 MINI_BATCH = Sgd(0.01)
 RESTARTABLE = Adam(0.01)
 INTERRUPTED_AFTER = 10
+CHAINED = Adam(0.005)
 FINETUNE = Adam(0.003)
 FINETUNE_EPOCHS = 10
 SWEPT_RATES = (0.01, 0.03, 0.1, 0.3, 1.0)
@@ -69,6 +71,32 @@ def churn_retrain_restart(spark: SparkSession, data_dir: str, output_dir: str |
     return weight_cells(spark, run(stop_after=None).network)
 
 
+def churn_continue_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train on the stored records, then in a second job on the exports; return the weights and Adam's moments.
+
+    The second job is told only where the first one saved its model.
+    """
+    folder = output_folder(spark, output_dir, "continued")
+    first, second = join(folder, "first"), join(folder, "second")
+    retraining.learning_curve(training_records(spark, data_dir), _start(spark, data_dir, CHURN_MODEL, CHAINED), first)
+    exports = TrainingSet.fit(materialize(clean_export(spark, data_dir).select(*CLEAN_COLUMNS)), FEATURES, LABEL)
+    retraining.continue_saved_model(exports, first, CHURN_MODEL, second)
+    return state_cells(spark, load_training(spark, second, CHURN_MODEL))
+
+
+def train_from_feature_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Featurize the exports, then train from the feature file alone; return the weights and both losses."""
+    folder = output_folder(spark, output_dir, "from-file")
+    featurize_table(export_lines(spark, data_dir), CUSTOMERS, join(folder, "data"))
+    file, model_dir = join(folder, "data", "features"), join(folder, "model")
+    network = load_network(spark, data_dir, CHURN_MODEL)
+    retraining.retrain_on_feature_file(spark, file, CLEAN_COLUMNS.index(LABEL), network, model_dir)
+    metrics = {row.phase: row for row in spark.read.parquet(join(model_dir, "metrics")).collect()}
+    n = F.lit(metrics["after"].n if metrics else 0).cast("bigint")
+    losses = {f"loss_{p}": F.lit(metrics[p].loss if metrics else None).cast("double") for p in retraining.PHASES}
+    return weight_cells(spark, load_network(spark, model_dir, CHURN_MODEL)).withColumns({"n": n, **losses})
+
+
 def train_dense_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The classifier's fit on the valid records before training and after each of 25 full-batch epochs."""
     data, state = training_records(spark, data_dir), _start(spark, data_dir, CHURN_MODEL, FULL_BATCH)
@@ -113,9 +141,7 @@ def train_linear_to_convergence(spark: SparkSession, data_dir: str, output_dir:
     data, network = training_records(spark, data_dir), load_network(spark, data_dir, LINEAR_CHURN_MODEL)
     with packed(data.table, FEATURES, [LABEL], data.fitted_rows) as blocks:
         best = fit_logistic(blocks, network, data.scaling, PENALTY)
-    folder = output_folder(spark, output_dir, "logistic")
-    save_network(spark, best.network, folder)
-    save_scaling(spark, data.scaling, scaling_path(folder))
+    retraining.save_model(spark, best.network, data.scaling, output_folder(spark, output_dir, "logistic"))
     rows = [(term, weight, best.objective, best.n) for term, weight in zip(TERMS, best.network.weights) if best.n]
     return local_table(spark, rows, "term string, weight double, objective double, n bigint")
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from featurelab.operators.cleaning import split_lines
 from featurelab.sources.storage import require_replaceable
@@ -52,3 +52,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
     """Read what `csv_sink` wrote, by position. Empty text comes back as null; bad rows fail."""
     options = {**LOSSLESS, "sep": sep, "multiLine": True, "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**options).csv(str(path))
+
+
+def read_numbers(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
+    """Read headerless rows of numbers by position; bad rows fail. A number holds no line break, so files split."""
+    schema = StructType([StructField(name, DoubleType()) for name in names])
+    return spark.read.schema(schema).options(sep=sep, mode="FAILFAST").csv(str(path))

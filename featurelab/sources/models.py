@@ -2,12 +2,16 @@
 
 A model folder holds `model_layers`, `model_weights` and, for a text model, `token_embeddings`.
 What training saves has the same layout as what it loads, plus `optimizer_state` and, for a tabular
-model, its `scaling` and recipe, so any result can be scored with or trained further.
+model, its `scaling` and recipe, so any result can be scored with or trained further. Its
+`model.json` states the optimizer and the number of updates. That file calls the model incomplete
+for as long as any table is being written, and such a model is refused.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +19,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.network import ACTIVATIONS, Layer, Network, unpack, weight_count
-from featurelab.functions.optimizers import Optimizer, TrainingState
+from featurelab.functions.optimizers import OPTIMIZERS, Optimizer, TrainingState
 from featurelab.recipe import Recipe
 from featurelab.sources.storage import arrow_table, exists, join, local_table, read_text, write_small_table, write_text
 from featurelab.sources.tables import SCHEMAS, read_table, table_path
 
+MANIFEST = "model.json"
+
 OPTIMIZER_SCHEMA = """
     slot string, step bigint, layer int, param string, row_index int, weights array<double>"""
 
@@ -77,47 +83,65 @@ def vocabulary_size(embeddings: DataFrame) -> int:
     return n
 
 
-def save_network(
-    spark: SparkSession, network: Network, folder: str, layers: Sequence[Layer] | None = None
-) -> None:
-    """Store a network's layers and weights; `layers` lists all layers of a model it is part of.
+@contextmanager
+def saving(
+    spark: SparkSession, model: Network | TrainingState, folder: str, layers: Sequence[Layer] | None = None
+) -> Iterator[None]:
+    """Store a network, or a whole training state; the model is complete once the block has added its other tables.
 
-    This replaces an earlier version of the same model, but refuses a folder that holds any other.
+    `layers` lists all layers of a model that the network is part of. This replaces an earlier
+    version of the same model, but refuses a folder that holds any other.
     """
-    if exists(spark, table_path(folder, "model_layers")):
-        other = read_table(spark, folder, "model_layers").where(F.col("model_name") != network.name).first()
-        if other:
-            raise FileExistsError(f"Saving {network.name} in {folder} would replace {other.model_name}")
-    tables = {
-        "model_layers": layers or network.layers,
-        "model_weights": _weight_rows(network.layers, network.weights),
-    }
+    state = model if isinstance(model, TrainingState) else None
+    network = state.network if state else model
+    _require_no_other_model(spark, folder, network.name)
+    write_text(spark, join(folder, MANIFEST), json.dumps({"name": network.name, "complete": False}))
+    tables = {"model_layers": layers or network.layers, "model_weights": _weight_rows(network.layers, network.weights)}
     for table, rows in tables.items():
         content = arrow_table([(network.name, *row) for row in rows], SCHEMAS[table])
         write_small_table(spark, content, table_path(folder, table))
-
-
-def save_state(
-    spark: SparkSession, state: TrainingState, folder: str, layers: Sequence[Layer] | None = None
-) -> None:
-    """Store a network together with its optimizer's slots and step count."""
-    save_network(spark, state.network, folder, layers)
-    rows = [
-        (slot_name, state.step, *row)
-        for slot_name, slot in zip(state.optimizer.slot_names, state.slots)
-        for row in _weight_rows(state.network.layers, slot)
-    ]
-    write_small_table(spark, arrow_table(rows, OPTIMIZER_SCHEMA), table_path(folder, "optimizer_state"))
-
-
-def load_state(spark: SparkSession, folder: str, network: Network, optimizer: Optimizer) -> TrainingState:
-    """Join a loaded network with the optimizer state that was saved beside it."""
+    training = {}
+    if state:
+        slots = zip(state.optimizer.slot_names, state.slots)
+        rows = [(name, state.step, *row) for name, slot in slots for row in _weight_rows(network.layers, slot)]
+        write_small_table(spark, arrow_table(rows, OPTIMIZER_SCHEMA), table_path(folder, "optimizer_state"))
+        kind = type(state.optimizer).__name__.lower()
+        training = {"optimizer": kind, "settings": state.optimizer._asdict(), "updates": state.step}
+    yield
+    write_text(spark, join(folder, MANIFEST), json.dumps({"name": network.name, "complete": True, **training}))
+
+
+def save_network(spark: SparkSession, model: Network | TrainingState, folder: str) -> None:
+    """Store a network, or a whole training state, as a model that has no other tables."""
+    with saving(spark, model, folder):
+        pass
+
+
+def stored_optimizer(spark: SparkSession, folder: str) -> Optimizer | None:
+    """The optimizer, with its settings, that a model was trained by; None for one brought in without."""
+    manifest = _manifest(spark, folder)
+    return OPTIMIZERS[manifest["optimizer"]](**manifest["settings"]) if "optimizer" in manifest else None
+
+
+def load_state(spark: SparkSession, folder: str, network: Network) -> TrainingState:
+    """Join a loaded network with the optimizer, slots and update count that were saved beside it."""
+    optimizer = stored_optimizer(spark, folder)
+    if optimizer is None:
+        raise ValueError(f"The model in {folder} was saved without an optimizer")
     rows = spark.read.schema(OPTIMIZER_SCHEMA).parquet(table_path(folder, "optimizer_state")).collect()
     slots = tuple(
         _flat_weights(network.layers, [row for row in rows if row.slot == slot_name], slot_name)
         for slot_name in optimizer.slot_names
     )
-    return TrainingState(network, optimizer, slots, rows[0].step if rows else 0)
+    return TrainingState(network, optimizer, slots, _manifest(spark, folder)["updates"])
+
+
+def load_training(spark: SparkSession, folder: str, name: str, default: Optimizer | None = None) -> TrainingState:
+    """The state in which a dense model's training ended; a `default` optimizer serves one that has none."""
+    network = load_network(spark, folder, name)
+    if default and stored_optimizer(spark, folder) is None:
+        return TrainingState.start(network, default)
+    return load_state(spark, folder, network)
 
 
 def scaling_path(folder: str) -> str:
@@ -152,7 +176,38 @@ def weight_cells(spark: SparkSession, network: Network) -> DataFrame:
     return weight_rows(spark, network).select("layer", "param", "row_index", cells)
 
 
+def state_cells(spark: SparkSession, state: TrainingState) -> DataFrame:
+    """`weight_cells` with a column for each of the optimizer's slots, and `n_updates`."""
+    layers = state.network.layers
+    places = [(*key, place) for *key, row in _weight_rows(layers, state.network.weights) for place in range(len(row))]
+    rows = [(*place, *values, state.step) for place, values in zip(places, state.stacked().T.tolist())]
+    values = ", ".join(f"{name} double" for name in ("weight", *state.optimizer.slot_names))
+    schema = f"layer int, param string, row_index int, col_index int, {values}, n_updates bigint"
+    return local_table(spark, rows, schema)
+
+
+def _manifest(spark: SparkSession, folder: str) -> dict:
+    """What `model.json` says of a finished model; nothing for tables that were written elsewhere."""
+    text = read_text(spark, join(folder, MANIFEST))
+    if text is None:
+        return {}
+    with suppress(json.JSONDecodeError):
+        if (manifest := json.loads(text))["complete"]:
+            return manifest
+    raise ValueError(f"The model in {folder} is half-written; run the job that saves it again")
+
+
+def _require_no_other_model(spark: SparkSession, folder: str, name: str) -> None:
+    stated = read_text(spark, join(folder, MANIFEST)) or ""
+    # A half-written version of the same model may have a torn layer table, and can be replaced unread.
+    if f'"name": {json.dumps(name)},' not in stated and exists(spark, table_path(folder, "model_layers")):
+        other = read_table(spark, folder, "model_layers").where(F.col("model_name") != name).first()
+        if other:
+            raise FileExistsError(f"Saving {name} in {folder} would replace {other.model_name}")
+
+
 def _load_layers(spark: SparkSession, folder: str, name: str) -> tuple[Layer, ...]:
+    _manifest(spark, folder)
     stored = read_table(spark, folder, "model_layers").where(F.col("model_name") == name)
     layers = sorted(Layer(*row) for row in stored.select(*Layer._fields).collect())
     if not layers:

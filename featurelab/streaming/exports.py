@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.dates import utc_day
 from featurelab.functions.network import Network
-from featurelab.functions.optimizers import Adam, Optimizer
+from featurelab.functions.optimizers import Adam, Optimizer, TrainingState
 from featurelab.operators.evaluation import binary_eval, mean_loss
 from featurelab.operators.examples import TrainingSet
 from featurelab.operators.mini_batch import even_groups, mini_batches
@@ -125,7 +125,7 @@ def train_on_lines(
         latest = versions.latest()
         if latest and latest.number > batch:
             return
-        state, _ = resume(versions, network, optimizer)
+        state, _ = resume(versions, TrainingState.start(network, optimizer))
         with cached(rows):
             scored = score_rows(rows, state.network, scaling)
             metrics = binary_eval(scored, label=recipe.label, extra=[mean_loss(recipe.label)]).toArrow()

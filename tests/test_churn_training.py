@@ -16,7 +16,7 @@ from featurelab.operators.scaling import load_scaling
 from featurelab.plans import model_selection, retraining
 from featurelab.queries import churn_training as queries
 from featurelab.queries.inputs import clean_records, growing_records, export_lines, training_records
-from featurelab.sources.models import load_network, load_state, weight_cells
+from featurelab.sources.models import load_network, load_training, weight_cells
 from featurelab.sources.snapshots import MARKER, Snapshots
 from tests import awkward
 from tests import brute_force as plain
@@ -96,13 +96,13 @@ def test_restarted_run_equals_an_unbroken_one(spark, data_dir, tmp_path):
     x, y, _ = scaled_records(data_dir)
     final = plain.full_batch(plain.saved_weights(data_dir, "churn_mlp"), x, y, plain.adam(0.01))[-1]
     assert_same(queries.churn_retrain_restart(spark, data_dir, tmp_path), plain.weight_cells(final), 1e-7)
-    assert load_state(spark, tmp_path, load_network(spark, tmp_path, "churn_mlp"), Adam(0.01)).step == 25
+    assert load_training(spark, tmp_path, "churn_mlp").step == 25
 
 
 def test_half_written_checkpoint_is_ignored(spark, small_data, mlp, tmp_path, monkeypatch):
     run = (training_records(spark, small_data), mlp, Adam(0.01))
     unbroken = retraining.checkpoint_resume(*run, tmp_path / "unbroken", epochs=5)
-    stop_while_saving(monkeypatch, retraining, "save_state", call=3)
+    stop_while_saving(monkeypatch, retraining, "save_network", call=3)
     with pytest.raises(Stop):
         retraining.checkpoint_resume(*run, tmp_path / "broken", epochs=5)
     assert not (tmp_path / "broken" / "model_weights.parquet").exists()
@@ -291,7 +291,7 @@ def test_retrain_job_learns_and_stores_everything(spark, medium_data, tmp_path):
     stored = spark.read.parquet(str(model / "metrics"))
     assert_same(stored, [(phase, *plain.metrics(logit, y)) for phase, logit in logits.items()])
     assert {row.iteration for row in spark.read.parquet(str(model / "loss_history")).collect()} == {0, 1000, 2000}
-    assert load_state(spark, model, load_network(spark, model, "churn_mlp"), Adam(0.001)).step > 2000
+    assert load_training(spark, model, "churn_mlp").step > 2000
     assert list(load_scaling(spark, str(model / "scaling.parquet"))) == FEATURES
     written = {path.name for path in (tmp_path / "data").iterdir()}
     assert {"features", "histograms", "profile", "quarantine"} <= written
@@ -314,7 +314,7 @@ def test_retrain_job_goes_on_after_a_stop(spark, awkward_data, mlp, tmp_path, mo
         return scores.toArrow(), spark.read.parquet(str(folder / "loss_history")).toArrow()
 
     unbroken = run("unbroken")
-    stop_while_saving(monkeypatch, retraining, "save_state", call=3)
+    stop_while_saving(monkeypatch, retraining, "save_network", call=3)
     with pytest.raises(Stop):
         run("broken")
     for found, wanted in zip(run("broken"), unbroken):
@@ -333,3 +333,54 @@ def test_finetuning_lowers_the_loss_on_newer_exports(spark, medium_data, tmp_pat
     x = plain.standardized(lines["x"], records["x"])
     np.testing.assert_allclose(after, plain.scores(plain.saved_weights(tmp_path, "churn_mlp"), x))
     assert result["predicted"].tolist() == (result["score"] > 0.5).astype(int).tolist()
+
+
+def test_a_second_job_goes_on_with_the_saved_optimizer(spark, awkward_data, tmp_path):
+    weights, update = plain.saved_weights(awkward_data, "churn_mlp"), plain.adam(0.005)
+    for rows in (plain.valid_records(awkward_data), plain.valid_lines(awkward_data)):
+        weights = plain.full_batch(weights, plain.standardized(rows["x"]), rows["y"], update)[-1]
+    result = queries.churn_continue_saved_model(spark, awkward_data, tmp_path)
+    assert_same(result.drop("first_moment", "second_moment", "n_updates"), plain.weight_cells(weights), 1e-7)
+    assert {row.n_updates for row in result.collect()} == {50}
+    assert load_training(spark, tmp_path / "first", "churn_mlp").step == 25
+
+
+def test_two_chained_jobs_equal_one_longer_job(spark, awkward_data, mlp, tmp_path):
+    data, start = training_records(spark, awkward_data), TrainingState.start(mlp, Adam(0.02, beta1=0.5))
+    retraining.learning_curve(data, start, tmp_path / "long", epochs=4)
+    retraining.learning_curve(data, start, tmp_path / "first", epochs=2)
+    retraining.continue_saved_model(data, tmp_path / "first", "churn_mlp", tmp_path / "second", epochs=2)
+    long, chained = (load_training(spark, tmp_path / name, "churn_mlp") for name in ("long", "second"))
+    assert (chained.optimizer, chained.step) == (start.optimizer, 4)
+    np.testing.assert_allclose(chained.stacked(), long.stacked(), atol=1e-12)
+
+
+def test_a_half_replaced_model_is_refused_until_it_is_saved_again(spark, awkward_data, mlp, tmp_path, monkeypatch):
+    scaling = training_records(spark, awkward_data).scaling
+    retraining.save_model(spark, mlp, scaling, tmp_path)
+    stop_while_saving(monkeypatch, retraining, "save_scaling", call=1)
+    with pytest.raises(Stop):
+        retraining.save_model(spark, mlp, scaling, tmp_path)
+    with pytest.raises(ValueError, match="half-written"):
+        load_network(spark, tmp_path, "churn_mlp")
+    retraining.save_model(spark, mlp, scaling, tmp_path)
+    assert load_network(spark, tmp_path, "churn_mlp").weights.tolist() == mlp.weights.tolist()
+
+
+def test_training_from_the_feature_file(spark, medium_data, tmp_path):
+    result, lines = queries.train_from_feature_file(spark, medium_data, tmp_path), plain.valid_lines(medium_data)
+    x, y = plain.standardized(lines["x"]), lines["y"]
+    saved, trained = (plain.saved_weights(folder, "churn_mlp") for folder in (medium_data, tmp_path / "model"))
+    before, after = (plain.loss(plain.logits(weights, x), y) for weights in (saved, trained))
+    assert_same(result, [(*cell, len(y), before, after) for cell in plain.weight_cells(trained)])
+    assert after <= plain.least_logistic_loss(x, y)[1] + 0.02
+
+
+def test_the_label_may_stand_anywhere_in_a_feature_file_but_must_be_binary(spark, mlp, tmp_path):
+    x, y = np.random.default_rng(0).normal(size=(30, 12)), np.arange(30) % 2
+    np.savetxt(tmp_path / "rows.csv", np.insert(x, 3, y, axis=1), delimiter=",")
+    scores = retraining.retrain_on_feature_file(spark, tmp_path / "rows.csv", 3, mlp, tmp_path / "model", epochs=1)
+    expected = plain.scores(plain.saved_weights(tmp_path / "model", "churn_mlp"), x)
+    assert_same(scores.select("column_3", "score_after"), list(zip(y.tolist(), expected.tolist())))
+    with pytest.raises(Exception, match="cannot be trained on"):
+        retraining.retrain_on_feature_file(spark, tmp_path / "rows.csv", 4, mlp, tmp_path / "model", epochs=1)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from featurelab.cli import main
+from featurelab.sources.models import load_training
 from tests.awkward import HEADER
 
 EXPORT = f"""\
@@ -58,6 +59,14 @@ def test_a_retrained_model_scores_new_exports(spark, export, small_data, tmp_pat
     assert sorted(scores) == ["101", "102", "103", "105"] and scores["103"] == scores["105"]
 
 
+def test_training_goes_on_from_a_feature_file_with_the_saved_optimizer(spark, export, small_data, tmp_path):
+    first = ["--input", export, "--features", tmp_path / "data", "--model", small_data, "--output", tmp_path / "v1"]
+    run("retrain", *first, "--epochs", 2)
+    second = ["--input", tmp_path / "data" / "features", "--model", tmp_path / "v1", "--output", tmp_path / "v2"]
+    run("train", *second, "--label-index", 12, "--epochs", 3)
+    assert [load_training(spark, tmp_path / name, "churn_mlp").step for name in ("v1", "v2")] == [2, 5]
+
+
 def test_retrain_text_on_shard_files(spark, small_data, tmp_path):
     for split in ("train", "test"):
         (tmp_path / "shards" / split).mkdir(parents=True)

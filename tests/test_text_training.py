@@ -133,6 +133,15 @@ def test_the_number_of_held_out_examples_changes_no_weight(spark, awkward_data,
         np.testing.assert_allclose(found, wanted, atol=1e-10)
 
 
+def test_two_chained_jobs_equal_one_longer_job(spark, awkward_data, model, tmp_path):
+    examples = (read_table(spark, awkward_data, "token_examples"), ["example_id"])
+    text.train_tokens(*examples, model, Adam(0.02), tmp_path / "long", epochs=4)
+    text.train_tokens(*examples, model, Adam(0.02), tmp_path / "first", epochs=2)
+    text.continue_saved_model(*examples, tmp_path / "first", "text_bigram", tmp_path / "second", epochs=2)
+    for found, wanted in zip(*(plain.saved_text_weights(tmp_path / name) for name in ("long", "second"))):
+        np.testing.assert_allclose(found, wanted, atol=1e-10)
+
+
 def test_training_as_a_table_keeps_few_scratch_tables(spark, awkward_data, model, tmp_path, monkeypatch):
     monkeypatch.setattr(text_training, "MAX_LOCAL_EMBEDDING_VALUES", 0)
     monkeypatch.setattr(text_training, "SCRATCH_TABLES_KEPT", 1)
