@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelab import queries
 from featurelab.customers import CUSTOMERS
-from featurelab.plans import exports, reports, retraining, scoring, text
+from featurelab.operators.tokens import SPLITS
+from featurelab.plans import exports, reports, retraining, scoring, shard_scores, text
 from featurelab.queries.inputs import CHURN_MODEL, TEXT_MODEL
 from featurelab.recipe import Recipe
 from featurelab.sources.delimited import read_lines
@@ -76,6 +77,13 @@ def retrain_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return text.retrain_on_shards(lines, model, options.output, **schedule, state_dir=options.model)
 
 
+def score_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score one split's numbered data files, in a range of shards, with a saved text classifier."""
+    model, shards = load_text_model(spark, options.model, options.model_name), (options.first, options.last)
+    shard_scores.score_shard_files(spark, options.input, options.split, model, options.output, *shards)
+    return shard_scores.read_scores(spark, options.output)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of the standard tables.
 
@@ -120,6 +128,11 @@ def parser() -> argparse.ArgumentParser:
     command.add_argument("--epochs", type=int, default=text.EPOCHS)
     command.add_argument("--updates-per-epoch", type=int, default=text.UPDATES_PER_EPOCH)
 
+    command = add_job(score_text, model_name=TEXT_MODEL)
+    command.add_argument("--split", required=True, choices=SPLITS)
+    command.add_argument("--first", type=int, default=0, help="first shard (default: 0)")
+    command.add_argument("--last", type=int, default=shard_scores.HIGHEST_SHARD, help="last shard (default: no limit)")
+
     add_job(query).add_argument("name", choices=queries.by_name(), metavar="name", help="one of %(choices)s")
     return root
 

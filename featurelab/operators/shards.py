@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.parsing import bad_cell_count, cell_count, integer_cells, matches, numeric_cells
 from featurelab.operators.cleaning import with_column_once
-from featurelab.operators.lookups import lookup_join, pin
+from featurelab.operators.lookups import lookup_join, pin_stored
 from featurelab.operators.ordering import number_rows, running_totals
 from featurelab.operators.tokens import SPLITS, has_known_tokens, has_label
 from featurelab.sources.storage import materialize
@@ -108,7 +108,7 @@ def pair_labels(lines: DataFrame, vocabulary: int) -> DataFrame:
     the shard's status. Otherwise it is `unknown_token`, `label`, or null for a valid example.
     One aggregate both removes copies and pairs the two files.
     """
-    broken = pin(shard_status(lines).where(F.col("status") != SOUND).select(*SHARD, "status"))
+    broken = pin_stored(shard_status(lines).where(F.col("status") != SOUND).select(*SHARD, "status"))
     texts = [F.expr(f"max(IF(kind = '{kind}', text, NULL)) AS {kind}_line") for kind in KINDS]
     paired = lookup_join(matrix_lines(lines).groupBy(*LINE).agg(*texts), broken, SHARD, "left")
     parsed = with_label(with_tokens(paired, "data_line"), "label_line")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from featurelab.operators.cleaning import split_lines
+from featurelab.operators.lookups import lookup_join, pin_stored
 from featurelab.sources.storage import require_replaceable
+from featurelab.sources.text_files import numbered_lines
+
+LINES_PER_FILE = 10**11
 
 # Spark's defaults trim values and escape quotes with a backslash; these options lose nothing.
 LOSSLESS = {
@@ -24,16 +28,18 @@ LOSSLESS = {
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file or folder: `line_id`, `file_name`, `exported_at` and `line`.
+    """The lines of a text file or folder: `line_id`, `file_name`, `line_no` from 0, `exported_at` and `line`.
 
-    `line_id` is unique and rises within a file. It is the same on every read of the same files
-    with the same split settings. `exported_at` is the file's modification time.
+    `line_id` is the file's place by name times `LINES_PER_FILE`, plus `line_no`. So it is the same
+    however the files are split, and an id in a quarantine tells the line. A line ends in LF, CR LF
+    or CR, and a byte-order mark that opens a file is dropped. `exported_at` is the file's time.
     """
-    return spark.read.text(str(path)).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("exported_at"),
-        F.col("value").alias("line"),
+    lines = numbered_lines(spark.read.text(str(path)))
+    # One row per file, which is no more than Spark itself lists in one place.
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("file")).cast("bigint") - 1
+    files = pin_stored(lines.where("line_no = 0").select("file", (place * LINES_PER_FILE).alias("first_id")))
+    return lookup_join(lines, files, ["file"]).selectExpr(
+        "first_id + line_no AS line_id", "file AS file_name", "line_no", "modified_at AS exported_at", "line"
     )
 
 

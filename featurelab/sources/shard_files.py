@@ -2,45 +2,41 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from itertools import groupby
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.operators.shards import KINDS, SHARD, matrix_rows
+from featurelab.operators.shards import KINDS, matrix_rows
 from featurelab.operators.tokens import SPLITS
 from featurelab.sources.snapshots import Snapshots
-from featurelab.sources.storage import join, make_folder, materialize, qualified
-
-# Hadoop's names for object stores, and PyArrow's.
-ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
-
-def read_shard_lines(spark: SparkSession, root: str, split: str | None = None, kind: str | None = None) -> DataFrame:
-    """The lines of the files under `root`: `path`, `line_no`, `written_at` and `line`.
-
-    Naming a split or kind keeps the other files from being listed or opened. A large file is read
-    in blocks by several tasks, and each block is numbered on from the blocks before it.
+from featurelab.sources.storage import exists, join, local_table
+from featurelab.sources.tables import SCHEMAS
+from featurelab.sources.text_files import numbered_lines, write_named_files
+
+
+def read_shard_lines(
+    spark: SparkSession,
+    root: str,
+    split: str | None = None,
+    kind: str | None = None,
+    first_shard: int = 0,
+    last_shard: int | None = None,
+) -> DataFrame:
+    """The lines of the numbered files under `root`: `path`, `line_no`, `written_at` and `line`.
+
+    If `root` holds exports, the current one is read. Files of another split or kind, or outside the
+    inclusive range of shards, are never opened; no file at all is no error. Only line feeds end lines.
     """
-    folders = join(root, split or f"{{{','.join(SPLITS)}}}")
-    scanned = spark.read.text(folders, pathGlobFilter=f"{kind or '*'}_*").select(
-        F.substring_index("_metadata.file_path", "/", -2).alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("value").alias("line"),
-    )
-    # Blocks and serial numbers depend on the cluster's size, so a second scan might give others.
-    lines = materialize(scanned)
-    blocks = lines.groupBy("path", "block").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
-    lines_before = F.sum("n").over(Window.partitionBy("path").orderBy("block")) - F.col("n")
-    offsets = blocks.select("path", "block", (lines_before - F.col("first")).alias("offset"))
-    numbered = lines.join(offsets, ["path", "block"])
-    return numbered.selectExpr("path", "serial + offset AS line_no", "written_at", "line")
+    if not exists(spark, root):
+        raise FileNotFoundError(f"There are no shard files at {root}")
+    export = Snapshots(spark, root).latest()
+    folders = [join(export.path if export else root, name) for name in ([split] if split else SPLITS)]
+    folders = [folder for folder in folders if exists(spark, folder)]
+    if not folders:
+        return local_table(spark, [], SCHEMAS["shard_lines"])
+    shard = F.regexp_extract("_metadata.file_name", r"_(\d+)\.csv$", 1).try_cast("bigint")
+    in_range = shard >= first_shard if last_shard is None else shard.between(first_shard, last_shard)
+    lines = numbered_lines(spark.read.text(folders, lineSep="\n", pathGlobFilter=f"{kind or '*'}_*").where(in_range))
+    return lines.selectExpr("substring_index(file, '/', -2) AS path", "line_no", "modified_at AS written_at", "line")
 
 
 def matrix_shard_scan(spark: SparkSession, root: str, split: str | None = None, kind: str | None = None) -> DataFrame:
@@ -49,50 +45,14 @@ def matrix_shard_scan(spark: SparkSession, root: str, split: str | None = None,
 
 
 def write_shard_files(laid_out: DataFrame, root: str) -> str:
-    """Write the result of `lay_out_shards` as a new snapshot under `root`, and return its folder.
+    """Write the result of `lay_out_shards` as the current export under `root`, and return its folder.
 
-    Spark's writers cannot name their files, so the tasks write these themselves. Every run fills a
-    folder of its own, which therefore never holds a stale shard.
+    Every run fills a folder of its own, which takes the place of earlier exports once it is complete.
+    So readers of `root` never see a stale or half-written shard.
     """
-    spark = laid_out.sparkSession
-    snapshots = Snapshots(spark, root)
+    snapshots = Snapshots(laid_out.sparkSession, root)
     latest = snapshots.latest()
-    ordered = laid_out.select(*SHARD, "line_no", *(f"{kind}_line" for kind in KINDS))
-    ordered = ordered.repartition(*SHARD).sortWithinPartitions(*SHARD, "line_no")
+    both = ", ".join(f"format_string('%s/{kind}_%s.csv', split, shard), {kind}_line" for kind in KINDS)
     with snapshots.publish(latest.number + 1 if latest else 0) as folder:
-        uri = qualified(spark, folder)
-        for split in SPLITS:
-            make_folder(spark, join(folder, split))
-
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"shards": [_write_shards(batches, uri)]})
-
-        ordered.mapInArrow(write, "shards bigint").write.format("noop").mode("append").save()
+        write_named_files(laid_out.selectExpr(f"stack({len(KINDS)}, {both}) AS (path, line)", "line_no"), folder)
     return folder
-
-
-def latest_shard_folder(spark: SparkSession, root: str) -> str:
-    """The folder of the last complete export under `root`."""
-    latest = Snapshots(spark, root).latest()
-    if latest is None:
-        raise FileNotFoundError(f"No complete shard export under {root}")
-    return latest.path
-
-
-def _write_shards(batches: Iterator[pa.RecordBatch], uri: str) -> int:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        file_system, folder = LocalFileSystem(), rest
-    else:
-        file_system, folder = FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    written = 0
-    for (split, shard), shard_rows in groupby(rows, key=lambda row: row[:2]):
-        for kind, texts in zip(KINDS, list(zip(*shard_rows))[3:]):
-            # A retried task writes the same bytes, and the move keeps a lost one from leaving half.
-            pending = f"{folder}/{split}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(pending) as file:
-                file.write("".join(f"{text}\n" for text in texts).encode())
-            file_system.move(pending, f"{folder}/{split}/{kind}_{shard}.csv")
-        written += 1
-    return written

@@ -160,10 +160,10 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not create {target}")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme and authority, so that it means the same on every machine."""
+def resolved(spark: SparkSession, path: str) -> str:
+    """An existing `path` with its scheme and authority, after following any mount table."""
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.resolvePath(location).toString()
 
 
 class OwnFolder:

@@ -10,19 +10,20 @@ from featurelab.customers import CUSTOMERS
 from featurelab.functions.optimizers import Adam
 from featurelab.plans.exports import CurrentValues
 from featurelab.plans.retraining import checkpoint_resume
+from featurelab.plans.shard_scores import read_scores, score_shard_files
 from featurelab.plans.text import export_shards, store_examples
 from featurelab.queries import exports_sql, shards
 from featurelab.queries.inputs import export_lines, records, training_records
 from featurelab.queries.shards_sql import WRITE_PAIRED_SHARDS
 from featurelab.session import default_settings
-from featurelab.sources.delimited import csv_scan, csv_sink, read_csv
-from featurelab.sources.models import load_network
-from featurelab.sources.shard_files import latest_shard_folder, matrix_shard_scan, read_shard_lines
+from featurelab.sources.delimited import LINES_PER_FILE, csv_scan, csv_sink, read_csv
+from featurelab.sources.models import load_network, load_text_model
+from featurelab.sources.shard_files import matrix_shard_scan, read_shard_lines
 from featurelab.sources.snapshots import Snapshots
 from featurelab.sources.storage import local_table, materialize, write_table
 from featurelab.sources.tables import read_table
 from featurelab.sources.upserts import UpsertTable
-from tests.helpers import assert_same, rows_of, run_sql
+from tests.helpers import assert_same, plan_of, rows_of, run_sql
 
 VOCABULARY = 30_000
 
@@ -58,6 +59,47 @@ def test_csv_scan_keeps_the_order_of_lines_across_blocks(spark, tmp_path, small_
     assert [tuple(row) for row in scanned.collect()] == expected
 
 
+def test_lines_keep_their_numbers_and_ids_however_files_are_split(spark, tmp_path):
+    (tmp_path / "b.csv").write_bytes("\ufeffname\r\n\r\n\ufeffx\n".encode())
+    (tmp_path / "a.csv").write_text("".join(f"{i}\n" for i in range(400)))
+    second = [(LINES_PER_FILE + i, i, name) for i, name in enumerate(["name", None, "\ufeffx"])]
+    for block_bytes in ("300", "1m"):
+        with default_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            scanned = csv_scan(spark, tmp_path, ["name"]).select("line_id", "line_no", "name")
+        assert rows_of(scanned) == [*((i, i, str(i)) for i in range(400)), *second]
+
+
+def test_small_shard_files_need_no_join_and_others_are_not_opened(spark, tmp_path):
+    (tmp_path / "test").mkdir()
+    for shard in (1, 2, 10):
+        (tmp_path / "test" / f"data_{shard}.csv").write_text(f"{shard}\n")
+    # Made up for the test: a file that fails any reader that opens it.
+    (tmp_path / "test" / "data_3.csv.gz").write_text("not compressed")
+    lines = read_shard_lines(spark, tmp_path, first_shard=2, last_shard=9)
+    assert rows_of(lines.select("path", "line")) == [("test/data_2.csv", "2")]
+    assert "Join" not in plan_of(lines) and "Exchange" not in plan_of(lines)
+
+
+def test_shards_are_written_through_a_mount_table(spark, awkward_data, remote_folder):
+    laid_out = export_shards(read_table(spark, awkward_data, "token_examples"), "example_id", VOCABULARY, remote_folder)
+    assert read_shard_lines(spark, remote_folder).count() == 2 * laid_out.count() > 0
+
+
+def test_a_rerun_replaces_the_scores_of_its_range_only(spark, small_data, tmp_path):
+    model, files = load_text_model(spark, small_data, "text_bigram"), tmp_path / "test"
+    files.mkdir()
+    for shard in range(4):
+        (files / f"data_{shard}.csv").write_text("1,2\n\nx\n")
+    score_shard_files(spark, tmp_path, "test", model, tmp_path / "scores")
+    (files / "data_0.csv").write_text("")
+    (files / "data_1.csv").write_text("")
+    (files / "data_2.csv").write_text("3\n")
+    score_shard_files(spark, tmp_path, "test", model, tmp_path / "scores", 1, 2)
+    score_shard_files(spark, tmp_path, "train", model, tmp_path / "scores")
+    scores = read_scores(spark, tmp_path / "scores").selectExpr("shard", "line_no", "score IS NOT NULL")
+    assert rows_of(scores) == [(0, 0, True), (0, 2, False), (2, 0, True), (3, 0, True), (3, 2, False)]
+
+
 def test_csv_sink_has_no_header_and_replaces_an_earlier_export(spark, tmp_path):
     csv_sink(spark.range(100).repartition(4), tmp_path / "out")
     table = local_table(spark, [(1, 'a "b"; c', 0.1), (2, None, None)], "id int, text string, x double").coalesce(1)
@@ -105,7 +147,7 @@ def test_written_shards_hold_exactly_the_examples_and_read_back(spark, awkward_d
     examples = read_table(spark, awkward_data, "token_examples")
     export_shards(examples, "example_id", VOCABULARY, tmp_path / "shards", shard_rows=16)
     laid_out = shards.write_paired_shards(spark, awkward_data, tmp_path)
-    folder = Path(latest_shard_folder(spark, tmp_path / "shards"))
+    folder = Path(Snapshots(spark, tmp_path / "shards").latest().path)
 
     expected = {}
     for split, shard, _, _, *texts in rows_of(run_sql(awkward_data, WRITE_PAIRED_SHARDS)):
@@ -114,7 +156,7 @@ def test_written_shards_hold_exactly_the_examples_and_read_back(spark, awkward_d
             expected[name] = f"{expected.get(name, '')}{text}\n"
     assert {str(path.relative_to(folder)): path.read_text() for path in folder.glob("*/*")} == expected
 
-    stored = store_examples(read_shard_lines(spark, folder), VOCABULARY, tmp_path / "stored")
+    stored = store_examples(read_shard_lines(spark, tmp_path / "shards"), VOCABULARY, tmp_path / "stored")
     sources = laid_out.join(examples.drop("split"), "example_id")
     assert_same(stored.examples, sources.select(*stored.examples.columns))
     assert stored.quarantined.isEmpty()
