@@ -7,25 +7,38 @@ from dataclasses import asdict, dataclass, field
 from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.functions.optimizers import Adam, Optimizer
+from featurelab.functions.arrays import as_lists
+from featurelab.functions.optimizers import Adam, Optimizer, Sgd, TrainingState
 from featurelab.functions.totals import Totals
 from featurelab.operators.evaluation import metrics_table
+from featurelab.operators.shard_training import SHARD_LOSS_SCHEMA, TextWeights, shard_batches
 from featurelab.operators.shards import LINE, lay_out_shards, pair_labels
 from featurelab.operators.text_training import TextEpoch, text_trainer
 from featurelab.operators.tokens import valid_examples
-from featurelab.sources.models import TextModel, load_text_model, stored_optimizer
+from featurelab.sources.models import TextModel, load_text_model, saving, stored_optimizer
 from featurelab.sources.runs import fingerprint, run_folder
 from featurelab.sources.shard_files import write_shard_files
 from featurelab.sources.snapshots import Snapshots
-from featurelab.sources.storage import arrow_table, join, local_table, materialize, write_small_table, write_table
+from featurelab.sources.storage import (
+    arrow_table,
+    join,
+    local_table,
+    materialize,
+    union_all,
+    write_small_table,
+    write_table,
+)
 from featurelab.sources.tables import table_path
 
 EPOCHS = 15
 LOG_EVERY = 100
 SHARD_ROWS = 256
+GROUP_SHARDS = 782
 OPTIMIZER = Adam(0.01)
 
 # Each update is one Spark job over its part of the training split; no row count changes their number.
@@ -134,6 +147,34 @@ def continue_saved_model(
         return trainer.save(last.state, model_dir)
 
 
+def train_shard_by_shard(
+    examples: DataFrame,
+    model: TextModel,
+    optimizer: Sgd,
+    output_dir: str,
+    epochs: int = EPOCHS,
+    group_shards: int = GROUP_SHARDS,
+    log_every: int = LOG_EVERY,
+) -> DataFrame:
+    """Train on the valid examples of split `train` with one update per `shard`, and save the result as `model`.
+
+    Groups of `group_shards` shard numbers train side by side and are averaged after each epoch.
+    Returns the stored `loss_history`: each group's batch loss at every `log_every`-th iteration.
+    """
+    spark, weights, logged = examples.sparkSession, TextWeights.of(model), []
+    with shard_batches(examples.where("split = 'train'"), group_shards) as batches:
+        for epoch in range(epochs):
+            weights, losses = batches.train_epoch(weights, optimizer.rate, epoch, log_every)
+            logged.append(losses)
+        combined = union_all(spark, logged, SHARD_LOSS_SCHEMA).hint("rebalance")
+        history = write_table(combined, join(output_dir, "loss_history"))
+    folder, state = join(output_dir, "model"), TrainingState.start(model.head.with_weights(weights.head), optimizer)
+    with saving(spark, state, folder, model.layers):
+        embeddings = pa.table({"token": np.arange(model.vocabulary), "vector": as_lists(weights.vectors)})
+        write_small_table(spark, embeddings, table_path(folder, "token_embeddings"))
+    return history
+
+
 def train_with_early_stopping(
     examples: DataFrame,
     keys: Sequence[str],

@@ -5,12 +5,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from featurelab.functions.optimizers import Adam
+from featurelab.functions.optimizers import Adam, Sgd
 from featurelab.operators import text_training, tokens
 from featurelab.operators.tokens import valid_examples
 from featurelab.plans import text
 from featurelab.queries import text_training as queries
 from featurelab.queries.shards_sql import PAIR_SHARD_LABELS
+from featurelab.session import default_settings
 from featurelab.sources.models import load_text_model
 from featurelab.sources.snapshots import MARKER
 from featurelab.sources.tables import read_table
@@ -68,6 +69,42 @@ def test_restarted_curve_equals_an_unbroken_one(spark, data_dir):
     assert_same(queries.text_retrain_restart(spark, data_dir), expected, 1e-7)
 
 
+def shard_by_shard(data_dir, epochs, group_shards, log_every):
+    """The final weights and the logged losses, one plain update per shard."""
+    table = run_sql(data_dir, f"SELECT * FROM ({PAIR_SHARD_LABELS}) WHERE split = 'train'")
+    groups, weights, log = {}, plain.saved_text_weights(data_dir), []
+    for shard in sorted(set(table["shard"].to_pylist())):
+        batch = plain.text_examples(table.filter(table["shard"].to_numpy() == shard), "train")
+        groups.setdefault(shard // group_shards, []).append((shard, *batch))
+    for epoch in range(epochs):
+        total = [0 * w for w in weights]
+        for group, batches in groups.items():
+            own = weights
+            for iteration, (shard, texts, y) in enumerate(batches, epoch * len(batches)):
+                if iteration % log_every == 0:
+                    log.append((group, iteration, epoch, shard, len(y), plain.loss(plain.text_logits(own, texts), y)))
+                own = plain.text_full_batch(own, texts, y, plain.sgd(0.1), epochs=1)[-1]
+            total = [t + sum(len(y) for *_, y in batches) * w for t, w in zip(total, own)]
+        weights = [t / len(table) for t in total]
+    return weights, log
+
+
+def test_loss_history_with_one_update_per_shard(spark, medium_data):
+    _, expected = shard_by_shard(medium_data, 15, 782, 100)
+    assert len(expected) > 1
+    assert_same(queries.text_loss_history(spark, medium_data), expected)
+
+
+def test_groups_of_shards_are_averaged_by_their_examples(spark, medium_data, tmp_path):
+    weights, expected = shard_by_shard(medium_data, epochs=3, group_shards=4, log_every=5)
+    examples = spark.createDataFrame(run_sql(medium_data, PAIR_SHARD_LABELS))
+    model = load_text_model(spark, medium_data, "text_bigram")
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same(text.train_shard_by_shard(examples, model, Sgd(0.1), tmp_path, 3, 4, 5), expected)
+    for found, wanted in zip(plain.saved_text_weights(tmp_path / "model"), weights):
+        np.testing.assert_allclose(found, wanted, atol=1e-12)
+
+
 def test_several_updates_per_epoch(spark, awkward_data, tmp_path):
     examples = run_sql(awkward_data, VALID_EXAMPLES)
     hashed = spark.createDataFrame(examples).selectExpr("example_id", "pmod(xxhash64(example_id), 4) AS part")
