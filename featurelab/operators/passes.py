@@ -24,7 +24,6 @@ from featurelab.session import default_settings
 MIN_TASK_VALUES = 400_000
 MAX_TASK_VALUES = 16_000_000
 MAX_COLLECTED_VALUES = 4_000_000
-TASKS_PER_CORE = 2
 
 # With Spark's 64 MB batches, Python idles while the JVM assembles each one.
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8MB"}
@@ -64,8 +63,9 @@ def cached_blocks(
 ) -> Iterator[Blocks]:
     """Pack and cache some columns, which hold about `values` numbers; `group` numbers a few sets of rows.
 
-    A large table is packed where it is read, without a shuffle, and each task of a pass sums many
-    of its partitions. One that is too small for its files to occupy all cores is first dealt out.
+    A large table is packed where it is read, without a shuffle, and each task of a pass sums
+    partitions up to `MAX_TASK_VALUES`, so executors that join later find work and a lost task
+    costs little. One that is too small for its files to occupy all cores is first dealt out.
     """
     spark = table.sparkSession
     number = F.lit(0) if group is None else group
@@ -73,8 +73,6 @@ def cached_blocks(
     tasks, cores = task_count(spark, values), spark.sparkContext.defaultParallelism
     if tasks <= cores:
         rows = rows.repartition(tasks)
-    else:
-        tasks = TASKS_PER_CORE * cores
     if group is not None:
         rows = rows.sortWithinPartitions("_group")
 

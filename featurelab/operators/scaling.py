@@ -49,6 +49,19 @@ def fit_scalings(df: DataFrame, columns: Sequence[str], by: str) -> dict[Hashabl
     return {row[0]: _scaling(row[1:], columns) for row in rows}
 
 
+def merge_scalings(parts: Sequence[Scaling], columns: Sequence[str]) -> Scaling:
+    """The scaling of disjoint sets of rows together, from the scaling of each."""
+    merged = dict.fromkeys(columns, UNFITTED)
+    for name in columns:
+        if scales := [part[name] for part in parts if part[name].n]:
+            # Measured from one part's mean, a constant column keeps a deviation of exactly 0.
+            n, origin = sum(scale.n for scale in scales), scales[0].mean
+            mean = origin + sum(scale.n * (scale.mean - origin) for scale in scales) / n
+            squares = sum((s.n - 1) * (s.stddev or 0.0) ** 2 + s.n * (s.mean - mean) ** 2 for s in scales)
+            merged[name] = ColumnScale(n, mean, (squares / (n - 1)) ** 0.5 if n > 1 else None)
+    return merged
+
+
 def fitted_rows(scaling: Scaling) -> int:
     """The number of rows behind a scaling that was fitted on complete rows."""
     return max(scale.n for scale in scaling.values())

@@ -21,7 +21,7 @@ from featurelab.functions.totals import Totals
 from featurelab.operators.evaluation import metrics_table
 from featurelab.operators.examples import TrainingSet
 from featurelab.operators.full_batch import Fit, Trial, first_and_last, packed
-from featurelab.operators.scaling import UNFITTED, fit_scalings, fitted_rows
+from featurelab.operators.scaling import fit_scalings, fitted_rows, merge_scalings
 from featurelab.plans.retraining import EPOCHS, PHASES, save_model
 from featurelab.sources.growing import GrowingTable, update_summary
 from featurelab.sources.models import load_training
@@ -83,12 +83,12 @@ def cross_validate(
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}")
     own_fold = F.pmod(key, F.lit(folds)).cast("int")
-    trained_for = F.explode(F.array_remove(F.lit(list(range(folds))), own_fold))
-    scalings = fit_scalings(table.select(trained_for.alias("_trial"), *features), features, "_trial")
-    start, unfitted = TrainingState.start(network, optimizer), dict.fromkeys(features, UNFITTED)
-    trials = [Trial(start, scalings.get(fold, unfitted), set(range(folds)) - {fold}, [fold]) for fold in range(folds)]
-    n_rows = sum(map(fitted_rows, scalings.values())) // (folds - 1)
-    with packed(table, features, [label], n_rows, own_fold) as blocks:
+    by_fold = fit_scalings(table.select(own_fold.alias("_fold"), *features), features, "_fold")
+    start, trials = TrainingState.start(network, optimizer), []
+    for fold in range(folds):
+        others = [other for other in range(folds) if other != fold and other in by_fold]
+        trials.append(Trial(start, merge_scalings([by_fold[other] for other in others], features), others, [fold]))
+    with packed(table, features, [label], sum(map(fitted_rows, by_fold.values())), own_fold) as blocks:
         fits = first_and_last(blocks, trials, epochs)
     evaluations = [
         ((fold, phase), fit.held_out)

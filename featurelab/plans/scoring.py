@@ -39,13 +39,17 @@ def score_export(
     return write_table(scored.select("line_id", "file_name", *keep, "score", "predicted"), join(output_dir, "scores"))
 
 
-def top_risks(scored: DataFrame, key: str, label: str, segment: str, k: int) -> DataFrame:
+def top_risks(
+    records: DataFrame, key: str, label: str, segment: str, network: Network, scaling: Scaling, k: int
+) -> DataFrame:
     """The `k` highest scores of each segment, among keys whose newest record does not have label 1.
 
-    Records carry an `updated_at` and a `record_id`, which also breaks ties of the `risk_rank`.
+    Records carry unscaled clean columns, an `updated_at` and a `record_id`, which also breaks ties
+    of the `risk_rank`. Only each key's newest record is scored.
     """
-    records = scored.where(F.length(key) > 0).select(key, "updated_at", "record_id", segment, label, "score")
-    remaining = newest_per_key(records, [key], ["updated_at", "record_id"]).where(~F.col(label).eqNullSafe(1))
+    records = records.where(F.length(key) > 0).select(key, "updated_at", "record_id", segment, label, *scaling)
+    newest = newest_per_key(records, [key], ["updated_at", "record_id"]).where(~F.col(label).eqNullSafe(1))
+    remaining = score_rows(newest, network, scaling)
     ranked = top_per_group(remaining, [segment], [F.desc("score"), F.asc("record_id")], k, "risk_rank")
     return ranked.select(segment, "risk_rank", key, "record_id", "score")
 

@@ -89,8 +89,9 @@ def refit_vs_stored_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred remaining customers of each country whose newest scorable record scores highest."""
     scorable = records(spark, data_dir).where(CUSTOMERS.is_scorable())
-    scored = _scored(spark, data_dir, scorable.withColumn("country", F.col("geography")))
-    ranked = scoring.top_risks(scored, "customer_id", LABEL, "country", TOP_CUSTOMERS)
+    encoded = CUSTOMERS.encode(scorable.withColumn("country", F.col("geography")))
+    network, scaling = load_network(spark, data_dir, CHURN_MODEL), stored_scaling(spark, data_dir)
+    ranked = scoring.top_risks(encoded, "customer_id", LABEL, "country", network, scaling, TOP_CUSTOMERS)
     return ranked.withColumnRenamed("country", "geography")
 
 

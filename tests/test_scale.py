@@ -92,15 +92,16 @@ def test_large_training_sets_are_packed_tightly_without_a_shuffle(spark):
         assert blocks.sum(count, 1).tolist() == [50_000]
 
 
-def test_a_pass_takes_few_tasks_however_many_partitions_are_cached(spark):
+def test_the_tasks_of_a_pass_follow_the_size_of_the_data(spark):
     def mark_task(group, rows, total):
         total[0] = 1
         total[1] += len(rows)
 
     cores = spark.sparkContext.defaultParallelism
     table = spark.range(0, 1_200, numPartitions=5 * cores)
-    with passes.cached_blocks(table, ["id"], values=10**12, group=F.col("id") % 3) as blocks:
-        assert blocks.only(1).sum(mark_task, 2).tolist() == [passes.TASKS_PER_CORE * cores, 400]
+    for tasks in (2 * cores, 4 * cores):
+        with passes.cached_blocks(table, ["id"], tasks * passes.MAX_TASK_VALUES, F.col("id") % 3) as blocks:
+            assert blocks.only(1).sum(mark_task, 2).tolist() == [tasks, 400]
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):
