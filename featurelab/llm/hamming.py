@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelab.functions.sqltext import literals
 from featurelab.llm.batches import chunked, offsets_of
 from featurelab.llm.groups import spread_lookup
-from featurelab.sources.storage import local_table, materialize
+from featurelab.sources.storage import materialize
 
 MAX_BUCKET = 512
 CHUNK_MEMBERS = 2**15
@@ -113,15 +114,17 @@ def search(
 
 def _deal(entries: DataFrame, tables: list[Table], parents: list[int], family: Family, n_bits: int) -> DataFrame:
     """Enter each member in the tables that split its own, which are appended to `tables`."""
-    children = []
+    splits = []
     for parent in sorted(parents):
-        for child in tables[parent].split(family, n_bits):
-            children.append((parent, len(tables), _words(child.mask, n_bits).view(np.int64).tolist()))
-            tables.append(child)
-    # There are at most (masks in the family) ^ levels tables, whatever the data.
-    masks = F.broadcast(local_table(entries.sparkSession, children, "table int, child int, mask array<bigint>"))
+        children = tables[parent].split(family, n_bits)
+        numbered = enumerate((literals(_words(c.mask, n_bits).view(np.int64).tolist()) for c in children), len(tables))
+        entry = "named_struct('table', {}, 'mask', cast(array({}) AS array<bigint>))"
+        splits.append(f"{parent}, array({', '.join(entry.format(*child) for child in numbered)})")
+        tables.extend(children)
+    # There are at most (masks in the family) ^ levels tables, whatever the data, so they are constants of the plan.
+    dealt = entries.selectExpr("member", f"inline(map({', '.join(splits)})[table])")
     bucket = F.xxhash64(*(F.expr(f"member.bits[{i}] & mask[{i}]") for i in range(n_bits // 64)))
-    return entries.join(masks, "table").select("member", F.col("child").alias("table"), bucket.alias("bucket"))
+    return dealt.select("member", "table", bucket.alias("bucket"))
 
 
 def _tiled(entries: DataFrame, max_bucket: int) -> DataFrame:
