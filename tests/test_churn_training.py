@@ -221,8 +221,8 @@ def test_walk_forward_trains_again_from_the_first_changed_month(spark, mlp, tmp_
     february = [row for row in rows if row[2] and row[2].month == 2][::2]
 
     def run(name, epochs=2):
-        table = growing_records(spark, tmp_path)
-        result = model_selection.walk_forward(table, FEATURES, LABEL, "updated_at", mlp, Adam(0.01), tmp_path / name, epochs)
+        data = (growing_records(spark, tmp_path), FEATURES, LABEL, "updated_at")
+        result = model_selection.walk_forward(*data, mlp, Adam(0.01), tmp_path / name, epochs)
         return result, [version.number for version in Snapshots(spark, tmp_path / name).newest_first()]
 
     awkward.write_rows(tmp_path, "customer_records", [row for row in rows if row not in february], part=0)

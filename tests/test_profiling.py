@@ -1,8 +1,7 @@
 """Profiles, histograms and quantiles."""
 
-from collections import defaultdict
-
 import os
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from featurelab.operators.quantiles import quantiles
 from featurelab.operators.sketches import level_name
 from featurelab.plans.reports import RunningProfile, merge_monthly_loads
 from featurelab.queries import predictions, profiles
-from featurelab.queries.inputs import clean_records, growing_records
+from featurelab.queries.inputs import growing_records
 from featurelab.queries.inputs_sql import JUDGED_PAIRS, utc_date
 from featurelab.sources.storage import local_table
 from tests import brute_force as plain
