@@ -13,6 +13,10 @@ from featurelab.functions.sqltext import quoted
 
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 2**20
+
+# Each text counts for this much more than its bytes, which bounds a chunk of empty texts as well.
+ROW_BYTES = 64
+
 MEMO_ENTRIES = 600_000
 MEMO_KEY_LENGTH = 64
 
@@ -43,7 +47,7 @@ def per_text(text: Column, make_kernel: Callable[[], Kernel], return_type: str)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for texts in batches:
-            for part in chunks(offsets_of(texts)):
+            for part in chunks(offsets_of(texts) + ROW_BYTES * np.arange(len(texts) + 1)):
                 yield kernel(texts[part])
 
     return F.arrow_udf(apply, return_type)(utf8(text))

@@ -2,9 +2,9 @@
 
 NEAREST_EMBEDDINGS = """
     WITH vectors AS (
-        SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
         FROM embeddings
-        WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+        WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
     ),
     scored AS (
         SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score

@@ -1,7 +1,9 @@
 """Toxicity scores: restore disguised words, then weigh the restored text against a learned lexicon.
 
-The lexicon is a noisy-OR model: each term makes a text toxic with a chance of its own, however much
-harmless text surrounds it. A word that merely keeps company with insults gets no credit for them.
+The lexicon is a noisy-OR model: each use of a term has a chance of its own to make a text toxic, so a
+word that merely keeps company with insults gets no credit for them. Uses are measured against the
+square root of the text's length, since a long text holds some doubtful word by accident. A term
+that many examples show to be all but always toxic counts in full however long the text is.
 """
 
 from __future__ import annotations
@@ -30,20 +32,31 @@ THRESHOLD = 0.5
 # Besides whole words, their first letters are terms, written with a final hyphen, to catch unseen endings.
 STEM_LETTERS = (4, 5, 6, 7)
 MIN_TOXIC_EXAMPLES = 2
-PRIOR_CLEAN_EXAMPLES = 0.2
-MIN_CHANCE = 0.02
-FITTING_STEPS = 200
+MIN_LIFT = 0.25
+PRIOR_EXPOSURE = 0.2
+MIN_WEIGHT = 0.005
+FITTING_STEPS = 30
+
+# One use in a text of `UNIT_WORDS` is an exposure of about 1, and no term counts for more than `MAX_EXPOSURE`.
+UNIT_WORDS, PADDING_WORDS, MAX_EXPOSURE = 100, 30, 4.0
+
+# A sure term has this many toxic examples for each clean one, and as many again. Its exposure is at least 1.
+SURE_ODDS = 20
 
 LETTERS = re.compile(r"[^\W\d_]+")
 COUNTED_TERMS = 1_000_000
 
 
 class ToxicityModel(NamedTuple):
-    """The character model's costs, each term's chance, and the chance of a text without any term."""
+    """The character model's costs, each term's weight, the sure terms, and the weight of a text without any.
+
+    A text is toxic with the chance 1 - exp(-sum of the weights, each times its term's exposure).
+    """
 
     character_costs: np.ndarray
     lexicon: dict[str, float]
-    base_chance: float
+    sure_terms: frozenset[str]
+    base_weight: float
 
 
 def fit_toxicity(
@@ -63,36 +76,36 @@ def fit_toxicity(
     costs = fit_character_model(docs, text_col)
     sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
     examples = Scratch(restore_text(sample, costs).select(utf8(F.col("restored")).alias("text"), "label"))
-    terms = _candidate_terms(examples.table, max_terms)
+    terms, sure = _candidate_terms(examples.table, max_terms)
     numbers = {term: i for i, term in enumerate(terms)}
 
     def make_kernel():
-        find = _term_finder(numbers)
-        lists = pa.list_(pa.int32())
-        return lambda texts: pa.array([[numbers[term] for term in find(text)] for text in decoded(texts)], lists)
+        find = _term_finder(numbers, sure)
+        found = pa.list_(pa.struct({"term": pa.int32(), "exposure": pa.float64()}))
+        return lambda texts: pa.array([[(numbers[t], x) for t, x in find(s).items()] for s in decoded(texts)], found)
 
-    matched = per_text(F.col("text"), make_kernel, "array<int>")
+    matched = per_text(F.col("text"), make_kernel, "array<struct<term: int, exposure: double>>")
     matches = examples.table.select("label", matched.alias("terms")).toArrow()
     examples.remove()
-    chances, base_chance = _fit_noisy_or(matches["terms"].combine_chunks(), matches["label"].to_numpy(), len(terms))
-    lexicon = {term: round(float(chance), 6) for term, chance in zip(terms, chances) if chance >= MIN_CHANCE}
-    return ToxicityModel(costs, lexicon, base_chance)
+    weights, base_weight = _fit_noisy_or(matches["terms"].combine_chunks(), matches["label"].to_numpy(), len(terms))
+    lexicon = {term: round(float(weight), 6) for term, weight in zip(terms, weights) if weight >= MIN_WEIGHT}
+    return ToxicityModel(costs, lexicon, sure.intersection(lexicon), round(float(base_weight), 6))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1, and the lexicon's `terms` that the whole restored text holds.
 
-    The score depends on the text alone. Null and empty texts get the model's base chance.
+    The score depends on the text alone. Null and empty texts get the chance of the base weight.
     """
     symbols = symbol_table()
 
     def make_kernel():
-        restore, find = Restorer(model.character_costs, symbols), _term_finder(model.lexicon)
+        restore, find = Restorer(model.character_costs, symbols), _term_finder(model.lexicon, model.sure_terms)
 
         def kernel(texts: pa.Array) -> pa.Array:
             found = [find(restore(text)) for text in decoded(texts)]
-            scores = [1 - (1 - model.base_chance) * math.prod(1 - model.lexicon[t] for t in terms) for terms in found]
-            columns = [pa.array(scores, pa.float64()), pa.array(found, pa.list_(pa.string()))]
+            sums = np.array([sum(model.lexicon[term] * x for term, x in terms.items()) for terms in found], float)
+            columns = [-np.expm1(-sums - model.base_weight), pa.array(map(list, found), pa.list_(pa.string()))]
             return pa.StructArray.from_arrays(columns, ["score", "terms"])
 
         return kernel
@@ -114,14 +127,21 @@ def _terms(token: str) -> list[str]:
     return [*words, *(word[:n] + "-" for word in words for n in STEM_LETTERS if len(word) >= n)]
 
 
-def _term_finder(known: dict) -> Callable[[str], list[str]]:
-    """A function from a restored text to its known terms, in order."""
+def _term_finder(known: dict, sure: frozenset[str]) -> Callable[[str], dict[str, float]]:
+    """A function from a restored text to its known terms, in order, each with its exposure."""
     by_token = Memo(lambda token: tuple(term for term in _terms(token) if term in known))
-    return lambda text: sorted(set(chain.from_iterable(filter(None, map(by_token.__getitem__, text.split())))))
 
+    def find(text: str) -> dict[str, float]:
+        tokens = text.split()
+        uses = Counter(chain.from_iterable(filter(None, map(by_token.__getitem__, tokens))))
+        per_use = math.sqrt(UNIT_WORDS / (len(tokens) + PADDING_WORDS))
+        return {t: min(max(n * per_use, float(t in sure)), MAX_EXPOSURE) for t, n in sorted(uses.items())}
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose toxic examples most exceed what chance would give, among those mostly in toxic ones."""
+    return find
+
+
+def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], frozenset[str]]:
+    """The terms whose toxic examples most exceed what chance would give, and the sure ones among them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, by_token = (Counter(), Counter()), Memo(_terms)
@@ -142,19 +162,24 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
     share = examples.agg(F.avg("label")).first()[0] or 0.0
     counted = examples.mapInArrow(count, "term string, n bigint, toxic bigint").groupBy("term")
     counted = counted.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    telling = counted.where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & (F.col("toxic") / F.col("n") >= (1 + share) / 2))
+    raised = F.col("toxic") / F.col("n") >= share + MIN_LIFT * (1 - share)
+    telling = counted.where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & raised)
     excess = (F.col("toxic") - share * F.col("n")) / F.sqrt("n")
-    return [row.term for row in telling.orderBy(excess.desc(), "term").limit(max_terms).collect()]
+    chosen = telling.orderBy(excess.desc(), "term").limit(max_terms).collect()
+    sure = frozenset(row.term for row in chosen if row.toxic >= SURE_ODDS * (row.n - row.toxic + 1))
+    return [row.term for row in chosen], sure
 
 
 def _fit_noisy_or(matches: pa.ListArray, labels: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
-    """Expectation maximization: share each toxic example's blame among its terms and the base chance."""
-    example, term = matches.value_parent_indices().to_numpy(), matches.flatten().to_numpy()
-    seen = np.bincount(term, minlength=n_terms) + PRIOR_CLEAN_EXAMPLES
-    chances, base = np.full(n_terms, 0.1), 0.1
+    """Expectation maximization: share each toxic example's blame among its terms and the base weight.
+
+    Stopping early leaves terms that explain the same examples with a share each.
+    """
+    example, (term, exposure) = matches.value_parent_indices().to_numpy(), map(np.array, matches.flatten().flatten())
+    exposed = np.bincount(term, exposure, n_terms) + PRIOR_EXPOSURE
+    weights, base = np.full(n_terms, 0.1), 0.1
     for _ in range(FITTING_STEPS):
-        harmless = (1 - base) * np.exp(np.bincount(example, np.log1p(-chances[term]), len(labels)))
-        blame = labels / (1 - harmless)
-        chances = chances * np.bincount(term, blame[example], n_terms) / seen
+        blame = labels / -np.expm1(-base - np.bincount(example, weights[term] * exposure, len(labels)))
+        weights = weights * np.bincount(term, blame[example] * exposure, n_terms) / exposed
         base = (base * blame.sum() + 0.1) / (len(labels) + 1)
-    return chances, round(float(base), 6)
+    return weights, base
