@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm import mixing, near_duplicates, pieces, queries, secret_scan, toxicity
-from featurelab.sources.storage import materialize
+from featurelab.sources.storage import Scratch
 from featurelab.sources.tables import read_table
 
 
@@ -52,9 +52,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored in the shared folder and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        stored = Scratch(stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.remove()
+        docs, earlier = stored.table, stored
     return docs
 
 
