@@ -1,6 +1,6 @@
 """Connected components by alternating star steps (Kiveris et al., 2014).
 
-Both steps keep the components and never add edges, and a polylogarithmic number of rounds leaves
+Both steps keep the components and never add edges, and a polylogarithmic number of them leaves
 every node linked straight to the smallest node it can reach. Each step is stored in the shared
 folder, so a lost executor costs one step at most.
 """

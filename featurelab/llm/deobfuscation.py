@@ -56,8 +56,8 @@ def symbol_table() -> np.ndarray:
 def fit_character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """The cost in nats of each symbol after each three, from the words of all documents.
 
-    Tasks count into one fixed table each, Spark adds those up, and at most 28^4 counts reach the
-    driver. Witten-Bell smoothing leaves every reading possible, also without any text.
+    Tasks count into one fixed table each, Spark adds those up, and at most 28^4 counts are
+    gathered. Witten-Bell smoothing leaves every reading possible, also without any text.
     """
     symbols = symbol_table()
 

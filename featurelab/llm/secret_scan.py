@@ -37,7 +37,7 @@ CONTEXTS = [
 ]
 
 # A value that only points to a secret, as a variable or a template does.
-REFERENCE = r"[$%]?[({\[]|\$[A-Z_]+$"
+POINTER = r"[$%]?[({\[]|\$[A-Z_]+$"
 
 # One linear-time test that no text with a finding can fail; most texts need nothing more.
 SUSPECT = "|".join([*CONTEXTS, BASE_KINDS["assign"][0], "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}"])
@@ -132,7 +132,7 @@ class _Scanner:
             for match in re.finditer(context, text, re.ASCII):
                 value = match[1].rstrip(".)]}")
                 start, end = match.start(1), match.start(1) + len(value)
-                if len(value) < MIN_VALUE or covered[start:end].all() or re.match(REFERENCE, value):
+                if len(value) < MIN_VALUE or covered[start:end].all() or re.match(POINTER, value):
                     continue
                 if self._bits[value] >= self._min_bits:
                     findings.append(("password", start, end, self._bits[value]))

@@ -71,7 +71,7 @@ def fit_toxicity(
     """Count the character model over all documents, and fit the lexicon on at most `max_examples` labelled ones.
 
     Spark picks the `max_terms` terms that most point to label 1, and only the examples' matches with
-    those reach the driver. Without toxic examples the lexicon is empty and nothing is toxic.
+    those are gathered. Without toxic examples the lexicon is empty and nothing is toxic.
     """
     costs = fit_character_model(docs, text_col)
     sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
