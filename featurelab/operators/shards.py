@@ -138,7 +138,8 @@ def with_label(df: DataFrame, text: str) -> DataFrame:
 def lay_out_shards(examples: DataFrame, order_by: str, shard_rows: int) -> DataFrame:
     """Give each example its `shard` and `line_no` within its split, and its two lines of text."""
     texts = ["array_join(cast(tokens AS array<string>), ',') AS data_line", "string(label) AS label_line"]
-    lines = materialize(examples.selectExpr("split", order_by, *texts))
+    # The scans that only find and total the slices never build the texts.
+    lines = examples.selectExpr("split", order_by, *texts)
     places = [f"position div {shard_rows} AS shard", f"int(position % {shard_rows}) AS line_no"]
     return number_rows(lines, ["split"], [order_by]).selectExpr("split", *places, order_by, "data_line", "label_line")
 

@@ -58,7 +58,7 @@ def write_named_files(lines: DataFrame, folder: str) -> None:
     """
     uri = _arrow_uri(lines.sparkSession, folder)
     in_order = "array_sort(collect_list(struct(line_no, line))).line"
-    pieces = lines.groupBy("path", F.expr(f"line_no div {PIECE_LINES} AS piece"))
+    pieces = lines.repartition("path").groupBy("path", F.expr(f"line_no div {PIECE_LINES} AS piece"))
     pieces = pieces.agg(F.expr(rf"cast(array_join({in_order}, '\n') || '\n' AS binary) AS text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +76,7 @@ def write_named_files(lines: DataFrame, folder: str) -> None:
             file_system.move(pending, f"{root}/{path}")
         yield from ()
 
-    by_file = pieces.repartition("path").sortWithinPartitions("path", "piece")
+    by_file = pieces.sortWithinPartitions("path", "piece")
     by_file.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
 
 
