@@ -76,7 +76,8 @@ def near_duplicate_groups(
         levels=LEVELS,
         max_bucket=max_bucket,
     )
-    rooted = classes.join(connected_components(links), "node", "left")
+    # A retried task may choose other links for the same groups, so they are stored before any shuffle.
+    rooted = classes.join(connected_components(materialize(links)), "node", "left")
     labels = rooted.select("fingerprint", F.coalesce("root", "node").alias("component_id"))
     labelled = spread_lookup(prints, labels, ["fingerprint"], ["id"])
     return labelled.select(F.col("id").alias(id_col), "fingerprint", "component_id")

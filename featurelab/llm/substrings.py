@@ -51,7 +51,8 @@ def remove_repeats(
     and the maximal `removed` stretches as word positions (start from 0, end exclusive). All
     occurrences go, also those within one document, and windows are judged on the input. Null and
     short texts lose nothing. Ids may be null or repeated; repeated rows are repeats of each other.
-    `group_suffixes` bounds the suffixes of one subtree and does not affect the result.
+    `group_suffixes` bounds the suffixes of one subtree and does not affect the result. `docs` is
+    read three times and must give its rows in the same order on a retry, as a stored table does.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
