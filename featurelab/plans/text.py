@@ -168,7 +168,8 @@ def train_shard_by_shard(
             logged.append(losses)
         combined = union_all(spark, logged, SHARD_LOSS_SCHEMA).hint("rebalance")
         history = write_table(combined, join(output_dir, "loss_history"))
-    folder, state = join(output_dir, "model"), TrainingState.start(model.head.with_weights(weights.head), optimizer)
+    folder = join(output_dir, "model")
+    state = TrainingState(model.head.with_weights(weights.head), optimizer, (), weights.step)
     with saving(spark, state, folder, model.layers):
         embeddings = pa.table({"token": np.arange(model.vocabulary), "vector": as_lists(weights.vectors)})
         write_small_table(spark, embeddings, table_path(folder, "token_embeddings"))
