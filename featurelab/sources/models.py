@@ -111,9 +111,11 @@ def saving(
     write_text(spark, join(folder, MANIFEST), json.dumps({"name": network.name, "complete": True, **training}))
 
 
-def save_network(spark: SparkSession, model: Network | TrainingState, folder: str) -> None:
+def save_network(
+    spark: SparkSession, model: Network | TrainingState, folder: str, layers: Sequence[Layer] | None = None
+) -> None:
     """Store a network, or a whole training state, as a model that has no other tables."""
-    with saving(spark, model, folder):
+    with saving(spark, model, folder, layers):
         pass
 
 
