@@ -30,6 +30,7 @@ from featurelab.operators.examples import TrainingSet
 from featurelab.operators.ordering import number_rows
 from featurelab.operators.passes import add_up, cached, task_count
 from featurelab.operators.scaling import standardizer
+from featurelab.sources.runs import Fingerprint, checksum
 from featurelab.sources.storage import arrow_schema, materialize
 
 GROUP_ROWS = 1_000
@@ -69,6 +70,7 @@ class MiniBatches:
     leg_batches: int
     batch_size: int
     width: int
+    fingerprint: Fingerprint
     caches: ExitStack
 
     def train_epoch(self, state: TrainingState, epoch: int, log_every: int | None = None) -> Epoch:
@@ -119,8 +121,9 @@ def mini_batches(data: TrainingSet, group: Column, order_by: str, batch_size: in
     leg_rows = leg_batches * batch_size
 
     rows = data.table.select(group.cast("bigint").alias("_group"), F.col(order_by).alias("_place"), *columns)
-    sizes = rows.groupBy("_group").count().selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)")
-    n_rows, longest = sizes.collect()[0]
+    groups = rows.groupBy("_group").agg(F.count("*").alias("n"), checksum(columns))
+    sizes = groups.selectExpr("sum(n)", "max(n)", "sum(checksum)").collect()[0]
+    n_rows, longest, total = (int(value or 0) for value in sizes)
     if longest > leg_rows:
         numbered = number_rows(materialize(rows), ["_group"], ["_place"])
         rows = numbered.withColumn("_leg", F.expr(f"position div {leg_rows}")).drop("position")
@@ -137,7 +140,8 @@ def mini_batches(data: TrainingSet, group: Column, order_by: str, batch_size: in
     legs = rows.repartition(tasks, "_group", "_leg").groupBy("_group", "_leg")
     with ExitStack() as caches:
         blocks = caches.enter_context(cached(legs.applyInArrow(pack, BLOCK_SCHEMA)))
-        yield MiniBatches(blocks, tasks, math.ceil(longest / leg_rows), leg_batches, batch_size, len(columns), caches)
+        shape = (math.ceil(longest / leg_rows), leg_batches, batch_size, len(columns))
+        yield MiniBatches(blocks, tasks, *shape, Fingerprint(n_rows, total), caches)
 
 
 class _Leg(NamedTuple):

@@ -106,7 +106,8 @@ def checkpoint_resume(
     """
     spark = data.table.sparkSession
     start = TrainingState.start(network, optimizer)
-    checkpoints = _checkpoints(data, start, model_dir, epochs)
+    rows = fingerprint(data.table.select(*data.features, data.label))
+    checkpoints = _checkpoints(spark, start, model_dir, rows, epochs)
     state, done = resume(checkpoints, start)
     last = epochs if stop_after is None else min(stop_after, epochs)
     if done < last:
@@ -141,9 +142,9 @@ def retrain_before_after(
     spark = data.table.sparkSession
     if isinstance(start, Network):
         start = TrainingState.start(start, MINI_BATCH_OPTIMIZER)
-    checkpoints = _checkpoints(data, start, model_dir, epochs, batch_size)
-    state, done = resume(checkpoints, start)
     with mini_batches(data, even_groups(key, data.fitted_rows), key, batch_size) as batches:
+        checkpoints = _checkpoints(spark, start, model_dir, batches.fingerprint, epochs, batch_size)
+        state, done = resume(checkpoints, start)
         for epoch in range(done, epochs):
             state, losses = batches.train_epoch(state, epoch, LOG_EVERY)
             with checkpoints.publish(epoch + 1, logged=bool(losses)) as folder:
@@ -216,7 +217,6 @@ def _evaluate_phases(scored: DataFrame, label: str) -> DataFrame:
     return binary_eval(stacked, ["phase"], label, extra=[mean_loss(label)])
 
 
-def _checkpoints(data: TrainingSet, start: TrainingState, model_dir: str, *settings: object) -> Snapshots:
-    rows = fingerprint(data.table.select(*data.features, data.label))
-    folder = run_folder(model_dir, start.network, rows, start.optimizer, start.step, *settings)
-    return Snapshots(data.table.sparkSession, join(folder, "checkpoints"))
+def _checkpoints(spark: SparkSession, start: TrainingState, model_dir: str, *settings: object) -> Snapshots:
+    folder = run_folder(model_dir, start.network, start.optimizer, start.step, *settings)
+    return Snapshots(spark, join(folder, "checkpoints"))
