@@ -8,6 +8,7 @@ character language model of the corpus prices the result, and Viterbi decoding f
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections.abc import Iterator
 from string import ascii_lowercase
@@ -38,12 +39,15 @@ SUBSTITUTED, MASKED, REPEATED, STRETCHED, SEPARATED, SPACED = 2.5, 5.0, 9.0, 2.0
 MARK_INSIDE, MARK_AT_EDGE, PUNCTUATION_AT_EDGE = 7.0, 5.0, 0.0
 PUNCTUATION = "!(|<+"
 
-RUNS = re.compile(r"(.)\1*", re.DOTALL)
-PLAIN = re.compile(r"[^\W\d_Ѐ-ӿ]+[.,;:?\"')]*")
+# The lattice branches only at runs of one character; a stretch of single plain letters has one reading.
+LETTER = r"[^\W\d_Ѐ-ӿ]"
+SEGMENTS = re.compile(rf"(?P<plain>(?:({LETTER})(?!\2))+)|(.)\3*", re.DOTALL)
+PLAIN = re.compile(rf"{LETTER}+[.,;:?\"')#%&*]*")
+CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
 DOUBLED = re.compile(r"([^\W\d_])\1")
 SPACED_OUT = re.compile(r" [^ ](?: [^ ]){2,}(?=[.,;:!?]* )")
 
-Arc = tuple[str, tuple[int, ...], float]
+Arc = tuple[str, bytes, float]
 
 
 def symbol_table() -> np.ndarray:
@@ -106,7 +110,7 @@ class Restorer:
     """Decodes texts word by word. The model restarts at each boundary, so a word is decoded only once."""
 
     def __init__(self, costs: np.ndarray, symbols: np.ndarray) -> None:
-        self._costs, self._symbols = memoryview(costs), memoryview(symbols)
+        self._costs, self._symbols = memoryview(costs), symbols.tobytes().ljust(sys.maxunicode + 1, b"\0")
         self._words, self._arcs = Memo(self._restore_word), Memo(self._readings)
 
     def __call__(self, text: str) -> str:
@@ -116,15 +120,18 @@ class Restorer:
 
     def decode(self, observed: str) -> str:
         """The cheapest path through the lattice of a word, or of a run of spaced-out characters."""
-        costs, runs = self._costs, [run[0] for run in RUNS.finditer(observed)]
-        letters = [i for i, run in enumerate(runs) if run[0].isalnum()]
-        if not any(runs[i][0].isalpha() for i in letters):
+        if not any(map(str.isalpha, observed)):
             return observed
+        costs, (first, last) = self._costs, CORE.search(observed).span()
         # A state is the last three symbols; it keeps its cheapest path as a linked list.
         paths = {0: (0.0, None)}
-        for i, run in enumerate(runs):
+        for segment in SEGMENTS.finditer(observed):
+            if plain := segment["plain"]:
+                arcs = [(plain, self._as_symbols(plain), 0.0)]
+            else:
+                arcs = self._arcs[segment[0], first < segment.start() and segment.end() < last]
             reached = {}
-            for text, symbols, channel in self._arcs[run, letters[0] < i < letters[-1]]:
+            for text, symbols, channel in arcs:
                 for state, (cost, path) in paths.items():
                     cost += channel
                     for symbol in symbols:
@@ -162,7 +169,10 @@ class Restorer:
             readings.append(("", SPACED if character == " " else SEPARATED))
         if inside and character in WILDCARDS and n == 1:
             readings += [(letter, MASKED) for letter in ascii_lowercase]
-        return [(text, tuple(self._symbols[min(ord(c), 2**16 - 1)] for c in text), cost) for text, cost in readings]
+        return [(text, self._as_symbols(text), cost) for text, cost in readings]
+
+    def _as_symbols(self, text: str) -> bytes:
+        return text.translate(self._symbols).encode()
 
     @staticmethod
     def _shortened(letter: str, n: int, cost: float) -> list[tuple[str, float]]:

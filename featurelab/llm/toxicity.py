@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -44,7 +44,7 @@ UNIT_WORDS, PADDING_WORDS, MAX_EXPOSURE = 100, 30, 4.0
 SURE_ODDS = 20
 
 LETTERS = re.compile(r"[^\W\d_]+")
-COUNTED_TERMS = 1_000_000
+COUNTED_TERMS = 300_000
 
 
 class ToxicityModel(NamedTuple):
@@ -122,14 +122,20 @@ def drop_toxic(
     return score_toxicity(rows, model).where(F.col("score") < threshold).select("row.*")
 
 
-def _terms(token: str) -> list[str]:
-    words = LETTERS.findall(token)
-    return [*words, *(word[:n] + "-" for word in words for n in STEM_LETTERS if len(word) >= n)]
+def _terms(words: Iterable[str]) -> set[str]:
+    distinct = set(words)
+    return distinct | {word[:n] + "-" for n in STEM_LETTERS for word in distinct if len(word) >= n}
 
 
 def _term_finder(known: dict, sure: frozenset[str]) -> Callable[[str], dict[str, float]]:
     """A function from a restored text to its known terms, in order, each with its exposure."""
-    by_token = Memo(lambda token: tuple(term for term in _terms(token) if term in known))
+    heads = {term[: STEM_LETTERS[0]] for term in known}
+
+    def known_terms(token: str) -> tuple[str, ...]:
+        words = [word for word in LETTERS.findall(token) if word[: STEM_LETTERS[0]] in heads]
+        return tuple(term for word in words for term in _terms([word]) if term in known) if words else ()
+
+    by_token = Memo(known_terms)
 
     def find(text: str) -> dict[str, float]:
         tokens = text.split()
@@ -144,7 +150,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], fr
     """The terms whose toxic examples most exceed what chance would give, and the sure ones among them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, by_token = (Counter(), Counter()), Memo(_terms)
+        counts = (Counter(), Counter())
 
         def flush() -> Iterator[pa.RecordBatch]:
             for label, counter in enumerate(counts):
@@ -154,7 +160,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], fr
 
         for batch in chunked(batches, "text"):
             for text, label in zip(decoded(batch["text"]), batch["label"].to_pylist()):
-                counts[label].update(set(chain.from_iterable(map(by_token.__getitem__, set(text.split())))))
+                counts[label].update(_terms(LETTERS.findall(text)))
             if sum(map(len, counts)) > COUNTED_TERMS:
                 yield from flush()
         yield from flush()
