@@ -8,14 +8,14 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from featurelab.llm import hamming
 from featurelab.llm.batches import column, per_text
 from featurelab.llm.components import connected_components, local_roots
-from featurelab.llm.groups import spread_lookup
+from featurelab.llm.groups import spread_lookup, with_group_totals
 from featurelab.sources.storage import materialize
 
 SHINGLE_WORDS = 3
@@ -58,28 +58,15 @@ def near_duplicate_groups(
 
     Fingerprints link at up to `max_distance` differing bits, and no link is missed. Copies share
     one fingerprint, so they are searched once. Null and blank texts form the group of fingerprint
-    zero. A row without an id joins the group that has its fingerprint, or else gets null.
+    zero. Only texts make links: ids may be null or repeated, and a group without any id gets null.
     `max_bucket` bounds the work of one comparison step and does not affect the result.
     """
     fingerprint = simhash(column(text_col), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(column(id_col).alias("id"), fingerprint))
-    classes = materialize(prints.where("id IS NOT NULL").groupBy("fingerprint").agg(F.min("id").alias("node")))
-
-    id_type = prints.schema["id"].dataType.simpleString()
-    links = hamming.search(
-        classes.select(F.array("fingerprint").alias("bits"), "node"),
-        n_bits=64,
-        radius=max_distance,
-        family=partial(hamming.covering_masks, radius=max_distance),
-        summarize=_spanning_links,
-        schema=f"node {id_type}, root {id_type}",
-        levels=LEVELS,
-        max_bucket=max_bucket,
-    )
-    # A retried task may choose other links for the same groups, so they are stored before any shuffle.
-    rooted = classes.join(connected_components(materialize(links)), "node", "left")
-    labels = rooted.select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    labelled = spread_lookup(prints, labels, ["fingerprint"], ["id"])
+    classes = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    grouped = materialize(_with_groups(classes, max_distance, max_bucket))
+    labels = with_group_totals(grouped, ["group"], ["fingerprint"], component_id=(F.min, "least"))
+    labelled = spread_lookup(prints, labels.select("fingerprint", "component_id"), ["fingerprint"], ["id"])
     return labelled.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
@@ -90,21 +77,50 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep the row with the smallest id of each near-duplicate group, with all its columns.
+    """Keep exactly one row of each near-duplicate group, with all its columns: that of the smallest id.
 
-    Rows that share an id count as one document, of which the smallest text stays. Rows without an id go.
+    A null id comes last, and a hash of the text settles ties, so different texts under one id, or
+    under none, all stay. Of rows that repeat both id and text, one stays. `docs` is read twice.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col)
-    keepers = groups.where(column(id_col) == F.col("component_id")).select(column(id_col).alias("keeper"))
-    rows = docs.select(column(id_col).alias("id"), F.struct(*map(column, docs.columns)).alias("row"))
-    kept = rows.join(keepers, F.col("id") == F.col("keeper"), "left_semi")
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_col]))
-    return kept.withColumn("place", place).where("place = 1").select("row.*")
+    names = [column(id_col).alias("id"), F.xxhash64(column(text_col)).alias("check")]
+    prints = docs.select(*names, simhash(column(text_col), shingle_words).alias("fingerprint"))
+    versions = prints.groupBy(*prints.columns).agg(F.count("*").alias("copies"))
+    place = F.struct(F.isnull("id").alias("unnamed"), "id", "check", "copies")
+    classes = versions.groupBy("fingerprint").agg(F.min(place).alias("first"))
+    firsts = _with_groups(classes, max_distance, hamming.MAX_BUCKET).groupBy("group").agg(F.min("first").alias("first"))
+    keepers = firsts.selectExpr("group", "first.id AS kept_id", "first.check AS kept_check", "first.copies")
+    keepers = materialize(keepers)
+
+    # Nothing after this join relies on its partitioning, so Spark may split a row that is repeated very often.
+    rows = docs.select(*names, F.struct(*map(column, docs.columns)).alias("row"))
+    kept = rows.join(keepers.hint("merge"), F.expr("check = kept_check AND id <=> kept_id"))
+    if not keepers.where("copies > 1").isEmpty():
+        kept = kept.where("copies = 1").unionByName(kept.where("copies > 1").dropDuplicates(["group"]))
+    return kept.select("row.*")
+
+
+def _with_groups(classes: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    """Add `group` to one row per `fingerprint`: the smallest fingerprint that it can reach."""
+    classes = materialize(classes)
+    links = hamming.search(
+        classes.select(F.array("fingerprint").alias("bits")),
+        n_bits=64,
+        radius=max_distance,
+        family=partial(hamming.covering_masks, radius=max_distance),
+        summarize=_spanning_links,
+        schema="node bigint, root bigint",
+        levels=LEVELS,
+        max_bucket=max_bucket,
+    )
+    # A retried task may choose other links for the same groups, so they are stored before any shuffle.
+    roots = connected_components(materialize(links)).withColumnRenamed("node", "fingerprint")
+    rooted = classes.join(roots, "fingerprint", "left")
+    return rooted.select(*classes.columns, F.coalesce("root", "fingerprint").alias("group"))
 
 
 def _spanning_links(members: pa.StructArray, pairs: hamming.Pairs) -> Iterator[pa.RecordBatch]:
-    """Links that connect the same nodes as the pairs do, but no more than one per node."""
-    nodes = members.field("node").dictionary_encode()
+    """Links that connect the same fingerprints as the pairs do, but no more than one for each."""
+    nodes = members.field("bits").flatten().dictionary_encode()
     number, root = nodes.indices.to_numpy(), np.arange(len(nodes.dictionary))
     for one, other, _ in pairs:
         left, right = root[number[one]], root[number[other]]

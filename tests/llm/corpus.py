@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+from contextlib import contextmanager
 
 DOCS = "doc_id bigint, text string"
 
@@ -30,5 +31,16 @@ def with_clashes(df):
     return df
 
 
+@contextmanager
+def settings(spark, values):
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def by_id(df, key="doc_id"):
     return {row[key]: row for row in df.collect()}

@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from featurelab.llm import fingerprints, hamming
 from featurelab.llm.components import connected_components
 from featurelab.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, frame, prose, with_clashes
+from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, frame, prose, settings, with_clashes
 
 
 def plain_simhash(text):
@@ -30,11 +30,17 @@ def smallest_reachable(nodes, links):
     return label
 
 
-def near_copies(count):
-    words = prose(1, 400).split()
+def near_copies(count, seed=1):
+    words = prose(seed, 400).split()
     return [" ".join([*words[: 2 * i], f"edit{i}", *words[2 * i + 1 :]]) for i in range(count)]
 
 
+def near_pair(seed):
+    """Two texts whose fingerprints differ, but link."""
+    prints = {text: plain_simhash(text) for text in near_copies(30, seed)}
+    return next((a, b) for a, b in combinations(prints, 2) if 0 < (prints[a] ^ prints[b]).bit_count() <= 2)
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_some_mask_hides_any_difference_within_the_radius(radius):
     families = [hamming.covering_masks(range(24), radius), *(hamming.block_masks(range(24), radius, k) for k in (1, 2))]
@@ -69,7 +75,27 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = with_clashes(spark.createDataFrame(rows, DOCS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [3, 5, 9]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 5, 9, None])
+
+
+def test_shared_and_missing_ids_neither_link_nor_lose_texts(spark):
+    first, second, third = (prose(i, 40) for i in range(3))
+    rows = [(1, first), (5, first), (5, second), (5, third), (7, third), (None, second), (None, "x"), (None, "y")]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter([rows[i] for i in (0, 2, 3, 6, 7)])
+
+    # Two groups of near copies, which have an id in common and nothing else.
+    one, other = (near_pair(seed) for seed in (1, 2))
+    docs = spark.createDataFrame([(1, one[0]), (5, one[1]), (5, other[0]), (8, other[1])], DOCS)
+    found = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (5, 1), (5, 5), (8, 5)]
+
+
+def test_texts_under_one_placeholder_id_are_spread_over_the_tasks(spark):
+    docs = spark.createDataFrame([(0, prose(i, 20)) for i in range(400)], DOCS)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [row["count"] for row in drop_near_duplicates(docs).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
 
 
 def test_no_documents(spark):
