@@ -56,12 +56,14 @@ def top_k_inner_product(
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
-    shards = max(math.ceil(candidates.count() / shard_rows), spark.sparkContext.defaultParallelism)
-    dealt = _usable(candidates, id_col, vector_col).withColumn("shard", _lot("id", shards))
+    ids, most_rows = _id_counts(candidates, id_col)
+    shards = max(math.ceil(ids / shard_rows), spark.sparkContext.defaultParallelism)
+    usable = _usable(candidates, id_col, vector_col)
+    # Rows that share an id would all land in one shard, so they are reduced to one beforehand.
+    dealt = (_one_per_id(usable) if most_rows > 1 else usable).withColumn("shard", _lot("id", shards))
     trees = materialize(dealt.groupBy("shard").applyInArrow(_builder(leaf_rows), TREES))
 
-    asked = _usable(queries, id_col, vector_col).groupBy("id").agg(F.max("vector").alias("vector"))
-    asked = materialize(asked.withColumnRenamed("id", "query_id"))
+    asked = materialize(_one_per_id(_usable(queries, id_col, vector_col)).withColumnRenamed("id", "query_id"))
     # Each shard gets a `shards`-th of all queries per step, so a wave needs blocks in proportion to its steps.
     queries_per_step = asked.count() / shards
     best, done = local_table(spark, [], f"{HITS}, rank int"), 0
@@ -88,6 +90,16 @@ def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
+def _id_counts(df: DataFrame, id_col: str) -> tuple[int, int]:
+    """How many different ids there are, and the most rows that one of them has; no vector is read."""
+    counts = df.groupBy(column(id_col).cast("bigint").alias("id")).count().where("id IS NOT NULL")
+    return counts.selectExpr("count(*)", "coalesce(max(count), 0)").first()
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("id").agg(F.max("vector").alias("vector"))
+
+
 def _lot(name: str, lots: int, salt: int = 0) -> Column:
     return F.pmod(F.xxhash64(name, F.lit(salt)), F.lit(lots))
 
@@ -108,12 +120,7 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 def _builder(leaf_rows: int) -> Callable:
     def build(rows):
-        ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
-        if len(np.unique(ids)) < len(ids):
-            order = np.lexsort((*vectors.T[::-1], ids))
-            greatest = order[np.append(np.diff(ids[order]) != 0, True)]
-            ids, vectors = ids[greatest], vectors[greatest]
-        tree = BallTree.build(ids, vectors, leaf_rows).to_bytes()
+        tree = BallTree.build(rows["id"].to_numpy(), _matrix(rows["vector"]), leaf_rows).to_bytes()
         return pa.table({"shard": rows["shard"][:1], "tree": pa.array([tree])})
 
     return build

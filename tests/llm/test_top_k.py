@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from featurelab.llm import top_k
 from featurelab.llm.ball_tree import HIGHEST, LOWEST, BallTree, Best
 from featurelab.llm.top_k import quantized, top_k_inner_product
 from tests.llm.corpus import with_clashes
@@ -40,6 +41,26 @@ def test_fewer_candidates_than_asked_for(spark, rows):
     assert sorted(map(tuple, top_k_inner_product(table, table, 5).collect())) == brute_force(dict(rows), dict(rows), 5)
 
 
+def test_a_repeated_id_does_not_flood_its_shard(spark, monkeypatch):
+    make_builder = top_k._builder
+
+    def checked_builder(leaf_rows):
+        build = make_builder(leaf_rows)
+
+        def checked(rows):
+            if len(rows) > 100:
+                raise MemoryError("One shard got all rows of an id")
+            return build(rows)
+
+        return checked
+
+    monkeypatch.setattr(top_k, "_builder", checked_builder)
+    rows = [*((0, [i % 7, 1]) for i in range(3_000)), *((i, [i, -i]) for i in range(1, 60))]
+    table, vectors = spark.createDataFrame(rows, VECTORS), dict(rows) | {0: [6, 1]}
+    found = top_k_inner_product(table, table, 3)
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, vectors, 3)
+
+
 def test_quantizing_rounds_down_and_rejects_broken_vectors(spark):
     rows = [([0.5, -0.001],), ([1.0, None],), ([math.nan],), ([-math.inf],), (None,)]
     found = spark.createDataFrame(rows, "v array<float>").select(quantized(F.col("v"), 256)).collect()
