@@ -26,6 +26,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-di
 RESPONSE_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 
+# Unlike a blank line this cannot overlap itself, so two splits of a file agree on where it is.
+LINE_END = b"\r\n"
+
 RECORDS = """
     file string, offset bigint, record_type string, record_id string, concurrent_to array<string>,
     refers_to string, target_uri string, date string, start_line string, fields map<string, string>,
@@ -89,14 +92,13 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     For HTTP messages, `start_line` and `fields` are the HTTP header and the payload is the body as
     stored; for `warc-fields` blocks, `fields` holds those. Size and digest are measured, and `intact`
     says that they match any SHA-1 that the record states. Damaged stretches give a row of the type
-    `damaged`. Compressed files are streamed whatever their size; a plain file must fit in a task.
+    `damaged`. Files of any size are streamed, so a task holds about one record at a time.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    file = F.col("_metadata.file_path").alias("file")
-    # A compressed file is never split, so its pieces reach one task in order.
-    compressed = reader.text(path, lineSep=BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
-    pieces = compressed.select(file, F.concat(F.col("value").cast("binary"), F.lit(BLANK_LINE)).alias("piece"))
-    plain = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc")
+    # A compressed file is never split, so its pieces reach one task in order. Those of a plain one are put back.
+    compressed = _pieces(spark, path, "*.warc.gz", BLANK_LINE)
+    plain = _pieces(spark, path, "*.warc", LINE_END, "_metadata.file_block_start")
+    plain = plain.withColumn("place", F.monotonically_increasing_id()).repartition("file")
+    plain = plain.sortWithinPartitions("file", "file_block_start", "place").select(*compressed.columns)
     schema = arrow_schema(RECORDS)
 
     def records_of(batches: Batches) -> Batches:
@@ -111,7 +113,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return pieces.unionByName(plain.select(file, F.col("content").alias("piece"))).mapInArrow(records_of, RECORDS)
+    return compressed.unionByName(plain).mapInArrow(records_of, RECORDS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -167,6 +169,13 @@ def read_captures(spark: SparkSession, path: str, payloads: bool = True) -> Data
     return resolve_revisits(materialize(assemble_captures(materialize(read_records(spark, path, payloads)))))
 
 
+def _pieces(spark: SparkSession, path: str, names: str, separator: bytes, *more: str) -> DataFrame:
+    """The bytes of each matching `file`, cut into a `piece` after every separator."""
+    cut = spark.read.text(path, lineSep=separator.decode(), pathGlobFilter=names, recursiveFileLookup=True)
+    piece = F.concat(F.col("value").cast("binary"), F.lit(separator))
+    return cut.select(F.col("_metadata.file_path").alias("file"), piece.alias("piece"), *more)
+
+
 def _record_id(kind: str, page: Column) -> Column:
     """A name-based UUID (version 3 layout) from the record's role, its page and the payload."""
     name = F.md5(F.concat_ws(":", F.lit(kind), F.coalesce(page.cast("string"), "url"), F.hex("sha256")))

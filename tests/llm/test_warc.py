@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from featurelab.llm import warc
 from featurelab.llm.warc_records import record_bytes, split_records
-from tests.llm.corpus import ODD_TEXTS, with_clashes
+from tests.llm.corpus import ODD_TEXTS, settings, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
 NOW = datetime(2024, 5, 1, tzinfo=UTC)
@@ -82,6 +82,18 @@ def test_records_are_joined_in_either_direction_and_across_files(spark, tmp_path
     assert warc.read_records(spark, str(tmp_path)).where("record_type = 'damaged'").count() == 1
 
 
+@pytest.mark.parametrize("split_bytes", [101, 997])
+def test_a_plain_file_is_read_in_pieces_wherever_it_is_split(spark, tmp_path, split_bytes):
+    pick = random.Random(split_bytes)
+    blocks = [bytes(pick.choices(b"\r\n\r\n\xff\0a", k=pick.randrange(200))) for _ in range(split_bytes // 5)]
+    for name in ("a.warc", "b.warc"):
+        (tmp_path / name).write_bytes(b"".join(record_bytes({"WARC-Type": "resource"}, block) for block in blocks))
+    limits = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.sources.binaryFile.maxLength": split_bytes}
+    with settings(spark, limits):
+        records = warc.read_records(spark, str(tmp_path)).select("file", "offset", "payload").collect()
+    assert [record.payload for record in sorted(records)] == blocks * 2
+
+
 @given(st.lists(st.binary(max_size=40), max_size=5), st.integers(1, 60))
 def test_records_are_found_however_the_stream_is_cut(blocks, size):
     data = b"".join(record_bytes({"WARC-Type": "resource"}, block) for block in blocks)
