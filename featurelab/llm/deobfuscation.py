@@ -32,7 +32,9 @@ LOOKALIKES = {
     "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "ѕ": "s", "у": "y", "х": "x",
 }
 WILDCARDS = "*#"
-SEPARATORS = " .-_*~/­​‌‍"
+
+# What may stand between the letters of a word: marks, the soft hyphen, and characters of no width.
+SEPARATORS = " .-_*~/\u00ad\u200b\u200c\u200d"
 
 # Channel costs, in nats: of a disguise, and of a mark that is meant as it stands.
 SUBSTITUTED, MASKED, REPEATED, STRETCHED, SEPARATED, SPACED = 2.5, 5.0, 9.0, 2.0, 2.0, 0.5
