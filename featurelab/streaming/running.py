@@ -7,12 +7,13 @@ No job sets a watermark: late rows are never dropped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featurelab.session import default_settings
@@ -56,16 +57,17 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's first row, however much later its copies come.
 
     Streaming deduplication has no step before its shuffle, so a row that is resent very often
-    would flood one task. Copies within an Arrow batch are therefore dropped first.
+    would flood one task. Copies within an Arrow batch are therefore dropped first; only the keys
+    leave the JVM for that.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys).append_column("_row", pa.array(np.arange(len(batch)))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    def is_first(batch: pa.Array) -> pa.Array:
+        numbered = pa.Table.from_struct_array(batch).append_column("_row", pa.array(np.arange(len(batch))))
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.bincount(firsts["_row_min"].to_numpy(), minlength=len(batch)) > 0)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+    first_in_batch = F.arrow_udf(is_first, "boolean").asNondeterministic()
+    return stream.where(first_in_batch(F.struct(*keys))).dropDuplicates(list(keys))
 
 
 def for_each_batch(
