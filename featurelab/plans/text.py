@@ -18,10 +18,10 @@ from featurelab.functions.totals import Totals
 from featurelab.operators.evaluation import metrics_table
 from featurelab.operators.shard_training import SHARD_LOSS_SCHEMA, TextWeights, shard_batches
 from featurelab.operators.shards import LINE, lay_out_shards, pair_labels
-from featurelab.operators.text_training import TextEpoch, text_trainer
+from featurelab.operators.text_training import TOKEN_PLACES, TextEpoch, text_trainer
 from featurelab.operators.tokens import valid_examples
 from featurelab.sources.models import TextModel, load_text_model, saving, stored_optimizer
-from featurelab.sources.runs import fingerprint, run_folder
+from featurelab.sources.runs import Fingerprint, checksum, fingerprint, run_folder
 from featurelab.sources.shard_files import write_shard_files
 from featurelab.sources.snapshots import Snapshots
 from featurelab.sources.storage import (
@@ -224,7 +224,9 @@ def holdout_curve(
     folder that `model` was loaded from, training goes on with any optimizer that is stored there.
     """
     spark = examples.sparkSession
-    data = fingerprint(examples.select(*dict.fromkeys([*keys, "split", "tokens", "label"])))
+    identity = checksum(list(dict.fromkeys([*keys, "split", "tokens", "label"])))
+    rows, total, places = examples.agg(F.count("*"), identity, F.expr(TOKEN_PLACES)).first()
+    data = Fingerprint.of(rows, total)
     stored = stored_optimizer(spark, state_dir) if state_dir else None
     optimizer = stored or optimizer
     settings = (optimizer, bool(stored), epochs, updates_per_epoch, data, fingerprint(model.embeddings))
@@ -232,7 +234,7 @@ def holdout_curve(
     latest = checkpoints.latest()
     last = epochs if stop_after is None else min(stop_after, epochs)
 
-    with text_trainer(examples, model, optimizer, keys, updates_per_epoch) as trainer:
+    with text_trainer(examples, model, optimizer, keys, updates_per_epoch, places) as trainer:
         if latest:
             progress, log = trainer.epochs(trainer.load(latest.path), latest.number), LearningLog(**latest.notes)
             epoch = next(progress)

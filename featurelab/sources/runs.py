@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,11 @@ class Fingerprint(NamedTuple):
     rows: int
     checksum: int
 
+    @staticmethod
+    def of(rows: int, total: Decimal | None) -> Fingerprint:
+        """From a count and the value of `checksum`, which is null for no rows."""
+        return Fingerprint(rows, int(total or 0))
+
 
 def checksum(columns: Sequence[str]) -> Column:
     """An aggregate that ignores the order of rows; the checksums of disjoint rows add up."""
@@ -31,8 +37,7 @@ def checksum(columns: Sequence[str]) -> Column:
 
 
 def fingerprint(df: DataFrame) -> Fingerprint:
-    rows, total = df.agg(F.count("*"), checksum(df.columns)).collect()[0]
-    return Fingerprint(rows, int(total or 0))
+    return Fingerprint.of(*df.agg(F.count("*"), checksum(df.columns)).collect()[0])
 
 
 def run_digest(network: Network, *settings: object) -> str:
