@@ -6,22 +6,25 @@ its tables in place of earlier ones, so running it again, also after a stop, lea
 
 from __future__ import annotations
 
+import hashlib
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.operators.examples import TrainingSet
-from featurelab.operators.scaling import UNFITTED, ColumnScale, save_scaling, standardize
+from featurelab.operators.scaling import UNFITTED, ColumnScale, load_scaling, save_scaling, standardize
 from featurelab.operators.validation import HEADER, VALID, accepted, rejected, status_counts
 from featurelab.plans.reports import profile_sink
 from featurelab.recipe import Recipe
 from featurelab.sources.delimited import csv_sink
 from featurelab.sources.models import save_recipe, scaling_path
-from featurelab.sources.storage import join, write_table
+from featurelab.sources.runs import Fingerprint, checksum, fingerprint
+from featurelab.sources.storage import join, list_names, read_text, write_table, write_text
 from featurelab.sources.upserts import UpsertTable
 
 QUARANTINE_COLUMNS = ("line_id", "file_name", "line", "reasons")
+FEATURIZED_TABLES = (f"lines/status={VALID}", "quarantine", "profile", "histograms", "features")
 
 
 class SplitExport(NamedTuple):
@@ -61,8 +64,7 @@ def featurize_table(lines: DataFrame, recipe: Recipe, output_dir: str) -> Traini
     `line_id`, with that scaling.
     """
     spark, titles = lines.sparkSession, recipe.titles
-    clean = recipe.clean(split_export(lines, recipe, output_dir).accepted)
-    clean = clean.select("line_id", *recipe.features, recipe.label)
+    clean = _clean_columns(split_export(lines, recipe, output_dir).accepted, recipe)
     profile = profile_sink(clean, output_dir, titles).select("column_name", *ColumnScale._fields)
     scales = {title: ColumnScale(*scale) for title, *scale in profile.collect()}
     scaling = {name: scales.get(titles[name], UNFITTED) for name in recipe.features}
@@ -72,6 +74,35 @@ def featurize_table(lines: DataFrame, recipe: Recipe, output_dir: str) -> Traini
     return TrainingSet(clean, recipe.label, scaling)
 
 
+def featurize_once(lines: DataFrame, recipe: Recipe, output_dir: str) -> TrainingSet:
+    """`featurize_table`, unless `output_dir` still holds what this function made of the same lines and recipe.
+
+    A first run takes the lines' fingerprint from the scan that parses them. A later run hashes them
+    once, and writes nothing if they are unchanged.
+    """
+    spark, marker = lines.sparkSession, join(output_dir, "source.sha256")
+
+    def source(seen: Fingerprint) -> str:
+        # Spark names the files of every write anew, so these tell whether another job replaced the tables since.
+        files = [sorted(list_names(spark, join(output_dir, table))) for table in FEATURIZED_TABLES]
+        return hashlib.sha256(repr((recipe.to_json(), seen, files)).encode()).hexdigest()
+
+    recorded = read_text(spark, marker)
+    if recorded and recorded == source(fingerprint(lines)):
+        stored = spark.read.schema(recipe.check(lines).schema).parquet(join(output_dir, "lines"))
+        scaling = load_scaling(spark, scaling_path(output_dir))
+        return TrainingSet(_clean_columns(accepted(stored), recipe), recipe.label, scaling)
+    observed = Observation()
+    watched = lines.observe(observed, F.count("*").alias("rows"), checksum(lines.columns))
+    data = featurize_table(watched, recipe, output_dir)
+    write_text(spark, marker, source(Fingerprint.of(observed.get["rows"], observed.get["checksum"])))
+    return data
+
+
+def _clean_columns(valid_lines: DataFrame, recipe: Recipe) -> DataFrame:
+    return recipe.clean(valid_lines).select("line_id", *recipe.features, recipe.label)
+
+
 class CurrentValues:
     """The stored table of each `key`'s newest valid values, from typed records and export lines.
 

@@ -15,7 +15,7 @@ from featurelab.operators.examples import TrainingSet
 from featurelab.operators.full_batch import Trial, descend, packed
 from featurelab.operators.mini_batch import LOSS_SCHEMA, even_groups, mini_batches
 from featurelab.operators.scaling import ColumnScale, Scaling, save_scaling
-from featurelab.plans.exports import featurize_table
+from featurelab.plans.exports import featurize_once
 from featurelab.plans.scoring import score_rows
 from featurelab.recipe import Recipe
 from featurelab.sources.delimited import read_numbers
@@ -175,11 +175,11 @@ def retrain_on_export(
     epochs: int = EPOCHS,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """The tabular program: `featurize_table` into `features_dir`, then `retrain_before_after`.
+    """The tabular program: `featurize_once` into `features_dir`, then `retrain_before_after`.
 
     The recipe is stored with the new model, so that its folder is all that scoring needs.
     """
-    data = featurize_table(lines, recipe, features_dir)
+    data = featurize_once(lines, recipe, features_dir)
     return retrain_before_after(data, "line_id", start, model_dir, epochs, batch_size, recipe)
 
 
