@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm import mixing, near_duplicates, pieces, quality, secret_scan, substrings, top_k, toxicity, warc
+from featurelab.llm import (
+    fill_in_middle,
+    mixing,
+    near_duplicates,
+    pieces,
+    quality,
+    secret_scan,
+    substrings,
+    token_counts,
+    top_k,
+    toxicity,
+    vector_codes,
+    warc,
+)
 from featurelab.llm.labels import in_fold
 from featurelab.llm.piece_model import PieceModel
-from featurelab.sources.storage import new_folder
+from featurelab.operators.lookups import lookup_join, pin_stored
+from featurelab.sources.storage import Scratch, materialize, new_folder
 from featurelab.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 MIX = {"weights": (5, 2, 1), "budget_share": 1.5, "max_epochs": 2}
 
 # The pages carry no time of capture, and a fixed one keeps reruns equal.
@@ -23,7 +40,7 @@ CAPTURED_AT = datetime(2000, 1, 1, tzinfo=UTC)
 
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     """The standard vocabulary, from the given folder or the one that TOKENIZER_DIR names."""
-    return PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    return PieceModel.load(_tokenizer_path(PIECE_MODEL, tokenizer_dir))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +137,43 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_lengths(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's size in bytes and in byte-level BPE tokens, and whether it passes 512 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    table = token_counts.fit_length_table(docs, _tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
+    return token_counts.count_tokens(docs, table).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {TOKEN_LIMIT} AS over_limit",
+        "n_pre_tokens",
+        "n_table_hits",
+    )
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half of the documents rearranged for infilling: the cuts, and digests of each output and of its restoration."""
+    return fill_in_middle.round_trip(fill_in_middle.cut_pieces(read_table(spark, data_dir, "documents")))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector, in units of 1/256, as a code of 16 bytes, with its error and the error of its whole label."""
+    whole = top_k.quantized(F.col("embedding"), 256).alias("embedding")
+    vectors = Scratch(read_table(spark, data_dir, "embeddings").select("vec_id", "label", whole))
+    codebooks = vector_codes.fit_codebooks(vectors.table)
+    codes = materialize(vector_codes.encode_vectors(vectors.table, codebooks).drop("embedding"))
+    vectors.remove()
+    label_errors = pin_stored(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup_join(codes, label_errors, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -34,3 +34,70 @@ REPEATS_REMOVED = r"""
     FROM texts LEFT JOIN covered USING (doc_id)
     GROUP BY doc_id
 """
+
+INFILLING_ROUND_TRIP = r"""
+    WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole,
+            regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
+            list_transform([1, 9, 17, 25], lambda i: ('0x' || substr(sha256('42:' || doc_id), i, 8))::BIGINT) AS h
+        FROM documents
+    ),
+    sections AS (
+        SELECT doc_id, whole, n, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+            coalesce(array_to_string(units[1:a], ''), '') AS prefix,
+            coalesce(array_to_string(units[a + 1:b], ''), '') AS middle,
+            coalesce(array_to_string(units[b + 1:n], ''), '') AS suffix,
+            CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                 WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+        FROM drawn
+    )
+    SELECT doc_id, n, form,
+        CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+        CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+        sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                         WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                         ELSE whole END) AS output_sha256,
+        sha256(whole) AS restored_sha256
+    FROM sections
+"""
+
+
+def _assigned(number: int) -> str:
+    return f"""
+    assigned_{number} AS (
+        SELECT vec_id, part, entry, sum((x - c) * (x - c))::BIGINT AS distance
+        FROM cells JOIN codebooks_{number} USING (part, place)
+        GROUP BY vec_id, part, entry
+        QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+    )"""
+
+
+def _improved(number: int) -> str:
+    return f"""{_assigned(number)},
+    codebooks_{number + 1} AS (
+        SELECT part, entry, place, coalesce(mean, c) AS c
+        FROM codebooks_{number} LEFT JOIN (
+            SELECT part, entry, place, floor(sum(x) / count(*))::BIGINT AS mean
+            FROM cells JOIN assigned_{number} USING (vec_id, part) GROUP BY ALL
+        ) USING (part, entry, place)
+    )"""
+
+
+COMPRESSED_EMBEDDINGS = f"""
+    WITH kept AS (SELECT * FROM embeddings WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+    cells AS (
+        SELECT vec_id, (place - 1) // width AS part, place, floor(256 * component::DOUBLE)::BIGINT AS x
+        FROM (SELECT vec_id, len(embedding) // 16 AS width, unnest(embedding) AS component,
+                  generate_subscripts(embedding, 1) AS place FROM kept)
+    ),
+    codebooks_0 AS (
+        SELECT part, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, place, x AS c FROM cells QUALIFY entry < 64
+    ),{_improved(0)},{_improved(1)},{_assigned(2)},
+    codes AS (
+        SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+        FROM assigned_2 GROUP BY vec_id
+    )
+    SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+        (SELECT sha256(string_agg(c::VARCHAR, ',' ORDER BY part, entry, place)) FROM codebooks_2) AS codebooks_sha256
+    FROM codes JOIN kept USING (vec_id)
+"""
