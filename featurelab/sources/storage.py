@@ -166,6 +166,12 @@ def resolved(spark: SparkSession, path: str) -> str:
     return file_system.resolvePath(location).toString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Any `path`, or pattern of paths, with its scheme and authority."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 class OwnFolder:
     """A uniquely named folder created by this run, which may therefore remove it again."""
 
