@@ -1,13 +1,21 @@
 """How many guesses a password costs: its cheapest segmentation into patterns (after Wheeler, 2016).
 
 Costs are in bits, the base-2 logarithm of the guesses, so that they add up along a segmentation.
+No pattern has a greatest length or period.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
+from array import array
 from collections.abc import Iterator, Mapping
-from math import log2
+from itertools import accumulate
+from math import inf, log2
+from operator import itemgetter, ne
+from typing import NamedTuple
+
+from ahocorasick import Automaton
 
 # Well-known passwords and placeholders, most common first. They rank before the words of the corpus.
 COMMON = """
@@ -29,92 +37,181 @@ DAY_AND_MONTH = rf"(?:{DAY}[-/._]?{MONTH}|{MONTH}[-/._]?{DAY})"
 DATES = {
     YEAR: 200,
     rf"{DAY_AND_MONTH}[-/._]?\d\d": 100 * 366 * 2,
-    rf"{DAY_AND_MONTH}[-/._]?{YEAR}|{YEAR}[-/._]?{MONTH}[-/._]?{DAY}": 200 * 366 * 3,
+    rf"{DAY_AND_MONTH}[-/._]?{YEAR}": 200 * 366 * 3,
+    rf"{YEAR}[-/._]?{MONTH}[-/._]?{DAY}": 200 * 366 * 3,
 }
 
-MIN_WORD, MAX_WORD, MIN_WALK, MAX_UNIT = 3, 24, 3, 16
+MIN_WORD, MIN_WALK = 3, 3
 SEGMENT_BITS = 1.0
 
-Match = tuple[int, int, float, str]
+
+class Match(NamedTuple):
+    """The characters from `start` to `end` as one pattern, for `bits`.
+
+    Walks and repeats can stop anywhere, so each is stated once, where it can first end. It may go on to
+    any later `end` of its `series`, and there also costs those `closing_bits` and log2(end - `origin`).
+    """
+
+    end: int
+    start: int
+    bits: float
+    kind: str
+    series: tuple | None = None
+    origin: int = 0
+    closing_bits: float = 0.0
+
+
+def word_finder(ranks: Mapping[str, int]) -> Automaton:
+    """The words that a guesser tries: the common passwords, and after them these words by their rank from 1."""
+    finder = Automaton()
+    for word, rank in ranks.items():
+        finder.add_word(word, (len(word), len(COMMON) + rank))
+    for rank, word in enumerate(COMMON, 1):
+        finder.add_word(word, (len(word), rank))
+    finder.make_automaton()
+    return finder
 
 
-def ranked_words(corpus_words: list[str]) -> dict[str, int]:
-    """Each word's rank from 1 among the common passwords and then the given words."""
-    return {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON, *corpus_words]), 1)}
+def spellings(value: str) -> tuple[str, str]:
+    """The two forms in which words are looked for: lower case, character for character, and that without leet."""
+    lower = "".join(character.lower()[0] for character in value)
+    return lower, lower.translate(UNLEETED)
 
 
-def cheapest_guess(value: str, ranks: Mapping[str, int]) -> tuple[float, list[tuple[str, str]]]:
+def cheapest_guess(value: str, words: Automaton) -> tuple[float, list[tuple[str, str]]]:
     """The least cost of a value in bits, and the (pattern, text) segments that reach it.
 
     `best[j]` is the cheapest way to guess the first j characters: some match that ends there, or a
     brute-force span, after the best of what precedes it. Every segment costs one bit more, for
-    choosing where it ends. The work grows in proportion to the value's length.
+    choosing where it ends. A repeat is listed together with its unit if that is a single segment.
     """
-    ending: list[list[Match]] = [[] for _ in range(len(value) + 1)]
-    for match in (*_words(value, ranks), *_dates(value), *_walks(value), *_repeats(value, ranks)):
-        ending[match[1]].append(match)
-    best, open_span = [(0.0, 0, "")], (float("inf"), 0)
+    streams = [*_words(value, words), _dates(value), *_walks(value), *(_repeats(*run) for run in _runs(value))]
+    matches = heapq.merge(*streams, key=itemgetter(0))
+    best, starts, origins, kinds = array("d", [0]), array("q", [0]), array("q", [0]), [""]
+    match, brute, going = next(matches, None), (inf, 0), {}
     for end, character in enumerate(value, 1):
-        cost, start = min(open_span, (best[-1][0] + SEGMENT_BITS, end - 1))
-        open_span = (cost + _character_bits(character), start)
-        matched = ((best[start][0] + bits + SEGMENT_BITS, start, kind) for start, _, bits, kind in ending[end])
-        best.append(min([(*open_span, "brute"), *matched]))
+        bits, start = min(brute, (best[-1], end - 1))
+        brute = (bits + _character_bits(character), start)
+        options = [(*brute, start, "brute")]
+        while match and match.end == end:
+            option = (best[match.start] + match.bits, match.start, match.origin)
+            if match.series:
+                going[match.series] = _unbeaten([*going.get(match.series, ()), option], end)
+                bits, start, origin = going[match.series][-1]
+                option = (bits + match.closing_bits + log2(end - origin), start, origin)
+            options.append((*option, match.kind))
+            match = next(matches, None)
+        bits, *choice = min(options)
+        for values, chosen in zip((best, starts, origins, kinds), (bits + SEGMENT_BITS, *choice)):
+            values.append(chosen)
+
     segments, end = [], len(value)
     while end:
-        _, start, kind = best[end]
-        segments.append((kind, value[start:end]))
+        with_unit = kinds[end] == "repeat" and starts[starts[end]] == origins[end]
+        start = origins[end] if with_unit else starts[end]
+        segments.append((kinds[end], value[start:end]))
         end = start
-    return best[-1][0], segments[::-1]
+    return best[-1], segments[::-1]
+
+
+def _unbeaten(spans: list[tuple[float, int, int]], end: int) -> list[tuple[float, int, int]]:
+    """The (bits, start, origin) that may yet be cheapest, the one that is so now last.
+
+    A span's guesses grow in a straight line with its end, so one that is dearer and steeper stays dearer.
+    """
+    kept, least = [], inf
+    for bits, start, origin in sorted(spans):
+        if (cost := bits + log2(end - origin)) < least:
+            kept.append((bits, start, origin))
+            least = cost
+    return kept
 
 
 def _character_bits(character: str) -> float:
     return log2(10 if character.isdigit() else 26 if character.islower() else 52 if character.isupper() else 33)
 
 
-def _folded(value: str) -> str:
-    """Lower case, character for character."""
-    return "".join(character.lower()[0] for character in value)
+def _words(value: str, words: Automaton) -> list[Iterator[Match]]:
+    """Dictionary words at their rank, with a bit for each capital (one if all are) and each leet character."""
+    lower, unleeted = spellings(value)
+    capitals, smalls = (array("q", accumulate(map(test, value), initial=0)) for test in (str.isupper, str.islower))
+
+    def found_in(spelling: str) -> Iterator[Match]:
+        leet = array("q", accumulate(map(ne, lower, spelling), initial=0))
+        for last, (length, rank) in words.iter(spelling):
+            start, end = last + 1 - length, last + 1
+            upper = capitals[end] - capitals[start]
+            upper = upper if smalls[end] > smalls[start] else min(upper, 1)
+            yield Match(end, start, log2(rank) + upper + leet[end] - leet[start], "word")
 
+    return [found_in(spelling) for spelling in {lower, unleeted}]
 
-def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Match]:
-    """Dictionary words at their rank, with a bit for each capital (one if all are) and each leet character."""
-    lower = _folded(value)
-    for spelling in {lower, lower.translate(UNLEETED)}:
-        for start in range(len(value)):
-            for end in range(start + MIN_WORD, min(start + MAX_WORD, len(value)) + 1):
-                if rank := ranks.get(spelling[start:end]):
-                    capitals = 1 if value[start:end].isupper() else sum(map(str.isupper, value[start:end]))
-                    leet = sum(a != b for a, b in zip(lower[start:end], spelling[start:end]))
-                    yield start, end, log2(rank) + capitals + leet, "word"
-
-
-def _dates(value: str) -> Iterator[Match]:
-    for form, guesses in DATES.items():
-        for date in re.finditer(f"(?=({form}))", value, re.ASCII):
-            yield *date.span(1), log2(guesses) + 2 * (not date[1].isdigit()), "date"
-
-
-def _walks(value: str) -> Iterator[Match]:
-    """Runs of neighbouring keys, or along the alphabet: a first key, a length, and a direction per turn."""
-    keys = _folded(value).translate(UNSHIFTED)
-    on_keyboard = [KEY_PLACES.get(key) for key in keys]
-    in_alphabet = [(0, ord(key)) if key.isalpha() else None for key in keys]
-    for places in (on_keyboard, in_alphabet):
-        steps = [(b[0] - a[0], b[1] - a[1]) if a and b else None for a, b in zip(places, places[1:])]
-        for start in range(len(steps)):
-            turns = 0
-            for at in range(start, min(start + MAX_WORD, len(steps))):
-                if steps[at] not in KEY_STEPS:
-                    break
-                turns += at == start or steps[at] != steps[at - 1]
-                if (length := at + 2 - start) >= MIN_WALK:
-                    shifted = value[start : at + 2] != keys[start : at + 2]
-                    yield start, at + 2, log2(len(KEY_PLACES) * length) + turns * log2(len(KEY_STEPS)) + shifted, "walk"
-
-
-def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[Match]:
-    """A unit of up to `MAX_UNIT` characters said several times: the unit's own cost, and the count."""
-    for size in range(1, min(MAX_UNIT, len(value) // 2) + 1):
-        for run in re.finditer(rf"(.{{{size}}})\1+", value, re.DOTALL):
-            unit_bits = cheapest_guess(run[1], ranks)[0] - SEGMENT_BITS
-            yield *run.span(), unit_bits + log2(len(run[0]) // size), "repeat"
+
+def _dates(value: str) -> list[Match]:
+    return sorted(
+        Match(date.end(1), date.start(1), log2(guesses) + 2 * (not date[1].isdigit()), "date")
+        for form, guesses in DATES.items()
+        for date in re.finditer(f"(?=({form}))", value, re.ASCII)
+    )
+
+
+def _walks(value: str) -> list[Iterator[Match]]:
+    """Neighbouring keys or letters: a first key, a length, a direction per turn, and a bit per move of Shift."""
+    keys, turn_bits = spellings(value)[0].translate(UNSHIFTED), log2(len(KEY_STEPS))
+    shifted = bytes(map(ne, value, keys))
+    shifts = array("q", accumulate(map(ne, shifted, shifted[1:]), initial=0))
+
+    def along(layout: str, places: Iterator[tuple[int, int] | None]) -> Iterator[Match]:
+        before, direction, first, turns = None, None, 0, 0
+        for at, place in enumerate(places):
+            step = (place[0] - before[0], place[1] - before[1]) if place and before else None
+            first = first if step in KEY_STEPS else at
+            if (start := at + 1 - MIN_WALK) >= first:
+                opening = log2(len(KEY_PLACES)) + (1 - turns) * turn_bits + shifted[start] - shifts[start]
+                turns += step != direction
+                yield Match(at + 1, start, opening, "walk", (layout, first), start, turns * turn_bits + shifts[at])
+            before, direction = place, step
+
+    in_alphabet = ((0, ord(key)) if key.isalpha() else None for key in keys)
+    return [along("keyboard", map(KEY_PLACES.get, keys)), along("alphabet", in_alphabet)]
+
+
+def _repeats(first: int, last: int, period: int) -> Iterator[Match]:
+    """Whole copies of the `period` characters before them, from every start of a run: the period and the count."""
+    for end in range(first + 2 * period, last + 1):
+        yield Match(end, end - period, 0.0, "repeat", (first, period, end % period), end - 2 * period)
+
+
+def _runs(value: str) -> Iterator[tuple[int, int, int]]:
+    """Every longest stretch that holds its least period twice or more (Main and Lorentz, 1984).
+
+    Such a stretch holds a multiple of its period, so only those places are tried: about n ln n in all.
+    """
+    n, backwards, seen = len(value), value[::-1], set()
+    covering = [(0, 1)] * n
+    for period in range(1, n // 2 + 1):
+        at = 0
+        while at + period < n:
+            last = 0
+            if value[at] == value[at + period]:
+                last, shorter = covering[at]
+                if period % shorter or last <= at + period:
+                    first = at - _agreement(backwards, n - at - period, n - at)
+                    last = at + period + _agreement(value, at, at + period)
+                    if last - first >= 2 * period and (first, last) not in seen:
+                        seen.add((first, last))
+                        covering[first:last] = [(last, period)] * (last - first)
+                        yield first, last, period
+            at = max(at + period, last - last % period)
+
+
+def _agreement(text: str, one: int, later: int) -> int:
+    """For how many characters a text reads the same from two places."""
+    agreed, size = 0, 1
+    while size:
+        ahead = text[later + agreed : later + agreed + size]
+        if len(ahead) == size and text.startswith(ahead, one + agreed):
+            agreed, size = agreed + size, size * 2
+        else:
+            size //= 2
+    return agreed

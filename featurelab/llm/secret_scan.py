@@ -1,9 +1,14 @@
-"""Finding and redacting secrets: fixed patterns, and hard-to-guess values in a credential context."""
+"""Finding and redacting secrets: fixed patterns, and hard-to-guess values in a credential context.
+
+The dictionary is a table of any size. Only the texts that may hold a secret meet it: the substrings of
+their credential values are joined to it by hash, and the words found go back to those texts.
+"""
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.batches import Memo, Words, chunked, column, lower_ascii, per_text, utf8
-from featurelab.llm.guessing import MAX_WORD, MIN_WORD, cheapest_guess, ranked_words
+from featurelab.llm.batches import GOLDEN, Memo, Words, bytes_of, chunked, column, decoded, per_text, ranges, utf8
+from featurelab.llm.guessing import MIN_WORD, cheapest_guess, spellings, word_finder
+from featurelab.operators.lookups import Lookup, lookup_join, pin_stored
+from featurelab.operators.ordering import running_totals
+from featurelab.sources.storage import arrow_schema, materialize
 
-DICTIONARY_WORDS = 50_000
 MIN_GUESS_BITS = 27.0
 MIN_VALUE = 6
 PLACEHOLDER = "[REDACTED]"
@@ -42,106 +49,151 @@ POINTER = r"[$%]?[({\[]|\$[A-Z_]+$"
 # One linear-time test that no text with a finding can fail; most texts need nothing more.
 SUSPECT = "|".join([*CONTEXTS, BASE_KINDS["assign"][0], "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}"])
 
+LETTERS = re.compile(rf"[^\W\d_]{{{MIN_WORD},}}")
+PUNCTUATION = ".,;:!?"
+
 FINDINGS = "array<struct<kind: string, start: int, end: int, guess_bits: double>>"
-FINDING = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "guess_bits": pa.float64()})
 
 Finding = tuple[str, int, int, float | None]
+Batches = Iterator[pa.RecordBatch]
 
 
-def fit_dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS, text_col: str = "text") -> dict[str, int]:
-    """The rank of each word that a guesser tries first: common passwords, then the corpus's `size` commonest words.
+def fit_dictionary(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every `word` of the corpus with its `rank`: the number of words that are at least as frequent.
 
-    All documents are counted. Only words of letters count, and only those seen more than once.
+    All documents are counted, without their own credential values. A word is three or more letters,
+    and must occur in two different texts. So a password stays unknown however often it leaks.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         held = []
         for batch in chunked(batches, "text", COUNTING_BYTES):
-            seen = Words(lower_ascii(batch["text"])).array().value_counts()
-            words = pc.ascii_rtrim(seen.field("values").view(pa.string()), ".,;:!?")
-            wanted = pc.match_substring_regex(words, rf"^\pL{{{MIN_WORD},{MAX_WORD}}}$")
-            held.append(pa.table({"word": words, "n": seen.field("counts")}).filter(wanted))
+            held.append(_word_counts(batch["text"], batch["source"].to_numpy()))
             if sum(table.nbytes for table in held) > 4 * COUNTING_BYTES:
                 yield from _summed(held)
                 held = []
         yield from _summed(held)
 
-    parts = docs.select(utf8(column(text_col)).alias("text")).mapInArrow(count, "word string, n bigint")
-    totals = parts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return ranked_words(totals.orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_pylist())
+    texts = docs.select(utf8(column(text_col)).alias("text"), F.hash(column(text_col)).alias("source"))
+    parts = texts.mapInArrow(count, "word string, n bigint, low int, high int").groupBy("word")
+    totals = parts.agg(F.sum("n").alias("n"), F.expr("min(low) < max(high) AS shared"))
+    words = materialize(totals.where("shared").select("word", F.expr("-n AS rarity")))
+    levels = materialize(words.groupBy("rarity").count())
+    ranks = running_totals(levels, [], ["rarity"], {"words": (F.sum, F.col("count"))})
+    ranks = pin_stored(ranks.selectExpr("rarity", "coalesce(words_before, 0) + count AS rank"))
+    return lookup_join(words, ranks, ["rarity"]).select("word", "rank")
 
 
 def scan_secrets(
-    docs: DataFrame, ranks: Mapping[str, int], min_bits: float = MIN_GUESS_BITS, text_col: str = "text"
+    docs: DataFrame, dictionary: DataFrame, min_bits: float = MIN_GUESS_BITS, text_col: str = "text"
 ) -> DataFrame:
-    """Add `secrets`: the `kind`, `start` and `end` of each finding, in code points, by start and then kind.
+    """Set `secrets`: the `kind`, `start` and `end` of each finding, in code points, by start and then kind.
 
     The kinds `assign`, `access` and `hex` are the leftmost non-overlapping matches of `BASE_KINDS`.
     A `password` is a value in a credential context that none of them covers and that costs at least
     `min_bits` to guess, so placeholders and prose are left alone. Those two kinds of values also carry
-    their `guess_bits`. Findings may overlap. A null or empty text has none.
+    their `guess_bits`, whatever their length. Findings may overlap. A null or empty text has none, and
+    repeated rows get the same ones. An earlier column `secrets` is replaced. `docs` is read twice.
     """
-
-    def make_kernel():
-        scan = _Scanner(ranks, min_bits)
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            findings = [()] * len(texts)
-            for i in _suspects(texts):
-                findings[i] = scan(texts[i].as_py().decode(errors="replace"))
-            return pa.array(findings, pa.list_(FINDING))
-
-        return kernel
-
-    return docs.withColumn("secrets", per_text(column(text_col), make_kernel, FINDINGS))
+    rows = _scanned(docs, dictionary, min_bits, text_col, lambda _, findings: findings, FINDINGS)
+    findings = F.coalesce("result", F.array().cast(FINDINGS))
+    return rows.select(F.col("row").withField("secrets", findings).alias("row")).select("row.*")
 
 
 def redact_secrets(
-    docs: DataFrame, ranks: Mapping[str, int], min_bits: float = MIN_GUESS_BITS, text_col: str = "text"
+    docs: DataFrame, dictionary: DataFrame, min_bits: float = MIN_GUESS_BITS, text_col: str = "text"
 ) -> DataFrame:
     """Replace what `scan_secrets` finds by `PLACEHOLDER`, once for findings that overlap. Null stays null."""
+    rows, row = _scanned(docs, dictionary, min_bits, text_col, _redacted, "string"), F.col("row")
+    values = {name: row[name] for name in docs.columns} | {text_col: F.coalesce("result", row[text_col])}
+    return rows.select(*(value.alias(name) for name, value in values.items()))
 
-    def make_kernel():
-        scan = _Scanner(ranks, min_bits)
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            changed = [None] * len(texts)
-            for i in _suspects(texts):
-                text = texts[i].as_py().decode(errors="replace")
-                if findings := scan(text):
-                    changed[i] = _redacted(text, findings)
-            return pa.array(changed, pa.string())
-
-        return kernel
 
-    return docs.withColumn(text_col, F.coalesce(per_text(column(text_col), make_kernel, "string"), column(text_col)))
-
-
-class _Scanner:
-    def __init__(self, ranks: Mapping[str, int], min_bits: float) -> None:
-        self._bits, self._min_bits = Memo(lambda value: round(cheapest_guess(value, ranks)[0], 3)), min_bits
-
-    def __call__(self, text: str) -> list[Finding]:
-        findings, covered = [], np.zeros(len(text), bool)
-        for kind, (pattern, least) in BASE_KINDS.items():
-            for match in re.finditer(pattern, text, re.ASCII):
-                if len(match[1]) >= least:
-                    findings.append((kind, *match.span(1), self._bits[match[1]] if kind == "assign" else None))
-                    covered[slice(*match.span(1))] = True
-        for context in CONTEXTS:
-            for match in re.finditer(context, text, re.ASCII):
-                value = match[1].rstrip(".)]}")
-                start, end = match.start(1), match.start(1) + len(value)
-                if len(value) < MIN_VALUE or covered[start:end].all() or re.match(POINTER, value):
-                    continue
-                if self._bits[value] >= self._min_bits:
-                    findings.append(("password", start, end, self._bits[value]))
-                    covered[start:end] = True
-        return sorted(findings, key=lambda finding: finding[1])
-
-
-def _suspects(texts: pa.Array) -> list[int]:
-    return np.flatnonzero(pc.match_substring_regex(texts, SUSPECT).to_numpy(zero_copy_only=False)).tolist()
+def _scanned(
+    docs: DataFrame, dictionary: DataFrame, min_bits: float, text_col: str, report: Callable, report_type: str
+) -> DataFrame:
+    """Each `row`, and as `result` the `report` on its text and findings; null if there are none."""
+    text, arrow_type = F.col("row")[text_col], arrow_schema(f"result {report_type}")[0].type
+    rows = docs.select(F.struct(*map(column, docs.columns)).alias("row"))
+    is_suspect = per_text(text, lambda: lambda texts: pc.match_substring_regex(texts, SUSPECT), "boolean")
+    suspects = materialize(rows.where(is_suspect).withColumn("digest", F.unhex(F.md5(text))))
+    known = pin_stored(_known_words(suspects.select("digest", utf8(text).alias("text")), dictionary))
+
+    def scan(texts: pa.Array, words: pa.Array) -> pa.Array:
+        reports = []
+        for one, ranks in zip(texts, words.fill_null("{}")):
+            whole = one.as_py().decode(errors="replace")
+            findings = _findings(whole, json.loads(ranks.as_py()), min_bits)
+            reports.append(report(whole, findings) if findings else None)
+        return pa.array(reports, arrow_type)
+
+    result = F.arrow_udf(scan, report_type)(utf8(text), "words").alias("result")
+    scanned = lookup_join(suspects, known, ["digest"], "left").select("row", result)
+    return scanned.unionByName(rows.where(~is_suspect), allowMissingColumns=True)
+
+
+def _known_words(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """For each text's `digest`, the dictionary's `words` within its values, as a JSON object of their ranks.
+
+    A clash of hashes only brings along a word that is then not found.
+    """
+    # A list of different lengths is short: k of them take k^2 / 2 letters.
+    lengths = sorted(row[0] for row in dictionary.select(F.octet_length("word")).distinct().collect())
+
+    def substrings(batches: Batches) -> Batches:
+        for batch in chunked(batches, "text"):
+            forms = (" ".join(form for value in _values(text) for form in spellings(value)) for text in decoded(batch[1]))
+            runs = pa.array([list(set(LETTERS.findall(form))) for form in forms], pa.list_(pa.string()))
+            (data, offsets), owners = bytes_of(runs.flatten()), runs.value_parent_indices().to_numpy()
+            hashes = _stretch_hashes(data)
+            for length in lengths:
+                counts = np.maximum(np.diff(offsets) - length + 1, 0)
+                starts = ranges(offsets[:-1], counts)
+                digests = batch["digest"].take(np.repeat(owners, counts))
+                yield pa.record_batch({"digest": digests, "key": hashes(starts, starts + length)})
+
+    def keys(words: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(words)
+        return pa.array(_stretch_hashes(data)(offsets[:-1], offsets[1:]))
+
+    keyed = dictionary.select(per_text(F.col("word"), lambda: keys, "bigint").alias("key"), "word", "rank")
+    wanted = texts.mapInArrow(substrings, "digest binary, key bigint")
+    found = lookup_join(wanted, Lookup(keyed, small=False), ["key"]).groupBy("digest")
+    return found.agg(F.to_json(F.map_from_entries(F.collect_set(F.struct("word", "rank")))).alias("words"))
+
+
+def _stretch_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to the polynomial hashes of the bytes between them."""
+    bases = (GOLDEN, np.uint64(pow(int(GOLDEN), -1, 2**64)))
+    powers, inverses = (np.multiply.accumulate(np.full(len(data) + 1, base)) for base in bases)
+    sums = np.append(np.uint64(0), np.cumsum(data * powers[:-1]))
+    return lambda starts, ends: ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
+def _values(text: str) -> set[str]:
+    """Everything that stands in a credential context."""
+    patterns = (*CONTEXTS, BASE_KINDS["assign"][0])
+    return {match[1] for pattern in patterns for match in re.finditer(pattern, text, re.ASCII)}
+
+
+def _findings(text: str, ranks: dict[str, int], min_bits: float) -> list[Finding]:
+    findings, covered, words = [], np.zeros(len(text), bool), word_finder(ranks)
+    bits = Memo(lambda value: round(cheapest_guess(value, words)[0], 3))
+    for kind, (pattern, least) in BASE_KINDS.items():
+        for match in re.finditer(pattern, text, re.ASCII):
+            if len(match[1]) >= least:
+                findings.append((kind, *match.span(1), bits[match[1]] if kind == "assign" else None))
+                covered[slice(*match.span(1))] = True
+    for context in CONTEXTS:
+        for match in re.finditer(context, text, re.ASCII):
+            value = match[1].rstrip(".)]}")
+            start, end = match.start(1), match.start(1) + len(value)
+            if len(value) < MIN_VALUE or covered[start:end].all() or re.match(POINTER, value):
+                continue
+            if (cost := bits[value]) >= min_bits:
+                findings.append(("password", start, end, cost))
+                covered[start:end] = True
+    return sorted(findings, key=lambda finding: finding[1])
 
 
 def _redacted(text: str, findings: list[Finding]) -> str:
@@ -153,7 +205,25 @@ def _redacted(text: str, findings: list[Finding]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _summed(counts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+def _word_counts(texts: pa.Array, sources: np.ndarray) -> pa.Table:
+    """Each `word` outside the credential values: its count, and the least and greatest hash of a text with it."""
+    lowered, marks = [text.lower() for text in texts.to_pylist()], PUNCTUATION.encode()
+    for i in np.flatnonzero(pc.match_substring_regex(texts, SUSPECT).to_numpy(zero_copy_only=False)):
+        values = {value.encode().rstrip(marks) for value in _values(lowered[i].decode(errors="replace"))}
+        lowered[i] = b" ".join(word for word in lowered[i].split() if word.rstrip(marks) not in values)
+    words = Words(pa.array(lowered, pa.binary()))
+    encoded, source = words.array().dictionary_encode(), np.repeat(sources, words.counts)
+    numbers, limits = encoded.indices.to_numpy(), np.iinfo(np.int32)
+    low, high = (np.full(len(encoded.dictionary), start, np.int32) for start in (limits.max, limits.min))
+    np.minimum.at(low, numbers, source)
+    np.maximum.at(high, numbers, source)
+    distinct = pc.ascii_rtrim(encoded.dictionary.view(pa.string()), PUNCTUATION)
+    counts = pa.table({"word": distinct, "n": np.bincount(numbers), "low": low, "high": high})
+    return counts.filter(pc.match_substring_regex(distinct, rf"^\pL{{{MIN_WORD},}}$"))
+
+
+def _summed(counts: list[pa.Table]) -> Batches:
     if counts:
-        totals = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("n", "sum")])
-        yield from totals.rename_columns(["word", "n"]).to_batches()
+        by_word = pa.concat_tables(counts).group_by("word", use_threads=False)
+        totals = by_word.aggregate([("n", "sum"), ("low", "min"), ("high", "max")])
+        yield from totals.rename_columns(["word", "n", "low", "high"]).to_batches()

@@ -2,14 +2,23 @@
 
 import random
 import re
+from functools import cache
+from math import inf, log2
 
 import pytest
 
-from featurelab.llm.guessing import cheapest_guess, ranked_words
+from featurelab.llm import guessing
+from featurelab.llm.guessing import cheapest_guess, word_finder
 from featurelab.llm.secret_scan import fit_dictionary, redact_secrets, scan_secrets
-from tests.llm.corpus import ODD_TEXTS, by_id, frame, with_clashes
+from featurelab.operators import lookups
+from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, with_clashes
 
-RANKS = ranked_words(["garden", "purple"])
+RANKS = {"garden": 1, "purple": 2}
+
+
+@pytest.fixture
+def dictionary(spark):
+    return spark.createDataFrame(RANKS.items(), "word string, rank bigint")
 
 
 def fixed_pattern_findings(text):
@@ -20,12 +29,12 @@ def fixed_pattern_findings(text):
     return sorted(found, key=lambda finding: finding[1])
 
 
-def test_fixed_patterns_equal_plain_matching(spark):
+def test_fixed_patterns_equal_plain_matching(spark, dictionary):
     pick = random.Random(0)
     parts = ["token", "API_KEY", "Passwd", "ſecret", "=", ": ", "'", '"', " ", "\n", "😀"]
     parts += ["AKIA", "Q7" * 4, "0a" * 6, "x.y", "12345"]
     texts = [*ODD_TEXTS, *("".join(pick.choices(parts, k=14)) for _ in range(3_000)), "token=" + "a1" * 20_000]
-    found = by_id(scan_secrets(with_clashes(frame(spark, texts)), RANKS))
+    found = by_id(scan_secrets(with_clashes(frame(spark, texts)), dictionary))
     for i, text in enumerate(texts):
         assert [tuple(f[:3]) for f in found[i].secrets if f.kind != "password"] == fixed_pattern_findings(text or "")
     assert {f.kind for row in found.values() for f in row.secrets} == {"assign", "access", "hex", "password"}
@@ -42,30 +51,88 @@ def test_fixed_patterns_equal_plain_matching(spark):
     ],
 )
 def test_the_cheapest_segmentation(value, kinds):
-    bits, segments = cheapest_guess(value, RANKS)
+    bits, segments = cheapest_guess(value, word_finder(RANKS))
     assert [kind for kind, _ in segments] == kinds and "".join(text for _, text in segments) == value
     assert bits <= 7 * len(value)
 
 
-def test_only_hard_to_guess_values_in_a_credential_context_are_added(spark):
+def test_only_hard_to_guess_values_in_a_credential_context_are_added(spark, dictionary):
     secret = ["pwd: 'r7#Vq!2xLm'", "My password is Zk$9w@Tq4b.", "db://app:h4!Xv8&pQz@host", "password=ab&9!Lq7#Zx2"]
     harmless = ["pwd: changeme", "the password is required", "pwd=${DB_PASSWORD}", "pwd: ********", "r7#Vq!2xLm alone"]
-    found = by_id(scan_secrets(frame(spark, secret + harmless), RANKS))
+    found = by_id(scan_secrets(frame(spark, secret + harmless), dictionary))
     values = [[text[f.start : f.end] for f in found[i].secrets] for i, text in enumerate(secret + harmless)]
     assert values == [["r7#Vq!2xLm"], ["Zk$9w@Tq4b"], ["h4!Xv8&pQz"], ["ab&9!Lq7#Zx2"], *[[]] * len(harmless)]
 
 
-def test_redaction_leaves_nothing_to_find_and_all_else_unchanged(spark):
+def test_redaction_leaves_nothing_to_find_and_all_else_unchanged(spark, dictionary):
     texts = [f'é token = "{"3f" * 20}" then AKIA{"Z9" * 8}.', *ODD_TEXTS]
     docs = with_clashes(frame(spark, texts))
-    redacted = redact_secrets(docs, RANKS)
+    redacted = redact_secrets(docs, dictionary)
     assert redacted.columns == docs.columns
-    found = by_id(scan_secrets(redacted, RANKS))
+    found = by_id(scan_secrets(redacted, dictionary))
     assert [found[i].text for i in range(len(texts))] == ['é token = "[REDACTED]" then [REDACTED].', *ODD_TEXTS]
     assert not any(row.secrets for row in found.values())
 
 
-def test_the_dictionary_ranks_the_corpus_words(spark):
-    ranks = fit_dictionary(frame(spark, ["Größe größe. größe tulip", "tulip, once 12345 12345", *ODD_TEXTS]))
-    assert list(ranks)[-2:] == ["größe", "tulip"]
-    assert fit_dictionary(frame(spark, [])) == ranked_words([])
+def segment_bits(value, start, end):
+    """The least cost of one stretch, by trying every pattern on it alone."""
+    text, lower = value[start:end], value[start:end].lower()
+    costs = [sum(log2(10 if c.isdigit() else 26 if c.islower() else 52 if c.isupper() else 33) for c in text)]
+    for spelling in (lower, lower.translate(guessing.UNLEETED)):
+        if spelling in (words := [*guessing.COMMON, *RANKS]):
+            capitals = 1 if text.isupper() else sum(map(str.isupper, text))
+            costs.append(log2(words.index(spelling) + 1) + capitals + sum(a != b for a, b in zip(lower, spelling)))
+    costs += [log2(n) + 2 * (not text.isdigit()) for form, n in guessing.DATES.items() if re.fullmatch(form, text)]
+    keys = lower.translate(guessing.UNSHIFTED)
+    shifted = [False, *(a != b for a, b in zip(text, keys))]
+    for places in ([guessing.KEY_PLACES.get(key) for key in keys], [key.isalpha() and (0, ord(key)) for key in keys]):
+        steps = [(b[0] - a[0], b[1] - a[1]) for a, b in zip(places, places[1:])] if all(places) else []
+        if len(steps) >= 2 and set(steps) <= guessing.KEY_STEPS:
+            turns, shifts = (sum(a != b for a, b in zip(seen, seen[1:])) for seen in ([None, *steps], shifted))
+            costs.append(log2(len(guessing.KEY_PLACES) * len(text)) + turns * log2(6) + shifts)
+    for unit in (value[i:start] for i in range(start)):
+        if text == unit * (len(text) // len(unit)):
+            costs.append(log2(len(unit) + len(text)))
+    return min(costs)
+
+
+def test_the_cost_equals_the_least_over_all_segmentations():
+    @cache
+    def least(value):
+        costs = (least(value[:start]) + segment_bits(value, start, len(value)) + 1 for start in range(len(value)))
+        return min(costs, default=inf) if value else 0
+
+    pick, words = random.Random(0), word_finder(RANKS)
+    parts = "password P@ss GARDEN Qd ab a s qwE rty !@# 12 1987 0203 -04 xyz é aab".split()
+    values = ["".join(part * pick.choice([1, 1, 2, 5]) for part in pick.choices(parts, k=3)) for _ in range(200)]
+    for value in ["passwordQdQdQdQdQd", "abaababaabaababaababa", *values, *(value[:9] * 3 for value in values[:40])]:
+        assert cheapest_guess(value, words)[0] == pytest.approx(least(value)), value
+
+
+def test_patterns_have_no_greatest_length():
+    long_word, unit = "".join(random.Random(1).choices("bdfhkmqtwz", k=60)), "k3#Vq!9xLm7@Tz$4hBu8%"
+    words = word_finder({long_word: 1})
+    assert cheapest_guess(unit * 4, words)[0] < cheapest_guess(unit, words)[0] + 8
+    assert cheapest_guess(long_word, words)[1] == [("word", long_word)]
+    assert cheapest_guess("abcdefghijklmnopqrstuvwxyz", words)[1] == [("walk", "abcdefghijklmnopqrstuvwxyz")]
+
+
+def test_the_dictionary_ranks_the_words_of_two_different_texts(spark):
+    texts = ["Größe größe. größe tulip", "tulip, größe rose once 12345", "12345 rose", *["copied"] * 5, *ODD_TEXTS]
+    assert dict(fit_dictionary(frame(spark, texts)).collect()) == {"größe": 1, "tulip": 3, "rose": 3}
+
+
+def test_a_password_is_found_however_often_it_leaks_and_no_word_is_cut_off(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)
+    leaks = {"xkqzvbwmtrplhgdf": 1, "wmzkqxhvbtlgrdpf": 2, "gzwxkmqbhvrtfpdl": 1_000}
+    leaking = [f"{prose(i, 9)} my password is {word} yes {word}" for word, n in leaks.items() for i in range(n)]
+    common = " ".join("".join(chr(ord("a") + int(digit)) for digit in f"{n:05}") for n in range(60_000))
+    harmless = [f"{common} {common} {ending} zqxwvkymtrup" for ending in "ab"] + ["the password is zqxwvkymtrup"]
+    docs = frame(spark, leaking + harmless).selectExpr("*", "'extra' AS secrets")
+    found = by_id(scan_secrets(docs, fit_dictionary(docs)))
+    assert [len(found[i].secrets) for i in range(len(found))] == [1] * len(leaking) + [0] * len(harmless)
+
+
+def test_no_documents(spark):
+    docs = frame(spark, [])
+    assert scan_secrets(docs, fit_dictionary(docs)).collect() == []
