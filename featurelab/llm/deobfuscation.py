@@ -49,6 +49,9 @@ CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
 DOUBLED = re.compile(r"([^\W\d_])\1")
 SPACED_OUT = re.compile(r" [^ ](?: [^ ]){2,}(?=[.,;:!?]* )")
 
+# A number with a unit, or a short code, such as 10am, 3rd or mp3. Two letters are too few to argue for a disguise.
+NUMBERED = re.compile(r"\W*(?:\d[\d.,:]*[a-z]{1,2}|[a-z]{1,2}\d+)\W*")
+
 Arc = tuple[str, bytes, float]
 
 
@@ -150,7 +153,7 @@ class Restorer:
         return "".join(reversed(texts))
 
     def _restore_word(self, word: str) -> str:
-        if PLAIN.fullmatch(word) and not DOUBLED.search(word):
+        if (PLAIN.fullmatch(word) and not DOUBLED.search(word)) or NUMBERED.fullmatch(word):
             return word
         return self.decode(unicodedata.normalize("NFKC", word).lower())
 

@@ -31,7 +31,7 @@ def encode_pieces(
 
     There are no begin or end ids and no sampling. A null or empty text has no ids, and characters
     outside the vocabulary become byte pieces. With `decoded_col`, the ids are also decoded again in
-    the same pass, to check a round trip.
+    the same pass, to check a round trip. Input columns of those two names are replaced.
     """
     # Both tables have the size of the vocabulary, whatever the data.
     histories, joinable = model.histories(), _joinable_bytes(model)

@@ -49,7 +49,12 @@ def fit_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> QualityModel:
-    """Find the latent space of all documents, and place at most `max_examples` labelled ones in it."""
+    """Find the latent space of all documents, and place at most `max_examples` labelled ones in it.
+
+    Every word counts, but words are hashed into 384 slots and their shapes into 96, and lengths from
+    24 bytes up share one slot. An id is one example however many rows have it, with label 1 if any of
+    its labels is 1.
+    """
     projection = _latent_projection(docs.select(utf8(column(text_col)).alias("text")), min(dimensions, SLOTS))
 
     def embed(texts: pa.Array) -> pa.Array:
@@ -66,11 +71,11 @@ def fit_quality(
 def score_quality(
     docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS, text_col: str = "text"
 ) -> DataFrame:
-    """Add `score`: the mean label of the nearest examples, each weighted by its cosine similarity.
+    """Set `score`: the mean label of the nearest examples, each weighted by its cosine similarity.
 
     Examples that tie with the last neighbour vote too, and dissimilar ones (cosine at most 0) do not.
     A text without votes, such as a null or empty one, gets the examples' mean label, or 0.5 if there
-    are none. The score depends on the whole text and on nothing else.
+    are none. The score depends on the whole text and on nothing else, and replaces a column of that name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -1,18 +1,17 @@
 """Toxicity scores: restore disguised words, then weigh the restored text against a learned lexicon.
 
 The lexicon is a noisy-OR model: each use of a term has a chance of its own to make a text toxic, so a
-word that merely keeps company with insults gets no credit for them. Uses are measured against the
-square root of the text's length, since a long text holds some doubtful word by accident. A term
-that many examples show to be all but always toxic counts in full however long the text is.
+word that merely keeps company with insults gets no credit for them. A text is as toxic as its worst
+window of words. So the doubtful words that any long text holds by accident do not add up, and no
+amount of clean text around an insult hides it.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -26,36 +25,29 @@ from featurelab.llm.labels import labelled_sample
 from featurelab.sources.storage import Scratch
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 5_000
+WINDOW_WORDS = 200
 THRESHOLD = 0.5
 
 # Besides whole words, their first letters are terms, written with a final hyphen, to catch unseen endings.
 STEM_LETTERS = (4, 5, 6, 7)
 MIN_TOXIC_EXAMPLES = 2
 MIN_LIFT = 0.25
-PRIOR_EXPOSURE = 0.2
+PRIOR_USES = 3.0
 MIN_WEIGHT = 0.005
 FITTING_STEPS = 30
 
-# One use in a text of `UNIT_WORDS` is an exposure of about 1, and no term counts for more than `MAX_EXPOSURE`.
-UNIT_WORDS, PADDING_WORDS, MAX_EXPOSURE = 100, 30, 4.0
-
-# A sure term has this many toxic examples for each clean one, and as many again. Its exposure is at least 1.
-SURE_ODDS = 20
-
 LETTERS = re.compile(r"[^\W\d_]+")
 COUNTED_TERMS = 300_000
 
 
 class ToxicityModel(NamedTuple):
-    """The character model's costs, each term's weight, the sure terms, and the weight of a text without any.
+    """The character model's costs, each term's weight, and the weight of a text without any term.
 
-    A text is toxic with the chance 1 - exp(-sum of the weights, each times its term's exposure).
+    A window is toxic with the chance 1 - exp(-base weight - sum of the weights of all uses in it).
     """
 
     character_costs: np.ndarray
     lexicon: dict[str, float]
-    sure_terms: frozenset[str]
     base_weight: float
 
 
@@ -64,48 +56,53 @@ def fit_toxicity(
     labels: DataFrame,
     label_col: str = "toxic",
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Count the character model over all documents, and fit the lexicon on at most `max_examples` labelled ones.
 
-    Spark picks the `max_terms` terms that most point to label 1, and only the examples' matches with
-    those are gathered. Without toxic examples the lexicon is empty and nothing is toxic.
+    Spark finds every term of the examples that points to label 1, and only the uses of those are
+    gathered. An id is one example however many rows have it, and is toxic if any of its labels says so.
+    Without toxic examples the lexicon is empty and nothing is toxic.
     """
     costs = fit_character_model(docs, text_col)
     sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
     examples = Scratch(restore_text(sample, costs).select(utf8(F.col("restored")).alias("text"), "label"))
-    terms, sure = _candidate_terms(examples.table, max_terms)
-    numbers = {term: i for i, term in enumerate(terms)}
+    terms = _candidate_terms(examples.table)
 
     def make_kernel():
-        find = _term_finder(numbers, sure)
-        found = pa.list_(pa.struct({"term": pa.int32(), "exposure": pa.float64()}))
-        return lambda texts: pa.array([[(numbers[t], x) for t, x in find(s).items()] for s in decoded(texts)], found)
+        numbers = {term: i for i, term in enumerate(terms)}
+        find, found = _use_finder(numbers), pa.list_(pa.struct({"term": pa.int32(), "uses": pa.int64()}))
 
-    matched = per_text(F.col("text"), make_kernel, "array<struct<term: int, exposure: double>>")
+        def kernel(texts: pa.Array) -> pa.Array:
+            return pa.array([Counter(numbers[t] for _, t in find(text)).most_common() for text in decoded(texts)], found)
+
+        return kernel
+
+    matched = per_text(F.col("text"), make_kernel, "array<struct<term: int, uses: bigint>>")
     matches = examples.table.select("label", matched.alias("terms")).toArrow()
     examples.remove()
     weights, base_weight = _fit_noisy_or(matches["terms"].combine_chunks(), matches["label"].to_numpy(), len(terms))
     lexicon = {term: round(float(weight), 6) for term, weight in zip(terms, weights) if weight >= MIN_WEIGHT}
-    return ToxicityModel(costs, lexicon, sure.intersection(lexicon), round(float(base_weight), 6))
+    return ToxicityModel(costs, lexicon, round(float(base_weight), 6))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add `score`, from 0 to 1, and the lexicon's `terms` that the whole restored text holds.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text_col: str = "text", window: int = WINDOW_WORDS
+) -> DataFrame:
+    """Set `score`, from 0 to 1, for the worst `window` words of the whole restored text, and that window's `terms`.
 
-    The score depends on the text alone. Null and empty texts get the chance of the base weight.
+    Of windows that tie, the first counts. The score depends on the text alone, so repeated rows get the
+    same. Null and empty texts get the chance of the base weight. Columns of the two names are replaced.
     """
     symbols = symbol_table()
 
     def make_kernel():
-        restore, find = Restorer(model.character_costs, symbols), _term_finder(model.lexicon, model.sure_terms)
+        restore, find = Restorer(model.character_costs, symbols), _use_finder(model.lexicon)
 
         def kernel(texts: pa.Array) -> pa.Array:
-            found = [find(restore(text)) for text in decoded(texts)]
-            sums = np.array([sum(model.lexicon[term] * x for term, x in terms.items()) for terms in found], float)
-            columns = [-np.expm1(-sums - model.base_weight), pa.array(map(list, found), pa.list_(pa.string()))]
+            sums, terms = zip(*(_worst_window(find(restore(text)), model.lexicon, window) for text in decoded(texts)))
+            columns = [-np.expm1(-np.array(sums) - model.base_weight), pa.array(terms, pa.list_(pa.string()))]
             return pa.StructArray.from_arrays(columns, ["score", "terms"])
 
         return kernel
@@ -127,8 +124,8 @@ def _terms(words: Iterable[str]) -> set[str]:
     return distinct | {word[:n] + "-" for n in STEM_LETTERS for word in distinct if len(word) >= n}
 
 
-def _term_finder(known: dict, sure: frozenset[str]) -> Callable[[str], dict[str, float]]:
-    """A function from a restored text to its known terms, in order, each with its exposure."""
+def _use_finder(known: dict) -> Callable[[str], list[tuple[int, str]]]:
+    """A function from a restored text to its uses of known terms, each as the word's place and the term."""
     heads = {term[: STEM_LETTERS[0]] for term in known}
 
     def known_terms(token: str) -> tuple[str, ...]:
@@ -137,17 +134,26 @@ def _term_finder(known: dict, sure: frozenset[str]) -> Callable[[str], dict[str,
 
     by_token = Memo(known_terms)
 
-    def find(text: str) -> dict[str, float]:
-        tokens = text.split()
-        uses = Counter(chain.from_iterable(filter(None, map(by_token.__getitem__, tokens))))
-        per_use = math.sqrt(UNIT_WORDS / (len(tokens) + PADDING_WORDS))
-        return {t: min(max(n * per_use, float(t in sure)), MAX_EXPOSURE) for t, n in sorted(uses.items())}
+    def find(text: str) -> list[tuple[int, str]]:
+        found = list(map(by_token.__getitem__, text.split()))
+        return [(place, term) for place in compress(range(len(found)), found) for term in found[place]]
 
     return find
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], frozenset[str]]:
-    """The terms whose toxic examples most exceed what chance would give, and the sure ones among them."""
+def _worst_window(uses: list[tuple[int, str]], lexicon: dict[str, float], window: int) -> tuple[float, list[str]]:
+    """The greatest sum of weights within `window` consecutive words, and the terms there."""
+    if not uses:
+        return 0.0, []
+    places, terms = zip(*uses)
+    sums, ends = np.cumsum([0.0, *map(lexicon.get, terms)]), np.searchsorted(places, np.add(places, window))
+    weights = (sums[ends] - sums[:-1]).round(6)
+    worst = weights.argmax()
+    return weights[worst], sorted(set(terms[worst : ends[worst]]))
+
+
+def _candidate_terms(examples: DataFrame) -> list[str]:
+    """The terms whose examples are toxic clearly more often than examples in general."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = (Counter(), Counter())
@@ -170,10 +176,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], fr
     counted = counted.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     raised = F.col("toxic") / F.col("n") >= share + MIN_LIFT * (1 - share)
     telling = counted.where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & raised)
-    excess = (F.col("toxic") - share * F.col("n")) / F.sqrt("n")
-    chosen = telling.orderBy(excess.desc(), "term").limit(max_terms).collect()
-    sure = frozenset(row.term for row in chosen if row.toxic >= SURE_ODDS * (row.n - row.toxic + 1))
-    return [row.term for row in chosen], sure
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
 def _fit_noisy_or(matches: pa.ListArray, labels: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
@@ -181,11 +184,11 @@ def _fit_noisy_or(matches: pa.ListArray, labels: np.ndarray, n_terms: int) -> tu
 
     Stopping early leaves terms that explain the same examples with a share each.
     """
-    example, (term, exposure) = matches.value_parent_indices().to_numpy(), map(np.array, matches.flatten().flatten())
-    exposed = np.bincount(term, exposure, n_terms) + PRIOR_EXPOSURE
+    example, (term, uses) = matches.value_parent_indices().to_numpy(), map(np.array, matches.flatten().flatten())
+    used = np.bincount(term, uses, n_terms) + PRIOR_USES
     weights, base = np.full(n_terms, 0.1), 0.1
     for _ in range(FITTING_STEPS):
-        blame = labels / -np.expm1(-base - np.bincount(example, weights[term] * exposure, len(labels)))
-        weights = weights * np.bincount(term, blame[example] * exposure, n_terms) / exposed
+        blame = labels / -np.expm1(-base - np.bincount(example, weights[term] * uses, len(labels)))
+        weights = weights * np.bincount(term, blame[example] * uses, n_terms) / used
         base = (base * blame.sum() + 0.1) / (len(labels) + 1)
     return weights, base

@@ -1,13 +1,19 @@
 """Toxicity and quality scores on held-out documents. Insults and disguises are made up for the test."""
 
+import math
 import random
+import re
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from featurelab.llm import quality, toxicity
-from featurelab.llm.deobfuscation import restore_text
-from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, with_clashes
+from featurelab.llm import deobfuscation, quality, toxicity
+from featurelab.llm.batches import GOLDEN, Words, scramble
+from featurelab.llm.deobfuscation import Restorer, restore_text, symbol_table
+from featurelab.llm.labels import labelled_sample
+from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, frame, prose, with_clashes
 
 INSULTS = ["idiot", "stupid", "loser", "worthless"]
 DISGUISED = {
@@ -37,7 +43,7 @@ def toxic_model(spark):
 
 
 def test_disguises_are_undone_and_plain_text_is_kept(spark, toxic_model):
-    plain = ["a good book, (really)!", "in 2024: 3 + 4", prose(9, 200)]
+    plain = ["a good book, (really)!", "in 2024: 3 + 4", "an mp3 at 10am, on the 3rd", prose(9, 200)]
     found = by_id(restore_text(frame(spark, [*DISGUISED, *plain, None]), toxic_model.character_costs))
     assert [found[i].restored for i in range(len(found))] == [*DISGUISED.values(), *plain, ""]
 
@@ -80,3 +86,74 @@ def test_without_documents_or_labels(spark):
     assert toxicity.drop_toxic(some, harmless).count() == 2 and toxicity.drop_toxic(nothing, harmless).count() == 0
     undecided = quality.fit_quality(nothing, labels_of(spark, "quality", []))
     assert [row.score for row in quality.score_quality(some, undecided).collect()] == [0.5, 0.5]
+
+
+def test_decoding_finds_the_cheapest_of_all_lattice_paths(toxic_model):
+    symbols, costs = symbol_table(), toxic_model.character_costs.reshape((deobfuscation.SYMBOLS,) * 4)
+    restorer, pick = Restorer(toxic_model.character_costs, symbols), random.Random(0)
+
+    def language_cost(text):
+        context, total = (0, 0, 0), 0.0
+        for symbol in [*(symbols[ord(character)] for character in text), 0]:
+            total += costs[(*context, symbol)]
+            context = (*context[1:], symbol) if symbol else (0, 0, 0)
+        return total
+
+    for _ in range(150):
+        word = "".join([pick.choice("ils"), *pick.choices("dtoo10$5.*!", k=4), pick.choice("tr3")])
+        runs = [run[0] for run in re.finditer(r"(.)\1*", word)]
+        paths = {}
+        for arcs in product(*(restorer._readings((run, 0 < i < len(runs) - 1)) for i, run in enumerate(runs))):
+            text = "".join(arc[0] for arc in arcs)
+            paths[text] = min(paths.get(text, math.inf), sum(arc[2] for arc in arcs) + language_cost(text))
+        assert paths[restorer.decode(word)] == pytest.approx(min(paths.values()), abs=1e-3)
+
+
+def test_the_score_is_that_of_the_worst_window_and_padding_does_not_lower_it(spark, toxic_model):
+    model, pick = toxic_model._replace(lexicon={"idiot": 0.3, "lose-": 0.11, "book": 0.02}), random.Random(0)
+    weights = {"idiot": 0.3, "loser": 0.11, "book": 0.02, "good": 0, "really": 0}
+    texts = [pick.choices(list(weights), [1, 1, 1, 9, 9], k=pick.randrange(1, 90)) for _ in range(60)]
+    padded = [" ".join(words) + padding for padding in ("", " good" * 5_000) for words in texts]
+    found = by_id(toxicity.score_toxicity(frame(spark, padded), model, window=12))
+    for i, words in enumerate(texts * 2):
+        worst = max(sum(map(weights.get, words[start : start + 12])) for start in range(len(words)))
+        assert found[i].score == pytest.approx(1 - math.exp(-worst - model.base_weight))
+
+
+def test_an_id_is_one_example_whatever_its_rows_and_labels(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d")], DOCS)
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (2, 0), (3, 7), (None, 1)], "doc_id bigint, toxic int")
+    sample = labelled_sample(docs, labels, "toxic", 10, "doc_id", "text")
+    assert sorted(map(tuple, sample.collect())) == [(1, b"a", 1), (2, b"", 0)]
+
+
+def plain_terms(text):
+    """The term vector word by word; only the hash functions are the library's."""
+    words, vector = (text or "").encode().split(), np.zeros(quality.SLOTS)
+    for i, (word, hashed) in enumerate(zip(words, Words(pa.array([b" ".join(words)])).hashes().tolist())):
+        shape = re.sub(rb"[0-9]", b"0", re.sub(rb"[a-z\x80-\xff]", b"a", re.sub(rb"[A-Z]", b"A", word)))
+        shape = np.array([int.from_bytes(shape[:1] + shape[-2:][:1] + shape[-1:])], np.uint64)
+        again = sum(1 << back - 1 for back in (1, 2, 3) if i >= back and words[i - back] == word)
+        shape_slot = (int(scramble(shape + GOLDEN)[0]) >> 32) * 96 >> 32
+        vector[[(hashed >> 32) * 384 >> 32, 384 + shape_slot, 480 + again, 487 + min(len(word), 24)]] += 1
+    return np.sqrt(vector / max(len(words), 1))
+
+
+def test_quality_equals_a_plain_decomposition_and_vote(spark):
+    texts = [[str, str.title, lambda t: t.replace(" ", "! 1 ")][i % 3](prose(i, 10 + i)) for i in range(90)]
+    texts, labels = [*texts, *ODD_TEXTS[3:]], np.array([i % 2 for i in range(60)])
+    docs, terms = frame(spark, texts), np.array([plain_terms(text) for text in texts])
+    model = quality.fit_quality(docs, labels_of(spark, "quality", labels.tolist()), dimensions=8)
+    found = by_id(quality.score_quality(docs, model, neighbours=5))
+
+    weighted = terms * (1 + np.log((1 + len(texts)) / (1 + (terms > 0).sum(axis=0))))
+    latent = weighted @ np.linalg.svd(weighted, full_matrices=False)[2][:8].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    for i, cosines in enumerate(latent @ latent[:60].T):
+        nearest = np.argsort(cosines)[-5:]
+        assert found[i].score == pytest.approx(np.average(labels[nearest], weights=cosines[nearest]), abs=1e-3)
+
+
+def test_examples_that_tie_with_the_last_neighbour_vote_too():
+    vectors, labels = np.array([[1.0, 0.0]] * 4 + [[0.6, 0.8]]), np.array([1, 0, 0, 0, 1])
+    assert quality.vote(np.array([[1.0, 0.0]]), vectors, labels, 2)[0] == pytest.approx(0.25, abs=1e-3)
