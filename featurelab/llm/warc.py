@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import groupby
-from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,20 +14,18 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.batches import CHUNK_BYTES, chunked, column, utf8
 from featurelab.llm.groups import spread_lookup
-from featurelab.llm.warc_records import BLANK_LINE, Fields, digest, named_fields, record_bytes, split_records
+from featurelab.llm.warc_records import BLANK_LINE, GZIP_FRAME, Fields, digest, file_records, named_fields, record_bytes
 from featurelab.operators.lookups import lookup_join, pin_stored
-from featurelab.sources.storage import arrow_schema, join, list_names, materialize, rename
+from featurelab.sources.snapshots import Snapshots
+from featurelab.sources.storage import arrow_schema, join, list_names, materialize, qualified, rename
+from featurelab.sources.task_files import is_reachable, open_file
 
 CAPTURES_PER_FILE = 20_000
 COMPRESSION_LEVEL = 3
-GZIP_FRAME = 16 + zlib.MAX_WBITS
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 RESPONSE_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 
-# Unlike a blank line this cannot overlap itself, so two splits of a file agree on where it is.
-LINE_END = b"\r\n"
-
 RECORDS = """
     file string, offset bigint, record_type string, record_id string, concurrent_to array<string>,
     refers_to string, target_uri string, date string, start_line string, fields map<string, string>,
@@ -49,9 +46,10 @@ def write_archives(
     url_col: str = "url",
     payload_col: str = "html",
     captures_per_file: int = CAPTURES_PER_FILE,
-) -> None:
-    """Archive each page as a request, a response and a metadata record, in `.warc.gz` files in a new folder.
+) -> str:
+    """Archive each page as a request, a response and a metadata record, and return the folder of `.warc.gz` files.
 
+    That folder is published below `folder` once it is complete, and readers then see it in place of earlier ones.
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is the
     response and the others are revisits of it. The metadata record holds the id as `page-id`. A null
     payload is empty, a null address is `about:blank`, and a page without an id is always a response.
@@ -80,10 +78,14 @@ def write_archives(
     # Spark's text writer commits files safely on any file system, but ends each row with a separator.
     # A small gzip member ends in a zero, the top byte of its length, which can serve as that separator.
     members = captures.mapInArrow(members_of, "value binary").select(F.col("value").cast("string"))
-    members.write.options(lineSep="\0", compression="none", maxRecordsPerFile=captures_per_file).text(folder)
-    for name in list_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            rename(pages.sparkSession, join(folder, name), join(folder, name.removesuffix(".txt") + ".warc.gz"))
+    runs = Snapshots(pages.sparkSession, folder)
+    latest = runs.latest()
+    with runs.publish(latest.number + 1 if latest else 0) as own:
+        members.write.options(lineSep="\0", compression="none", maxRecordsPerFile=captures_per_file).text(own)
+        for name in list_names(runs.spark, own):
+            if name.endswith(".txt"):
+                rename(runs.spark, join(own, name), join(own, name.removesuffix(".txt") + ".warc.gz"))
+    return own
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
@@ -91,29 +93,29 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
 
     For HTTP messages, `start_line` and `fields` are the HTTP header and the payload is the body as
     stored; for `warc-fields` blocks, `fields` holds those. Size and digest are measured, and `intact`
-    says that they match any SHA-1 that the record states. Damaged stretches give a row of the type
-    `damaged`. Files of any size are streamed, so a task holds about one record at a time.
+    says that they match any SHA-1 that the record states. A wrong length, a broken or truncated gzip
+    member, a header of over a mebibyte and any other damaged stretch each give one row of the type
+    `damaged`, and cost no other record. Tasks stream the files, and hold about one record at a time;
+    only on a file system that PyArrow lacks does Spark load each file whole.
     """
-    # A compressed file is never split, so its pieces reach one task in order. Those of a plain one are put back.
-    compressed = _pieces(spark, path, "*.warc.gz", BLANK_LINE)
-    plain = _pieces(spark, path, "*.warc", LINE_END, "_metadata.file_block_start")
-    plain = plain.withColumn("place", F.monotonically_increasing_id()).repartition("file")
-    plain = plain.sortWithinPartitions("file", "file_block_start", "place").select(*compressed.columns)
-    schema = arrow_schema(RECORDS)
+    published = Snapshots(spark, path).latest()
+    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    files = spark.read.load(published.path if published else path, "binaryFile", **options)
+    streamed, schema = is_reachable(qualified(spark, path)), arrow_schema(RECORDS)
 
     def records_of(batches: Batches) -> Batches:
-        stream = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["piece"].to_pylist()))
         rows, held = [], 0
-        for name, parts in groupby(stream, itemgetter(0)):
-            for offset, fields, block in split_records(piece for _, piece in parts):
-                rows.append({"file": name, "offset": offset, **_record_row(fields, block, payloads)})
-                held += len(block) + 256
-                if held > 4 * CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held = [], 0
+        for found in (row for batch in batches for row in batch.to_pylist()):
+            with open_file(found["path"]) if streamed else io.BytesIO(found["content"]) as file:
+                for offset, fields, block in file_records(file, found["path"].endswith(".gz")):
+                    rows.append({"file": found["path"], "offset": offset, **_record_row(fields, block, payloads)})
+                    held += len(block) + 256
+                    if held > 4 * CHUNK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return compressed.unionByName(plain).mapInArrow(records_of, RECORDS)
+    return files.select("path", *([] if streamed else ["content"])).mapInArrow(records_of, RECORDS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -169,13 +171,6 @@ def read_captures(spark: SparkSession, path: str, payloads: bool = True) -> Data
     return resolve_revisits(materialize(assemble_captures(materialize(read_records(spark, path, payloads)))))
 
 
-def _pieces(spark: SparkSession, path: str, names: str, separator: bytes, *more: str) -> DataFrame:
-    """The bytes of each matching `file`, cut into a `piece` after every separator."""
-    cut = spark.read.text(path, lineSep=separator.decode(), pathGlobFilter=names, recursiveFileLookup=True)
-    piece = F.concat(F.col("value").cast("binary"), F.lit(separator))
-    return cut.select(F.col("_metadata.file_path").alias("file"), piece.alias("piece"), *more)
-
-
 def _record_id(kind: str, page: Column) -> Column:
     """A name-based UUID (version 3 layout) from the record's role, its page and the payload."""
     name = F.md5(F.concat_ws(":", F.lit(kind), F.coalesce(page.cast("string"), "url"), F.hex("sha256")))

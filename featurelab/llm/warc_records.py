@@ -4,14 +4,33 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
+import math
 import re
+import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
+from itertools import chain
+from typing import BinaryIO
 
 BLANK_LINE = b"\r\n\r\n"
 VERSION = b"WARC/1."
+VERSION_LINE = re.compile(rb"(?<!/)WARC/1\.\d\r\n")
 MAX_HEADER_BYTES = 2**20
 
+GZIP_FRAME = 16 + zlib.MAX_WBITS
+GZIP_MAGIC = b"\x1f\x8b\x08"
+
+# Deflate expands at most about a thousandfold, so this also bounds what one piece inflates to.
+PIECE_BYTES = 2**13
+WAITING_PIECES = 16
+
+# In a stream of pieces: where no record goes on, and where the unfinished record's bytes prove untrustworthy.
+EDGE, BROKEN = b"", None
+
 Fields = list[tuple[str, str]]
+Record = tuple[int, Fields | None, bytes]
 
 
 def digest(payload: bytes) -> str:
@@ -33,27 +52,43 @@ def named_fields(lines: bytes) -> Fields:
     return [(name.lower(), value.strip()) for name, colon, value in parts if colon]
 
 
-def split_records(pieces: Iterable[bytes]) -> Iterator[tuple[int, Fields | None, bytes]]:
+def file_records(file: BinaryIO, compressed: bool) -> Iterator[Record]:
+    """`split_records` for one seekable archive."""
+    if compressed:
+        return split_records(_inflated(file))
+    size = file.seek(0, io.SEEK_END)
+    file.seek(0)
+    return split_records(iter(lambda: file.read(MAX_HEADER_BYTES), b""), size)
+
+
+def split_records(pieces: Iterable[bytes | None], size: float = math.inf) -> Iterator[Record]:
     """The offset, header fields and block of each record in a stream that arrives in arbitrary pieces.
 
-    Blocks are measured by `Content-Length`, so they may hold anything. Bytes that are not a record,
-    or a record that is cut short, come out once with no fields, and reading goes on at the next record.
+    Blocks are measured by `Content-Length`, so they may hold anything. Bytes that are not a record, or a
+    record whose length is wrong, come out once with no fields, and reading goes on at the next record.
+    A length that passes an `EDGE` or the stream's `size` is known to be wrong without reading further.
     """
     held, offset, needed, lost = bytearray(), 0, 0, False
-    for piece in pieces:
+    for piece in chain(pieces, [EDGE]):
+        if piece is BROKEN:
+            if not lost:
+                yield offset, None, b""
+            held, offset, needed, lost = bytearray(), offset + len(held), 0, True
+            continue
         held += piece
-        at = 0
-        while len(held) - at >= max(needed, len(VERSION)):
+        at, more = 0, piece != EDGE
+        while len(held) - at >= (max(needed, len(VERSION)) if more else 1):
             header_end = held.find(BLANK_LINE, at, at + MAX_HEADER_BYTES) if held.startswith(VERSION, at) else None
-            if header_end == -1 and len(held) - at < MAX_HEADER_BYTES:
+            if header_end == -1 and len(held) - at < MAX_HEADER_BYTES and more:
                 break
-            if header_end and header_end > 0:
+            # A header that is cut short runs into the next record's version line.
+            if header_end and header_end > 0 and not VERSION_LINE.search(held, at + 1, header_end):
                 fields = named_fields(held[at:header_end])
                 length = dict(fields).get("content-length", "")
-                if length.isascii() and length.isdigit():
+                if re.fullmatch("[0-9]{1,20}", length):
                     start = header_end + len(BLANK_LINE)
                     needed = start + int(length) + len(BLANK_LINE) - at
-                    if len(held) - at < needed:
+                    if len(held) - at < needed <= size - offset - at and more:
                         break
                     if held.startswith(BLANK_LINE, start + int(length)):
                         yield offset + at, fields, bytes(held[start : start + int(length)])
@@ -67,5 +102,37 @@ def split_records(pieces: Iterable[bytes]) -> Iterator[tuple[int, Fields | None,
             at, needed = following, 0
         offset += at
         del held[:at]
-    if held.strip() and not lost:
-        yield offset, None, b""
+
+
+def _inflated(file: BinaryIO) -> Iterator[bytes | None]:
+    """The bytes of all gzip members, with an `EDGE` before each that opens a record.
+
+    A member that is cut short inflates some of the members after it before that shows. So its last
+    pieces wait for its checksum, and are dropped if it fails and another member follows.
+    """
+    start, size = 0, file.seek(0, io.SEEK_END)
+    while file.seek(start) < size:
+        member, waiting = zlib.decompressobj(GZIP_FRAME), deque()
+        with suppress(zlib.error):
+            while not member.eof and (compressed := file.read(PIECE_BYTES)):
+                if piece := member.decompress(compressed):
+                    waiting += [EDGE, piece] if not waiting and piece.startswith(VERSION) else [piece]
+                if len(waiting) > WAITING_PIECES:
+                    yield waiting.popleft()
+        start = file.tell() - len(member.unused_data) if member.eof else _next_member(file, start + 1)
+        if member.eof or start == size:
+            yield from waiting
+        if not member.eof:
+            yield BROKEN
+
+
+def _next_member(file: BinaryIO, start: int) -> int:
+    """Where the next gzip header may begin, or else the end of the file."""
+    while True:
+        file.seek(start)
+        ahead = file.read(PIECE_BYTES + len(GZIP_MAGIC))
+        if GZIP_MAGIC in ahead:
+            return start + ahead.index(GZIP_MAGIC)
+        if len(ahead) <= PIECE_BYTES:
+            return start + len(ahead)
+        start += PIECE_BYTES

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import random
 import zlib
 from datetime import UTC, datetime
@@ -12,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from featurelab.llm import warc
-from featurelab.llm.warc_records import record_bytes, split_records
+from featurelab.llm.warc_records import file_records, record_bytes, split_records
 from tests.llm.corpus import ODD_TEXTS, settings, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
@@ -48,7 +49,7 @@ def test_payloads_come_back_and_copies_revisit_the_largest_id(spark, tmp_path):
 
 def test_files_hold_one_gzip_member_per_record(spark, tmp_path):
     archive(spark, tmp_path / "out", [(1, "http://a.example/x?q#top", "hello")])
-    data, records = b"".join(path.read_bytes() for path in (tmp_path / "out").glob("*.warc.gz")), []
+    data, records = b"".join(path.read_bytes() for path in (tmp_path / "out").glob("*/*.warc.gz")), []
     while data:
         member = zlib.decompressobj(31)
         records.append(member.decompress(data))
@@ -107,3 +108,45 @@ def test_reading_goes_on_after_damage(damage):
     good = record_bytes({"WARC-Type": "resource"}, b"kept")
     found = list(split_records([good, damage, good, good[:-6]]))
     assert [fields and block for _, fields, block in found] == [b"kept", None, b"kept", None]
+
+
+def resource(number):
+    return record_bytes({"WARC-Type": "resource"}, random.Random(number).randbytes(number * 37 % 20_000))
+
+
+# Made up for the test: records whose length or header is wrong, and gzip members that are cut or spoiled.
+WRONG_RECORDS = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort\r\n\r\n" % n for n in (900, 10**12, 10**30)]
+WRONG_RECORDS += [resource(9)[:25], resource(9)[:-30]]
+MEMBER = gzip.compress(resource(500))
+BROKEN_MEMBERS = [MEMBER[:2], MEMBER[:40], MEMBER[:-900], MEMBER[:99] + b"spoiled" + MEMBER[106:], b"not gzip"]
+
+
+@pytest.mark.parametrize(
+    "pack, damage",
+    [
+        *((bytes, record) for record in WRONG_RECORDS),
+        *((gzip.compress, member) for member in [*map(gzip.compress, WRONG_RECORDS), *BROKEN_MEMBERS]),
+    ],
+    ids=lambda value: getattr(value, "__name__", None) or str(len(value)),
+)
+@pytest.mark.parametrize("before", [0, 3, 400])
+def test_damage_costs_one_row_and_no_good_record(pack, damage, before):
+    good = [resource(number) for number in range(400)]
+    data = b"".join([*map(pack, good[:before]), damage, *map(pack, good[before:])])
+    records = file_records(io.BytesIO(data), compressed=pack is not bytes)
+    found = [fields and record_bytes({"WARC-Type": "resource"}, block) for _, fields, block in records]
+    assert found == [*good[:before], None, *good[before:]]
+
+
+@pytest.mark.parametrize("remote", [False, True])
+def test_damaged_files_are_read_to_their_end_on_any_file_system(spark, tmp_path, remote):
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(resource(1) + WRONG_RECORDS[1] + resource(2) * 1_000))
+    (tmp_path / "cut short.warc.gz").write_bytes((MEMBER * 3)[:-99])
+    with settings(spark, {"fs.viewfs.mounttable.archives.link./all": tmp_path.as_uri()}):
+        records = warc.read_records(spark, "viewfs://archives/all" if remote else str(tmp_path))
+        assert dict(records.groupBy("record_type").count().collect()) == {"resource": 1_003, "damaged": 2}
+
+
+def test_a_rerun_takes_the_place_of_the_earlier_archives(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([(1, "u", "old"), (2, "u", "older")], PAGES), str(tmp_path), NOW)
+    assert [capture.content.payload for capture in archive(spark, tmp_path, [(1, "u", "new")])] == [b"new"]
