@@ -106,8 +106,11 @@ class BallTree(NamedTuple):
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact integer inner products; any beyond 64 bits stop at that limit."""
+    """Exact integer inner products; one beyond 64 bits is an error."""
     left, right = queries.astype(float), vectors.astype(float)
     if np.abs(left).max(initial=0) * np.abs(right).max(initial=0) * left.shape[1] < EXACT_DOUBLES:
         return (left @ right.T).astype(np.int64)
-    return np.clip(queries.astype(object) @ vectors.astype(object).T, LOWEST, HIGHEST).astype(np.int64)
+    products = queries.astype(object) @ vectors.astype(object).T
+    if np.abs(products).max() > HIGHEST:
+        raise OverflowError("An inner product does not fit 64 bits; quantize the vectors with a smaller scale")
+    return products.astype(np.int64)

@@ -1,31 +1,38 @@
 """Exact top-k inner-product search over sharded ball trees.
 
 Candidates are dealt to shards by a hash of their id, so copies of one vector spread evenly, and each
-shard's tree is stored once. A query visits the shards in waves of growing size. Every wave starts
-from the k-th best score of all waves before it, so later trees prune against the score that the
-others have reached, and return only what beats it. Queries travel in blocks; nothing is broadcast.
+shard's tree is stored once. The shards are searched in waves of growing size. Every wave starts from
+the k-th best score of all waves before it, so later trees prune against the score that the others
+have reached, and return only what beats it.
+
+A tree moves once, to a host: a task that keeps as many trees as fit its memory while the queries and
+their bars stream past in packed blocks. Only those blocks are copied, once for each host.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelab.functions.arrays import from_block, to_block
 from featurelab.llm.ball_tree import HIGHEST, LOWEST, BallTree, Best
 from featurelab.llm.batches import column, offsets_of, ranges
-from featurelab.sources.storage import arrow_table, local_table, materialize
+from featurelab.sources.storage import local_table, materialize
 
 SHARD_ROWS = 32_768
 BLOCK_QUERIES = 4_096
 LEAF_ROWS = 64
+HOST_BYTES = 2**28
 WAVE_GROWTH = 16
 
-TREES = "shard bigint, tree binary"
+TREES = "shard bigint, size bigint, tree binary"
 HITS = "query_id bigint, id bigint, score bigint"
 
 
@@ -45,41 +52,42 @@ def top_k_inner_product(
     shard_rows: int = SHARD_ROWS,
     block_queries: int = BLOCK_QUERIES,
     leaf_rows: int = LEAF_ROWS,
+    host_bytes: int = HOST_BYTES,
 ) -> DataFrame:
     """Each query's `k` best candidates (all, if fewer): `query_id`, `rank` from 1, their id and `score`.
 
     Vectors hold integers (see `quantized`), so scores are exact; ties go to the smaller id. With
     `exclude_self`, a query skips the candidate that has its id. Rows with a null id, vector or
     component take no part. Of rows that share an id, the greatest vector stands for it. A shorter
-    vector counts as padded with zeros. The three sizes bound a task's memory and change no result.
+    vector counts as padded with zeros. A score beyond 64 bits fails the job. The four sizes bound
+    a task's memory and change no result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spark = candidates.sparkSession
     ids, most_rows = _id_counts(candidates, id_col)
-    shards = max(math.ceil(ids / shard_rows), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(math.ceil(ids / shard_rows), cores)
     usable = _usable(candidates, id_col, vector_col)
     # Rows that share an id would all land in one shard, so they are reduced to one beforehand.
     dealt = (_one_per_id(usable) if most_rows > 1 else usable).withColumn("shard", _lot("id", shards))
     trees = materialize(dealt.groupBy("shard").applyInArrow(_builder(leaf_rows), TREES))
 
     asked = materialize(_one_per_id(_usable(queries, id_col, vector_col)).withColumnRenamed("id", "query_id"))
-    # Each shard gets a `shards`-th of all queries per step, so a wave needs blocks in proportion to its steps.
-    queries_per_step = asked.count() / shards
+    blocks, tree_bytes = max(1, math.ceil(asked.count() / block_queries)), trees.agg(F.max("size")).first()[0] or 0
     best, done = local_table(spark, [], f"{HITS}, rank int"), 0
     while done < shards:
-        steps = range(done, min(shards, max(1, done * WAVE_GROWTH)))
-        blocks = max(1, math.ceil(queries_per_step * len(steps) / block_queries))
+        wave = range(done, min(shards, max(1, done * WAVE_GROWTH)))
+        hosts = min(len(wave), max(cores, math.ceil(len(wave) * tree_bytes / host_bytes)))
         bars = best.where(F.col("rank") == k).selectExpr("query_id", "score AS bar", "id AS bar_id")
-        visits = asked.join(bars, "query_id", "left").withColumn("step", _each(steps))
-        visits = visits.withColumns(
-            {"shard": (_lot("query_id", shards) + F.col("step")) % shards, "block": _lot("query_id", blocks, salt=1)}
-        )
-        copies = trees.withColumn("block", _each(range(blocks)))
-        met = visits.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block"))
-        hits = met.applyInArrow(_searcher(k, exclude_self), HITS).unionByName(best.drop("rank"))
+        barred = asked.join(bars, "query_id", "left").withColumn("lot", _lot("query_id", blocks))
+        packed = barred.groupBy("lot").applyInArrow(_packed, "queries binary").withColumn("host", _each(range(hosts)))
+        hosted = trees.where(F.col("shard").between(wave[0], wave[-1])).selectExpr(f"shard % {hosts} AS host", "tree")
+        met = hosted.unionByName(packed, allowMissingColumns=True).repartitionById(hosts, F.col("host").cast("int"))
+        trees_first = met.sortWithinPartitions("host", F.col("tree").isNull())
+        hits = trees_first.mapInArrow(_searcher(k, exclude_self), HITS).unionByName(best.drop("rank"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        best, done = materialize(hits.withColumn("rank", rank).where(F.col("rank") <= k)), steps.stop
+        best, done = materialize(hits.withColumn("rank", rank).where(F.col("rank") <= k)), wave.stop
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
@@ -100,17 +108,16 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _lot(name: str, lots: int, salt: int = 0) -> Column:
-    return F.pmod(F.xxhash64(name, F.lit(salt)), F.lit(lots))
+def _lot(name: str, lots: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(lots))
 
 
 def _each(numbers: range) -> Column:
     return F.explode(F.sequence(F.lit(numbers.start).cast("bigint"), F.lit(numbers.stop - 1).cast("bigint")))
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+def _matrix(vectors: pa.Array) -> np.ndarray:
     """The vectors as lines of a matrix, padded with zeros, in the narrowest type that holds them."""
-    vectors = vectors.combine_chunks()
     lengths, values = np.diff(offsets_of(vectors)), vectors.flatten().to_numpy()
     largest = max(-int(values.min(initial=0)), int(values.max(initial=0)) + 1)
     matrix = np.zeros((len(lengths), lengths.max()), np.min_scalar_type(-largest))
@@ -120,23 +127,36 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 def _builder(leaf_rows: int) -> Callable:
     def build(rows):
-        tree = BallTree.build(rows["id"].to_numpy(), _matrix(rows["vector"]), leaf_rows).to_bytes()
-        return pa.table({"shard": rows["shard"][:1], "tree": pa.array([tree])})
+        tree = BallTree.build(rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks()), leaf_rows).to_bytes()
+        return pa.table({"shard": rows["shard"][:1], "size": [len(tree)], "tree": [tree]})
 
     return build
 
 
+def _packed(queries: pa.Table) -> pa.Table:
+    """A block of queries with their bars as one value; a query without `k` hits yet has the lowest bar."""
+    bars = [queries["bar"].fill_null(LOWEST), queries["bar_id"].fill_null(HIGHEST)]
+    columns = [values.combine_chunks() for values in (queries["query_id"], queries["vector"], *bars)]
+    return pa.table({"queries": [to_block(pa.record_batch(columns, ["id", "vector", "bar", "bar_id"]))]})
+
+
 def _searcher(k: int, exclude_self: bool) -> Callable:
-    nothing = arrow_table([], HITS)
-
-    def search(visits, trees):
-        if len(visits) == 0 or len(trees) == 0:
-            return nothing
-        ids = visits["query_id"].to_numpy()
-        best = Best(visits["bar"].fill_null(LOWEST).to_numpy(), visits["bar_id"].fill_null(HIGHEST).to_numpy(), k)
-        tree = BallTree.from_bytes(trees["tree"][0].as_py())
-        tree.search(_matrix(visits["vector"]), ids if exclude_self else None, best)
+    def hits_of(queries: pa.RecordBatch, trees: list[BallTree]) -> pa.RecordBatch:
+        ids, bars, bar_ids = (queries[name].to_numpy().astype(np.int64) for name in ("id", "bar", "bar_id"))
+        best, vectors = Best(bars, bar_ids, k), _matrix(queries["vector"])
+        for tree in trees:
+            tree.search(vectors, ids if exclude_self else None, best)
         asking = np.repeat(ids, best.found.sum(axis=1))
-        return pa.table({"query_id": asking, "id": best.ids[best.found], "score": best.scores[best.found]})
+        return pa.record_batch({"query_id": asking, "id": best.ids[best.found], "score": best.scores[best.found]})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["host"].to_pylist(), batch["tree"], batch["queries"]))
+        for _, hosted in groupby(rows, itemgetter(0)):
+            trees = []
+            for _, tree, queries in hosted:
+                if tree.is_valid:
+                    trees.append(BallTree.from_bytes(tree.as_py()))
+                else:
+                    yield hits_of(from_block(queries), trees)
 
     return search

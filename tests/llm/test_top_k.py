@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from featurelab.llm import top_k
@@ -23,7 +24,7 @@ def brute_force(queries, vectors, k):
     return sorted(found)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_rows": 20, "block_queries": 16, "leaf_rows": 2}])
+@pytest.mark.parametrize("sizes", [{}, {"shard_rows": 20, "block_queries": 16, "leaf_rows": 2, "host_bytes": 9_000}])
 def test_search_equals_brute_force_with_ties_and_copies(spark, sizes):
     random = np.random.default_rng(0)
     vectors = dict(enumerate(random.integers(-3, 4, (400, 5)).tolist()))
@@ -75,3 +76,29 @@ def test_bounds_and_a_shared_bar_prune():
     from_scratch = tree.search(queries, None, best)
     assert from_scratch < 50 * 4_000 / 4
     assert tree.search(queries, None, Best(best.scores[:, 0] * 2, no_ids, 3)) < from_scratch / 4
+
+
+@pytest.mark.parametrize("block_queries", [3, 1_000])
+def test_each_tree_moves_once_however_many_blocks_of_queries_there_are(spark, monkeypatch, block_queries):
+    make_searcher, arrived = top_k._searcher, spark.sparkContext.accumulator(0)
+
+    def counting_searcher(*settings):
+        search = make_searcher(*settings)
+
+        def counted(batch):
+            arrived.add(len(batch) - batch["tree"].null_count)
+            return batch
+
+        return lambda batches: search(map(counted, batches))
+
+    monkeypatch.setattr(top_k, "_searcher", counting_searcher)
+    table = spark.range(2_000).selectExpr("id AS vec_id", "array(id % 17, id % 5) AS embedding")
+    found = top_k_inner_product(table.where("vec_id % 20 = 0"), table, 2, shard_rows=100, block_queries=block_queries)
+    assert found.count() == 200
+    assert arrived.value == max(20, spark.sparkContext.defaultParallelism)
+
+
+def test_a_score_beyond_64_bits_fails(spark):
+    table = spark.createDataFrame([(i, [10**9 + i] * 64) for i in range(3)], VECTORS)
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        top_k_inner_product(table, table, 1)
