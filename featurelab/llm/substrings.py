@@ -56,12 +56,14 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    # The hash of the text tells apart rows that share an id, and stands in for a missing one.
-    doc = F.struct(column(id_col).alias("id"), F.hash(column(text_col)).alias("check")).alias("doc")
-    texts = docs.select(doc, utf8(column(text_col)).alias("text"))
+    texts = docs.select(column(id_col).alias("id"), utf8(column(text_col)).alias("text"))
+    # A digest of the text tells apart rows that share an id, or lack one; unique ids travel without it.
+    unique = texts.groupBy("id").count().where("count > 1").isEmpty()
+    digest = [] if unique else [F.unhex(F.sha2("text", 256)).alias("digest")]
+    texts = texts.select(F.struct("id", *digest).alias("doc"), "text")
     doc_type = texts.schema["doc"].dataType.simpleString()
 
-    anchors = Scratch(_shared_anchors(texts, doc_type, window))
+    anchors = _shared_anchors(texts, doc_type, window)
     suffixes = Scratch(_suffixes(texts.join(anchors.table.hint("merge"), "doc"), doc_type, window))
     anchors.remove()
     spans = _repeats(suffixes.table, doc_type, window, group_suffixes)
@@ -75,8 +77,11 @@ def remove_repeats(
     return cleaned.select(F.col("id").alias(id_col), "n_words", "n_removed", kept_text, "removed")
 
 
-def _shared_anchors(texts: DataFrame, doc_type: str, window: int) -> DataFrame:
-    """Per document, where those of its sampled suffixes start whose first half-window is not unique."""
+def _shared_anchors(texts: DataFrame, doc_type: str, window: int) -> Scratch:
+    """Per document, where those of its sampled suffixes start whose first half-window is not unique.
+
+    Half-windows are counted partially and looked up by a salted join, so boilerplate is no hot key.
+    """
 
     def anchors_of(batches: Batches) -> Batches:
         for batch in chunked(batches, "text"):
@@ -84,16 +89,20 @@ def _shared_anchors(texts: DataFrame, doc_type: str, window: int) -> DataFrame:
             suffixes = sample_suffixes(words, window)
             prefix = suffixes.prefix_hashes(anchor_words(window))
             first, copied = _copies(prefix)
-            # One suffix stands for its prefix; the chunk's others need no count, and go by a key of their own.
-            key = np.where(first, prefix, prefix + np.arange(1, len(prefix) + 1))
+            # One suffix stands for its prefix; the chunk's others need no count.
+            key = pa.array(prefix, mask=~first)
             anchor = (suffixes.anchor - words.bounds[suffixes.text]).astype(np.int32)
             doc = batch["doc"].take(suffixes.text)
             yield pa.record_batch({"doc": doc, "anchor": anchor, "key": key, "copied": copied})
 
-    anchors = texts.mapInArrow(anchors_of, f"doc {doc_type}, anchor int, key bigint, copied boolean")
-    shared = F.col("copied") | (F.count("*").over(Window.partitionBy("key")) > 1)
-    found = anchors.withColumn("shared", shared).where("shared")
-    return found.groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
+    anchors = Scratch(texts.mapInArrow(anchors_of, f"doc {doc_type}, anchor int, key bigint, copied boolean"))
+    counts = anchors.table.where("key IS NOT NULL").groupBy("key").count()
+    shared = pin_stored(counts.where("count > 1").select("key"))
+    elsewhere = lookup_join(anchors.table.where("NOT copied"), shared, ["key"], "left_semi")
+    found = anchors.table.where("copied").unionByName(elsewhere)
+    by_document = Scratch(found.groupBy("doc").agg(F.collect_set("anchor").alias("anchors")))
+    anchors.remove()
+    return by_document
 
 
 def _suffixes(anchored: DataFrame, doc_type: str, window: int) -> DataFrame:

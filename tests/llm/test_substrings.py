@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurelab.llm.substrings import remove_repeats
-from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, frame, prose, with_clashes
+from featurelab.operators import lookups
+from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, frame, prose, settings, with_clashes
 
 
 def brute_force(texts, window):
@@ -56,3 +58,17 @@ def test_repeated_and_missing_ids(spark):
 
 def test_no_documents(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
+
+
+def test_texts_without_ids_keep_their_own_spans_when_short_hashes_clash(spark):
+    texts = spark.range(300_000).selectExpr("concat('w', id, ' ', md5(string(id))) AS text")
+    clashes = texts.groupBy(F.hash("text")).agg(F.min("text").alias("one"), F.max("text").alias("other"))
+    _, one, other = clashes.where("one < other").first()
+    found = remove_repeats(spark.createDataFrame([(None, one), (None, other), (1, other)], DOCS), window=2)
+    assert sorted(row.kept_text for row in found.collect()) == ["", "", one]
+
+
+def test_a_passage_in_every_chunk_goes_through_the_salted_join(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        check(spark, [f"{prose(i, 5)} {prose(999, 36)} {prose(-i, 5)}" for i in range(1, 100)], 35)
