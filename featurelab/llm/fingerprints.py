@@ -32,8 +32,9 @@ def fingerprint(text: Column, bits: int = BITS, term_words: int = TERM_WORDS) ->
     """The SimHash of a text, as an array of `bits / 64` words.
 
     A term is `term_words` consecutive words with A to Z lower-cased, or fewer at the end of the text.
-    It weighs its length, since short terms are the common ones, times 1 + ln(occurrences). Each bit
-    of its hash adds or subtracts that weight, and the fingerprint has the bits whose sum is positive.
+    It weighs its length in bytes, since short terms are the common ones, times 1 + ln(occurrences).
+    Lengths beyond 31 weigh as 31, so that one long address or blob cannot outvote a text. Each bit of
+    the whole term's hash adds or subtracts that weight, and the fingerprint has the bits whose sum is positive.
     Weights are whole numbers and depend on the text alone, so equal texts get equal fingerprints in
     any corpus. Null and blank texts get zero.
     """

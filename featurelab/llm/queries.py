@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.llm import (
+    edited_texts,
     fill_in_middle,
+    fingerprints,
     mixing,
     near_duplicates,
     pieces,
@@ -82,6 +84,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(toxicity.score_toxicity(docs, model), held_out)
 
 
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, its likeness to an edited version and to the next document, and `n_near`."""
+    compared = materialize(edited_texts.compare_with_edits(read_table(spark, data_dir, "documents")))
+    prints = [fingerprints.as_hex(F.col(name)).alias(name) for name in ("fingerprint", "edited_fingerprint")]
+    counted = fingerprints.count_near(compared)
+    return counted.select("doc_id", "n_chars", "edited_sha256", *prints, "near_edited", "near_next", "n_near")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document gives to a mix of 150% of the corpus, at two epochs a source at most."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), **MIX).drop("source")

@@ -16,6 +16,17 @@ NEAREST_EMBEDDINGS = """
     QUALIFY rank <= 5
 """
 
+EDITED_TEXTS = """
+    WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents),
+    paired AS (
+        SELECT *, length(text) AS n_chars, coalesce(lead(text) OVER by_id, first_value(text) OVER by_id) AS following
+        FROM texts
+        WINDOW by_id AS (ORDER BY doc_id NULLS FIRST, sha256(text))
+    )
+    SELECT doc_id, n_chars, sha256(left(text, n_chars - n_chars // 2) || left(following, n_chars // 2)) AS edited_sha256
+    FROM paired
+"""
+
 REPEATS_REMOVED = r"""
     WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
     places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
