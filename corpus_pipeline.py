@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the standard
-tables. All but the last return the columns that they were given. Null texts count as empty ones,
-and an empty table passes through every stage.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+works on whole texts of any length. Null texts count as empty ones, and an empty table passes through.
 """
 
 from __future__ import annotations
@@ -16,23 +16,32 @@ from featurelab.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic in any window.
+
+    A score right on the threshold drops. Null and empty texts stay, and repeated rows share their fate.
+    """
     model = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that 3-word shingles and a distance of two bits link."""
+    """Keep the smallest id of each group that 3-word shingles and a distance of two bits link.
+
+    Of rows that tie for it, or repeat, one stays. Texts without a word are one group.
+    """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder; all documents stay."""
+    """Replace every secret by a placeholder, however many documents hold it; all rows stay, and null stays null."""
     return _recounted(secret_scan.redact_secrets(docs, secret_scan.fit_dictionary(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; a repeated document keeps its id."""
+    """Repeat or leave out documents until each source has its share; a repeated document keeps its id.
+
+    The null source is a source of its own. Texts without a word add nothing to a mix and are left out.
+    """
     return _recounted(mixing.mix_sources(docs, **queries.MIX))
 
 
