@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featurelab import queries
 from featurelab.customers import CUSTOMERS
 from featurelab.operators.tokens import SPLITS
-from featurelab.plans import exports, reports, retraining, scoring, shard_scores, text
+from featurelab.plans import exports, reports, retraining, scoring, shard_scores, shardwise, text
 from featurelab.queries.inputs import CHURN_MODEL, TEXT_MODEL
 from featurelab.recipe import Recipe
 from featurelab.sources.delimited import read_lines
@@ -77,6 +77,16 @@ def retrain_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return text.retrain_on_shards(lines, model, options.output, **schedule, state_dir=options.model)
 
 
+def retrain_text_by_shard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Continue training a saved text classifier of any size with one update per pair of files."""
+    model, lines = load_text_model(spark, options.model, options.model_name), read_shard_lines(spark, options.input)
+    examples = text.store_examples(lines, model.vocabulary, options.output).examples
+    run, schedule = (examples, model, options.output), shardwise.Schedule(options.epochs, options.group_shards)
+    if options.bigrams:
+        return shardwise.train_on_bigrams(*run, schedule=schedule).curve
+    return shardwise.train_shard_by_shard(*run, schedule=schedule, state_dir=options.model).curve
+
+
 def score_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score one split's numbered data files, in a range of shards, with a saved text classifier."""
     model, shards = load_text_model(spark, options.model, options.model_name), (options.first, options.last)
@@ -128,6 +138,11 @@ def parser() -> argparse.ArgumentParser:
     command.add_argument("--epochs", type=int, default=text.EPOCHS)
     command.add_argument("--updates-per-epoch", type=int, default=text.UPDATES_PER_EPOCH)
 
+    command = add_job(retrain_text_by_shard, model_name=TEXT_MODEL)
+    command.add_argument("--epochs", type=int, default=text.EPOCHS)
+    command.add_argument("--group-shards", type=int, default=shardwise.GROUP_SHARDS, help="shards trained in sequence")
+    command.add_argument("--bigrams", action="store_true", help="first give every token pair its own embedding")
+
     command = add_job(score_text, model_name=TEXT_MODEL)
     command.add_argument("--split", required=True, choices=SPLITS)
     command.add_argument("--first", type=int, default=0, help="first shard (default: 0)")

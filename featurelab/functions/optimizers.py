@@ -1,6 +1,8 @@
 """Update rules for continued training.
 
-The rules use only arithmetic operators, so the same code updates NumPy arrays and Spark columns.
+`update` uses only arithmetic operators, so the same code updates NumPy arrays and Spark columns. The
+other two methods serve embeddings, of which a batch uses few rows. They take a `stacked` array: the
+matrix of the weights, and then that of each slot.
 """
 
 from __future__ import annotations
@@ -11,6 +13,9 @@ import numpy as np
 
 from featurelab.functions.network import Network
 
+# A share of a step that no double can show.
+NEGLIGIBLE = 1e-18
+
 
 class Sgd(NamedTuple):
     """Plain gradient descent: subtract `rate` times the gradient."""
@@ -25,6 +30,14 @@ class Sgd(NamedTuple):
         """The weights and slots after update number `step`, counted from 1."""
         return weights - self.rate * gradient, slots
 
+    def update_rows(self, stacked: np.ndarray, rows: np.ndarray, gradient: np.ndarray, step: int) -> None:
+        """`update` in place, for a gradient that is zero outside some distinct rows."""
+        stacked[0, rows] -= self.rate * gradient
+
+    def idle_change(self, stacked: np.ndarray, done: int, steps: int) -> float:
+        """The change from `steps` updates with a gradient of zero, after `done` updates."""
+        return 0.0
+
 
 class Adam(NamedTuple):
     """Adam with bias-corrected moments (Kingma and Ba, 2015)."""
@@ -45,6 +58,30 @@ class Adam(NamedTuple):
         spread = (second / (1.0 - self.beta2**step)) ** 0.5 + self.epsilon
         return weights - self.rate / (1.0 - self.beta1**step) * first / spread, (first, second)
 
+    def update_rows(self, stacked: np.ndarray, rows: np.ndarray, gradient: np.ndarray, step: int) -> None:
+        """`update` in place, for a gradient that is zero outside some distinct rows."""
+        weights, first, second = stacked
+        first *= self.beta1
+        second *= self.beta2
+        first[rows] += (1.0 - self.beta1) * gradient
+        second[rows] += (1.0 - self.beta2) * (gradient * gradient)
+        correction, move = (1.0 - self.beta2**step) ** 0.5, np.sqrt(second)
+        move += self.epsilon * correction
+        np.divide(first, move, out=move)
+        move *= self.rate * correction / (1.0 - self.beta1**step)
+        weights -= move
+
+    def idle_change(self, stacked: np.ndarray, done: int, steps: int) -> np.ndarray:
+        """The change from `steps` updates with a gradient of zero, after `done` updates."""
+        _, first, second = stacked
+        root, moved = np.sqrt(second), np.zeros_like(first)
+        for idle in range(1, steps + 1):
+            if self.beta1**idle < NEGLIGIBLE * self.beta2 ** (idle / 2):
+                break
+            spread = root * (self.beta2**idle / (1.0 - self.beta2 ** (done + idle))) ** 0.5 + self.epsilon
+            moved += self.rate * self.beta1**idle / (1.0 - self.beta1 ** (done + idle)) / spread
+        return np.stack([-moved * first, (self.beta1**steps - 1.0) * first, (self.beta2**steps - 1.0) * second])
+
 
 Optimizer = Sgd | Adam
 OPTIMIZERS = {"sgd": Sgd, "adam": Adam}

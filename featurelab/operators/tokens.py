@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.arrays import mean_per_list
+from featurelab.functions.network import Network
 from featurelab.functions.sqltext import literal, literals, quoted
 from featurelab.operators.lookups import Lookup, lookup_join
 from featurelab.operators.scoring import with_score
@@ -24,6 +25,7 @@ SPLITS = ("train", "test")
 
 # One double per token is sent to the tasks: 16 MB at this size.
 MAX_BROADCAST_VOCABULARY = 2_000_000
+ANY_ID = 2**63 - 1
 
 
 def has_known_tokens(vocabulary: int) -> Column:
@@ -66,14 +68,17 @@ def example_faults(examples: DataFrame, vocabulary: int) -> DataFrame:
 
 def is_broadcastable(model: TextModel) -> bool:
     """Whether the model can score without a join, and so also on a stream."""
-    return model.vocabulary <= MAX_BROADCAST_VOCABULARY
+    return not model.keyed and model.vocabulary <= MAX_BROADCAST_VOCABULARY
+
+
+def token_weight(head: Network) -> Column:
+    """The embedding in `vector` times the head kernel."""
+    return F.expr(" + ".join(f"vector[{i}] * {literal(w)}" for i, w in enumerate(head.weights[:-1].tolist())))
 
 
 def token_weights(model: TextModel) -> DataFrame:
-    """Each `token` with its `weight`: its embedding times the head kernel."""
-    kernel = model.head.weights[:-1].tolist()
-    weight = " + ".join(f"vector[{i}] * {literal(w)}" for i, w in enumerate(kernel))
-    return model.embeddings.selectExpr("token", f"{weight} AS weight")
+    """Each `token` with its `weight`."""
+    return model.embeddings.select("token", token_weight(model.head).alias("weight"))
 
 
 def token_shares(examples: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -90,15 +95,15 @@ def score_tokens(examples: DataFrame, model: TextModel, keys: Sequence[str], suf
     """Add `logit`, `score` and `predicted`, each with `suffix`; null unless all tokens are known.
 
     Every place counts, padding and repeats included. `keys` identify an example; they are needed
-    only for a vocabulary so large that its weights are joined instead of broadcast.
+    only for a keyed model, or one so large that its weights are joined instead of broadcast.
     """
-    scorable = has_known_tokens(model.vocabulary)
+    scorable = has_known_tokens(ANY_ID if model.keyed else model.vocabulary)
     if is_broadcastable(model):
         pooled = examples.withColumn("_mean", _mean_weight(model, F.when(scorable, F.col("tokens"))))
     else:
         shares = token_shares(examples.where(scorable), keys)
-        weighted = lookup_join(shares, Lookup(token_weights(model), small=False), ["token"])
-        means = weighted.groupBy(*keys).agg(F.expr("sum(share * weight) AS _mean"))
+        weighted = lookup_join(shares, Lookup(token_weights(model), small=False), ["token"], "left")
+        means = weighted.groupBy(*keys).agg(F.expr("IF(every(weight IS NOT NULL), sum(share * weight), NULL) AS _mean"))
         pooled = examples.join(means, list(keys), "left")
     logit = f"_mean + {literal(float(model.head.weights[-1]))} AS logit{suffix}"
     return with_score(pooled.selectExpr(*map(quoted, examples.columns), logit), suffix=suffix)

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from featurelab.functions.network import ACTIVATIONS, Layer, Network, unpack, weight_count
 from featurelab.functions.optimizers import OPTIMIZERS, Optimizer, TrainingState
 from featurelab.recipe import Recipe
-from featurelab.sources.storage import arrow_table, exists, join, local_table, read_text, write_small_table, write_text
+from featurelab.sources.storage import (
+    arrow_table,
+    exists,
+    join,
+    local_table,
+    read_text,
+    write_small_table,
+    write_table,
+    write_text,
+)
 from featurelab.sources.tables import SCHEMAS, read_table, table_path
 
 MANIFEST = "model.json"
@@ -29,6 +38,9 @@ MANIFEST = "model.json"
 OPTIMIZER_SCHEMA = """
     slot string, step bigint, layer int, param string, row_index int, weights array<double>"""
 
+# The kind of a text model's first layer, by whether the model is keyed.
+EMBEDDING_KINDS = {False: "embedding", True: "keyed_embedding"}
+
 # Dense weights are sent to every task and their gradients come back, so their number is bounded.
 MAX_DENSE_WEIGHTS = 8_000_000
 
@@ -36,12 +48,14 @@ MAX_DENSE_WEIGHTS = 8_000_000
 class TextModel(NamedTuple):
     """Averaged token embeddings under one sigmoid unit, the `head`.
 
-    `embeddings` has one row (`token`, `vector`) for each token from 0 to `vocabulary` - 1.
+    `embeddings` has one row (`token`, `vector`) for each token from 0 to `vocabulary` - 1. A `keyed`
+    model has as many rows, but under any ids from 0 up, such as those of token pairs.
     """
 
     embeddings: DataFrame
     vocabulary: int
     head: Network
+    keyed: bool = False
 
     @property
     def width(self) -> int:
@@ -50,7 +64,7 @@ class TextModel(NamedTuple):
     @property
     def layers(self) -> tuple[Layer, ...]:
         return (
-            Layer(0, "embedding", self.vocabulary, self.width, "linear"),
+            Layer(0, EMBEDDING_KINDS[self.keyed], self.vocabulary, self.width, "linear"),
             Layer(1, "mean_pool", self.width, self.width, "linear"),
             *self.head.layers,
         )
@@ -61,18 +75,27 @@ def load_network(spark: SparkSession, folder: str, name: str) -> Network:
     return _load_dense(spark, folder, name, _load_layers(spark, folder, name))
 
 
-def load_text_model(spark: SparkSession, folder: str, name: str) -> TextModel:
-    """A model of an embedding layer, mean pooling and one sigmoid unit. Embeddings stay a table."""
+def load_text_model(spark: SparkSession, folder: str, name: str, keyed: bool = False) -> TextModel:
+    """A model of an embedding layer, mean pooling and one sigmoid unit. Embeddings stay a table.
+
+    A `keyed` model must be asked for as one, since it cannot read the tokens of ordinary examples.
+    """
     layers = _load_layers(spark, folder, name)
     shape = [(layer.kind, layer.activation) for layer in layers]
-    expected = [("embedding", "linear"), ("mean_pool", "linear"), ("dense", "sigmoid")]
+    expected = [(EMBEDDING_KINDS[keyed], "linear"), ("mean_pool", "linear"), ("dense", "sigmoid")]
     if shape != expected or layers[-1].n_out != 1:
-        raise ValueError(f"{name} is not an embedding, a mean pool and one sigmoid unit")
+        raise ValueError(f"{name} is not {'a keyed' if keyed else 'an'} embedding, a mean pool and one sigmoid unit")
     embeddings = read_table(spark, folder, "token_embeddings").select("token", "vector")
-    vocabulary = vocabulary_size(embeddings)
+    vocabulary = embeddings.count() if keyed else vocabulary_size(embeddings)
     if vocabulary != layers[0].n_in:
         raise ValueError(f"{name} needs {layers[0].n_in} embeddings, but has {vocabulary}")
-    return TextModel(embeddings, vocabulary, _load_dense(spark, folder, name, layers[-1:]))
+    return TextModel(embeddings, vocabulary, _load_dense(spark, folder, name, layers[-1:]), keyed)
+
+
+def save_text_model(model: TextModel, folder: str) -> TextModel:
+    """Store a text model that has no optimizer state, and return it as stored."""
+    with saving(model.embeddings.sparkSession, model.head, folder, model.layers):
+        return model._replace(embeddings=write_table(model.embeddings, table_path(folder, "token_embeddings")))
 
 
 def vocabulary_size(embeddings: DataFrame) -> int:
@@ -172,6 +195,25 @@ def weight_rows(spark: SparkSession, network: Network) -> DataFrame:
     return local_table(spark, _weight_rows(network.layers, network.weights), schema)
 
 
+def text_weight_rows(model: TextModel) -> DataFrame:
+    """All embeddings, with the token as `row_index`, and the head's `weight_rows`."""
+    as_weights = ["0 AS layer", "'embedding' AS param", "token AS row_index", "vector AS weights"]
+    return model.embeddings.selectExpr(*as_weights).unionByName(weight_rows(model.embeddings.sparkSession, model.head))
+
+
+def text_state_rows(spark: SparkSession, folder: str, model: TextModel) -> DataFrame:
+    """`text_weight_rows` of the trained model in `folder`, with a column for each slot, and `n_updates`."""
+    state = load_state(spark, folder, model.head)
+    names, layers = state.optimizer.slot_names, model.head.layers
+    by_row = zip(*(_weight_rows(layers, values) for values in state.stacked()))
+    lists = ", ".join(f"{name} array<double>" for name in ("weights", *names))
+    rows = [(*versions[0][:-1], *(version[-1] for version in versions)) for versions in by_row]
+    head = local_table(spark, rows, f"layer int, param string, row_index bigint, {lists}")
+    embeddings = spark.read.parquet(table_path(folder, "token_embeddings"))
+    everything = head.union(embeddings.selectExpr("0", "'embedding'", "token", "vector", *names))
+    return everything.withColumn("n_updates", F.lit(state.step).cast("bigint"))
+
+
 def weight_cells(spark: SparkSession, network: Network) -> DataFrame:
     """One row per weight: `layer`, `param`, `row_index`, `col_index` and `weight`."""
     cells = F.posexplode("weights").alias("col_index", "weight")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from pathlib import Path
 
@@ -67,10 +68,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 class Scratch:
     """A DataFrame computed once into a new table, which outlives any executor but not the application."""
 
-    def __init__(self, df: DataFrame) -> None:
+    def __init__(self, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         path = new_folder(df.sparkSession, "scratch")
         with default_settings(df.sparkSession, RELEASE_SHUFFLES):
-            self.table = write_table(df, path)
+            self.table = write_table(df, path, partition_by)
         self._file_system, self._location = _resolve(df.sparkSession, path)
         self._file_system.deleteOnExit(self._location)
 
@@ -84,6 +85,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return Scratch(df).table
 
 
+@contextmanager
+def scratch_table(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Compute `df` once into a scratch table that stays for the length of the block."""
+    scratch = Scratch(df, partition_by)
+    try:
+        yield scratch.table
+    finally:
+        scratch.remove()
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """A Spark DDL schema in Arrow's terms."""
     return to_arrow_schema(StructType.fromDDL(schema))

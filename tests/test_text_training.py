@@ -8,7 +8,7 @@ import pytest
 from featurelab.functions.optimizers import Adam, Sgd
 from featurelab.operators import text_training, tokens
 from featurelab.operators.tokens import valid_examples
-from featurelab.plans import text
+from featurelab.plans import shardwise, text
 from featurelab.queries import text_training as queries
 from featurelab.queries.shards_sql import PAIR_SHARD_LABELS
 from featurelab.session import default_settings
@@ -100,7 +100,8 @@ def test_groups_of_shards_are_averaged_by_their_examples(spark, medium_data, tmp
     examples = spark.createDataFrame(run_sql(medium_data, PAIR_SHARD_LABELS))
     model = load_text_model(spark, medium_data, "text_bigram")
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_same(text.train_shard_by_shard(examples, model, Sgd(0.1), tmp_path, 3, 4, 5), expected)
+        run = shardwise.train_shard_by_shard(examples, model, tmp_path, Sgd(0.1), shardwise.Schedule(3, 4, 5))
+    assert_same(run.losses, expected)
     for found, wanted in zip(plain.saved_text_weights(tmp_path / "model"), weights):
         np.testing.assert_allclose(found, wanted, atol=1e-12)
 
