@@ -35,9 +35,7 @@ def score_shard_files(
     """
     lines = matrix_lines(read_shard_lines(spark, root, split, "data", first_shard, last_shard))
     scored = score_tokens(with_tokens(lines, "text").select(*LINE, "tokens"), model, LINE)
-    runs = Snapshots(spark, scores_dir)
-    latest = runs.latest()
-    with runs.publish(latest.number + 1 if latest else 0, split=split, first=first_shard, last=last_shard) as folder:
+    with Snapshots(spark, scores_dir).publish_next(split=split, first=first_shard, last=last_shard) as folder:
         scored.select(*LINE, "score", "predicted").write.parquet(join(folder, "scores"))
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from featurelab.operators.cleaning import split_lines
 from featurelab.operators.lookups import lookup_join, pin_stored
-from featurelab.sources.storage import require_replaceable
+from featurelab.sources.blocks import QUOTE, Block, block_records, counted_blocks, default_block_bytes, spread
+from featurelab.sources.storage import materialize, qualified, require_replaceable
+from featurelab.sources.task_files import is_reachable
 from featurelab.sources.text_files import numbered_lines
 
 LINES_PER_FILE = 10**11
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 # Spark's defaults trim values and escape quotes with a backslash; these options lose nothing.
 LOSSLESS = {
@@ -54,10 +58,29 @@ def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:
     df.write.options(**LOSSLESS, sep=sep, emptyValue="").csv(str(path), mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",") -> DataFrame:
-    """Read what `csv_sink` wrote, by position. Empty text comes back as null; bad rows fail."""
-    options = {**LOSSLESS, "sep": sep, "multiLine": True, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(str(path))
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", block_bytes: int | None = None
+) -> DataFrame:
+    """Read what `csv_sink` wrote, by position. Empty text comes back as null; bad rows fail.
+
+    A field may hold line breaks, so Spark's reader takes each file in one task. Here the parity of the
+    quotes before each block lets one task per `block_bytes` read it. Only files that are compressed, or
+    that tasks cannot open, are left to Spark.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    files = spark.read.load(str(path), "binaryFile").selectExpr("path AS file", "length AS size")
+    if not (is_reachable(qualified(spark, path)) and files.where(F.col("file").rlike(COMPRESSED)).isEmpty()):
+        return spark.read.schema(schema).options(**LOSSLESS, sep=sep, multiLine=True, mode="FAILFAST").csv(str(path))
+
+    def records_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (Block(**row) for batch in batches for row in batch.to_pylist()):
+            yield from (pa.record_batch({"line": records}) for records in block_records(block, quoted=True))
+
+    blocks = spread(materialize(counted_blocks(files, QUOTE, block_bytes or default_block_bytes(spark))))
+    places = [f"field_{place}" for place in range(len(schema))]
+    texts = split_lines(blocks.mapInArrow(records_of, "line string").where("line != ''"), places, sep)
+    checked = texts.where(f"IF(well_formed, true, raise_error('Not a record of {len(schema)} fields: ' || line))")
+    return checked.select([F.col(place).cast(field.dataType).alias(field.name) for place, field in zip(places, schema)])
 
 
 def read_numbers(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelab.operators.shards import KINDS, matrix_rows
-from featurelab.operators.tokens import SPLITS
+from featurelab.sources.blocks import LINE_FEED, counted_blocks, default_block_bytes
+from featurelab.sources.shard_source import ShardFiles, list_shard_files
 from featurelab.sources.snapshots import Snapshots
-from featurelab.sources.storage import exists, join, local_table
-from featurelab.sources.tables import SCHEMAS
-from featurelab.sources.text_files import numbered_lines, write_named_files
+from featurelab.sources.storage import exists, local_table, make_folder, resolved
 
 
 def read_shard_lines(
@@ -24,19 +25,24 @@ def read_shard_lines(
     """The lines of the numbered files under `root`: `path`, `line_no`, `written_at` and `line`.
 
     If `root` holds exports, the current one is read. Files of another split or kind, or outside the
-    inclusive range of shards, are never opened; no file at all is no error. Only line feeds end lines.
+    inclusive range of shards, are never opened; no file at all is no error. Only line feeds end lines,
+    and no byte is dropped. The lines of a file that is larger than a block are counted first, so that
+    many tasks can read it.
     """
     if not exists(spark, root):
         raise FileNotFoundError(f"There are no shard files at {root}")
-    export = Snapshots(spark, root).latest()
-    folders = [join(export.path if export else root, name) for name in ([split] if split else SPLITS)]
-    folders = [folder for folder in folders if exists(spark, folder)]
-    if not folders:
-        return local_table(spark, [], SCHEMAS["shard_lines"])
-    shard = F.regexp_extract("_metadata.file_name", r"_(\d+)\.csv$", 1).try_cast("bigint")
-    in_range = shard >= first_shard if last_shard is None else shard.between(first_shard, last_shard)
-    lines = numbered_lines(spark.read.text(folders, lineSep="\n", pathGlobFilter=f"{kind or '*'}_*").where(in_range))
-    return lines.selectExpr("substring_index(file, '/', -2) AS path", "line_no", "modified_at AS written_at", "line")
+    asked = {"split": split, "kind": kind, "first_shard": first_shard, "last_shard": last_shard}
+    chosen = {"path": resolved(spark, root)} | {name: str(value) for name, value in asked.items() if value is not None}
+    block_bytes, lines_before = default_block_bytes(spark), defaultdict(list)
+    if large := [(file.uri, file.size) for file in list_shard_files(chosen) if file.size > block_bytes]:
+        # One row for each block, which is no more than the list of the scan's own partitions.
+        blocks = counted_blocks(local_table(spark, large, "file string, size bigint"), LINE_FEED, block_bytes)
+        for file, start, _, before in sorted(blocks.collect()):
+            lines_before[file].append((start, before))
+    spark.dataSource.register(ShardFiles)
+    sizes = {"tasks": spark.sparkContext.defaultParallelism, "block_bytes": block_bytes}
+    lines = spark.read.load(format=ShardFiles.name(), **chosen, **sizes, lines_before=json.dumps(lines_before))
+    return lines.select("path", "line_no", "written_at", "line")
 
 
 def matrix_shard_scan(spark: SparkSession, root: str, split: str | None = None, kind: str | None = None) -> DataFrame:
@@ -50,9 +56,11 @@ def write_shard_files(laid_out: DataFrame, root: str) -> str:
     Every run fills a folder of its own, which takes the place of earlier exports once it is complete.
     So readers of `root` never see a stale or half-written shard.
     """
-    snapshots = Snapshots(laid_out.sparkSession, root)
-    latest = snapshots.latest()
+    spark = laid_out.sparkSession
     both = ", ".join(f"format_string('%s/{kind}_%s.csv', split, shard), {kind}_line" for kind in KINDS)
-    with snapshots.publish(latest.number + 1 if latest else 0) as folder:
-        write_named_files(laid_out.selectExpr(f"stack({len(KINDS)}, {both}) AS (path, line)", "line_no"), folder)
-    return folder
+    lines = laid_out.selectExpr(f"stack({len(KINDS)}, {both}) AS (path, line)", "line_no")
+    make_folder(spark, root)
+    spark.dataSource.register(ShardFiles)
+    by_file = lines.repartition("path").sortWithinPartitions("path", "line_no")
+    by_file.write.save(resolved(spark, root), ShardFiles.name(), "overwrite")
+    return Snapshots(spark, root).latest().path

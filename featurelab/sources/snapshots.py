@@ -11,7 +11,7 @@ import json
 import re
 from collections import deque
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -55,6 +55,11 @@ class Snapshots:
     def latest(self) -> Snapshot | None:
         return next(self.newest_first(), None)
 
+    def publish_next(self, **notes: Any) -> AbstractContextManager[str]:
+        """`publish` under the number after the latest, or under 0."""
+        latest = self.latest()
+        return self.publish(latest.number + 1 if latest else 0, **notes)
+
     @contextmanager
     def publish(self, number: int, **notes: Any) -> Iterator[str]:
         """Give a new folder to fill; it becomes snapshot `number` if the block finishes."""

@@ -7,6 +7,8 @@ choose the names. What needs any of these left alone goes through here.
 from __future__ import annotations
 
 import io
+import uuid
+from collections.abc import Iterable
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -36,3 +38,15 @@ def open_file(uri: str) -> io.BufferedReader:
     """A file's bytes as they are stored, buffered and seekable."""
     file_system, path = locate(uri)
     return io.BufferedReader(file_system.open_input_file(path), READ_BYTES)
+
+
+def write_file(uri: str, parts: Iterable[bytes]) -> None:
+    """Write a file that appears whole or not at all, so that a lost or repeated task does no harm."""
+    file_system, path = locate(uri)
+    parent = path.rpartition("/")[0]
+    file_system.create_dir(parent)
+    pending = f"{parent}/.{uuid.uuid4().hex}"
+    with file_system.open_output_stream(pending) as file:
+        for part in parts:
+            file.write(part)
+    file_system.move(pending, path)

@@ -1,25 +1,16 @@
-"""Text files with exact line numbers, and text files under names of the caller's choice."""
+"""Exact line numbers for Spark's own text scan, which also reads compressed files and any line ending."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.operators.lookups import lookup_join, pin_stored
-from featurelab.sources.storage import make_folder, materialize, resolved
-
-# The file systems that tasks can write to, by their name in Hadoop and in PyArrow.
-ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
-
-PIECE_LINES = 1_024
+from featurelab.sources.storage import materialize
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
@@ -49,45 +40,6 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     return lines.where("block = 0").select(*columns).unionByName(continued.select(*columns))
 
 
-def write_named_files(lines: DataFrame, folder: str) -> None:
-    """Write each `path` below `folder` with its `line`s, by rising `line_no`, each followed by a line feed.
-
-    Spark's writers cannot name their files, so the tasks write these themselves, from pieces of text
-    that Spark has joined. They reach the storage behind `folder` through PyArrow, with the
-    credentials of their environment; a file system that PyArrow lacks is refused before any work.
-    """
-    uri = _arrow_uri(lines.sparkSession, folder)
-    in_order = "array_sort(collect_list(struct(line_no, line))).line"
-    pieces = lines.repartition("path").groupBy("path", F.expr(f"line_no div {PIECE_LINES} AS piece"))
-    pieces = pieces.agg(F.expr(rf"cast(array_join({in_order}, '\n') || '\n' AS binary) AS text"))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scheme, _, rest = uri.partition(":")
-        file_system, root = (LocalFileSystem(), rest) if scheme == "file" else FileSystem.from_uri(uri)
-        stream = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["text"]))
-        for path, parts in groupby(stream, itemgetter(0)):
-            parent = f"{root}/{path}".rpartition("/")[0]
-            file_system.create_dir(parent)
-            # A retried task writes the same bytes, and the move keeps a lost one from leaving half.
-            pending = f"{parent}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(pending) as file:
-                for _, text in parts:
-                    file.write(text.as_buffer())
-            file_system.move(pending, f"{root}/{path}")
-        yield from ()
-
-    by_file = pieces.sortWithinPartitions("path", "piece")
-    by_file.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    make_folder(spark, folder)
-    scheme, _, rest = resolved(spark, folder).partition(":")
-    if scheme not in ARROW_SCHEMES:
-        raise ValueError(f"Tasks cannot write named files to {scheme}; use one of {', '.join(ARROW_SCHEMES)}")
-    return f"{ARROW_SCHEMES[scheme]}:{rest}"
-
-
 def _places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Each row's place within its run of equal keys, through all batches of a task."""
     last_key, last_place = None, -1

@@ -67,13 +67,14 @@ def test_training_goes_on_from_a_feature_file_with_the_saved_optimizer(spark, ex
     assert [load_training(spark, tmp_path / name, "churn_mlp").step for name in ("v1", "v2")] == [2, 5]
 
 
-def test_retrain_text_on_shard_files(spark, small_data, tmp_path):
+@pytest.mark.parametrize("job", ["retrain-text", "retrain-text-by-shard", "retrain-text-by-shard --bigrams"])
+def test_retrain_text_on_shard_files(spark, small_data, tmp_path, job):
     for split in ("train", "test"):
         (tmp_path / "shards" / split).mkdir(parents=True)
         (tmp_path / "shards" / split / "data_0.csv").write_text("0,0,1,1\n0,2,2,3\n")
         (tmp_path / "shards" / split / "label_0.csv").write_text("1\n0\n")
     locations = ["--input", tmp_path / "shards", "--model", small_data, "--output", tmp_path / "out"]
-    run("retrain-text", *locations, "--epochs", 2)
+    run(*job.split(), *locations, "--epochs", 2)
     curve = spark.read.parquet(str(tmp_path / "out" / "metrics.parquet")).orderBy("epochs_done").collect()
     assert [row.n for row in curve] == [2, 2, 2] and curve[2].test_loss < curve[0].test_loss
 
