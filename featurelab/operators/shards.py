@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.parsing import bad_cell_count, cell_count, integer_cells, matches, numeric_cells
 from featurelab.operators.cleaning import with_column_once
-from featurelab.operators.lookups import lookup_join, pin_stored
+from featurelab.operators.lookups import Lookup, lookup_join, pin_stored
 from featurelab.operators.ordering import number_rows, running_totals
 from featurelab.operators.tokens import SPLITS, has_known_tokens, has_label
 from featurelab.sources.storage import materialize
@@ -23,6 +23,13 @@ SHARD = ["split", "shard"]
 LINE = [*SHARD, "line_no"]
 SOUND = "sound"
 
+# A shard's status, as an aggregate over its lines' `has_data` and `has_label`.
+STATUS = f"""
+    CASE WHEN count_if(has_data) = 0 THEN 'no_data'
+         WHEN count_if(has_label) = 0 THEN 'no_labels'
+         WHEN count_if(has_data != has_label) > 0 THEN 'mismatch'
+         ELSE '{SOUND}' END AS status"""
+
 
 def shard_file_lines(lines: DataFrame) -> DataFrame:
     """The lines of shard files: `split`, `kind`, `shard`, `line_no`, and `text` without a final CR."""
@@ -79,15 +86,10 @@ def shard_status(lines: DataFrame) -> DataFrame:
             *(F.expr(f"max(IF(kind = '{k}', {bad_cell_count('text')}, 0)) AS bad_{k}") for k in KINDS),
         )
     )
-    status = f"""
-        CASE WHEN count_if(has_data) = 0 THEN 'no_data'
-             WHEN count_if(has_label) = 0 THEN 'no_labels'
-             WHEN count_if(has_data != has_label) > 0 THEN 'mismatch'
-             ELSE '{SOUND}' END"""
     return per_line.groupBy(*SHARD).agg(
         F.expr("count_if(has_data) AS n_data"),
         F.expr("count_if(has_label) AS n_labels"),
-        F.expr(f"{status} AS status"),
+        F.expr(STATUS),
         F.min("width").alias("min_width"),
         F.max("width").alias("max_width"),
         F.expr("sum(bad_data + bad_label) AS n_bad_cells"),
@@ -108,9 +110,19 @@ def pair_labels(lines: DataFrame, vocabulary: int) -> DataFrame:
     the shard's status. Otherwise it is `unknown_token`, `label`, or null for a valid example.
     One aggregate both removes copies and pairs the two files.
     """
-    broken = pin_stored(shard_status(lines).where(F.col("status") != SOUND).select(*SHARD, "status"))
-    texts = [F.expr(f"max(IF(kind = '{kind}', text, NULL)) AS {kind}_line") for kind in KINDS]
-    paired = lookup_join(matrix_lines(lines).groupBy(*LINE).agg(*texts), broken, SHARD, "left")
+    rows = matrix_lines(lines).groupBy(*LINE)
+    broken = broken_shards(rows.agg(*(F.expr(f"bool_or(kind = '{kind}') AS has_{kind}") for kind in KINDS)))
+    texts = rows.agg(*(F.expr(f"max(IF(kind = '{kind}', text, NULL)) AS {kind}_line") for kind in KINDS))
+    return parse_pairs(lookup_join(texts, broken, SHARD, "left"), vocabulary)
+
+
+def broken_shards(per_line: DataFrame) -> Lookup:
+    """The `status` of each shard that is not sound, from one row per line with `has_data` and `has_label`."""
+    return pin_stored(per_line.groupBy(*SHARD).agg(F.expr(STATUS)).where(F.col("status") != SOUND))
+
+
+def parse_pairs(paired: DataFrame, vocabulary: int) -> DataFrame:
+    """The rows of `pair_labels`, from each line's `data_line`, `label_line` and `status`, null in a sound shard."""
     parsed = with_label(with_tokens(paired, "data_line"), "label_line")
     reason = (
         F.when(F.col("status").isNotNull(), F.col("status"))

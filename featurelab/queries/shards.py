@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.operators import shards
 from featurelab.operators.tokens import example_faults
+from featurelab.plans.halves import ShardHalves
 from featurelab.plans.text import export_shards, store_examples
 from featurelab.queries.inputs import output_folder
 from featurelab.sources.models import vocabulary_size
@@ -39,6 +40,14 @@ def pair_shard_labels(spark: SparkSession, data_dir: str, output_dir: str | None
     return store_examples(lines, _vocabulary(spark, data_dir), folder).examples
 
 
+def pair_stored_halves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the data and the label rows as bucketed tables, and pair those into valid examples without a shuffle."""
+    halves = ShardHalves(spark, output_folder(spark, output_dir, "halves"))
+    for kind in shards.KINDS:
+        halves.store(kind, read_table(spark, data_dir, "shard_lines"))
+    return shards.valid_pairs(halves.pairs(_vocabulary(spark, data_dir)))
+
+
 def write_paired_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the valid token examples as data and label files of 256 lines; return each one's place."""
     examples, folder = read_table(spark, data_dir, "token_examples"), output_folder(spark, output_dir, "shards")
