@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.network import Network
 from featurelab.functions.optimizers import Adam, Optimizer, TrainingState
 from featurelab.functions.sqltext import finite
+from featurelab.operators.averaging_rounds import OuterState, averaging_rounds, default_rounds
 from featurelab.operators.evaluation import binary_eval, mean_loss, metrics_table
 from featurelab.operators.examples import TrainingSet
 from featurelab.operators.full_batch import Trial, descend, packed
-from featurelab.operators.mini_batch import LOSS_SCHEMA, even_groups, mini_batches
+from featurelab.operators.mini_batch import GROUP_ROWS, LOSS_SCHEMA, even_groups, mini_batches
 from featurelab.operators.scaling import ColumnScale, Scaling, save_scaling
 from featurelab.plans.exports import featurize_once
 from featurelab.plans.scoring import score_rows
@@ -22,12 +24,13 @@ from featurelab.sources.delimited import read_numbers
 from featurelab.sources.models import load_training, save_network, save_recipe, saving, scaling_path
 from featurelab.sources.runs import fingerprint, run_folder
 from featurelab.sources.snapshots import Snapshots
-from featurelab.sources.storage import join, materialize, union_all, write_table
+from featurelab.sources.storage import join, materialize, union_all, write_small_table, write_table
 
 EPOCHS = 25
 BATCH_SIZE = 10
 LOG_EVERY = 1_000
 MINI_BATCH_OPTIMIZER = Adam(0.001)
+OUTER_MOMENTUM = 0.5
 PHASES = ("before", "after")
 
 
@@ -91,6 +94,48 @@ def train_dense(
     return state.network, history
 
 
+def train_in_rounds(
+    data: TrainingSet,
+    key: str,
+    start: TrainingState,
+    model_dir: str,
+    epochs: int,
+    rounds: int | None = None,
+    momentum: float = OUTER_MOMENTUM,
+    batch_size: int = BATCH_SIZE,
+    group_rows: int = GROUP_ROWS,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Train in mini-batches with several `rounds` of averaging an epoch, by default more as the rows grow.
+
+    Every epoch is checkpointed with its velocity, and a run goes on from the last one; `stop_after` ends
+    this run early. The finished model is saved in `model_dir`. Returns the fit on the same rows per
+    `epochs_done`, with the `n_rounds` and the consecutive updates, `n_steps`, behind it.
+    """
+    spark, rounds = data.table.sparkSession, rounds or default_rounds(data.fitted_rows, group_rows)
+    with averaging_rounds(data, key, batch_size, rounds, group_rows) as dealt:
+        settings = (dealt.batches.fingerprint, epochs, batch_size, group_rows, rounds, momentum)
+        checkpoints = _checkpoints(spark, start, model_dir, *settings)
+        finished = [step.path for step in checkpoints.newest_first()][::-1]
+        history = [start, *(load_training(spark, path, start.network.name) for path in finished)]
+        state = OuterState.start(history[-1])
+        if finished:
+            stored = spark.read.parquet(join(finished[-1], "velocity.parquet")).toArrow()
+            state = state._replace(velocity=stored["velocity"][0].values.to_numpy())
+        for epoch in range(len(finished), epochs if stop_after is None else min(stop_after, epochs)):
+            state = dealt.train_epoch(state, momentum)
+            history.append(state.shared)
+            with checkpoints.publish(epoch + 1) as folder:
+                save_network(spark, state.shared, folder)
+                write_small_table(spark, pa.table({"velocity": [state.velocity]}), join(folder, "velocity.parquet"))
+    if len(history) > epochs:
+        save_model(spark, state.shared, data.scaling, model_dir)
+    with packed(data.table, data.features, [data.label], data.fitted_rows) as blocks:
+        fits = next(descend(blocks, [Trial(shared, data.scaling) for shared in history], 0))
+    rows = [((done, done * rounds, fit.state.step - start.step), fit.train) for done, fit in enumerate(fits)]
+    return metrics_table(spark, rows, "epochs_done int, n_rounds bigint, n_steps bigint")
+
+
 def checkpoint_resume(
     data: TrainingSet,
     network: Network,

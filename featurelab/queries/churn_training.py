@@ -39,6 +39,7 @@ FINETUNE = Adam(0.003)
 FINETUNE_EPOCHS = 10
 SWEPT_RATES = (0.01, 0.03, 0.1, 0.3, 1.0)
 FOLDS = 5
+ROUND_EPOCHS = 5
 PENALTY = 0.005
 
 # The names of a one-unit model's weights, in stored order.
@@ -111,6 +112,13 @@ def train_dense_minibatch(spark: SparkSession, data_dir: str, output_dir: str |
     return weight_cells(spark, network)
 
 
+def train_dense_in_rounds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The fit after each of five epochs in batches of ten, averaged the more often the more records there are."""
+    data, folder = training_records(spark, data_dir), output_folder(spark, output_dir, "rounds")
+    state = _start(spark, data_dir, CHURN_MODEL, retraining.MINI_BATCH_OPTIMIZER)
+    return retraining.train_in_rounds(data, "record_id", state, folder, ROUND_EPOCHS)
+
+
 def loss_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The linear classifier's batch loss at every 1,000th iteration of each extract in such a run."""
     data, state = training_records(spark, data_dir), _start(spark, data_dir, LINEAR_CHURN_MODEL, MINI_BATCH)
