@@ -53,14 +53,17 @@ def exact_profile(
     of edges at or below it. A constant column has no edges and so a single bucket.
     """
     values, keys = long_values(df, columns, by), [*by, "position"]
-    step = f"((max - min) / {buckets})"
-    interior = ", ".join(f"min + {i} * {step}" for i in range(1, buckets))
-    edges = F.expr(f"cast(IF(min < max, array({interior}), array()) AS array<double>)")
-    summary = pin(_summary(values, keys).withColumn("edges", edges))
+    summary = pin(_summary(values, keys).withColumn("edges", interior_edges(buckets)))
     counts = _place(values, summary, keys, buckets).select(*keys, *EXTREME_COUNTS, "histogram")
     return name_columns(_with_summary(counts, summary, keys), df, columns, by)
 
 
+def interior_edges(buckets: int) -> Column:
+    """The edges between the buckets from `min` to `max`; none for a constant column."""
+    interior = ", ".join(f"min + {i} * ((max - min) / {buckets})" for i in range(1, buckets))
+    return F.expr(f"cast(IF(min < max, array({interior}), array()) AS array<double>)")
+
+
 def profile(
     df: DataFrame,
     columns: Columns = None,
@@ -79,15 +82,11 @@ def histogram(df: DataFrame, columns: Columns = None, buckets: int = BUCKETS) ->
     return histogram_rows(exact_profile(df, columns, buckets=buckets))
 
 
-def histogram_rows(profiled: DataFrame) -> DataFrame:
-    """A profile's histograms as one row per bucket: `lower`, `upper` and the count `n`."""
-    bounds = "concat(array(min), edges, array(max)) AS bounds"
-    buckets = profiled.where("n > 0").selectExpr(
-        "column_name", "position", bounds, "posexplode(histogram) AS (bucket, n)"
-    )
-    return buckets.selectExpr(
-        "column_name", "position", "bucket", "bounds[bucket] AS lower", "bounds[bucket + 1] AS upper", "n"
-    )
+def histogram_rows(profiled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A profile's histograms as one row per bucket: the columns in `keep`, `lower`, `upper` and the count `n`."""
+    keys, bounds = [*keep, "column_name", "position"], "concat(array(min), edges, array(max)) AS bounds"
+    buckets = profiled.where("n > 0").selectExpr(*keys, bounds, "posexplode(histogram) AS (bucket, n)")
+    return buckets.selectExpr(*keys, "bucket", "bounds[bucket] AS lower", "bounds[bucket + 1] AS upper", "n")
 
 
 def compare_histograms(
@@ -154,7 +153,7 @@ def merge_profiles(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine the profiles of disjoint sets of rows into the profile of all of them, or of each group.
 
     Variances combine by the formula of Chan, Golub and LeVeque (1979), which stays accurate when
-    the mean is large. Histograms and quantiles do not merge and are left out.
+    the mean is large. Histograms merge through `bins`, and quantiles through `sketches`.
     """
     column = Window.partitionBy(*by, *NAMES)
     overall = parts.withColumns(

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.functions.dates import month_number, month_start, utc_day
+from featurelab.operators.bins import bin_summary, bucket_counts, merge_bins
 from featurelab.operators.columns import Columns, long_values, name_columns
 from featurelab.operators.profiling import BUCKETS, exact_profile, histogram_rows, merge_profiles, profile
 from featurelab.operators.sketches import LEVELS, merge_sketches, sketch_quantiles, sketches
 from featurelab.sources.growing import GrowingTable, update_summary
 from featurelab.sources.snapshots import Snapshot, Snapshots
-from featurelab.sources.storage import join, local_table, write_small_table, write_table
+from featurelab.sources.storage import join, local_table, scratch_table, write_small_table, write_table
 
 ROLLUP_RANK_ERROR = 0.02
 
@@ -83,19 +84,38 @@ def merge_monthly_loads(table: GrowingTable, time: str, columns: Columns, output
     names = local_table(table.spark, [], RUNNING_PROFILE_SCHEMA).columns
 
     def by_month(rows: DataFrame) -> DataFrame:
-        loads = rows.where(F.col(time).isNotNull()).withColumn("load", month_number(time))
-        return exact_profile(loads, columns, by=["load"], buckets=1).select("load", *names)
+        return exact_profile(_as_loads(rows, time), columns, by=["load"], buckets=1).select("load", *names)
 
     monthly = update_summary(
         table, join(output_dir, "months"), (time, columns), by_month, lambda parts: merge_profiles(parts, ["load"])
     )
-    # There is one row per month and column, and each counts towards its own and all later months.
-    onwards = Window.partitionBy(F.lit(0)).orderBy(F.desc("load"))
-    spread = monthly.withColumn("loads", F.collect_set("load").over(onwards))
-    running = merge_profiles(spread.withColumn("load", F.explode("loads")), ["load"])
+    running = merge_profiles(_into_later_loads(monthly), ["load"])
     return write_table(running.withColumn("month", month_start("load")).drop("load"), join(output_dir, "profile"))
 
 
+def merge_monthly_histograms(
+    table: GrowingTable, time: str, columns: Columns, output_dir: str, buckets: int = BUCKETS
+) -> DataFrame:
+    """Keep the table `histograms`: for each UTC `month`, those of all rows up to its end, and their latest `summary`.
+
+    Each load is reduced to its own bins, without regard to any other, and those are stored. So a run
+    reads only the files that are new since the last, none counts twice, and a late row still joins its
+    month. Rows without a time are left out.
+    """
+    monthly = update_summary(
+        table,
+        join(output_dir, "months"),
+        ("bins", time, columns),
+        lambda rows: bin_summary(_as_loads(rows, time), columns, ["load"]),
+        lambda parts: merge_bins(parts, ["load"]),
+    )
+    with scratch_table(merge_bins(_into_later_loads(monthly), ["load"])) as running:
+        latest = F.col("load") == running.agg(F.max("load")).scalar()
+        write_table(running.where(latest).drop("load").coalesce(1), join(output_dir, "summary"))
+        histograms = bucket_counts(running, ["load"], buckets).withColumn("month", month_start("load"))
+        return write_table(histograms.drop("load"), join(output_dir, "histograms"))
+
+
 def store_daily_sketches(
     df: DataFrame, time: str, columns: Columns, path: str, rank_error: float = ROLLUP_RANK_ERROR
 ) -> DataFrame:
@@ -112,3 +132,14 @@ def monthly_quantiles(
     """Each month's exact count and estimated quantiles, from stored daily sketches alone."""
     months = daily.withColumn("month", F.trunc("day", "month"))
     return sketch_quantiles(merge_sketches(months, ["month", "column_name"], rank_error), levels)
+
+
+def _as_loads(rows: DataFrame, time: str) -> DataFrame:
+    return rows.where(F.col(time).isNotNull()).withColumn("load", month_number(time))
+
+
+def _into_later_loads(monthly: DataFrame) -> DataFrame:
+    """Each stored row once for its own month and once for every later month that has a load."""
+    loads = F.lit([row.load for row in monthly.select("load").distinct().collect()]).cast("array<int>")
+    spread = monthly.withColumn("later", F.explode(loads)).where("later >= load")
+    return spread.withColumn("load", F.col("later")).drop("later")

@@ -83,6 +83,13 @@ def profile_incremental_merge(spark: SparkSession, data_dir: str, output_dir: st
     return history.select("month", "column_name", "n", "min", "max", "mean", "variance", "n_zero", *EXTREME_COUNTS)
 
 
+def histogram_incremental_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the valid records into stored bins month by month; return the ten-bucket histograms after each month."""
+    folder = output_folder(spark, output_dir, "running-histograms")
+    history = reports.merge_monthly_histograms(growing_records(spark, data_dir), "updated_at", CLEAN_TITLES, folder)
+    return history.select("month", "column_name", "bucket", "lower", "upper", "n", "n_total")
+
+
 def monthly_quantile_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch per day and field, and answer each month's quantiles from those alone."""
     path = join(output_folder(spark, output_dir, "sketches"), "daily_sketches")
