@@ -26,10 +26,15 @@ class Lookup(NamedTuple):
     small: bool
 
 
+def fits_broadcast(rows: int, size: int) -> bool:
+    """Whether a table of so many rows and bytes may be sent to every executor."""
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+
+
 def pin(df: DataFrame) -> Lookup:
     """Compute a table once: into memory if it proves small, else into a scratch table."""
     head = df.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
+    if fits_broadcast(head.num_rows, head.nbytes):
         fields = [StructField(f.name, f.dataType, head[f.name].null_count > 0) for f in df.schema]
         return Lookup(df.sparkSession.createDataFrame(head, StructType(fields)), small=True)
     return Lookup(materialize(df), small=False)
@@ -40,7 +45,7 @@ def pin_stored(df: DataFrame) -> Lookup:
     table = materialize(df)
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
     rows, size = table.agg(F.count("*"), F.sum(sum(texts, F.lit(8 * len(table.columns))))).first()
-    return Lookup(table, small=rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES)
+    return Lookup(table, small=fits_broadcast(rows, size or 0))
 
 
 def lookup_join(rows: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "inner") -> DataFrame:

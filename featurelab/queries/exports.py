@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelab.customers import CLEAN_COLUMNS, CUSTOMERS, FEATURES, LABEL, NUMERIC_FIELDS, SCHEMA
-from featurelab.operators import cleaning, examples, scaling, validation
+from featurelab.operators import cleaning, examples, scaling, state_lists, validation
 from featurelab.plans import exports
 from featurelab.plans.retraining import BATCH_SIZE
 from featurelab.queries.inputs import (
@@ -26,6 +26,8 @@ from featurelab.sources.storage import join, materialize
 # The regression targets among the clean columns, both ends included.
 FIRST_TARGET, LAST_TARGET = "balance", "num_of_products"
 
+LONG_LIST_FIELDS = ("customer_id", "surname")
+
 
 def csv_scan_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line as its 14 text fields or, if it is malformed, as its unchanged text."""
@@ -83,6 +85,15 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encode_long_state_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the customer ids and surnames of all records as state lists, and encode the data lines from those alone."""
+    path = join(output_folder(spark, output_dir, "states"), "states")
+    states = state_lists.store_state_lists(records(spark, data_dir), LONG_LIST_FIELDS, path)
+    values = materialize(bind_schema(spark, data_dir).select("line_id", *LONG_LIST_FIELDS))
+    encoded = state_lists.encode_states(values, states, LONG_LIST_FIELDS).drop(*LONG_LIST_FIELDS)
+    return encoded.withColumnRenamed("customer_id_index", "customer_index")
+
+
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records with each numeric field but the label as a z-score; gaps stay gaps."""
     numeric = records(spark, data_dir).select("record_id", *NUMERIC_FIELDS)

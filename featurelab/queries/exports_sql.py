@@ -55,6 +55,22 @@ CSV_SCAN_FIELDS = f"""
 
 BIND_SCHEMA = f"WITH {LINES} SELECT line_id, {FIELD_COLUMNS} FROM data_lines"
 
+ENCODED_BY_STATE_LISTS = f"""
+    WITH {LINES},
+    ids AS (
+        SELECT customer_id, row_number() OVER (ORDER BY encode(customer_id)) - 1 AS customer_index
+        FROM customer_records WHERE customer_id <> '' GROUP BY customer_id),
+    surnames AS (
+        SELECT surname, row_number() OVER (ORDER BY encode(surname)) - 1 AS surname_index
+        FROM customer_records WHERE surname <> '' GROUP BY surname)
+    SELECT line_id, customer_index, surname_index,
+        (customer_id IS NOT NULL AND customer_index IS NULL)::INT
+            + (surname IS NOT NULL AND surname_index IS NULL)::INT AS n_unknown,
+        (SELECT count(*) FROM ids) + (SELECT count(*) FROM surnames) AS width,
+        list_filter([customer_index, surname_index + (SELECT count(*) FROM ids)], lambda x: x IS NOT NULL)
+            AS hot_positions
+    FROM data_lines LEFT JOIN ids USING (customer_id) LEFT JOIN surnames USING (surname)"""
+
 DOMAIN_VIOLATION_COUNTS = f"""
     WITH {LINES}
     SELECT broken.column_name AS column_name, broken.rule AS rule, count(*) AS n,
