@@ -1,24 +1,35 @@
-"""Linear models fitted to their optimum. Tasks sum small matrices; only those are solved locally."""
+"""Linear models fitted to their optimum. Tasks sum gradients and small matrices; only those are gathered."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from featurelab.functions.arrays import stack_columns
 from featurelab.functions.network import Layer, Network, cross_entropy, sigmoid
-from featurelab.operators.passes import Blocks, sum_over_tasks
+from featurelab.functions.quasi_newton import Point, descend
+from featurelab.operators.passes import Blocks, cached_blocks, sum_over_tasks
 from featurelab.operators.scaling import Scaling, fit_scaling, standardizer
+from featurelab.sources.models import MAX_DENSE_WEIGHTS
 
+# Up to this width a task sums a whole matrix of products.
 MAX_TERMS = 2_000
 
+NEWTON_PASSES, QUASI_NEWTON_PASSES = 60, 2_000
+PADDING = 0
+
 # Relative differences below this are rounding, not progress and not an independent direction.
 ROUNDING = 1e-12
 
+# From a block and the weights to the logits, the labels, and a function from the rows' errors to the gradient.
+Terms = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], np.ndarray]]]
+
 
 class NotConverged(RuntimeError):
     """Training used up its passes without reaching the required accuracy."""
@@ -38,17 +49,20 @@ def fit_logistic(
     scaling: Scaling | None,
     penalty: float,
     tolerance: float = 1e-6,
-    max_passes: int = 60,
+    max_passes: int | None = None,
 ) -> Optimum:
     """Minimize the mean loss plus `penalty` times the sum of all squared weights, by Newton's method.
 
     The objective curves by at least 2 * penalty, so a gradient shorter than 2 * penalty * tolerance
-    proves that the weights are within `tolerance` of the minimizer. Without rows nothing changes.
+    proves that the weights are within `tolerance` of the minimizer. Rows too wide for a matrix of
+    second derivatives reach the same minimizer by L-BFGS. Without rows nothing changes.
     """
     if len(network.layers) != 1 or network.n_out != 1 or penalty <= 0:
         raise ValueError("Logistic regression needs a single unit and a positive penalty")
     network.require_width(len(blocks.columns))
-    _check_terms(network.weights.size)
+    if network.weights.size > MAX_TERMS:
+        return _fit_wide(blocks, network, _dense_terms(scaling), penalty, tolerance, max_passes)
+    max_passes = max_passes or NEWTON_PASSES
     weights = best_weights = network.weights
     best_objective, step = np.inf, 0.0
     for _ in range(max_passes):
@@ -63,6 +77,38 @@ def fit_logistic(
     raise NotConverged(f"{network.name} did not converge in {max_passes} passes")
 
 
+def fit_token_counts(
+    examples: DataFrame,
+    vocabulary: int,
+    penalty: float,
+    name: str,
+    tolerance: float = 1e-4,
+    max_passes: int | None = None,
+) -> Optimum:
+    """`fit_logistic` on how often each token occurs in valid examples (`tokens`, `label`).
+
+    The result is one sigmoid unit with a kernel row per token. Padding is ignored, so its weight is 0,
+    like that of a token in no example.
+    """
+    if penalty <= 0 or vocabulary >= MAX_DENSE_WEIGHTS:
+        raise ValueError(f"A fit on token counts needs a positive penalty and under {MAX_DENSE_WEIGHTS} tokens")
+    network = Network(name, (Layer(0, "dense", vocabulary, 1, "sigmoid"),), np.zeros(vocabulary + 1))
+    # Every example holds one further token, whose weight is the bias.
+    rows = examples.select(F.array_append(F.array_remove("tokens", PADDING), vocabulary).alias("tokens"), "label")
+    n, places = rows.agg(F.count("*"), F.sum(F.size("tokens"))).first()
+    terms = network.weights.size
+
+    def add_squares(_: int, block: pa.RecordBatch, total: np.ndarray) -> None:
+        cells = block["tokens"].value_parent_indices().to_numpy() * terms + block["tokens"].flatten().to_numpy()
+        cells, counts = np.unique(cells, return_counts=True)
+        total += np.bincount(cells % terms, counts**2, terms)
+
+    with cached_blocks(rows, rows.columns, places or 0) as blocks:
+        # Counts differ by orders of magnitude, so each weight's step is scaled by the most that it can curve.
+        curvature = blocks.sum(add_squares, terms) / (4 * max(n, 1)) + 2 * penalty
+        return _fit_wide(blocks, network, _token_terms, penalty, tolerance, max_passes, 1 / curvature)
+
+
 def fit_least_squares(df: DataFrame, inputs: Sequence[str], targets: Sequence[str], name: str) -> Network:
     """The linear layer, with a constant term, that has the least squared error for every target.
 
@@ -92,6 +138,52 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], targets: Sequence[st
     return Network(name, (layer,), np.concatenate([kernel.ravel(), bias]))
 
 
+def _fit_wide(
+    blocks: Blocks,
+    network: Network,
+    terms: Terms,
+    penalty: float,
+    tolerance: float,
+    max_passes: int | None,
+    scale: np.ndarray | float = 1.0,
+) -> Optimum:
+    """L-BFGS, in which a pass sums the row count, the loss and one gradient."""
+    n, max_passes = 0, max_passes or QUASI_NEWTON_PASSES
+
+    def measure(weights: np.ndarray) -> Point:
+        def step(_: int, rows: pa.RecordBatch, total: np.ndarray) -> None:
+            logits, labels, gradient_of = terms(rows, weights)
+            total[:2] += len(rows), cross_entropy(logits, labels).sum()
+            total[2:] += gradient_of(sigmoid(logits) - labels)
+
+        nonlocal n
+        total = blocks.sum(step, 2 + weights.size)
+        n, mean = int(total[0]), total / max(total[0], 1)
+        return Point(weights, float(mean[1] + penalty * weights @ weights), mean[2:] + 2 * penalty * weights)
+
+    for point in islice(descend(measure, network.weights, scale), max_passes):
+        if n == 0 or np.linalg.norm(point.gradient) <= 2 * penalty * tolerance:
+            return Optimum(network.with_weights(point.weights), point.objective, n)
+    raise NotConverged(f"{network.name} did not converge in {max_passes} passes")
+
+
+def _dense_terms(scaling: Scaling | None) -> Terms:
+    scaled = standardizer(scaling)
+
+    def terms(rows: pa.RecordBatch, weights: np.ndarray) -> tuple:
+        values = stack_columns(rows)
+        design = np.vstack([scaled(values[:-1]), np.ones(len(rows))])
+        return weights @ design, values[-1], design.dot
+
+    return terms
+
+
+def _token_terms(rows: pa.RecordBatch, weights: np.ndarray) -> tuple:
+    tokens, lengths = rows["tokens"].flatten().to_numpy().astype(np.intp), rows["tokens"].value_lengths().to_numpy()
+    logits = np.add.reduceat(weights[tokens], np.cumsum(lengths) - lengths)
+    return logits, rows["label"].to_numpy(), lambda errors: np.bincount(tokens, errors.repeat(lengths), weights.size)
+
+
 def _logistic_pass(
     blocks: Blocks, weights: np.ndarray, scaling: Scaling | None, penalty: float
 ) -> tuple[int, float, np.ndarray, np.ndarray]:
