@@ -60,7 +60,8 @@ def plain_run(table, state, rule, schedule, first_step=0):
             own = state
             for iteration, (shard, texts, y) in enumerate(batches, epoch * len(batches)):
                 if iteration % schedule.log_every == 0:
-                    log.append((group, iteration, epoch, shard, len(y), plain.loss(plain.text_logits(own[0], texts), y)))
+                    loss = plain.loss(plain.text_logits(own[0], texts), y)
+                    log.append((group, iteration, epoch, shard, len(y), loss))
                 own = rule(own, slopes_of(own[0], texts, y), first_step + iteration + 1)
             ends.append(own)
         state = [[np.average([end[i][j] for end in ends], 0, sizes) for j in range(3)] for i in range(3)]
@@ -99,7 +100,7 @@ def test_the_text_program_with_an_update_per_shard(spark, awkward_data, tmp_path
 
 
 @pytest.mark.parametrize("local_values", [4_000_000, 0], ids=["copied", "working_sets"])
-def test_unequal_groups_stop_resume_and_hand_on_their_moments(spark, medium_data, inputs, tmp_path, monkeypatch, local_values):
+def test_unequal_groups_resume_and_hand_on_moments(spark, medium_data, inputs, tmp_path, monkeypatch, local_values):
     monkeypatch.setattr(text_training, "MAX_LOCAL_EMBEDDING_VALUES", local_values)
     (table, examples, model), schedule = inputs, Schedule(epochs=3, group_shards=5, log_every=4)
     state, curve, log = plain_run(table, fresh(plain.saved_text_weights(medium_data)), adam, schedule)
@@ -160,7 +161,8 @@ def test_a_pair_without_an_embedding_is_not_scored_or_trained_on(spark, inputs,
     rows = [("train", 0, 0, [1, 2], 1), ("train", 0, 1, [1, 3], 0)]
     examples = as_bigrams(spark.createDataFrame(rows, inputs[1].schema), 30_000)
     model = bigram_model(examples.where("line_no = 0"), inputs[2])
-    assert rows_of(score_tokens(examples, model, LINE).selectExpr("line_no", "score IS NULL")) == [(0, False), (1, True)]
+    unscored = score_tokens(examples, model, LINE).selectExpr("line_no", "score IS NULL")
+    assert rows_of(unscored) == [(0, False), (1, True)]
     with pytest.raises(PySparkException, match="Token 30003 has no embedding"):
         train_shard_by_shard(examples, model, tmp_path)
 
