@@ -6,7 +6,7 @@
    lengthened until its group fits in memory, so rare words make short prefixes and common ones long.
 3. The subtrees of several groups are built together, and their deep internal nodes give the repeats.
    Where even a half-window is too common, the prefix grows to the whole window. Such a group is a
-   single deep node, which needs counting but no tree.
+   single deep node, whose subtree is built in parts where its leaves lie and then joined at the top.
 
 Copies within a chunk of texts are recognised there and travel as one suffix.
 """
@@ -18,12 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.llm.batches import WORD, Words, chunked, column, list_array, offsets_of, running, true_runs, utf8
-from featurelab.llm.groups import with_group_totals
-from featurelab.llm.suffix_trees import anchor_words, repeated_windows, sample_suffixes
+from featurelab.llm.suffix_trees import Subtree, anchor_words, repeated_windows, sample_suffixes
 from featurelab.operators.lookups import lookup_join, pin_stored
 from featurelab.session import shuffle_partitions
 from featurelab.sources.storage import Scratch, materialize
@@ -165,18 +164,35 @@ def _repeats(suffixes: DataFrame, doc_type: str, window: int, group_suffixes: in
     in_order = grouped.where("group IS NOT NULL").drop("end").repartition("group").sortWithinPartitions("group")
     from_trees = in_order.mapInArrow(repeats_of, f"doc {doc_type}, start int, end int")
     from_copies = suffixes.where("copied").select("doc", "start", "end")
-    return from_trees.unionByName(from_copies).unionByName(_counted(grouped.where("group IS NULL"), window))
+    from_crowds = _whole_window_repeats(grouped.where("group IS NULL"), doc_type, window, limit)
+    return from_trees.unionByName(from_copies).unionByName(from_crowds)
 
 
-def _counted(suffixes: DataFrame, window: int) -> DataFrame:
-    """The repeated windows of suffixes that fit no group, by counting each window's 256-bit digest."""
+def _whole_window_repeats(suffixes: DataFrame, doc_type: str, window: int, limit: int) -> DataFrame:
+    """The repeats among suffixes that fit no shorter prefix's group.
+
+    Each of their windows becomes a suffix of its own, grouped by all its words. Every task builds the
+    subtree of the leaves that it has, and sends one leaf of each deep node on to the group's own subtree.
+    So however often a window occurs, no task gets more than a leaf from each batch of another.
+    """
     words = F.regexp_extract_all(F.col("context").cast("string"), F.lit(WORD), 0)
     offset = F.explode(F.sequence(F.lit(0), F.col("end") - F.col("start") - window))
-    windows = suffixes.withColumn("words", words).withColumn("offset", offset)
-    digest = F.unhex(F.sha2(F.array_join(F.slice("words", F.col("offset") + 1, window), " "), 256))
-    windows = materialize(windows.select("doc", F.expr("start + offset AS start"), digest.alias("node")))
-    counted = with_group_totals(windows, ["node"], ["doc", "start"], leaves=(F.sum, F.lit(1)))
-    return counted.where("leaves > 1").select("doc", "start", (F.col("start") + window).alias("end"))
+    prefix = F.array_join(F.slice("words", F.col("offset") + 1, window), " ").cast("binary")
+    windows = suffixes.withColumn("words", words).withColumn("offset", offset).withColumn("context", prefix)
+    leaves = windows.selectExpr("doc", "start + offset AS start", "xxhash64(context) AS group", "context")
+    schema = f"doc {doc_type}, start int, group bigint, context binary, internal boolean"
+
+    def deep_nodes(batches: Batches) -> Batches:
+        for batch in batches:
+            numbers = Words(batch["context"]).array().dictionary_encode().indices.to_numpy()
+            first, internal = _copies(Subtree(numbers.reshape(-1, window)).nodes_at(window))
+            nodes = {"context": pc.if_else(first, batch["context"], None), "internal": internal}
+            yield pa.record_batch({name: batch[name] for name in ("doc", "start", "group")} | nodes)
+
+    parts = materialize(leaves.sortWithinPartitions("group").mapInArrow(deep_nodes, schema))
+    sent_on = parts.where("context IS NOT NULL").repartition("group").sortWithinPartitions("group")
+    joined = sent_on.mapInArrow(lambda batches: deep_nodes(_whole_groups(batches, limit)), schema)
+    return parts.unionByName(joined).where("internal").selectExpr("doc", "start", f"start + {window} AS end")
 
 
 def _prefix_lengths(window: int) -> list[int]:
