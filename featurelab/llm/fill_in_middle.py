@@ -110,8 +110,8 @@ def cut_pieces(
                 yield from (Piece(lot, row, position, form == PLAIN, part) for position, part in enumerate(parts))
                 yield Piece(lot, row, LAST, form == PLAIN, b"", facts)
 
-    facts = f"struct<id {rows.schema['id'].dataType.simpleString()}, {FACTS}>"
-    return _mapped(rows, pieces_of, f"lot bigint, row bigint, position bigint, plain boolean, text binary, facts {facts}")
+    facts = f"facts struct<id {rows.schema['id'].dataType.simpleString()}, {FACTS}>"
+    return _mapped(rows, pieces_of, f"lot bigint, row bigint, position bigint, plain boolean, text binary, {facts}")
 
 
 def assemble(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -54,7 +54,8 @@ INFILLING_ROUND_TRIP = r"""
         FROM documents
     ),
     sections AS (
-        SELECT doc_id, whole, n, least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        SELECT doc_id, whole, n,
+            least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
             coalesce(array_to_string(units[1:a], ''), '') AS prefix,
             coalesce(array_to_string(units[a + 1:b], ''), '') AS middle,
             coalesce(array_to_string(units[b + 1:n], ''), '') AS suffix,
@@ -95,7 +96,9 @@ def _improved(number: int) -> str:
 
 
 COMPRESSED_EMBEDDINGS = f"""
-    WITH kept AS (SELECT * FROM embeddings WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0),
+    WITH kept AS (
+        SELECT * FROM embeddings WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+    ),
     cells AS (
         SELECT vec_id, (place - 1) // width AS part, place, floor(256 * component::DOUBLE)::BIGINT AS x
         FROM (SELECT vec_id, len(embedding) // 16 AS width, unnest(embedding) AS component,

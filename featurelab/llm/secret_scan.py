@@ -142,7 +142,7 @@ def _known_words(texts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     def substrings(batches: Batches) -> Batches:
         for batch in chunked(batches, "text"):
-            forms = (" ".join(form for value in _values(text) for form in spellings(value)) for text in decoded(batch[1]))
+            forms = (" ".join(spellings(" ".join(_values(text)))) for text in decoded(batch["text"]))
             runs = pa.array([list(set(LETTERS.findall(form))) for form in forms], pa.list_(pa.string()))
             (data, offsets), owners = bytes_of(runs.flatten()), runs.value_parent_indices().to_numpy()
             hashes = _stretch_hashes(data)

@@ -75,7 +75,8 @@ def fit_toxicity(
         find, found = _use_finder(numbers), pa.list_(pa.struct({"term": pa.int32(), "uses": pa.int64()}))
 
         def kernel(texts: pa.Array) -> pa.Array:
-            return pa.array([Counter(numbers[t] for _, t in find(text)).most_common() for text in decoded(texts)], found)
+            counts = (Counter(numbers[term] for _, term in find(text)) for text in decoded(texts))
+            return pa.array([list(uses.items()) for uses in counts], found)
 
         return kernel
 

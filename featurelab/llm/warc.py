@@ -79,8 +79,7 @@ def write_archives(
     # A small gzip member ends in a zero, the top byte of its length, which can serve as that separator.
     members = captures.mapInArrow(members_of, "value binary").select(F.col("value").cast("string"))
     runs = Snapshots(pages.sparkSession, folder)
-    latest = runs.latest()
-    with runs.publish(latest.number + 1 if latest else 0) as own:
+    with runs.publish_next() as own:
         members.write.options(lineSep="\0", compression="none", maxRecordsPerFile=captures_per_file).text(own)
         for name in list_names(runs.spark, own):
             if name.endswith(".txt"):

@@ -12,7 +12,8 @@ from tests.helpers import plan_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, frame, prose, settings, with_clashes
 
 TEXTS = [*ODD_TEXTS, "has <M> inside", "<P>", "< P> <S <", "  lead and trail \n", prose(1, 50)]
-ROWS = [*enumerate(TEXTS * 12), (-7, "a b c"), (2**62, "d e"), *[(None, "no id at all"), (None, "nor this"), (3, "x y")] * 2]
+ROWS = [*enumerate(TEXTS * 12), (-7, "a b c"), (2**62, "d e")]
+ROWS += [(None, "no id at all"), (None, "nor this"), (3, "x y")] * 2
 
 
 def sha256(text):
