@@ -72,14 +72,14 @@ def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def retrain_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Continue training a saved text classifier on numbered data and label files."""
-    model, lines = load_text_model(spark, options.model, options.model_name), read_shard_lines(spark, options.input)
+    model, lines = load_text_model(spark, options.model, options.model_name), _shard_lines(spark, options)
     schedule = {"epochs": options.epochs, "updates_per_epoch": options.updates_per_epoch}
     return text.retrain_on_shards(lines, model, options.output, **schedule, state_dir=options.model)
 
 
 def retrain_text_by_shard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Continue training a saved text classifier of any size with one update per pair of files."""
-    model, lines = load_text_model(spark, options.model, options.model_name), read_shard_lines(spark, options.input)
+    model, lines = load_text_model(spark, options.model, options.model_name), _shard_lines(spark, options)
     examples = text.store_examples(lines, model.vocabulary, options.output).examples
     run, schedule = (examples, model, options.output), shardwise.Schedule(options.epochs, options.group_shards)
     if options.bigrams:
@@ -90,7 +90,8 @@ def retrain_text_by_shard(spark: SparkSession, options: argparse.Namespace) -> D
 def score_text(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score one split's numbered data files, in a range of shards, with a saved text classifier."""
     model, shards = load_text_model(spark, options.model, options.model_name), (options.first, options.last)
-    shard_scores.score_shard_files(spark, options.input, options.split, model, options.output, *shards)
+    bigrams = options.bigrams and load_text_model(spark, options.bigrams, options.model_name, keyed=True)
+    shard_scores.score_shard_files(spark, options.input, options.split, model, options.output, *shards, bigrams)
     return shard_scores.read_scores(spark, options.output)
 
 
@@ -145,6 +146,7 @@ def parser() -> argparse.ArgumentParser:
 
     command = add_job(score_text, model_name=TEXT_MODEL)
     command.add_argument("--split", required=True, choices=SPLITS)
+    command.add_argument("--bigrams", help="folder of a model of token pairs that was trained from --model")
     command.add_argument("--first", type=int, default=0, help="first shard (default: 0)")
     command.add_argument("--last", type=int, default=shard_scores.HIGHEST_SHARD, help="last shard (default: no limit)")
 
@@ -169,5 +171,10 @@ def _recipe(spark: SparkSession, options: argparse.Namespace, model_dir: str | N
     return stored or CUSTOMERS
 
 
+def _shard_lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Pairing scans its lines twice, which costs less on one table than on many small files."""
+    return materialize(read_shard_lines(spark, options.input))
+
+
 def _profile_overview(profiled: DataFrame) -> DataFrame:
     return profiled.orderBy("position").select("column_name", "n", "min", "max", "mean", "stddev")

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.operators.bigrams import score_bigrams
 from featurelab.operators.shards import LINE, matrix_lines, with_tokens
 from featurelab.operators.tokens import score_tokens
 from featurelab.sources.models import TextModel
@@ -27,14 +28,17 @@ def score_shard_files(
     scores_dir: str,
     first_shard: int = 0,
     last_shard: int = HIGHEST_SHARD,
+    bigrams: TextModel | None = None,
 ) -> None:
     """Score every row of a split's data files in an inclusive range, and publish that range's scores.
 
     Label files are not read. A row with a cell that is no known token gets null. The run replaces
     the earlier scores of its whole range at once, and leaves those of other ranges in force.
+    With `bigrams`, a model of token pairs that was trained from `model`, that one scores.
     """
     lines = matrix_lines(read_shard_lines(spark, root, split, "data", first_shard, last_shard))
-    scored = score_tokens(with_tokens(lines, "text").select(*LINE, "tokens"), model, LINE)
+    rows = with_tokens(lines, "text").select(*LINE, "tokens")
+    scored = score_bigrams(rows, model, bigrams, LINE) if bigrams else score_tokens(rows, model, LINE)
     with Snapshots(spark, scores_dir).publish_next(split=split, first=first_shard, last=last_shard) as folder:
         scored.select(*LINE, "score", "predicted").write.parquet(join(folder, "scores"))
 

@@ -1,9 +1,12 @@
 """The jobs from the command line, on real files. All customers are made up for the tests."""
 
+import math
+
 import numpy as np
 import pytest
 
 from featurelab.cli import main
+from featurelab.plans.shard_scores import read_scores
 from featurelab.sources.models import load_training
 from tests.awkward import HEADER
 
@@ -78,6 +81,11 @@ def test_retrain_text_on_shard_files(spark, small_data, tmp_path, job):
     curve = spark.read.parquet(str(tmp_path / "out" / "metrics.parquet")).orderBy("epochs_done").collect()
     assert [row.n for row in curve] == [2, 2, 2] and curve[2].test_loss < curve[0].test_loss
 
+    trained = ["--model", *([small_data, "--bigrams"] if "bigrams" in job else []), tmp_path / "out" / "model"]
+    run("score-text", "--input", tmp_path / "shards", "--split", "test", *trained, "--output", tmp_path / "scores")
+    first, second = (row.score for row in read_scores(spark, tmp_path / "scores").orderBy("line_no").collect())
+    assert -math.log(first * (1 - second)) / 2 == pytest.approx(curve[2].test_loss)
+
 
 def test_query_by_name(spark, small_data, tmp_path):
     run("query", "column_moments", "--input", small_data, "--output", tmp_path / "out")

@@ -9,14 +9,14 @@ from pyspark.errors import PySparkException
 
 from featurelab.functions.optimizers import Adam
 from featurelab.operators import text_training
-from featurelab.operators.bigrams import as_bigrams, bigram_model
+from featurelab.operators.bigrams import as_bigrams, bigram_model, score_bigrams
 from featurelab.operators.shards import LINE
 from featurelab.operators.tokens import score_tokens
 from featurelab.plans.shardwise import Schedule, train_on_bigrams, train_shard_by_shard
 from featurelab.queries import text_training as queries
 from featurelab.queries.shards_sql import PAIR_SHARD_LABELS
 from featurelab.session import default_settings
-from featurelab.sources.models import load_text_model
+from featurelab.sources.models import TextModel, load_text_model
 from tests import brute_force as plain
 from tests.helpers import assert_same, rows_of, run_sql
 from tests.test_text_training import VALID_EXAMPLES, splits
@@ -167,6 +167,16 @@ def test_a_pair_without_an_embedding_is_not_scored_or_trained_on(spark, inputs,
         train_shard_by_shard(examples, model, tmp_path)
 
 
+def test_a_new_pair_is_scored_as_its_second_token(spark, medium_data, inputs):
+    _, examples, model = inputs
+    (vectors, *head), own = plain.saved_text_weights(medium_data), np.linspace(-1, 1, 16)
+    trained = TextModel(spark.createDataFrame([(30_002, own.tolist())], model.embeddings.schema), 1, model.head, True)
+    rows = [("test", 0, line_no, tokens, 1) for line_no, tokens in enumerate([[1, 2, 2], [0, 30_002], None])]
+    scored = score_bigrams(spark.createDataFrame(rows, examples.schema), model, trained, LINE)
+    expected = float(plain.scores(head, np.mean([[vectors[1], own, vectors[2]]], axis=1))[0])
+    assert_same(scored.select("line_no", "score"), [(0, expected), (1, None), (2, None)])
+
+
 def test_a_saved_model_goes_on_with_its_own_optimizer(spark, awkward_data):
     state = fresh(plain.saved_text_weights(awkward_data))
     jobs = [splits(awkward_data, sql)[0] for sql in (VALID_EXAMPLES, PAIR_SHARD_LABELS)]
