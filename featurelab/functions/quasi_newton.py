@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-REMEMBERED_STEPS = 12
+# More steps save passes. Of very long vectors fewer are kept, so that the history stays within half a gigabyte.
+REMEMBERED_STEPS, REMEMBERED_VALUES = 30, 2**25
 
 # A step must gain this share of what its starting slope promises.
 SUFFICIENT_DECREASE = 1e-4
@@ -25,12 +26,12 @@ class Point(NamedTuple):
     gradient: np.ndarray
 
 
-def descend(measure: Callable[[np.ndarray], Point], start: np.ndarray, scale: np.ndarray | float) -> Iterator[Point]:
-    """Every point that is measured, without end; `scale` guesses the inverse curvature along each weight."""
-    here, history = measure(start), deque(maxlen=REMEMBERED_STEPS)
+def descend(measure: Callable[[np.ndarray], Point], start: np.ndarray) -> Iterator[Point]:
+    """Every point that is measured, for as long as they are asked for."""
+    here, history = measure(start), deque(maxlen=min(REMEMBERED_STEPS, REMEMBERED_VALUES // start.size))
     yield here
     while True:
-        step = -_newton_step(here.gradient, history, scale)
+        step = -_newton_step(here.gradient, history)
         while True:
             there = measure(here.weights + step)
             yield there
@@ -45,16 +46,15 @@ def descend(measure: Callable[[np.ndarray], Point], start: np.ndarray, scale: np
         here = there
 
 
-def _newton_step(gradient: np.ndarray, history: Sequence[tuple], scale: np.ndarray | float) -> np.ndarray:
+def _newton_step(gradient: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
     """The gradient times the inverse curvature that the remembered steps imply: the two-loop recursion."""
     result, shares = gradient.copy(), []
     for step, bend, curvature in reversed(history):
         shares.append(step @ result / curvature)
         result -= shares[-1] * bend
-    result *= scale
     if history:
         _, bend, curvature = history[-1]
-        result *= curvature / (bend @ (scale * bend))
+        result *= curvature / (bend @ bend)
     for (step, bend, curvature), share in zip(history, reversed(shares)):
         result += (share - bend @ result / curvature) * step
     return result

@@ -95,18 +95,8 @@ def fit_token_counts(
     network = Network(name, (Layer(0, "dense", vocabulary, 1, "sigmoid"),), np.zeros(vocabulary + 1))
     # Every example holds one further token, whose weight is the bias.
     rows = examples.select(F.array_append(F.array_remove("tokens", PADDING), vocabulary).alias("tokens"), "label")
-    n, places = rows.agg(F.count("*"), F.sum(F.size("tokens"))).first()
-    terms = network.weights.size
-
-    def add_squares(_: int, block: pa.RecordBatch, total: np.ndarray) -> None:
-        cells = block["tokens"].value_parent_indices().to_numpy() * terms + block["tokens"].flatten().to_numpy()
-        cells, counts = np.unique(cells, return_counts=True)
-        total += np.bincount(cells % terms, counts**2, terms)
-
-    with cached_blocks(rows, rows.columns, places or 0) as blocks:
-        # Counts differ by orders of magnitude, so each weight's step is scaled by the most that it can curve.
-        curvature = blocks.sum(add_squares, terms) / (4 * max(n, 1)) + 2 * penalty
-        return _fit_wide(blocks, network, _token_terms, penalty, tolerance, max_passes, 1 / curvature)
+    with cached_blocks(rows, rows.columns, rows.agg(F.sum(F.size("tokens"))).first()[0] or 0) as blocks:
+        return _fit_wide(blocks, network, _token_terms, penalty, tolerance, max_passes)
 
 
 def fit_least_squares(df: DataFrame, inputs: Sequence[str], targets: Sequence[str], name: str) -> Network:
@@ -139,13 +129,7 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], targets: Sequence[st
 
 
 def _fit_wide(
-    blocks: Blocks,
-    network: Network,
-    terms: Terms,
-    penalty: float,
-    tolerance: float,
-    max_passes: int | None,
-    scale: np.ndarray | float = 1.0,
+    blocks: Blocks, network: Network, terms: Terms, penalty: float, tolerance: float, max_passes: int | None
 ) -> Optimum:
     """L-BFGS, in which a pass sums the row count, the loss and one gradient."""
     n, max_passes = 0, max_passes or QUASI_NEWTON_PASSES
@@ -161,7 +145,7 @@ def _fit_wide(
         n, mean = int(total[0]), total / max(total[0], 1)
         return Point(weights, float(mean[1] + penalty * weights @ weights), mean[2:] + 2 * penalty * weights)
 
-    for point in islice(descend(measure, network.weights, scale), max_passes):
+    for point in islice(descend(measure, network.weights), max_passes):
         if n == 0 or np.linalg.norm(point.gradient) <= 2 * penalty * tolerance:
             return Optimum(network.with_weights(point.weights), point.objective, n)
     raise NotConverged(f"{network.name} did not converge in {max_passes} passes")
