@@ -27,7 +27,7 @@ from featurelab.sources.growing import GrowingTable, update_summary
 from featurelab.sources.models import load_training
 from featurelab.sources.runs import checksum, run_digest
 from featurelab.sources.snapshots import Snapshots
-from featurelab.sources.storage import join, local_table
+from featurelab.sources.storage import join, local_table, scratch_table
 
 SWEEP_SCHEMA = """
     trial int, rate double, train_loss double, holdout_loss double, holdout_accuracy double,
@@ -150,11 +150,13 @@ def walk_forward(
     if len(done) < len(digests):
         state = load_training(spark, done[-1].path, network.name) if done else TrainingState.start(network, optimizer)
         rows = table.rows().where(since_month(time, list(digests)[len(done)])).withColumn("_month", month_number(time))
-        scalings = fit_scalings(rows, features, "_month")
-        with packed(rows, features, [label], sum(map(fitted_rows, scalings.values())), F.col("_month")) as blocks:
+        # Stored by month, so that a month's passes cache only its own rows and start only the tasks that it needs.
+        with scratch_table(rows.select("_month", *features, label), ["_month"]) as by_month:
+            scalings = fit_scalings(by_month, features, "_month")
             for month in list(digests)[len(done) :]:
-                trial = Trial(state, scalings[month], [month])
-                ((before, after),) = first_and_last(blocks.only(month), [trial], epochs)
+                own = by_month.where(F.col("_month") == month)
+                with packed(own, features, [label], fitted_rows(scalings[month])) as blocks:
+                    ((before, after),) = first_and_last(blocks, [Trial(state, scalings[month])], epochs)
                 state, results[month] = after.state, [before.train, after.train]
                 with versions.publish(month, digest=digests[month], before=before.train, after=after.train) as folder:
                     save_model(spark, state, scalings[month], folder)
