@@ -53,7 +53,7 @@ class ShardHalves:
 
     def _publish(self, name: str, rows: DataFrame, **notes: object) -> Snapshot:
         with self._tables[name].publish_next(buckets=self._buckets, **notes) as folder:
-            write_buckets(rows, folder, LINE, self._buckets)
+            write_buckets(rows, folder, LINE, self._buckets, unique=True)
         return self._tables[name].latest()
 
     def _read(self, snapshot: Snapshot, column: str) -> DataFrame:

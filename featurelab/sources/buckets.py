@@ -13,12 +13,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from featurelab.functions.sqltext import literal, quoted
-from featurelab.sources.storage import qualified
+from featurelab.session import default_settings, shuffle_partitions
+from featurelab.sources.storage import RELEASE_SHUFFLES, OwnFolder, join, qualified, shared_folder
 
 
-def write_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
-    """Write a new table with one sorted file per bucket, and one row per key; the same shuffle drops the copies."""
-    writer = df.repartition(buckets, *keys).dropDuplicates(list(keys)).write.bucketBy(buckets, *keys).sortBy(*keys)
+def write_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int, unique: bool = False) -> None:
+    """Write a new table with one sorted file per bucket. With `unique`, the same shuffle leaves one row per key."""
+    dealt = df.repartition(buckets, *keys)
+    writer = (dealt.dropDuplicates(list(keys)) if unique else dealt).write.bucketBy(buckets, *keys).sortBy(*keys)
     with _catalog_entry(df.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=qualified(df.sparkSession, path))
 
@@ -32,6 +34,16 @@ def read_buckets(spark: SparkSession, path: str, schema: str, keys: Sequence[str
         return spark.table(name)
 
 
+def materialize_buckets(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle `df` once into a scratch table for several joins on `keys`; it stays until the application ends."""
+    spark, buckets = df.sparkSession, shuffle_partitions(df.sparkSession)
+    folder = OwnFolder(spark, join(shared_folder(spark), "featurelab"), "scratch")
+    with default_settings(spark, RELEASE_SHUFFLES):
+        write_buckets(df, folder.path, keys, buckets)
+    folder.remove_at_exit()
+    return read_buckets(spark, folder.path, df.schema.toNullable().toDDL(), keys, buckets)
+
+
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """An unused name for an external table. Dropping such a table leaves its files alone."""

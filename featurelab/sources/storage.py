@@ -193,6 +193,10 @@ class OwnFolder:
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._file_system.deleteOnExit(self._location)
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))

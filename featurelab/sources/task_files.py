@@ -46,7 +46,12 @@ def write_file(uri: str, parts: Iterable[bytes]) -> None:
     parent = path.rpartition("/")[0]
     file_system.create_dir(parent)
     pending = f"{parent}/.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(pending) as file:
-        for part in parts:
-            file.write(part)
+    file = file_system.open_output_stream(pending)
+    try:
+        with file:
+            for part in parts:
+                file.write(part)
+    except Exception:
+        file_system.delete_file(pending)
+        raise
     file_system.move(pending, path)
