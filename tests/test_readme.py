@@ -10,8 +10,8 @@ from tests.test_cli import EXPORT
 README = (Path(__file__).parent.parent / "README.md").read_text()
 
 
-def example(language):
-    return re.search(f"```{language}\n(.*?)```", README, re.DOTALL)[1]
+def example(language, number=0):
+    return re.findall(f"```{language}\n(.*?)```", README, re.DOTALL)[number]
 
 
 def test_every_query_is_listed_once():
@@ -30,3 +30,13 @@ def test_the_library_example_runs(spark, small_data, tmp_path):
     names = {"spark": spark}
     exec(re.sub(r'"(\w+)/"', rf'"{tmp_path}/\1"', example("python")), names)
     assert names["scores"].count() == 3
+
+
+def test_the_shard_example_runs(spark, tmp_path):
+    (tmp_path / "shards" / "test").mkdir(parents=True)
+    for name in ("data_0", "label_0", "data_782"):
+        (tmp_path / "shards" / "test" / f"{name}.csv").write_text("1\n")
+    names = {"spark": spark}
+    exec(re.sub(r'"(\w+)/"', rf'"{tmp_path}/\1"', example("python", 1)), names)
+    assert names["held_out"].count() == 2
+    assert {row.shard: row.reason for row in names["pairs"].collect()} == {0: None, 782: "no_labels"}
