@@ -25,6 +25,7 @@ from featurelab.llm.batches import WORD, Words, chunked, column, list_array, off
 from featurelab.llm.suffix_trees import Subtree, anchor_words, repeated_windows, sample_suffixes
 from featurelab.operators.lookups import lookup_join, pin_stored
 from featurelab.session import shuffle_partitions
+from featurelab.sources.buckets import materialize_buckets
 from featurelab.sources.storage import Scratch, materialize
 
 WINDOW = 35
@@ -50,8 +51,8 @@ def remove_repeats(
     and the maximal `removed` stretches as word positions (start from 0, end exclusive). All
     occurrences go, also those within one document, and windows are judged on the input. Null and
     short texts lose nothing. Ids may be null or repeated; repeated rows are repeats of each other.
-    `group_suffixes` bounds the suffixes of one subtree and does not affect the result. `docs` is
-    read three times and must give its rows in the same order on a retry, as a stored table does.
+    `group_suffixes` bounds the suffixes of one subtree and does not affect the result. The texts are
+    read twice, and `docs` must give its rows in the same order on a retry, as a stored table does.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
@@ -63,6 +64,8 @@ def remove_repeats(
     doc_type = texts.schema["doc"].dataType.simpleString()
 
     anchors = _shared_anchors(texts, doc_type, window)
+    # The texts meet their anchors now and their repeats later, for the price of one shuffle.
+    texts = materialize_buckets(texts, ["doc"])
     suffixes = Scratch(_suffixes(texts.join(anchors.table.hint("merge"), "doc"), doc_type, window))
     anchors.remove()
     spans = _repeats(suffixes.table, doc_type, window, group_suffixes)

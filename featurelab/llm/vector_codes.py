@@ -109,12 +109,12 @@ def nearest_entries(points: np.ndarray, codebook: np.ndarray) -> tuple[np.ndarra
     fronts = {1: (everyone, above), -1: (everyone, above - 1)}
     while any(len(rows) for rows, _ in fronts.values()):
         for step, (rows, at) in fronts.items():
-            gap = sums.take(at, mode="clip") - own[rows]
-            going = (at >= 0) & (at < len(entries)) & (gap * gap <= width * best[rows])
-            rows, at = rows[going], at[going]
-            apart = points[rows] - entries[at]
+            gap, bar = sums.take(at, mode="clip") - own[rows], best[rows]
+            going = np.flatnonzero((at >= 0) & (at < len(entries)) & (gap * gap <= width * bar))
+            rows, at, bar = rows[going], at[going], bar[going]
+            apart = points.take(rows, axis=0) - entries.take(at, axis=0)
             distances = np.einsum("ij,ij->i", apart, apart)
-            closer = (distances < best[rows]) | ((distances == best[rows]) & (order[at] < nearest[rows]))
+            closer = np.flatnonzero((distances < bar) | ((distances == bar) & (order[at] < nearest[rows])))
             best[rows[closer]], nearest[rows[closer]] = distances[closer], order[at[closer]]
             fronts[step], computed = (rows, at + step), computed + len(rows)
     return nearest, best, computed

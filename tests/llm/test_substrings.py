@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.substrings import remove_repeats
 from featurelab.operators import lookups
+from tests.helpers import plan_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, frame, prose, settings, with_clashes
 
 
@@ -56,6 +57,10 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(map(tuple, found)) == [(40, 40), (40, 40), (41, 0), (42, 0), (43, 43), (43, 43)]
 
 
+def test_only_the_spans_are_shuffled_for_the_final_join(spark):
+    assert plan_of(remove_repeats(frame(spark, [prose(1, 40)] * 2))).count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
 
