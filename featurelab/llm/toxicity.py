@@ -32,9 +32,9 @@ THRESHOLD = 0.5
 STEM_LETTERS = (4, 5, 6, 7)
 MIN_TOXIC_EXAMPLES = 2
 MIN_LIFT = 0.25
-PRIOR_USES = 3.0
+PRIOR_USES = 1.0
 MIN_WEIGHT = 0.005
-FITTING_STEPS = 30
+FITTING_STEPS = 10
 
 LETTERS = re.compile(r"[^\W\d_]+")
 COUNTED_TERMS = 300_000
