@@ -177,6 +177,18 @@ def test_a_new_pair_is_scored_as_its_second_token(spark, medium_data, inputs):
     assert_same(scored.select("line_no", "score"), [(0, expected), (1, None), (2, None)])
 
 
+def test_other_texts_are_scored_with_trained_and_unseen_pairs(spark, awkward_data):
+    table, ids, weights = with_bigrams(awkward_data)
+    ((vectors, *head), *_), *_ = plain_run(table, fresh(weights), sgd, queries.SHORT_RUN)
+    trained, singles, expected = dict(zip(ids.tolist(), vectors)), plain.saved_text_weights(awkward_data)[0], []
+    for row in run_sql(awkward_data, "SELECT example_id, tokens FROM token_examples").to_pylist():
+        if (tokens := row["tokens"]) and all(token is not None and 0 <= token < 30_000 for token in tokens):
+            places = [trained.get(30_000 * a + b, singles[b]) for a, b in zip([0, *tokens], tokens)]
+            score = float(plain.scores(head, np.mean([places], axis=1))[0])
+            expected.append((row["example_id"], score, int(score > 0.5)))
+    assert_same(queries.score_with_bigram_model(spark, awkward_data), expected)
+
+
 def test_a_saved_model_goes_on_with_its_own_optimizer(spark, awkward_data):
     state = fresh(plain.saved_text_weights(awkward_data))
     jobs = [splits(awkward_data, sql)[0] for sql in (VALID_EXAMPLES, PAIR_SHARD_LABELS)]
