@@ -11,6 +11,7 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterator
+from itertools import pairwise
 from string import ascii_lowercase
 
 import numpy as np
@@ -44,7 +45,8 @@ PUNCTUATION = "!(|<+"
 # The lattice branches only at runs of one character; a stretch of single plain letters has one reading.
 LETTER = r"[^\W\d_Ѐ-ӿ]"
 SEGMENTS = re.compile(rf"(?P<plain>(?:({LETTER})(?!\2))+)|(.)\3*", re.DOTALL)
-PLAIN = re.compile(rf"{LETTER}+[.,;:?\"')#%&*]*")
+CLOSING = r"[.,;:?\"')#%&*]"
+PLAIN = re.compile(rf"{LETTER}+{CLOSING}*")
 CORE = re.compile(r"[^\W_](?:.*[^\W_])?", re.DOTALL)
 DOUBLED = re.compile(r"([^\W\d_])\1")
 SPACED_OUT = re.compile(r" [^ ](?: [^ ]){2,}(?=[.,;:!?]* )")
@@ -62,6 +64,20 @@ def symbol_table() -> np.ndarray:
     return np.array([numbers.get(base, OTHER) for base in bases], np.uint8)
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def character_kinds(*classes: str) -> np.ndarray:
+    """For each code point, the number from 1 of the character class that matches it, or 0."""
+    kinds = np.zeros(sys.maxunicode + 1, np.uint8)
+    every = np.arange(len(kinds), dtype="<u4").tobytes().decode("utf-32-le", "replace")
+    for number, pattern in enumerate(classes, 1):
+        for run in re.finditer(f"{pattern}+", every):
+            kinds[slice(*run.span())] = number
+    return kinds
+
+
 def fit_character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """The cost in nats of each symbol after each three, from the words of all documents.
 
@@ -74,7 +90,7 @@ def fit_character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
         counts = np.zeros(SYMBOLS**ORDER, np.int64)
         for batch in chunked(batches, "text"):
             text = " ".join([" " * ORDER, *decoded(batch["text"]), ""])
-            seen = symbols.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+            seen = symbols.take(code_points(text), mode="clip")
             grams, inside = seen[ORDER:].astype(np.int32), True
             for back in range(1, ORDER):
                 earlier = seen[ORDER - back : -back]
@@ -106,7 +122,7 @@ def restore_text(
 
     def make_kernel():
         restore = Restorer(costs, symbols)
-        return lambda texts: pa.array([restore(text) for text in decoded(texts)], pa.string())
+        return lambda texts: pa.array(restore(decoded(texts)), pa.string())
 
     return docs.withColumn(restored_col, per_text(column(text_col), make_kernel, "string"))
 
@@ -117,11 +133,14 @@ class Restorer:
     def __init__(self, costs: np.ndarray, symbols: np.ndarray) -> None:
         self._costs, self._symbols = memoryview(costs), symbols.tobytes().ljust(sys.maxunicode + 1, b"\0")
         self._words, self._arcs = Memo(self._restore_word), Memo(self._readings)
+        self._kinds = character_kinds(LETTER, CLOSING, r"[ \n]")
 
-    def __call__(self, text: str) -> str:
-        words = text.lower().split()
-        spaced = f" {' '.join(map(self._words.__getitem__, words))} "
-        return SPACED_OUT.sub(lambda run: " " + self.decode(run[0][1:]), spaced)[1:-1]
+    def __call__(self, texts: list[str]) -> list[str]:
+        lines = "".join(f" {' '.join(text.lower().split())} \n" for text in texts)
+        parts = [lines[start:end] for start, end in pairwise([0, *self._doubtful_words(lines), None])]
+        parts[1::2] = map(self._words.__getitem__, parts[1::2])
+        restored = "".join(parts).split("\n")[:-1]
+        return [SPACED_OUT.sub(lambda run: " " + self.decode(run[0][1:]), line)[1:-1] for line in restored]
 
     def decode(self, observed: str) -> str:
         """The cheapest path through the lattice of a word, or of a run of spaced-out characters."""
@@ -152,6 +171,16 @@ class Restorer:
             texts.append(text)
         return "".join(reversed(texts))
 
+    def _doubtful_words(self, lines: str) -> list[int]:
+        """The start and end of each word whose lattice may branch; all others have themselves as their one path."""
+        points = code_points(lines)
+        odd, letter, closing, gap = self._kinds.take(points) == np.arange(4, dtype=np.uint8)[:, None]
+        odd[:-1] |= letter[1:] & (closing[:-1] | (points[:-1] == points[1:]))
+        gaps = np.flatnonzero(gap)
+        after = np.searchsorted(gaps, np.flatnonzero(odd))
+        after = after[np.diff(after, prepend=0) > 0]
+        return np.column_stack([gaps[after - 1] + 1, gaps[after]]).ravel().tolist()
+
     def _restore_word(self, word: str) -> str:
         if (PLAIN.fullmatch(word) and not DOUBLED.search(word)) or NUMBERED.fullmatch(word):
             return word

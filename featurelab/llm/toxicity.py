@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelab.llm.batches import Memo, chunked, column, decoded, per_text, utf8
-from featurelab.llm.deobfuscation import Restorer, fit_character_model, restore_text, symbol_table
+from featurelab.llm.batches import Memo, chunked, column, decoded, per_text, running, true_runs, utf8
+from featurelab.llm.deobfuscation import (
+    Restorer,
+    character_kinds,
+    code_points,
+    fit_character_model,
+    restore_text,
+    symbol_table,
+)
 from featurelab.llm.labels import labelled_sample
 from featurelab.sources.storage import Scratch
 
@@ -36,9 +42,17 @@ PRIOR_USES = 1.0
 MIN_WEIGHT = 0.005
 FITTING_STEPS = 10
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTER = r"[^\W\d_]"
+LETTERS = re.compile(f"{LETTER}+")
 COUNTED_TERMS = 300_000
 
+# Only words whose first letters hash to a slot of some term are looked up. Shared slots cost time and change no score.
+SLOT_BITS = 20
+SLOT_MULTIPLIER = np.uint32(0x9E3779B1)
+
+# Uses of terms in a text, each as the word's place and the term.
+Uses = list[tuple[int, str]]
+
 
 class ToxicityModel(NamedTuple):
     """The character model's costs, each term's weight, and the weight of a text without any term.
@@ -75,7 +89,7 @@ def fit_toxicity(
         find, found = _use_finder(numbers), pa.list_(pa.struct({"term": pa.int32(), "uses": pa.int64()}))
 
         def kernel(texts: pa.Array) -> pa.Array:
-            counts = (Counter(numbers[term] for _, term in find(text)) for text in decoded(texts))
+            counts = (Counter(numbers[term] for _, term in uses) for uses in find(decoded(texts)))
             return pa.array([list(uses.items()) for uses in counts], found)
 
         return kernel
@@ -102,7 +116,7 @@ def score_toxicity(
         restore, find = Restorer(model.character_costs, symbols), _use_finder(model.lexicon)
 
         def kernel(texts: pa.Array) -> pa.Array:
-            sums, terms = zip(*(_worst_window(find(restore(text)), model.lexicon, window) for text in decoded(texts)))
+            sums, terms = zip(*(_worst_window(uses, model.lexicon, window) for uses in find(restore(decoded(texts)))))
             columns = [-np.expm1(-np.array(sums) - model.base_weight), pa.array(terms, pa.list_(pa.string()))]
             return pa.StructArray.from_arrays(columns, ["score", "terms"])
 
@@ -125,24 +139,42 @@ def _terms(words: Iterable[str]) -> set[str]:
     return distinct | {word[:n] + "-" for n in STEM_LETTERS for word in distinct if len(word) >= n}
 
 
-def _use_finder(known: dict) -> Callable[[str], list[tuple[int, str]]]:
-    """A function from a restored text to its uses of known terms, each as the word's place and the term."""
-    heads = {term[: STEM_LETTERS[0]] for term in known}
-
-    def known_terms(token: str) -> tuple[str, ...]:
-        words = [word for word in LETTERS.findall(token) if word[: STEM_LETTERS[0]] in heads]
-        return tuple(term for word in words for term in _terms([word]) if term in known) if words else ()
+def _use_finder(known: dict) -> Callable[[list[str]], list[Uses]]:
+    """A function from restored texts to their uses of known terms; places count on from text to text."""
+    kinds, taken = character_kinds(LETTER, r"\s"), np.zeros(2**SLOT_BITS, bool)
+    spellings = [term.removesuffix("-") for term in known]
+    edges = running(np.fromiter(map(len, spellings), np.int64))
+    hashed = np.array([len(term) - 1 if term.endswith("-") else max(STEM_LETTERS) for term in known])
+    for letters, slots in _stem_slots(code_points("".join(spellings)), edges[:-1], edges[1:]):
+        taken[slots[hashed == letters]] = True
+    by_word = Memo(lambda word: sorted(term for term in _terms([word]) if term in known))
+
+    def find(texts: list[str]) -> list[Uses]:
+        joined, offsets = "".join(f"{text} " for text in texts), running([len(text) + 1 for text in texts])
+        points = code_points(joined)
+        letter, blank = kinds.take(points) == np.arange(1, 3, dtype=np.uint8)[:, None]
+        starts, ends, _ = true_runs(letter, offsets)
+        likely = np.any([taken.take(slots) for _, slots in _stem_slots(points, starts, ends)], axis=0)
+        starts, ends, uses = starts[likely], ends[likely], [[] for _ in texts]
+        places = np.searchsorted(np.flatnonzero(blank[1:] & ~blank[:-1]), starts)
+        owners = np.searchsorted(offsets[1:], starts, "right")
+        for owner, place, start, end in zip(owners.tolist(), places.tolist(), starts.tolist(), ends.tolist()):
+            uses[owner] += [(place, term) for term in by_word[joined[start:end]]]
+        return uses
 
-    by_token = Memo(known_terms)
+    return find
 
-    def find(text: str) -> list[tuple[int, str]]:
-        found = list(map(by_token.__getitem__, text.split()))
-        return [(place, term) for place in compress(range(len(found)), found) for term in found[place]]
 
-    return find
+def _stem_slots(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length of a stem, with the slot of so many first letters of every word; short words are padded."""
+    hashes, lengths = np.zeros(len(starts), np.uint32), ends - starts
+    for place in range(max(STEM_LETTERS)):
+        hashes = (hashes + points.take(starts + place, mode="clip") * (place < lengths)) * SLOT_MULTIPLIER
+        if place + 1 in STEM_LETTERS:
+            yield place + 1, hashes >> (32 - SLOT_BITS)
 
 
-def _worst_window(uses: list[tuple[int, str]], lexicon: dict[str, float], window: int) -> tuple[float, list[str]]:
+def _worst_window(uses: Uses, lexicon: dict[str, float], window: int) -> tuple[float, list[str]]:
     """The greatest sum of weights within `window` consecutive words, and the terms there."""
     if not uses:
         return 0.0, []

@@ -157,3 +157,19 @@ def test_quality_equals_a_plain_decomposition_and_vote(spark):
 def test_examples_that_tie_with_the_last_neighbour_vote_too():
     vectors, labels = np.array([[1.0, 0.0]] * 4 + [[0.6, 0.8]]), np.array([1, 0, 0, 0, 1])
     assert quality.vote(np.array([[1.0, 0.0]]), vectors, labels, 2)[0] == pytest.approx(0.25, abs=1e-3)
+
+
+def test_a_chunk_is_restored_and_searched_like_each_word_on_its_own(toxic_model):
+    restorer, pick = Restorer(toxic_model.character_costs, symbol_table()), random.Random(0)
+    pieces = [*INSULTS, "no", "книга", "\U0001d41a", "\U00020000", *"aooéоİΣ¨²_1$.,*'-\0\n\u00a0\u200b", *" " * 12]
+    texts = ["", " ", *("".join(pick.choices(pieces, k=pick.randrange(40))) for _ in range(500))]
+    known = dict.fromkeys(["no", "a", "idiot", "idio-", "loser-", "stupid-", "worthle-", "worthless", "\U00020000"])
+    restored, before = restorer(texts), 0
+    for text, found, uses in zip(texts, restored, toxicity._use_finder(known)(restored), strict=True):
+        spaced = f" {' '.join(map(restorer._restore_word, text.lower().split()))} "
+        assert found == deobfuscation.SPACED_OUT.sub(lambda run: " " + restorer.decode(run[0][1:]), spaced)[1:-1]
+        tokens = enumerate(found.split(), before)
+        words = [(place, word) for place, token in tokens for word in toxicity.LETTERS.findall(token)]
+        assert uses == [(place, term) for place, word in words for term in sorted(toxicity._terms([word]) & set(known))]
+        before += len(found.split())
+    assert restorer([]) == toxicity._use_finder({})([]) == []
