@@ -29,10 +29,7 @@ def read_shard_lines(
     and no byte is dropped. The lines of a file that is larger than a block are counted first, so that
     many tasks can read it.
     """
-    if not exists(spark, root):
-        raise FileNotFoundError(f"There are no shard files at {root}")
-    asked = {"split": split, "kind": kind, "first_shard": first_shard, "last_shard": last_shard}
-    chosen = {"path": resolved(spark, root)} | {name: str(value) for name, value in asked.items() if value is not None}
+    chosen = _choice(spark, root, split=split, kind=kind, first_shard=first_shard, last_shard=last_shard)
     block_bytes, lines_before = default_block_bytes(spark), defaultdict(list)
     if large := [(file.uri, file.size) for file in list_shard_files(chosen) if file.size > block_bytes]:
         # One row for each block, which is no more than the list of the scan's own partitions.
@@ -45,6 +42,14 @@ def read_shard_lines(
     return lines.select("path", "line_no", "written_at", "line")
 
 
+def stream_shard_lines(spark: SparkSession, root: str, split: str | None = None, kind: str | None = None) -> DataFrame:
+    """The rows of `read_shard_lines` as a stream, in which one task reads each file once it has appeared."""
+    chosen, tasks = _choice(spark, root, split=split, kind=kind), spark.sparkContext.defaultParallelism
+    spark.dataSource.register(ShardFiles)
+    lines = spark.readStream.load(format=ShardFiles.name(), **chosen, tasks=tasks)
+    return lines.select("path", "line_no", "written_at", "line")
+
+
 def matrix_shard_scan(spark: SparkSession, root: str, split: str | None = None, kind: str | None = None) -> DataFrame:
     """The rows of numbers in the files under `root`, each with its split, kind, shard and line."""
     return matrix_rows(read_shard_lines(spark, root, split, kind))
@@ -64,3 +69,10 @@ def write_shard_files(laid_out: DataFrame, root: str) -> str:
     by_file = lines.repartition("path").sortWithinPartitions("path", "line_no")
     by_file.write.save(resolved(spark, root), ShardFiles.name(), "overwrite")
     return Snapshots(spark, root).latest().path
+
+
+def _choice(spark: SparkSession, root: str, **asked: object) -> dict[str, str]:
+    """The options that choose files under an existing `root`."""
+    if not exists(spark, root):
+        raise FileNotFoundError(f"There are no shard files at {root}")
+    return {"path": resolved(spark, root)} | {name: str(value) for name, value in asked.items() if value is not None}

@@ -11,6 +11,10 @@ lines. If the folder holds exports, the current one is read. These options choos
 `tasks` and `block_bytes` size the partitions. A file is split into blocks if `lines_before` gives their
 line counts, which `read_shard_lines` sees to; otherwise one task streams it.
 
+A stream takes the same options, except for `pushdown` and `lines_before`. Each batch holds the files that
+were not there at the batch before, however old they are; those of a new export all count as new. A file
+is read once, so it must appear whole, by a rename, and stay until its batch is done.
+
 Writing, in mode `overwrite`, takes `path`, `line_no` and `line`, with the lines of each file together and
 in order. The files become the current export when the job commits. A job that fails publishes nothing.
 """
@@ -21,10 +25,12 @@ import json
 import operator
 import re
 import uuid
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import suppress
 from datetime import datetime
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -83,6 +89,9 @@ class ShardFiles(api.DataSource):
     def reader(self, schema: StructType) -> api.DataSourceReader:
         return (_FilteringReader if self.options.get("pushdown") == "true" else _Reader)(self.options)
 
+    def streamReader(self, schema: StructType) -> api.DataSourceStreamReader:
+        return _StreamReader(self.options)
+
     def writer(self, schema: StructType, overwrite: bool) -> api.DataSourceArrowWriter:
         if not overwrite:
             raise ValueError("An export takes the place of the one before it; write it in mode overwrite")
@@ -91,7 +100,10 @@ class ShardFiles(api.DataSource):
 
 def list_shard_files(options: Mapping[str, str]) -> list[ShardFile]:
     """The files that the options choose. Folders of other splits are not even listed."""
-    _, root = _current_export(options["path"])
+    return _files_under(_current_export(options["path"])[1], options)
+
+
+def _files_under(root: str, options: Mapping[str, str]) -> list[ShardFile]:
     file_system, folder = locate(root)
     first, last, found = int(options.get("first_shard", 0)), int(options.get("last_shard", 2**63)), []
     for split in (name for name in SPLITS if options.get("split", name) == name):
@@ -111,13 +123,19 @@ class _Reader(api.DataSourceReader):
         self._options, self._filters = options, []
 
     def partitions(self) -> list[api.InputPartition]:
+        return self.dealt(
+            file
+            for file in list_shard_files(self._options)
+            if all(COMPARISONS[type(test)](getattr(file, *test.attribute), test.value) for test in self._filters)
+        )
+
+    def dealt(self, files: Iterable[ShardFile]) -> list[api.InputPartition]:
         """Runs of files and blocks of about equal size."""
         block_bytes = int(self._options.get("block_bytes", BLOCK_BYTES))
         lines_before, parts = json.loads(self._options.get("lines_before", "{}")), []
-        for file in list_shard_files(self._options):
-            if all(COMPARISONS[type(test)](getattr(file, *test.attribute), test.value) for test in self._filters):
-                starts, counts = zip(*lines_before.get(file.uri, [(0, 0)]))
-                parts += [(file, Block(file.uri, *span)) for span in zip(starts, [*starts[1:], file.size], counts)]
+        for file in files:
+            starts, counts = zip(*lines_before.get(file.uri, [(0, 0)]))
+            parts += [(file, Block(file.uri, *span)) for span in zip(starts, [*starts[1:], file.size], counts)]
         costs = np.array([block.end - block.start + OPEN_BYTES for _, block in parts], np.int64)
         share = min(max(costs.sum() // int(self._options.get("tasks", 1)) + 1, READ_BYTES), block_bytes + OPEN_BYTES)
         return [api.InputPartition(parts[rows]) for _, rows in runs((costs.cumsum() - costs) // share)]
@@ -143,6 +161,43 @@ class _FilteringReader(_Reader):
         return [test for test in filters if test not in self._filters]
 
 
+class _StreamReader(api.DataSourceStreamReader):
+    """An offset names a `folder` and, for each split and kind, the `edges` of its runs of shard numbers.
+
+    So it grows with the gaps in the numbering rather than with the files, and no file is too late.
+    """
+
+    def __init__(self, options: Mapping[str, str]) -> None:
+        self._options, self._reader = options, _Reader(options)
+
+    def initialOffset(self) -> dict:
+        return {"folder": self._options["path"], "edges": {}}
+
+    def latestOffset(self) -> dict:
+        (_, folder), edges = _current_export(self._options["path"]), defaultdict(set)
+        for file in _files_under(folder, self._options):
+            edges[f"{file.split}/{file.kind}"] ^= {file.shard, file.shard + 1}
+        return {"folder": folder, "edges": {name: sorted(edges[name]) for name in sorted(edges)}}
+
+    def partitions(self, start: dict, end: dict) -> list[api.InputPartition]:
+        seen, offered = start["edges"] if start["folder"] == end["folder"] else {}, end["edges"]
+
+        def is_new(name: str, shard: int) -> bool:
+            return bisect_right(offered.get(name, ()), shard) % 2 > bisect_right(seen.get(name, ()), shard) % 2
+
+        listed = _files_under(end["folder"], self._options)
+        files, expected = [file for file in listed if is_new(f"{file.split}/{file.kind}", file.shard)], 0
+        for name, edges in offered.items():
+            stretches = pairwise(sorted({*edges, *seen.get(name, ())}))
+            expected += sum(after - first for first, after in stretches if is_new(name, first))
+        if len(files) < expected:
+            raise FileNotFoundError(f"{expected - len(files)} files of an unfinished batch have left {end['folder']}")
+        return self._reader.dealt(files) or [api.InputPartition([])]
+
+    def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
+        return self._reader.read(partition)
+
+
 class _Writer(api.DataSourceArrowWriter):
     """Fills a new folder below the root, which readers ignore until it is marked complete."""
 
