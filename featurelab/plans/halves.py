@@ -3,7 +3,8 @@
 Labels come days before or after their data, and get corrected. Each half is therefore stored on its
 own, bucketed and sorted by split, shard and line, which also spreads one huge shard over all buckets.
 The text is shuffled once, when it is stored. A new half then costs its own write and a narrow index of
-the shards' status, and every pairing is a merge of three co-located tables.
+the shards' status, and every pairing is a merge of three co-located tables. Later files are merged into a
+half bucket by bucket, so only their own text is shuffled.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.operators.lookups import lookup_join
-from featurelab.operators.shards import KINDS, LINE, SHARD, broken_shards, matrix_lines, parse_pairs
+from featurelab.operators.lookups import lookup_join, pin_stored
+from featurelab.operators.shards import KINDS, LINE, SHARD, broken_shards, matrix_lines, parse_pairs, shard_file_lines
 from featurelab.session import shuffle_partitions
-from featurelab.sources.buckets import read_buckets, write_buckets
+from featurelab.sources.buckets import read_buckets, write_buckets, write_dealt_buckets
 from featurelab.sources.snapshots import Snapshot, Snapshots
 from featurelab.sources.storage import join
 
@@ -39,6 +40,20 @@ class ShardHalves:
         rows = matrix_lines(lines).where(F.col("kind") == kind)
         self._publish(kind, rows.select(*LINE, F.col("text").alias(f"{kind}_line")))
 
+    def update(self, kind: str, lines: DataFrame) -> None:
+        """Publish a half with the files of that kind among `lines` added; each replaces its namesake whole.
+
+        A file that comes back shorter or blank thus loses its old rows, and a repeated update changes
+        no row. The half is written anew, so gather many files for each update.
+        """
+        half = self._tables[kind].latest() if kind in KINDS else None
+        if half is None:
+            self.store(kind, lines)
+            return
+        merged = with_files(self._read(half, f"{kind}_line"), kind, lines, self._buckets)
+        with self._tables[kind].publish_next(buckets=self._buckets) as folder:
+            write_dealt_buckets(merged, folder, LINE, self._buckets)
+
     def pairs(self, vocabulary: int) -> DataFrame:
         """The rows of `pair_labels` for the two current halves, by a plan without any exchange."""
         halves = {kind: self._tables[kind].latest() for kind in KINDS}
@@ -61,6 +76,17 @@ class ShardHalves:
         return read_buckets(self._spark, snapshot.path, schema, LINE, snapshot.notes["buckets"])
 
 
+def with_files(half: DataFrame, kind: str, lines: DataFrame, buckets: int) -> DataFrame:
+    """A bucketed half with the files among `lines` in place of their namesakes; of the half, only keys are shuffled."""
+    column, arrived = f"{kind}_line", shard_file_lines(lines).where(F.col("kind") == kind)
+    outdated = lookup_join(half.select(*LINE), pin_stored(arrived.select(*SHARD).distinct()), SHARD, "semi")
+    # An empty text removes its line, and gives way to any other.
+    texts = arrived.select(*LINE, "text").unionByName(outdated.withColumn("text", F.lit("")))
+    changes = texts.groupBy(*LINE).agg(F.max("text").alias("text")).repartition(buckets, *LINE)
+    merged = half.join(changes.hint("merge"), LINE, "full")
+    return merged.select(*LINE, F.coalesce("text", column).alias(column)).where(F.col(column) != "")
+
+
 def _line_status(data: DataFrame, labels: DataFrame) -> DataFrame:
     """Every line that either half has, with the `status` of its shard if that is broken. No text is read."""
     sides = [half.select(*LINE, F.lit(True).alias(f"has_{kind}")) for kind, half in zip(KINDS, (data, labels))]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurelab.operators import shards
+from featurelab.operators.lookups import lookup_join, pin_stored
 from featurelab.operators.tokens import example_faults
 from featurelab.plans.halves import ShardHalves
 from featurelab.plans.text import export_shards, store_examples
@@ -16,6 +18,8 @@ from featurelab.sources.tables import read_table
 # The evaluation reads the held-out shards from 0 to this number, both included.
 LAST_EVALUATION_SHARD = 781
 
+WEEK_MICROS = 7 * 86_400 * 10**6
+
 
 def matrix_shard_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of numbers in the data and label files, with its split, shard and line."""
@@ -48,6 +52,18 @@ def pair_stored_halves(spark: SparkSession, data_dir: str, output_dir: str | Non
     return shards.valid_pairs(halves.pairs(_vocabulary(spark, data_dir)))
 
 
+def pair_updated_halves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the halves as of a week before the last line, merge in the files written since, and pair them."""
+    lines, written = read_table(spark, data_dir, "shard_lines"), F.unix_micros("written_at")
+    recent = written > (lines.agg(F.max(written)).first()[0] or 0) - WEEK_MICROS
+    changed = lookup_join(lines, pin_stored(lines.where(recent).select("path").distinct()), ["path"], "semi")
+    halves = ShardHalves(spark, output_folder(spark, output_dir, "updated-halves"))
+    for kind in shards.KINDS:
+        halves.store(kind, lines.where(~recent))
+        halves.update(kind, changed)
+    return shards.valid_pairs(halves.pairs(_vocabulary(spark, data_dir)))
+
+
 def write_paired_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the valid token examples as data and label files of 256 lines; return each one's place."""
     examples, folder = read_table(spark, data_dir, "token_examples"), output_folder(spark, output_dir, "shards")

@@ -20,7 +20,12 @@ from featurelab.sources.storage import RELEASE_SHUFFLES, OwnFolder, join, qualif
 def write_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int, unique: bool = False) -> None:
     """Write a new table with one sorted file per bucket. With `unique`, the same shuffle leaves one row per key."""
     dealt = df.repartition(buckets, *keys)
-    writer = (dealt.dropDuplicates(list(keys)) if unique else dealt).write.bucketBy(buckets, *keys).sortBy(*keys)
+    write_dealt_buckets(dealt.dropDuplicates(list(keys)) if unique else dealt, path, keys, buckets)
+
+
+def write_dealt_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """`write_buckets` without its shuffle, for rows whose partitions are the buckets already, as after their join."""
+    writer = df.write.bucketBy(buckets, *keys).sortBy(*keys)
     with _catalog_entry(df.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=qualified(df.sparkSession, path))
 

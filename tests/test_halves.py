@@ -1,11 +1,15 @@
 """Pairing stored halves gives the rows of pairing the lines, without moving them again."""
 
+import re
+
 import pytest
 
-from featurelab.operators.shards import KINDS, pair_labels
-from featurelab.plans.halves import ShardHalves
+from featurelab.operators.shards import KINDS, LINE, pair_labels
+from featurelab.plans.halves import LINE_SCHEMA, ShardHalves, with_files
+from featurelab.sources.buckets import read_buckets
+from featurelab.sources.storage import local_table
 from featurelab.sources.tables import read_table
-from tests.helpers import assert_same, plan_of
+from tests.helpers import assert_same, plan_of, rows_of
 
 VOCABULARY = 30_000
 
@@ -35,3 +39,22 @@ def test_one_huge_shard_fills_all_buckets(spark, tmp_path):
         halves.store(kind, numbers.selectExpr(f"'train/{kind}_0.csv' AS path", "id AS line_no", "'1' AS line"))
     sizes = halves.pairs(VOCABULARY).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert len(sizes) == 4 and all(1_800 < row["count"] < 2_200 for row in sizes)
+
+
+def test_an_update_replaces_whole_files_and_leaves_the_stored_text_in_its_buckets(spark, tmp_path):
+    def files(texts):
+        rows = [(f"test/data_{shard}.csv", *line) for shard, lines in texts.items() for line in enumerate(lines)]
+        return local_table(spark, rows * 2, "path string, line_no bigint, line string")
+
+    halves = ShardHalves(spark, tmp_path, buckets=3)
+    later = files({1: ["", "5\r"], 2: [""], 3: ["6"]})
+    halves.update("data", files({0: ["1"] * 40, 1: ["7", "8", "9"], 2: ["4"]}))
+    halves.update("data", later)
+    folder = max(tmp_path.glob("data/v*"))
+    half = read_buckets(spark, str(folder), f"{LINE_SCHEMA}, data_line string", LINE, 3)
+    expected = [*(("test", 0, line, "1") for line in range(40)), ("test", 1, 1, "5"), ("test", 3, 0, "6")]
+    assert rows_of(half) == rows_of(expected) and len(list(folder.glob("part-*"))) == 3
+
+    again = with_files(half, "data", later, 3)
+    assert re.search(r"FullOuter.*\n.*Sort.*\n.*Scan parquet", plan_of(again))
+    assert rows_of(again) == rows_of(expected)
