@@ -20,6 +20,7 @@ from featurelab.operators.profiling import BUCKETS, histogram_rows, interior_edg
 RANGE_BITS = 10
 COLUMN = ["column_name", "position"]
 BIN = ["least", "greatest", "n"]
+SUMMARY_SCHEMA = "column_name string, position int, least double, greatest double, n bigint"
 
 # No bin is narrower than the spacing of doubles at the column's magnitude, so its number fits 64 bits.
 WIDTH = f"""pow(2, greatest(floor(log2(max / 2 - min / 2)) + 1 - {RANGE_BITS},

@@ -14,7 +14,7 @@ from featurelab.operators.scaling import Scaling
 from featurelab.queries.inputs import CHURN_MODEL, TEXT_MODEL, output_folder, stored_scaling
 from featurelab.sources.models import load_text_model
 from featurelab.sources.tables import stream_table
-from featurelab.streaming import exports, predictions, shards
+from featurelab.streaming import exports, histograms, predictions, shards
 
 
 def stream_featurize(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,6 +43,14 @@ def stream_running_profile(spark: SparkSession, data_dir: str, output_dir: str |
     return profile.select("column_name", "n", "min", "max", "mean", "stddev", "n_zero", "n_negative", *EXTREME_COUNTS)
 
 
+def stream_running_histograms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The ten-bucket histograms of the clean columns of all valid records that have arrived."""
+    rows, folder = stream_table(spark, data_dir, "customer_records"), output_folder(spark, output_dir, "histograms")
+    clean = CUSTOMERS.clean_records(rows).select(*CUSTOMERS.titles)
+    buckets = histograms.track_histograms(clean, CUSTOMERS.titles, folder).finish()
+    return buckets.select("column_name", "bucket", "lower", "upper", "n", "n_total")
+
+
 def stream_continue_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The churn classifier's weights after it has trained on export lines as they arrived."""
     lines, folder = stream_table(spark, data_dir, "churn_lines"), output_folder(spark, output_dir, "online-model")

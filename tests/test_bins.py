@@ -11,8 +11,9 @@ import pytest
 from featurelab.customers import CLEAN_TITLES
 from featurelab.operators.bins import bin_summary, bucket_counts, merge_bins
 from featurelab.plans.reports import merge_monthly_histograms
-from featurelab.queries import profiles
+from featurelab.queries import profiles, streams
 from featurelab.sources.growing import GrowingTable
+from featurelab.streaming.histograms import track_histograms
 from tests import brute_force as plain
 from tests.helpers import assert_same, rows_of
 
@@ -74,3 +75,22 @@ def test_a_load_is_read_once_and_counts_once_even_if_it_is_late(spark, tmp_path)
         assert rows_of(merged.selectExpr("month(month)", "bucket", "n")) == [(4, 0, 1), (5, 0, 2), (5, 9, 1)]
     assert read == ["may.parquet", "april.parquet"]
     assert spark.read.parquet(str(tmp_path / "out" / "summary")).count() == 3
+
+
+def test_the_histograms_of_a_stream_of_records(spark, awkward_data):
+    records, buckets = plain.valid_records(awkward_data), streams.stream_running_histograms(spark, awkward_data)
+    rows = buckets.collect()
+    for name, values in zip(CLEAN_TITLES.values(), [*records["x"].T, records["y"]]):
+        assert_within_a_hundredth_of_a_bucket([row for row in rows if row.column_name == name], values)
+
+
+def test_a_replayed_batch_counts_once_and_a_later_one_widens_the_range(spark, tmp_path):
+    (tmp_path / "loads").mkdir()
+    stream = spark.readStream.schema("x double").parquet(str(tmp_path / "loads"))
+    pq.write_table(pa.table({"x": [0.0, 1.0, None]}), tmp_path / "loads" / "first.parquet")
+    track_histograms(stream, ["x"], tmp_path / "out").finish()
+    for commit in (tmp_path / "out" / "checkpoint" / "commits").iterdir():
+        commit.unlink()
+    pq.write_table(pa.table({"x": [100.0]}), tmp_path / "loads" / "second.parquet")
+    buckets = track_histograms(stream, ["x"], tmp_path / "out").finish()
+    assert rows_of(buckets.where("n > 0").select("bucket", "n")) == [(0, 2), (9, 1)]
