@@ -15,27 +15,52 @@ from pyspark.sql import functions as F
 from featurelab.functions.sqltext import literal, quoted
 from featurelab.operators.cleaning import require_columns
 from featurelab.operators.lookups import Lookup, fits_broadcast, lookup_join, pin
-from featurelab.sources.storage import scratch_table, write_table
+from featurelab.sources.snapshots import Snapshots
+from featurelab.sources.storage import join, scratch_table, write_table
 
+STATE_SCHEMA = "column_name string, state string, index bigint"
 
-def store_state_lists(df: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+
+def store_state_lists(df: DataFrame, columns: Sequence[str], path: str, earlier: DataFrame | None = None) -> DataFrame:
     """Store each column's distinct values as text, numbered from 0 by their UTF-8 bytes; return the table.
 
     Null and empty text are no states, and frequency plays no part. States are sorted in ranges, each of
     which goes on from the count of the ranges before it, however long a prefix they share.
+
+    With `earlier` lists, stored elsewhere, their states keep their indexes and the new ones follow. So
+    indexes that were handed out stay true, but one-hot positions move up behind a list that has grown.
     """
     require_columns(df, columns)
     cells = ", ".join(f"{literal(name)}, string({quoted(name)})" for name in columns)
     states = df.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, state)").where("state != ''").distinct()
+    if earlier is not None:
+        states = states.join(earlier, ["column_name", "state"], "anti")
     ordered = states.repartitionByRange("column_name", "state").sortWithinPartitions("column_name", "state")
     numbers = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
     # Stored, so that both readings see the same ranges and serial numbers.
     with scratch_table(ordered.withColumns(numbers)) as numbered:
         ranges = numbered.groupBy("column_name", "range").agg(F.count("*").alias("n"), F.max("serial").alias("last"))
+        if earlier is not None:
+            before = earlier.groupBy("column_name").agg(F.count("*").alias("n")).withColumn("range", F.lit(-1))
+            ranges = ranges.unionByName(before, allowMissingColumns=True)
         last_index = F.sum("n").over(Window.partitionBy("column_name").orderBy("range")) - 1
         shifts = pin(ranges.select("column_name", "range", (last_index - F.col("last")).alias("shift")))
         indexed = lookup_join(numbered, shifts, ["column_name", "range"])
-        return write_table(indexed.selectExpr("column_name", "state", "serial + shift AS index"), path)
+        indexed = indexed.selectExpr("column_name", "state", "serial + shift AS index")
+        return write_table(indexed if earlier is None else earlier.unionByName(indexed), path)
+
+
+def grow_state_lists(df: DataFrame, columns: Sequence[str], root: str) -> DataFrame:
+    """Publish the next version of the lists under `root`, with the unlisted values of `df` at their ends.
+
+    The first call starts them. A load that is applied twice adds nothing, and a stop leaves the last version in force.
+    """
+    spark = df.sparkSession
+    versions = Snapshots(spark, root)
+    latest = versions.latest()
+    earlier = spark.read.schema(STATE_SCHEMA).parquet(join(latest.path, "states")) if latest else None
+    with versions.publish_next() as folder:
+        return store_state_lists(df, columns, join(folder, "states"), earlier)
 
 
 def encode_states(df: DataFrame, states: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -94,6 +94,13 @@ def encode_long_state_lists(spark: SparkSession, data_dir: str, output_dir: str
     return encoded.withColumnRenamed("customer_id_index", "customer_index")
 
 
+def grow_long_state_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The lists of the records' customer ids and surnames, after the exports' new ones were added at their ends."""
+    root = join(output_folder(spark, output_dir, "growing-states"), "states")
+    state_lists.grow_state_lists(records(spark, data_dir), LONG_LIST_FIELDS, root)
+    return state_lists.grow_state_lists(bind_schema(spark, data_dir), LONG_LIST_FIELDS, root)
+
+
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records with each numeric field but the label as a z-score; gaps stay gaps."""
     numeric = records(spark, data_dir).select("record_id", *NUMERIC_FIELDS)

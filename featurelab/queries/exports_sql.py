@@ -71,6 +71,18 @@ ENCODED_BY_STATE_LISTS = f"""
             AS hot_positions
     FROM data_lines LEFT JOIN ids USING (customer_id) LEFT JOIN surnames USING (surname)"""
 
+GROWN_STATE_LISTS = f"""
+    WITH {LINES},
+    loads AS (
+        SELECT customer_id, surname, 0 AS arrival FROM customer_records
+        UNION ALL SELECT customer_id, surname, 1 FROM data_lines),
+    cells AS (
+        SELECT unnest(['customer_id', 'surname']) AS column_name, unnest([customer_id, surname]) AS state, arrival
+        FROM loads)
+    SELECT column_name, state,
+        row_number() OVER (PARTITION BY column_name ORDER BY min(arrival), encode(state)) - 1 AS index
+    FROM cells WHERE state <> '' GROUP BY column_name, state"""
+
 DOMAIN_VIOLATION_COUNTS = f"""
     WITH {LINES}
     SELECT broken.column_name AS column_name, broken.rule AS rule, count(*) AS n,

@@ -28,6 +28,7 @@ STATED = {
     exports.clean_table: exports_sql.CLEAN_TABLE,
     exports.encode_categories: exports_sql.ENCODE_CATEGORIES,
     exports.encode_long_state_lists: exports_sql.ENCODED_BY_STATE_LISTS,
+    exports.grow_long_state_lists: exports_sql.GROWN_STATE_LISTS,
     exports.standardize_columns: exports_sql.STANDARDIZE_COLUMNS,
     exports.reapply_stored_stats: exports_sql.REAPPLY_STORED_STATS,
     exports.csv_sink_round_trip: exports_sql.CSV_SINK_ROUND_TRIP,
@@ -50,6 +51,7 @@ STATED = {
     shards.shard_audit: shards_sql.SHARD_AUDIT,
     shards.pair_shard_labels: shards_sql.PAIR_SHARD_LABELS,
     shards.pair_stored_halves: shards_sql.PAIR_SHARD_LABELS,
+    shards.pair_updated_halves: shards_sql.PAIR_SHARD_LABELS,
     shards.write_paired_shards: shards_sql.WRITE_PAIRED_SHARDS,
     shards.token_example_check: shards_sql.TOKEN_EXAMPLE_CHECK,
     scores.score_dense: scores_sql.SCORE_DENSE,

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from featurelab.operators import lookups
-from featurelab.operators.state_lists import encode_states, store_state_lists
+from featurelab.operators.state_lists import encode_states, grow_state_lists, store_state_lists
 from featurelab.session import default_settings
 from featurelab.sources.storage import local_table
 from tests.helpers import plan_of, rows_of
@@ -34,3 +34,11 @@ def test_fifty_thousand_states_need_no_larger_plan_than_five(spark, tmp_path, mo
         assert encoded.where(f"hot_positions = array(number, {n} + y) AND width = {n + 2}").count() == 150_000
         plans.append(re.sub(r"IN(SET)? [-\d(), ]+|\d+|Location.*", "", plan_of(encoded)))
     assert len(plans[1]) <= len(plans[0])
+
+
+def test_growing_lists_keep_their_indexes_and_take_a_load_once(spark, tmp_path):
+    grow_state_lists(local_table(spark, [("m", None), ("z", "")], "x string, y string"), ["x", "y"], tmp_path)
+    load = local_table(spark, [("z", "k"), ("n", "k"), ("a", None)], "x string, y string")
+    expected = [*(("x", state, index) for index, state in enumerate("mzan")), ("y", "k", 0)]
+    for columns in (["x", "y"], ["x"]):
+        assert rows_of(grow_state_lists(load, columns, tmp_path)) == rows_of(expected)
