@@ -27,6 +27,9 @@ PADDING = 0
 # Relative differences below this are rounding, not progress and not an independent direction.
 ROUNDING = 1e-12
 
+# Conjugate gradients end when this share of the first gradient is left.
+RESIDUAL_SHARE = 1e-10
+
 # From a block and the weights to the logits, the labels, and a function from the rows' errors to the gradient.
 Terms = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], np.ndarray]]]
 
@@ -103,13 +106,24 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], targets: Sequence[st
     """The linear layer, with a constant term, that has the least squared error for every target.
 
     Two scans: one standardizes, so that the normal equations are well conditioned, and one sums
-    them. Where inputs depend on each other, such as one-hot columns, the shortest solution is used.
+    them. Rows too wide for that matrix reach the same solution by conjugate gradients, at one pass
+    per step. Where inputs depend on each other, such as one-hot columns, the shortest solution is used.
     """
     columns, split = [*inputs, *targets], len(inputs)
-    width = len(columns)
-    _check_terms(width)
     scaling = fit_scaling(df, columns)
-    scaled = standardizer(scaling)
+    solve = _solve_directly if len(columns) <= MAX_TERMS else _solve_by_conjugate_gradients
+    solution = solve(df.select(*columns), scaling, split)
+    means = np.array([scale.mean or 0.0 for scale in scaling.values()])
+    deviations = np.array([scale.stddev or 1.0 for scale in scaling.values()])
+    kernel = solution * deviations[split:] / deviations[:split, None]
+    bias = means[split:] - means[:split] @ kernel
+    layer = Layer(0, "dense", split, len(targets), "linear")
+    return Network(name, (layer,), np.concatenate([kernel.ravel(), bias]))
+
+
+def _solve_directly(rows: DataFrame, scaling: Scaling, split: int) -> np.ndarray:
+    """The kernel from the first `split` standardized columns to the others, by their whole matrix of products."""
+    width, scaled = len(rows.columns), standardizer(scaling)
 
     def fold(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         products = np.zeros((width, width))
@@ -118,14 +132,38 @@ def fit_least_squares(df: DataFrame, inputs: Sequence[str], targets: Sequence[st
             products += matrix @ matrix.T
         return products.ravel()
 
-    products = sum_over_tasks(df.select(*columns), fold, width * width).reshape(width, width)
-    inverse = np.linalg.pinv(products[:split, :split], ROUNDING, hermitian=True)
-    means = np.array([scale.mean or 0.0 for scale in scaling.values()])
-    deviations = np.array([scale.stddev or 1.0 for scale in scaling.values()])
-    kernel = inverse @ products[:split, split:] * deviations[split:] / deviations[:split, None]
-    bias = means[split:] - means[:split] @ kernel
-    layer = Layer(0, "dense", split, len(targets), "linear")
-    return Network(name, (layer,), np.concatenate([kernel.ravel(), bias]))
+    products = sum_over_tasks(rows, fold, width * width).reshape(width, width)
+    return np.linalg.pinv(products[:split, :split], ROUNDING, hermitian=True) @ products[:split, split:]
+
+
+def _solve_by_conjugate_gradients(rows: DataFrame, scaling: Scaling, split: int) -> np.ndarray:
+    """The same kernel from sums of its own size. All targets share each pass, and a start at zero ends shortest."""
+    width, scaled = len(rows.columns), standardizer(scaling)
+    targets = width - split
+    if split * targets > MAX_DENSE_WEIGHTS:
+        raise ValueError(f"A kernel from {split} inputs to {targets} targets is too large to send to the tasks")
+
+    def products_with(mix: np.ndarray) -> np.ndarray:
+        def step(_: int, block: pa.RecordBatch, total: np.ndarray) -> None:
+            matrix = scaled(stack_columns(block))
+            total += (matrix[:split] @ (matrix[: len(mix)].T @ mix)).ravel()
+
+        return blocks.sum(step, split * targets).reshape(split, targets)
+
+    with cached_blocks(rows, rows.columns, rows.count() * width) as blocks:
+        direction = residual = products_with(np.eye(width, targets, -split))
+        kernel, squares = np.zeros_like(residual), (residual**2).sum(axis=0)
+        goal = squares * RESIDUAL_SHARE**2
+        for _ in range(QUASI_NEWTON_PASSES):
+            unsolved = squares > goal
+            if not unsolved.any():
+                return kernel
+            bent = products_with(direction)
+            length = squares / np.where(unsolved, (direction * bent).sum(axis=0), np.inf)
+            kernel, residual = kernel + length * direction, residual - length * bent
+            earlier, squares = squares, (residual**2).sum(axis=0)
+            direction = residual + squares / np.where(unsolved, earlier, np.inf) * direction
+    raise NotConverged(f"Least squares did not converge in {QUASI_NEWTON_PASSES} passes")
 
 
 def _fit_wide(
@@ -191,8 +229,3 @@ def _logistic_pass(
     _, (loss,), gradient, hessian = np.split(total / max(n, 1), cuts)
     objective = float(loss + penalty * weights @ weights)
     return n, objective, gradient + 2 * penalty * weights, hessian.reshape(terms, terms) + 2 * penalty * np.eye(terms)
-
-
-def _check_terms(terms: int) -> None:
-    if terms > MAX_TERMS:
-        raise ValueError(f"{terms} terms are too many for a direct solution; train by gradient descent")
