@@ -128,15 +128,23 @@ def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with the counts and a digest of the fixed patterns' share."""
+    """Every document's secrets as `kind:start:end`, with the counts and a digest of the fixed patterns' share.
+
+    A fixed pattern's span is its whole match, so that of an `assign` includes the name.
+    """
     docs = read_table(spark, data_dir, "documents")
     scanned = secret_scan.scan_secrets(docs, secret_scan.fit_dictionary(docs))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda finding: finding["kind"].isin(*kinds))
 
+    def placed(finding: Column) -> Column:
+        kind, start = finding["kind"], finding["match_start"]
+        order = F.array_position(F.lit([*secret_scan.BASE_KINDS, "password"]), kind)
+        return F.struct(start, order, F.concat_ws(":", kind, start, finding["end"]).alias("span"))
+
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+        return F.array_join(F.array_sort(F.transform(findings, placed))["span"], ",")
 
     return scanned.select(
         "doc_id",
