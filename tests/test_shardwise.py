@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from featurelab.functions.optimizers import Adam
 from featurelab.operators import text_training
@@ -90,6 +91,14 @@ def inputs(spark, medium_data):
     return table, spark.createDataFrame(table), load_text_model(spark, medium_data, "text_bigram")
 
 
+@pytest.fixture
+def ties_in_any_order(spark, monkeypatch):
+    """Rows that a sort cannot tell apart come in random order, as after a shuffle between executors."""
+    frame = type(spark.range(0))
+    sort = frame.sortWithinPartitions
+    monkeypatch.setattr(frame, "sortWithinPartitions", lambda rows, *keys: sort(rows, *keys, F.rand(0)))
+
+
 def test_the_text_program_with_an_update_per_shard(spark, awkward_data, tmp_path):
     table, weights = run_sql(awkward_data, PAIR_SHARD_LABELS), plain.saved_text_weights(awkward_data)
     state, curve, log = plain_run(table, fresh(weights), adam, Schedule())
@@ -189,6 +198,13 @@ def test_other_texts_are_scored_with_trained_and_unseen_pairs(spark, awkward_dat
     assert_same(queries.score_with_bigram_model(spark, awkward_data), expected)
 
 
+def test_pairs_train_in_any_order_of_shuffled_rows(spark, medium_data, inputs, tmp_path, ties_in_any_order):
+    (table, _, weights), schedule = with_bigrams(medium_data), Schedule(epochs=1, group_shards=5)
+    state, _, _ = plain_run(table, fresh(weights), sgd, schedule)
+    train_on_bigrams(*inputs[1:], tmp_path, queries.PLAIN_DESCENT, schedule)
+    assert_saved(tmp_path / "model", state)
+
+
 def test_a_saved_model_goes_on_with_its_own_optimizer(spark, awkward_data):
     state = fresh(plain.saved_text_weights(awkward_data))
     jobs = [splits(awkward_data, sql)[0] for sql in (VALID_EXAMPLES, PAIR_SHARD_LABELS)]
