@@ -6,7 +6,8 @@ weighted by their rows. With a single group this is plain sequential training.
 
 A group's updates depend on each other, so the largest group sets the length of an epoch; where the
 grouping is free, `even_groups` keeps that short. No task holds more than one leg of a group: a
-longer group is run leg by leg, and its state is handed on through a table.
+longer group is run leg by leg, and its state is handed on through a table. Short groups reach
+Python a few megabytes at a time, so its memory does not grow with the rows of a task.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from featurelab.functions.lockstep import cut_batches, run_chains
 from featurelab.functions.optimizers import TrainingState
 from featurelab.operators.examples import TrainingSet
 from featurelab.operators.ordering import number_rows
-from featurelab.operators.passes import add_up, cached, task_count
+from featurelab.operators.passes import SMALL_ARROW_BATCHES, add_up, cached, task_count
 from featurelab.operators.scaling import standardizer
+from featurelab.session import default_settings
 from featurelab.sources.runs import Fingerprint, checksum
 from featurelab.sources.storage import arrow_schema, materialize
 
@@ -138,8 +140,10 @@ def mini_batches(data: TrainingSet, group: Column, order_by: str, batch_size: in
 
     tasks = task_count(rows.sparkSession, n_rows * row_values)
     legs = rows.repartition(tasks, "_group", "_leg").groupBy("_group", "_leg")
-    with ExitStack() as caches:
-        blocks = caches.enter_context(cached(legs.applyInArrow(pack, BLOCK_SCHEMA)))
+    # Groups that train side by side take as long as the longest, so those of like length are kept together.
+    packed = legs.applyInArrow(pack, BLOCK_SCHEMA).sortWithinPartitions("group_rows")
+    with default_settings(rows.sparkSession, SMALL_ARROW_BATCHES), ExitStack() as caches:
+        blocks = caches.enter_context(cached(packed))
         shape = (math.ceil(longest / leg_rows), leg_batches, batch_size, len(columns))
         yield MiniBatches(blocks, tasks, *shape, Fingerprint(n_rows, total), caches)
 
