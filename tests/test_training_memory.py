@@ -2,8 +2,11 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from featurelab.functions.optimizers import Sgd, TrainingState
 from featurelab.operators import mini_batch, passes
+from featurelab.operators.examples import TrainingSet
 from featurelab.plans import retraining
 from featurelab.sources.models import load_network
 
@@ -43,3 +46,9 @@ def test_training_from_a_feature_file(spark, table, network, batch_bytes, tmp_pa
     table.drop("id").write.csv(file := str(tmp_path / "features"))
     retraining.retrain_on_feature_file(spark, file, len(FEATURES), network, tmp_path / "model", epochs=1)
     assert max(batch_bytes) < 10e6 and sum(batch_bytes) > 22e6
+
+
+def test_training_within_given_groups(table, network, batch_bytes, tmp_path):
+    data, state = TrainingSet.fit(table, FEATURES, "label"), TrainingState.start(network, Sgd(0.01))
+    retraining.train_dense(data, state, F.sqrt("id"), "id", tmp_path, epochs=1)
+    assert max(batch_bytes) < 10e6 and sum(batch_bytes) > 22e6
