@@ -52,3 +52,8 @@ def test_training_within_given_groups(table, network, batch_bytes, tmp_path):
     data, state = TrainingSet.fit(table, FEATURES, "label"), TrainingState.start(network, Sgd(0.01))
     retraining.train_dense(data, state, F.sqrt("id"), "id", tmp_path, epochs=1)
     assert max(batch_bytes) < 10e6 and sum(batch_bytes) > 22e6
+
+
+def test_training_between_two_evaluations(table, network, batch_bytes, tmp_path):
+    retraining.retrain_before_after(TrainingSet.fit(table, FEATURES, "label"), "id", network, tmp_path, epochs=1)
+    assert max(batch_bytes) < 10e6 and sum(batch_bytes) > 22e6
