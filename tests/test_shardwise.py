@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from featurelab.functions.optimizers import Adam
-from featurelab.operators import text_training
+from featurelab.operators import shard_training, text_training
 from featurelab.operators.bigrams import as_bigrams, bigram_model, score_bigrams
 from featurelab.operators.shards import LINE
 from featurelab.operators.tokens import score_tokens
@@ -129,6 +129,24 @@ def test_unequal_groups_resume_and_hand_on_moments(spark, medium_data, inputs, t
     assert_saved(tmp_path / "next" / "model", plain_run(table, state, adam, once_more, updates)[0])
 
 
+def test_the_changes_of_many_tasks_are_summed_by_token(spark, medium_data, inputs, tmp_path, monkeypatch):
+    monkeypatch.setattr(shard_training, "MAX_COLLECTED_VALUES", 0)
+    monkeypatch.setattr(shard_training, "task_count", lambda *_: 4)
+    (table, examples, model), schedule = inputs, Schedule(epochs=2, group_shards=3)
+    state, curve, _ = plain_run(table, fresh(plain.saved_text_weights(medium_data)), adam, schedule)
+    assert_same(train_shard_by_shard(examples, model, tmp_path, schedule=schedule).curve, curve)
+    assert_saved(tmp_path / "model", state, Adam(0).slot_names)
+
+
+def test_few_groups_are_dealt_evenly(spark):
+    def per_task(groups):
+        dealt = shard_training.deal_groups(groups.toDF("group"), 12)
+        return [n for _, n in dealt.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert per_task(spark.range(24)) == [2] * 12
+    assert max(per_task(spark.range(0, 14_400, 12))) < 150
+
+
 @pytest.mark.parametrize("steps", [1, 30, 782])
 def test_the_idle_change_equals_updates_without_a_gradient(steps):
     start = np.random.default_rng(0).random((3, 50, 4)) * np.logspace(-12, 0, 50)[:, None]
