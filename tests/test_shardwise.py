@@ -166,6 +166,12 @@ def test_every_token_pair_gets_a_trained_embedding(spark, awkward_data, tmp_path
     assert_saved(tmp_path / "start", [weights])
 
 
+def test_pairs_are_evaluated_in_any_order_of_shuffled_rows(spark, medium_data, inputs, tmp_path, ties_in_any_order):
+    (table, _, weights), schedule = with_bigrams(medium_data), Schedule(epochs=0)
+    _, curve, _ = plain_run(table, fresh(weights), sgd, schedule)
+    assert_same(train_on_bigrams(*inputs[1:], tmp_path, queries.PLAIN_DESCENT, schedule).curve, curve)
+
+
 def test_a_model_of_over_four_million_values_trains_and_scores(spark, data_root, tmp_path):
     data_dir, schedule = str(data_root / "sf0.1"), Schedule(epochs=1, group_shards=40)
     table, _, weights = with_bigrams(data_dir)
