@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from featurelab.functions.arrays import from_block, to_block
+from featurelab.functions.arrays import from_block, spooled, to_block
 
 WHOLE = st.one_of(*(st.integers(-(2**bits), 2**bits - 1) for bits in (1, 7, 8, 15, 16, 31, 63)))
 ROWS = st.lists(st.tuples(WHOLE, st.floats(allow_nan=False), st.lists(WHOLE, max_size=4)), min_size=1, max_size=8)
@@ -29,3 +29,12 @@ def test_whole_numbers_take_only_the_bytes_they_need():
 def test_nulls_are_refused():
     with pytest.raises(ValueError, match="Column age has nulls"):
         to_block(pa.record_batch({"age": [30, None]}))
+
+
+def test_a_spooled_task_reads_all_its_input_before_it_answers():
+    batches = [pa.record_batch({"n": [n, n + 1]}) for n in range(3)]
+    unread = iter(batches)
+    output = spooled(iter)(unread)
+    assert next(output) == batches[0] and next(unread, None) is None
+    assert list(output) == batches[1:]
+    assert list(spooled(iter)(iter([]))) == []

@@ -242,3 +242,27 @@ def test_a_saved_model_goes_on_with_its_own_optimizer(spark, awkward_data):
     result = queries.text_continue_saved_model(spark, awkward_data)
     assert result.columns[3:] == ["weights", "first_moments", "second_moments", "n_updates"]
     assert_same(result, expected)
+
+
+def shuffled_rows(spark, job_group):
+    """How many rows the finished jobs of a job group wrote to shuffles."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def test_an_epoch_on_pairs_shuffles_blocks_and_not_a_row_for_each_pair(spark, medium_data, inputs, tmp_path):
+    (table, ids, weights), (_, examples, model) = with_bigrams(medium_data), inputs
+    state, _, _ = plain_run(table, fresh(weights), sgd, Schedule(epochs=1, group_shards=5))
+    paired = as_bigrams(examples, model.vocabulary)
+    with shard_training.shard_trainer(paired, bigram_model(paired, model), queries.PLAIN_DESCENT, 5) as trainer:
+        start = trainer.start()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+        with trainer.epoch(start, 0, 100) as epoch:
+            trainer.checkpoint(epoch.state, str(tmp_path / "checkpoint"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        trainer.save(trainer.load(str(tmp_path / "checkpoint")), str(tmp_path / "model"))
+    assert 0 < shuffled_rows(spark, tmp_path.name) < len(ids) / 20
+    assert_saved(tmp_path / "model", state)
