@@ -40,6 +40,10 @@ GROUP_ROWS = 1_000
 # A leg of this many numbers is a block of 64 MB, and trains for longer than handing it on takes.
 LEG_VALUES = 8_000_000
 
+# Spark would cache blocks in arrays of just over 4 MB. The JVM gives such an array whole heap regions, up to twice
+# the size that Spark counts, so a large cache would fill the heap before any of it moved to disk.
+CACHED_ARRAY_VALUES = 50_000
+
 BLOCK_SCHEMA = "group bigint, leg bigint, group_rows bigint, block binary"
 LOSS_SCHEMA = "group bigint, iteration bigint, epoch int, n int, loss double"
 
@@ -142,8 +146,10 @@ def mini_batches(data: TrainingSet, group: Column, order_by: str, batch_size: in
     legs = rows.repartition(tasks, "_group", "_leg").groupBy("_group", "_leg")
     # Groups that train side by side take as long as the longest, so those of like length are kept together.
     packed = legs.applyInArrow(pack, BLOCK_SCHEMA).sortWithinPartitions("group_rows")
+    per_array = max(CACHED_ARRAY_VALUES // (max(longest, batch_size) * row_values), 1)
     with default_settings(rows.sparkSession, SMALL_ARROW_BATCHES), ExitStack() as caches:
-        blocks = caches.enter_context(cached(packed))
+        with default_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.batchSize": str(per_array)}):
+            blocks = caches.enter_context(cached(packed))
         shape = (math.ceil(longest / leg_rows), leg_batches, batch_size, len(columns))
         yield MiniBatches(blocks, tasks, *shape, Fingerprint(n_rows, total), caches)
 

@@ -57,3 +57,12 @@ def test_training_within_given_groups(table, network, batch_bytes, tmp_path):
 def test_training_between_two_evaluations(table, network, batch_bytes, tmp_path):
     retraining.retrain_before_after(TrainingSet.fit(table, FEATURES, "label"), "id", network, tmp_path, epochs=1)
     assert max(batch_bytes) < 10e6 and sum(batch_bytes) > 22e6
+
+
+def test_groups_are_cached_in_arrays_under_half_a_heap_region(table):
+    data = TrainingSet.fit(table, FEATURES, "label")
+    with mini_batch.mini_batches(data, mini_batch.even_groups("id", data.fitted_rows), "id", 10) as batches:
+        assert batches.blocks.count() == 200
+        cache = batches.blocks._jdf.queryExecution().withCachedData().cacheBuilder()
+        size, arrays = cache.sizeInBytesStats().value(), cache.cachedColumnBuffers().count()
+    assert size > 22e6 and size / arrays < 2**19
