repeats_removed: send each document its spans merged

Symptom: The lists of suffixes and repeats that go back to each document cost more than in proportion to the corpus.
Evidence: Partial sets break up as partitions are added: for 5 times the text their two shuffles wrote 11 times the rows, 23 and 134 MB. The lists, one entry per suffix, were then shuffled again, 100 MB at 0.51 GB.
Fix: Neighbouring copies leave a task as one span. The rest are shuffled as plain rows and merged by a window, so a passage reaches its text as one span.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 535 -> 682 s, shuffle 2.15 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 172 -> 109 MB; at 6 GB of input CPU 2886 -> 2019 s, shuffle 21.77 -> 16.05 GB, spill 1.81 -> 0.00 GB, read 37.30 -> 36.90 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 0.6 GB of input CPU 406 -> 423 s, shuffle 0.66 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -18,10 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelab.llm.batches import WORD, Words, chunked, column, list_array, offsets_of, running, true_runs, utf8
+from featurelab.llm.batches import WORD, Words, chunked, column, list_array, running, true_runs, utf8
 from featurelab.llm.suffix_trees import Subtree, anchor_words, repeated_windows, sample_suffixes
 from featurelab.operators.lookups import lookup_join, pin_stored
 from featurelab.session import shuffle_partitions
@@ -68,8 +68,7 @@ def remove_repeats(
     texts = materialize_buckets(texts, ["doc"])
     suffixes = Scratch(_suffixes(texts.join(anchors.table.hint("merge"), "doc"), doc_type, window))
     anchors.remove()
-    spans = _repeats(suffixes.table, doc_type, window, group_suffixes)
-    covered = materialize(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    covered = materialize(_merged(_repeats(suffixes.table, doc_type, window, group_suffixes)))
     suffixes.remove()
 
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -80,29 +79,33 @@ def remove_repeats(
 
 
 def _shared_anchors(texts: DataFrame, doc_type: str, window: int) -> Scratch:
-    """Per document, where those of its sampled suffixes start whose first half-window is not unique.
+    """Per document, the `spans` of its sampled suffixes, numbered from 0, whose first half-window is not unique.
 
     Half-windows are counted partially and looked up by a salted join, so boilerplate is no hot key.
     """
 
     def anchors_of(batches: Batches) -> Batches:
         for batch in chunked(batches, "text"):
-            words = Words(batch["text"])
-            suffixes = sample_suffixes(words, window)
+            suffixes = sample_suffixes(Words(batch["text"]), window)
             prefix = suffixes.prefix_hashes(anchor_words(window))
             first, copied = _copies(prefix)
-            # One suffix stands for its prefix; the chunk's others need no count.
-            key = pa.array(prefix, mask=~first)
-            anchor = (suffixes.anchor - words.bounds[suffixes.text]).astype(np.int32)
-            doc = batch["doc"].take(suffixes.text)
-            yield pa.record_batch({"doc": doc, "anchor": anchor, "key": key, "copied": copied})
+            run = _run_lengths(copied, suffixes.bounds)
+            columns = {
+                "doc": batch["doc"].take(suffixes.text),
+                "start": (np.arange(len(prefix)) - suffixes.bounds[suffixes.text]).astype(np.int32),
+                # One suffix stands for its prefix; the chunk's others need no count.
+                "key": pa.array(prefix, mask=~first),
+                "copied": copied,
+                "run": run,
+            }
+            yield pa.record_batch(columns).filter(first | (run > 0))
 
-    anchors = Scratch(texts.mapInArrow(anchors_of, f"doc {doc_type}, anchor int, key bigint, copied boolean"))
+    anchors = Scratch(texts.mapInArrow(anchors_of, f"doc {doc_type}, start int, key bigint, copied boolean, run int"))
     counts = anchors.table.where("key IS NOT NULL").groupBy("key").count()
     shared = pin_stored(counts.where("count > 1").select("key"))
     elsewhere = lookup_join(anchors.table.where("NOT copied"), shared, ["key"], "left_semi")
-    found = anchors.table.where("copied").unionByName(elsewhere)
-    by_document = Scratch(found.groupBy("doc").agg(F.collect_set("anchor").alias("anchors")))
+    in_chunk = anchors.table.where("run > 0").selectExpr("doc", "start", "start + run AS end")
+    by_document = Scratch(_merged(in_chunk.unionByName(elsewhere.selectExpr("doc", "start", "start + 1 AS end"))))
     anchors.remove()
     return by_document
 
@@ -110,8 +113,9 @@ def _shared_anchors(texts: DataFrame, doc_type: str, window: int) -> Scratch:
 def _suffixes(anchored: DataFrame, doc_type: str, window: int) -> DataFrame:
     """The chosen suffixes: the words `start` to `end` of their windows, and the hashes of their prefixes.
 
-    A suffix whose whole context is `copied` within its chunk is a repeat already. Only the first of
-    such copies keeps its `context`, for the suffixes of other chunks to be compared with.
+    A suffix whose whole context is copied within its chunk is a repeat already. Only the first of
+    such copies keeps its `context`, for the suffixes of other chunks to be compared with. Copied
+    suffixes that follow each other in a text make one repeat, from the first one's `start` to its `copied_to`.
     """
     lengths = _prefix_lengths(window)
 
@@ -119,27 +123,28 @@ def _suffixes(anchored: DataFrame, doc_type: str, window: int) -> DataFrame:
         for batch in chunked(batches, "text"):
             words = Words(batch["text"])
             suffixes = sample_suffixes(words, window)
-            wanted = batch["anchors"].flatten().to_numpy()
-            wanted = wanted + np.repeat(words.bounds[:-1], np.diff(offsets_of(batch["anchors"])))
-            rows = np.flatnonzero(np.isin(suffixes.anchor, wanted))
+            rows = np.flatnonzero(_covered(batch["spans"], suffixes.bounds))
             text, start, end = suffixes.text[rows], suffixes.first[rows], suffixes.last[rows] + window
             data = words.data.tobytes()
             cuts = zip(words.starts[start].tolist(), words.ends[end - 1].tolist())
             contexts = pa.array([data[a:b] for a, b in cuts], pa.binary()).dictionary_encode()
-            first, copied = _copies(contexts.indices.to_numpy())
+            copied = np.zeros(len(suffixes.text), bool)
+            first, copied[rows] = _copies(contexts.indices.to_numpy())
+            run = _run_lengths(copied, suffixes.bounds)[rows]
+            copied_to = suffixes.last[rows + run - 1] + window
             columns = {
                 "doc": batch["doc"].take(text),
                 "start": (start - words.bounds[text]).astype(np.int32),
                 "end": (end - words.bounds[text]).astype(np.int32),
                 "lead": (suffixes.anchor[rows] - start).astype(np.int32),
-                "copied": copied,
+                "copied_to": pa.array((copied_to - words.bounds[text]).astype(np.int32), mask=run == 0),
                 "context": contexts.dictionary.take(pa.array(contexts.indices.to_numpy(), mask=~first)),
             }
             prefixes = {f"prefix_{n}": pa.array(suffixes.prefix_hashes(n)[rows], mask=~first) for n in lengths}
-            yield pa.record_batch(columns | prefixes)
+            yield pa.record_batch(columns | prefixes).filter(first | (run > 0))
 
     prefixes = ", ".join(f"prefix_{n} bigint" for n in lengths)
-    schema = f"doc {doc_type}, start int, end int, lead int, copied boolean, context binary, {prefixes}"
+    schema = f"doc {doc_type}, start int, end int, lead int, copied_to int, context binary, {prefixes}"
     return anchored.mapInArrow(suffixes_of, schema)
 
 
@@ -166,7 +171,7 @@ def _repeats(suffixes: DataFrame, doc_type: str, window: int, group_suffixes: in
 
     in_order = grouped.where("group IS NOT NULL").drop("end").repartition("group").sortWithinPartitions("group")
     from_trees = in_order.mapInArrow(repeats_of, f"doc {doc_type}, start int, end int")
-    from_copies = suffixes.where("copied").select("doc", "start", "end")
+    from_copies = suffixes.where("copied_to IS NOT NULL").selectExpr("doc", "start", "copied_to AS end")
     from_crowds = _whole_window_repeats(grouped.where("group IS NULL"), doc_type, window, limit)
     return from_trees.unionByName(from_copies).unionByName(from_crowds)
 
@@ -198,6 +203,39 @@ def _whole_window_repeats(suffixes: DataFrame, doc_type: str, window: int, limit
     return parts.unionByName(joined).where("internal").selectExpr("doc", "start", f"start + {window} AS end")
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Rows of `doc`, `start` and `end` as one list of `spans` per document, in which none touch or overlap.
+
+    A document's spans lie scattered over the tasks, more thinly the more tasks there are, so they are not
+    collected before the shuffle. Its partitions are those of the texts: merged by size, they would hold
+    too many of these narrow rows.
+    """
+    in_order = Window.partitionBy("doc").orderBy("start")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dealt = spans.repartition(shuffle_partitions(spans.sparkSession), "doc")
+    reaches = dealt.withColumns({"reached": F.max("end").over(before), "last_end": F.max("end").over(whole)})
+    opening = reaches.where("reached IS NULL OR start > reached")
+    merged = opening.withColumn("end", F.coalesce(F.lead("reached").over(in_order), "last_end"))
+    return merged.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
+def _covered(spans: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """Which items lie in one of their text's spans; text `t` has the items `bounds[t]` to `bounds[t + 1]`."""
+    base, flat = np.repeat(bounds[:-1], spans.value_lengths().fill_null(0).to_numpy()), spans.flatten()
+    opened = np.bincount(base + flat.field("start").to_numpy(), minlength=bounds[-1] + 1)
+    closed = np.bincount(base + flat.field("end").to_numpy(), minlength=bounds[-1] + 1)
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _run_lengths(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The length of each run of true flags within a text, at the run's first item; 0 at all others."""
+    starts, ends, _ = true_runs(flags, bounds)
+    lengths = np.zeros(len(flags), np.int32)
+    lengths[starts] = ends - starts
+    return lengths
+
+
 def _prefix_lengths(window: int) -> list[int]:
     longest = anchor_words(window)
     return sorted({min(PREFIX_GROWTH**i, longest) for i in range(longest.bit_length() + 1)})
@@ -227,11 +265,8 @@ def _whole_groups(batches: Batches, rows: int) -> Batches:
 
 def _cut_out(batches: Batches) -> Batches:
     for batch in chunked(batches, "text"):
-        words, spans = Words(batch["text"]), batch["spans"].flatten()
-        base = np.repeat(words.bounds[:-1], batch["spans"].value_lengths().fill_null(0).to_numpy())
-        opened = np.bincount(base + spans.field("start").to_numpy(), minlength=len(words) + 1)
-        closed = np.bincount(base + spans.field("end").to_numpy(), minlength=len(words) + 1)
-        gone = np.cumsum(opened - closed)[:-1] > 0
+        words = Words(batch["text"])
+        gone = _covered(batch["spans"], words.bounds)
         kept = running(~gone)[words.bounds]
 
         starts, ends, bounds = true_runs(gone, words.bounds)

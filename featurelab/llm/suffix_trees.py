@@ -17,12 +17,14 @@ class Suffixes(NamedTuple):
     """Sampled suffixes of some texts. Each starts at `anchor` and stands for the windows `first` to `last`.
 
     All three count words through the chunk. Every window of every text belongs to exactly one suffix.
+    Text `t` has the suffixes `bounds[t]` to `bounds[t + 1]`, the same ones in whatever chunk it lies.
     """
 
     text: np.ndarray
     anchor: np.ndarray
     first: np.ndarray
     last: np.ndarray
+    bounds: np.ndarray
     sums: np.ndarray
 
     def prefix_hashes(self, words: int) -> np.ndarray:
@@ -57,7 +59,8 @@ def sample_suffixes(words: Words, window: int) -> Suffixes:
     anchors = (least[starts] & (2**PLACE_BITS - 1)).astype(np.int64)
     opens = np.flatnonzero(np.diff(anchors, prepend=-1))
     first, last = starts[opens], starts[np.append(opens, len(starts))[1:] - 1]
-    return Suffixes(np.searchsorted(words.bounds, first, "right") - 1, anchors[opens], first, last, sums)
+    text, bounds = np.searchsorted(words.bounds, first, "right") - 1, np.searchsorted(first, words.bounds)
+    return Suffixes(text, anchors[opens], first, last, bounds, sums)
 
 
 def _run_hashes(sums: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:

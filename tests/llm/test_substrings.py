@@ -6,8 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from featurelab.llm import substrings
 from featurelab.llm.substrings import remove_repeats
 from featurelab.operators import lookups
+from featurelab.sources import storage
 from tests.helpers import plan_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, frame, prose, settings, with_clashes
 
@@ -32,6 +34,20 @@ def check(spark, texts, window, **options):
         assert all(a.end < b.start for a, b in zip(row.removed, row.removed[1:]))
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The scratch tables that are written during a test, as Arrow tables."""
+    tables, write_table = [], storage.write_table
+
+    def write_and_keep(*arguments):
+        table = write_table(*arguments)
+        tables.append(table.toArrow())
+        return table
+
+    monkeypatch.setattr(storage, "write_table", write_and_keep)
+    return tables
+
+
 @pytest.mark.parametrize("group_suffixes", [30_000, 3])
 def test_planted_passages_of_every_length(spark, group_suffixes):
     texts = [*ODD_TEXTS, prose(1, 90), prose(1, 90).replace(" ", "\n\t"), prose(1, 90).title()]
@@ -57,6 +73,37 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(map(tuple, found)) == [(40, 40), (40, 40), (41, 0), (42, 0), (43, 43), (43, 43)]
 
 
+@pytest.mark.parametrize("texts_per_chunk", [1, 100])
+def test_odd_texts_under_repeated_and_missing_ids(spark, texts_per_chunk):
+    texts = [*ODD_TEXTS, prose(1, 90), f"{prose(2, 50)} {prose(3, 60)}", f"{prose(3, 60)} {prose(4, 50)}"]
+    rows = [(i % 2 or None, text) for i, text in enumerate(texts)]
+    rows += rows[:-2]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": texts_per_chunk}):
+        found = remove_repeats(spark.createDataFrame(rows, DOCS)).drop("removed").collect()
+    ids, texts = zip(*rows)
+    expected = [(i, n, len(gone), kept) for i, (n, gone, kept) in zip(ids, brute_force(texts, 35))]
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
+@pytest.mark.parametrize("texts_per_chunk", [1, 100])
+def test_a_long_passage_meets_its_text_as_one_span(spark, stored, texts_per_chunk):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": texts_per_chunk}):
+        check(spark, [f"{prose(i, 50)} {prose(999, 2_000)} {prose(100 + i, 50)}" for i in range(6)], 35)
+    lists = [table["spans"].to_pylist() for table in stored if "spans" in table.column_names]
+    assert [[len(spans) for spans in per_text] for per_text in lists] == [[1] * 6] * 2
+
+
+def test_copies_within_a_text_are_not_stored_one_by_one(spark, stored):
+    check(spark, [" ".join([prose(1, 50)] * 400)], 35)
+    assert max(map(len, stored)) < 50
+
+
+def test_spans_merge_only_where_they_touch_within_a_document(spark):
+    spans = [(1, 0, 9), (1, 0, 4), (1, 2, 3), (1, 9, 12), (1, 13, 20), (1, 13, 20), (1, 14, 15), (2, 5, 13)]
+    merged = substrings._merged(spark.createDataFrame(spans, "doc int, start int, end int"))
+    assert {doc: sorted(found) for doc, found in merged.collect()} == {1: [(0, 12), (13, 20)], 2: [(5, 13)]}
+
+
 def test_only_the_spans_are_shuffled_for_the_final_join(spark):
     assert plan_of(remove_repeats(frame(spark, [prose(1, 40)] * 2))).count("Exchange") == 1
 
