repeats_removed: count longer prefixes only under crowded ones

Symptom: Sizing the suffix groups shuffled 5.9 times the bytes for 5 times the text, to find five crowded prefixes.
Evidence: All four prefix lengths of every suffix were counted, though long ones hardly combine before the shuffle: 17 and 99 MB at 0.10 and 0.51 GB. Every context was also scanned for overfull groups when there were none.
Fix: Count one length at a time, only for suffixes whose shorter prefix is crowded, and stop when none is. The groups are the same, and Spark skips the scan when nothing is left over.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 535 -> 682 s, shuffle 2.15 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 172 -> 109 MB; at 6 GB of input CPU 2886 -> 2019 s, shuffle 21.77 -> 16.05 GB, spill 1.81 -> 0.00 GB, read 37.30 -> 36.90 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 0.6 GB of input CPU 406 -> 423 s, shuffle 0.66 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -154,14 +154,7 @@ def _repeats(suffixes: DataFrame, doc_type: str, window: int, group_suffixes: in
     leaves = suffixes.where(F.col(names[0]).isNotNull())
     even_share = leaves.count() // shuffle_partitions(suffixes.sparkSession)
     limit = min(group_suffixes, max(MIN_GROUP_SUFFIXES, even_share))
-
-    sizes = leaves.select(F.explode(F.array(*names)).alias("prefix")).groupBy("prefix").count()
-    crowded = pin_stored(sizes.where(F.col("count") > limit).select("prefix"))
-    for name in names:
-        marks = crowded.table.select(F.col("prefix").alias(name), F.lit(True).alias(f"crowded_{name}"))
-        leaves = lookup_join(leaves, crowded._replace(table=marks), [name], "left")
-    shortest_fit = F.coalesce(*(F.when(F.col(f"crowded_{name}").isNull(), F.col(name)) for name in names))
-    grouped = leaves.select(shortest_fit.alias("group"), "doc", "start", "end", "lead", "context")
+    grouped, too_common = _prefix_groups(leaves, names, limit)
 
     def repeats_of(batches: Batches) -> Batches:
         for groups in _whole_groups(batches, limit):
@@ -169,13 +162,32 @@ def _repeats(suffixes: DataFrame, doc_type: str, window: int, group_suffixes: in
             start, end = ((groups["start"].to_numpy() + offset).astype(np.int32) for offset in (first, last + window))
             yield pa.record_batch({"doc": groups["doc"], "start": start, "end": end}).filter(first >= 0)
 
-    in_order = grouped.where("group IS NOT NULL").drop("end").repartition("group").sortWithinPartitions("group")
+    in_order = grouped.repartition("group").sortWithinPartitions("group")
     from_trees = in_order.mapInArrow(repeats_of, f"doc {doc_type}, start int, end int")
     from_copies = suffixes.where("copied_to IS NOT NULL").selectExpr("doc", "start", "copied_to AS end")
-    from_crowds = _whole_window_repeats(grouped.where("group IS NULL"), doc_type, window, limit)
+    from_crowds = _whole_window_repeats(too_common, doc_type, window, limit)
     return from_trees.unionByName(from_copies).unionByName(from_crowds)
 
 
+def _prefix_groups(leaves: DataFrame, prefixes: list[str], limit: int) -> tuple[DataFrame, DataFrame]:
+    """The leaves with their `group`, the shortest prefix that at most `limit` share, and those that have none.
+
+    A prefix is counted only under a shorter one that is crowded. Most long prefixes are rare, so counting
+    them all would shuffle about a row for every leaf and length.
+    """
+    marked, too_common, fitting = leaves, leaves, []
+    for name in prefixes:
+        sizes, mark = too_common.groupBy(name).count(), f"crowded_{name}"
+        crowded = pin_stored(sizes.where(F.col("count") > limit).select(name, F.lit(True).alias(mark)))
+        marked = lookup_join(marked, crowded, [name], "left")
+        too_common = lookup_join(too_common, crowded, [name], "left_semi")
+        fitting.append(F.when(F.col(mark).isNull(), F.col(name)))
+        if crowded.table.isEmpty():
+            break
+    grouped = marked.select(F.coalesce(*fitting).alias("group"), "doc", "start", "lead", "context")
+    return grouped.where("group IS NOT NULL"), too_common
+
+
 def _whole_window_repeats(suffixes: DataFrame, doc_type: str, window: int, limit: int) -> DataFrame:
     """The repeats among suffixes that fit no shorter prefix's group.
 

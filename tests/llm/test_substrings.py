@@ -104,6 +104,23 @@ def test_spans_merge_only_where_they_touch_within_a_document(spark):
     assert {doc: sorted(found) for doc, found in merged.collect()} == {1: [(0, 12), (13, 20)], 2: [(5, 13)]}
 
 
+@pytest.mark.parametrize("shared_words, lengths", [(0, [1]), (1, [1, 3]), (3, [1, 3, 9]), (18, [1, 3, 9, 18])])
+def test_a_prefix_is_counted_only_under_a_crowded_one(spark, stored, shared_words, lengths):
+    prefixes = {f"prefix_{n}": F.expr(f"IF(id < 5 AND {n} <= {shared_words}, -1, id)") for n in (1, 3, 9, 18)}
+    leaves = spark.range(8).selectExpr("*", "id AS doc", "0 AS start", "0 AS lead", "'' AS context")
+    grouped, too_common = substrings._prefix_groups(leaves.withColumns(prefixes), list(prefixes), limit=4)
+    assert [table.column_names[0] for table in stored] == [f"prefix_{n}" for n in lengths]
+    left_over = 5 if shared_words == 18 else 0
+    assert sorted(row.doc for row in too_common.collect()) == list(range(left_over))
+    assert sorted(row.group for row in grouped.collect()) == list(range(left_over, 8))
+
+
+def test_crowded_prefixes_that_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_ROWS", 0)
+    texts = [f"{prose(i, 6, 9)} a b c d e {prose(50 + i, 6)}" for i in range(30)]
+    check(spark, [None, "", *texts], 4, group_suffixes=3)
+
+
 def test_only_the_spans_are_shuffled_for_the_final_join(spark):
     assert plan_of(remove_repeats(frame(spark, [prose(1, 40)] * 2))).count("Exchange") == 1
 
