repeats_removed: sample fewer suffixes, still missing no repeat

Symptom: The contexts sent to the suffix trees were the largest shuffle, and grew 5.7 times for 5 times the text.
Evidence: Winnowing picks about 4 suffixes in a window's length, and each takes its own copy of the words around it: 12.8 million keys and 619 MB of contexts at 0.51 GB.
Fix: Pick by mod-sampling, which needs about 3. Equal windows still pick at equal offsets, so the trees find the same repeats.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 535 -> 682 s, shuffle 2.15 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 172 -> 109 MB; at 6 GB of input CPU 2886 -> 2019 s, shuffle 21.77 -> 16.05 GB, spill 1.81 -> 0.00 GB, read 37.30 -> 36.90 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 0.6 GB of input CPU 406 -> 423 s, shuffle 0.66 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from featurelab.llm.batches import GOLDEN, Words, ranges, scramble
 
-# A half-window's hash and its place share one 64-bit number, so the least hash brings its place along.
+# A phrase's hash and its place share one 64-bit number, so the least hash brings its place along.
 PLACE_BITS = 32
 
 
@@ -33,17 +33,20 @@ class Suffixes(NamedTuple):
 
 
 def anchor_words(window: int) -> int:
-    """How many words of its suffix lie inside a window at least."""
-    return (window + 1) // 2
+    """How many words of its suffix lie inside a window at least. This "half-window" is a little over half."""
+    return min(window // 2 + 2, window)
 
 
 def sample_suffixes(words: Words, window: int) -> Suffixes:
-    """In every window, pick the start of the half-window with the least hash (Schleimer et al., 2003).
+    """In every window, pick the start of one half-window by mod-sampling (Groot Koerkamp and Pibiri, 2024).
 
-    The pick depends on the window's words alone, so equal windows pick at equal offsets and no repeat
-    is missed. Neighbouring windows mostly agree, which leaves one suffix in about `window / 4`.
+    The pick is the offset of the short phrase with the least hash, modulo the number of half-windows.
+    It depends on the window's words alone, so equal windows pick at equal offsets and no repeat is
+    missed. Neighbouring windows mostly agree, which leaves one suffix in about `window / 3`.
     """
-    hashes, gram = words.hashes(), anchor_words(window)
+    half_windows = window - anchor_words(window) + 1
+    # With exactly two phrases for each half-window, the pick never moves back as the window slides on.
+    hashes, gram = words.hashes(), max(window - 2 * half_windows + 1, 1)
     powers = np.multiply.accumulate(np.full(len(words) + 1, GOLDEN))
     inverses = np.multiply.accumulate(np.full(len(words) + 1, np.uint64(pow(int(GOLDEN), -1, 2**64))))
     sums = np.column_stack([np.append(np.uint64(0), np.cumsum(hashes * powers[:-1])), inverses])
@@ -56,7 +59,8 @@ def sample_suffixes(words: Words, window: int) -> Suffixes:
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
 
     starts = ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
-    anchors = (least[starts] & (2**PLACE_BITS - 1)).astype(np.int64)
+    phrases = (least[starts] & (2**PLACE_BITS - 1)).astype(np.int64)
+    anchors = starts + (phrases - starts) % half_windows
     opens = np.flatnonzero(np.diff(anchors, prepend=-1))
     first, last = starts[opens], starts[np.append(opens, len(starts))[1:] - 1]
     text, bounds = np.searchsorted(words.bounds, first, "right") - 1, np.searchsorted(first, words.bounds)

@@ -3,11 +3,14 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from featurelab.llm import substrings
+from featurelab.llm.batches import Words
 from featurelab.llm.substrings import remove_repeats
+from featurelab.llm.suffix_trees import anchor_words, sample_suffixes
 from featurelab.operators import lookups
 from featurelab.sources import storage
 from tests.helpers import plan_of
@@ -66,6 +69,28 @@ def test_texts_of_very_few_words(spark, window, group_suffixes):
     check(spark, texts, window, group_suffixes=group_suffixes)
 
 
+@pytest.mark.parametrize("window", [*range(1, 14), 34, 35, 36, 50])
+def test_every_window_has_one_suffix_and_equal_windows_pick_alike(window):
+    texts = [text or "" for text in ODD_TEXTS] + [prose(i, 400, vocabulary=i) for i in (2, 3, 9)]
+    texts += [f"{prose(i, i)} {prose(99, 120)}" for i in range(20)]
+    words = Words(pa.array(texts, pa.binary()))
+    suffixes, spelled = sample_suffixes(words, window), words.array().to_pylist()
+    starts, offsets = [], {}
+    for anchor, first, last in zip(suffixes.anchor, suffixes.first, suffixes.last):
+        for start in range(first, last + 1):
+            assert start <= anchor <= start + window - anchor_words(window)
+            assert offsets.setdefault(tuple(spelled[start : start + window]), anchor - start) == anchor - start
+            starts.append(start)
+    assert starts == [start for a, b in zip(words.bounds, words.bounds[1:]) for start in range(a, b - window + 1)]
+    assert suffixes.anchor.tolist() == sorted(set(suffixes.anchor.tolist()))
+
+
+@pytest.mark.parametrize("window", [35, 50])
+def test_about_three_suffixes_are_sampled_in_the_length_of_a_window(window):
+    words = Words(pa.array([prose(1, 100_000)], pa.binary()))
+    assert len(sample_suffixes(words, window).anchor) < 3.2 * len(words) / window
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, prose(1, 40)), (1, prose(1, 40)), (1, prose(2, 41))]
     rows += [(None, prose(3, 42)), (None, prose(4, 43)), (2, prose(4, 43))]
