repeats_removed: shuffle the half-window keys once

Symptom: Shuffle jumped once the table of shared keys, which grows with the corpus, was too large to broadcast.
Evidence: At 0.51 GB every key was shuffled to be counted (117 MB) and again to be looked up (223 MB). The partial count saved 4 % of the rows and held the most memory of any task.
Fix: Count by a window after one shuffle. Only boilerplate keys, at most two for each partition, are looked up; they stay out of that shuffle, so no key is hot.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 535 -> 682 s, shuffle 2.15 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 172 -> 109 MB; at 6 GB of input CPU 2886 -> 2019 s, shuffle 21.77 -> 16.05 GB, spill 1.81 -> 0.00 GB, read 37.30 -> 36.90 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 0.6 GB of input CPU 406 -> 423 s, shuffle 0.66 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from featurelab.llm.batches import WORD, Words, chunked, column, list_array, running, true_runs, utf8
 from featurelab.llm.suffix_trees import Subtree, anchor_words, repeated_windows, sample_suffixes
-from featurelab.operators.lookups import lookup_join, pin_stored
+from featurelab.operators.lookups import MIN_HOT_SHARE, Lookup, lookup_join, pin_stored
 from featurelab.session import shuffle_partitions
 from featurelab.sources.buckets import materialize_buckets
 from featurelab.sources.storage import Scratch, materialize
@@ -81,7 +81,7 @@ def remove_repeats(
 def _shared_anchors(texts: DataFrame, doc_type: str, window: int) -> Scratch:
     """Per document, the `spans` of its sampled suffixes, numbered from 0, whose first half-window is not unique.
 
-    Half-windows are counted partially and looked up by a salted join, so boilerplate is no hot key.
+    One shuffle brings equal half-windows together. Boilerplate is looked up and stays out of it, so it is no hot key.
     """
 
     def anchors_of(batches: Batches) -> Batches:
@@ -95,21 +95,30 @@ def _shared_anchors(texts: DataFrame, doc_type: str, window: int) -> Scratch:
                 "start": (np.arange(len(prefix)) - suffixes.bounds[suffixes.text]).astype(np.int32),
                 # One suffix stands for its prefix; the chunk's others need no count.
                 "key": pa.array(prefix, mask=~first),
-                "copied": copied,
                 "run": run,
             }
             yield pa.record_batch(columns).filter(first | (run > 0))
 
-    anchors = Scratch(texts.mapInArrow(anchors_of, f"doc {doc_type}, start int, key bigint, copied boolean, run int"))
-    counts = anchors.table.where("key IS NOT NULL").groupBy("key").count()
-    shared = pin_stored(counts.where("count > 1").select("key"))
-    elsewhere = lookup_join(anchors.table.where("NOT copied"), shared, ["key"], "left_semi")
-    in_chunk = anchors.table.where("run > 0").selectExpr("doc", "start", "start + run AS end")
-    by_document = Scratch(_merged(in_chunk.unionByName(elsewhere.selectExpr("doc", "start", "start + 1 AS end"))))
+    anchors = Scratch(texts.mapInArrow(anchors_of, f"doc {doc_type}, start int, key bigint, run int"))
+    marked = lookup_join(anchors.table, _boilerplate(anchors.table), ["key"], "left")
+    known = marked.where("run > 0 OR boilerplate").selectExpr("doc", "start", "start + greatest(run, 1) AS end")
+    others = marked.where("key IS NOT NULL AND boilerplate IS NULL")
+    counted = others.withColumn("count", F.count("*").over(Window.partitionBy("key")))
+    elsewhere = counted.where("count > 1").selectExpr("doc", "start", "start + 1 AS end")
+    by_document = Scratch(_merged(known.unionByName(elsewhere)))
     anchors.remove()
     return by_document
 
 
+def _boilerplate(anchors: DataFrame) -> Lookup:
+    """Repeated keys, among them all that would fill half a shuffle partition; at most two for each partition."""
+    keys = anchors.select("key").dropna()
+    share = max(0.5 / shuffle_partitions(anchors.sparkSession), MIN_HOT_SHARE)
+    # The sketch misses no frequent key, but may name rare ones as well.
+    counts = keys.where(F.col("key").isin(keys.freqItems(["key"], share).first()[0])).groupBy("key").count()
+    return pin_stored(counts.where("count > 1").select("key", F.lit(True).alias("boilerplate")))
+
+
 def _suffixes(anchored: DataFrame, doc_type: str, window: int) -> DataFrame:
     """The chosen suffixes: the words `start` to `end` of their windows, and the hashes of their prefixes.
 

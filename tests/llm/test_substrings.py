@@ -12,6 +12,7 @@ from featurelab.llm.batches import Words
 from featurelab.llm.substrings import remove_repeats
 from featurelab.llm.suffix_trees import anchor_words, sample_suffixes
 from featurelab.operators import lookups
+from featurelab.session import shuffle_partitions
 from featurelab.sources import storage
 from tests.helpers import plan_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, frame, prose, settings, with_clashes
@@ -123,6 +124,15 @@ def test_copies_within_a_text_are_not_stored_one_by_one(spark, stored):
     assert max(map(len, stored)) < 50
 
 
+def test_only_boilerplate_is_looked_up_however_many_passages_repeat(spark, stored):
+    texts = [prose(i // 2, 500) for i in range(20)] + [prose(999, 35)] * 150
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
+        check(spark, [None, "", *texts], 35)
+    (looked_up,) = (table["key"].to_pylist() for table in stored if table.column_names[0] == "key")
+    (common,) = sample_suffixes(Words(pa.array(texts[-1:], pa.binary())), 35).prefix_hashes(anchor_words(35))
+    assert common in looked_up and len(looked_up) <= 2 * shuffle_partitions(spark)
+
+
 def test_spans_merge_only_where_they_touch_within_a_document(spark):
     spans = [(1, 0, 9), (1, 0, 4), (1, 2, 3), (1, 9, 12), (1, 13, 20), (1, 13, 20), (1, 14, 15), (2, 5, 13)]
     merged = substrings._merged(spark.createDataFrame(spans, "doc int, start int, end int"))
