repeats_removed: carry unique ids without a struct

Symptom: Every key, context and span row held its document's id in a one-field struct, which widens the rows and slows their sorts.
Evidence: At 0.51 GB, 18 million such rows are shuffled, and the sort of the keys took 50 MB in a task.
Fix: Use the bare id when no id is null or repeated. Other inputs keep the struct and the digest.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 535 -> 682 s, shuffle 2.15 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.46 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 172 -> 109 MB; at 6 GB of input CPU 2886 -> 2019 s, shuffle 21.77 -> 16.05 GB, spill 1.81 -> 0.00 GB, read 37.30 -> 36.90 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 973 -> 268 MB; with hot keys, at 0.6 GB of input CPU 406 -> 423 s, shuffle 0.66 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -57,10 +57,12 @@ def remove_repeats(
     if window < 1:
         raise ValueError("A window has at least one word")
     texts = docs.select(column(id_col).alias("id"), utf8(column(text_col)).alias("text"))
-    # A digest of the text tells apart rows that share an id, or lack one; unique ids travel without it.
-    unique = texts.groupBy("id").count().where("count > 1").isEmpty()
-    digest = [] if unique else [F.unhex(F.sha2("text", 256)).alias("digest")]
-    texts = texts.select(F.struct("id", *digest).alias("doc"), "text")
+    # A struct lets a null id join, and a digest of the text tells apart rows that share an id, or lack one.
+    # Where neither is needed the id travels bare, which makes narrower rows and faster sorts.
+    repeated, missing = texts.groupBy("id").count().selectExpr("bool_or(count > 1)", "bool_or(id IS NULL)").first()
+    digest = [F.unhex(F.sha2("text", 256)).alias("digest")] if repeated else []
+    doc, id_in_doc = (F.struct("id", *digest), "doc.id") if repeated or missing else (F.col("id"), "doc")
+    texts = texts.select(doc.alias("doc"), "text")
     doc_type = texts.schema["doc"].dataType.simpleString()
 
     anchors = _shared_anchors(texts, doc_type, window)
@@ -71,11 +73,10 @@ def remove_repeats(
     covered = materialize(_merged(_repeats(suffixes.table, doc_type, window, group_suffixes)))
     suffixes.remove()
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, n_words bigint, n_removed bigint, kept_text binary, removed {SPANS}"
+    schema = f"doc {doc_type}, n_words bigint, n_removed bigint, kept_text binary, removed {SPANS}"
     cleaned = texts.join(covered.hint("merge"), "doc", "left").mapInArrow(_cut_out, schema)
     kept_text = F.col("kept_text").cast("string")
-    return cleaned.select(F.col("id").alias(id_col), "n_words", "n_removed", kept_text, "removed")
+    return cleaned.select(F.col(id_in_doc).alias(id_col), "n_words", "n_removed", kept_text, "removed")
 
 
 def _shared_anchors(texts: DataFrame, doc_type: str, window: int) -> Scratch:
@@ -295,7 +296,7 @@ def _cut_out(batches: Batches) -> Batches:
         stretches = pa.StructArray.from_arrays([(x - base).astype(np.int32) for x in (starts, ends)], ["start", "end"])
         yield pa.record_batch(
             {
-                "id": batch["doc"].field("id"),
+                "doc": batch["doc"],
                 "n_words": words.counts,
                 "n_removed": words.counts - np.diff(kept),
                 "kept_text": pc.binary_join(list_array(words.array().filter(~gone), kept), pa.scalar(b" ")),

@@ -99,6 +99,16 @@ def test_repeated_and_missing_ids(spark):
     assert sorted(map(tuple, found)) == [(40, 40), (40, 40), (41, 0), (42, 0), (43, 43), (43, 43)]
 
 
+@pytest.mark.parametrize("id_type, ids", [("int", [1, 2, 3]), ("string", ["a", "", "c"]), ("bigint", [None, 2, 3])])
+def test_unique_ids_travel_bare_unless_one_is_missing(spark, stored, id_type, ids):
+    rows = list(zip(ids, [prose(1, 40), f"{prose(1, 40)} more", None]))
+    found = remove_repeats(spark.createDataFrame(rows, f"doc_id {id_type}, text string"))
+    assert found.dtypes[0] == ("doc_id", id_type)
+    assert {row.doc_id: row.n_removed for row in found.collect()} == dict(zip(ids, [40, 40, 0]))
+    keys = [table["doc"].type for table in stored if "doc" in table.column_names]
+    assert set(map(pa.types.is_struct, keys)) == {None in ids}
+
+
 @pytest.mark.parametrize("texts_per_chunk", [1, 100])
 def test_odd_texts_under_repeated_and_missing_ids(spark, texts_per_chunk):
     texts = [*ODD_TEXTS, prose(1, 90), f"{prose(2, 50)} {prose(3, 60)}", f"{prose(3, 60)} {prose(4, 50)}"]
